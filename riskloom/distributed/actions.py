@@ -65,7 +65,8 @@ def local_table(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> D
     """A table of fitted values or settings, which Spark reads without starting Python workers."""
     struct = StructType.fromDDL(schema)
     records = [dict(zip(struct.names, row, strict=True)) for row in rows]
-    return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(struct)), struct)
+    table = pa.Table.from_pylist(records, to_arrow_schema(struct))
+    return spark.createDataFrame(table, struct).coalesce(1)
 
 
 def map_concurrently(

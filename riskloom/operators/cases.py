@@ -56,20 +56,22 @@ def join_features(
     already taken. A case that a table lacks is null in all its columns, counts included.
 
     Every side grows with the number of cases, so none is broadcast: roll-ups arrive partitioned
-    and sorted by case, and all the merge joins run in the stage that finishes them.
+    by case, and all the merge joins run in the stage that finishes them. Each table travels as one
+    struct, so a join copies a few blocks of bytes and not every column joined so far.
     """
     taken = {name.lower() for name in base.columns}
-    joined = base
-    for tag, table in tables.items():
-        names = []
-        for name in table.columns:
-            while name != key and name.lower() in taken:
+    joined, outputs = base, quote_all(base.columns)
+    for place, (tag, table) in enumerate(tables.items()):
+        columns = [name for name in table.columns if name != key]
+        packed = table.selectExpr(quote(key), f"struct({', '.join(quote_all(columns))}) AS _t{place}")
+        joined = joined.join(packed.hint("merge"), key, "left")
+        for column in columns:
+            name = column
+            while name.lower() in taken:
                 name = f"{name}_{tag}"
             taken.add(name.lower())
-            names.append(name)
-        renamed = table if names == table.columns else table.toDF(*names)
-        joined = joined.join(renamed.hint("merge"), key, "left")
-    return joined
+            outputs.append(alias(f"_t{place}.{quote(column)}", name))
+    return joined.selectExpr(*outputs)
 
 
 def drop_single_class_periods(df: DataFrame, period: str = WEEK, label: str = TARGET) -> DataFrame:

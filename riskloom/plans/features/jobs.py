@@ -70,12 +70,16 @@ def build_features_by_spec(
 ) -> DataFrame:
     """Build the wide table ``spec_features`` from the analysts' aggregates and ratios.
 
-    A restart reloads it. Each column's type and null share are reported in ``feature_profile``.
+    A restart reloads the features. Each column's type and null share go to ``feature_profile``.
     Returns one row per case and non-null feature.
     """
     store = FeatureStore(spark, data_dir, work_dir)
-    store.workspace.save_report("feature_profile", null_profile(store.spec_features))
-    return feature_values(store.spec_features)
+    features, _ = run_concurrently(
+        spark,
+        partial(store.workspace.save, "spec_features", store.spec_features),
+        lambda: store.workspace.save_report("feature_profile", null_profile(store.spec_features)),
+    )
+    return feature_values(features)
 
 
 def build_features_by_suffix(

@@ -1,5 +1,6 @@
 """The expensive tables that several jobs share, each built at most once per workspace."""
 
+from collections.abc import Callable
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
@@ -12,8 +13,13 @@ from riskloom.operators.correlation import REDUNDANCY_SCHEMA, find_redundant
 from riskloom.operators.feature_table import assemble_features
 from riskloom.operators.matrix import MatrixLayout
 from riskloom.operators.pca import PrincipalAxes
-from riskloom.operators.pruning import LOOSE_NULL_SHARE, STRICT_NULL_SHARE, unusable_columns
-from riskloom.operators.reshape import select_features, with_expressions
+from riskloom.operators.pruning import (
+    LOOSE_NULL_SHARE,
+    STRICT_NULL_SHARE,
+    column_names,
+    unusable_columns,
+)
+from riskloom.operators.reshape import COLUMN_NAME, select_features, with_expressions
 from riskloom.operators.rollup import aggregates_by_suffix, roll_up
 from riskloom.sources.catalog import BASE, FEATURE_LIST, FEATURE_SPEC, SOURCES, Catalog, Source
 from riskloom.sources.definitions import read_feature_spec, read_listed_features
@@ -30,6 +36,7 @@ class FeatureStore:
     """Builds feature tables from a data folder, or reloads them if the inputs have not changed.
 
     Every table has one row per base case, led by ``case_id``, ``week_num`` and ``target``.
+    Dropping columns never rewrites a table: readers just leave them out of the Parquet scan.
     """
 
     def __init__(self, spark: SparkSession, data_dir: str, work_dir: str | None = None):
@@ -45,7 +52,15 @@ class FeatureStore:
         columns must also pass these tests on the labelled cases of their own table.
         """
         fingerprint = self._fingerprint(FEATURE_SPEC)
-        return self.workspace.load_or_build("spec_features", fingerprint, self._build_by_spec)
+        features, unusable_statics = run_concurrently(
+            self.spark,
+            lambda: self.workspace.load_or_build("spec/all", fingerprint, self._build_by_spec),
+            lambda: self._names("spec/unusable_statics", fingerprint, self._unusable_statics),
+        )
+        unusable = self._names(
+            "spec/unusable", fingerprint, lambda: unusable_columns(features, LOOSE_NULL_SHARE)
+        )
+        return select_features(features, drop=unusable | unusable_statics)
 
     @cached_property
     def listed_features(self) -> DataFrame:
@@ -60,11 +75,13 @@ class FeatureStore:
         Judging by labelled cases only, features that are over 70% null, and text with one or over
         200 levels, are dropped.
         """
-        candidates = self.workspace.load_or_build(
-            "suffix_candidates", self._fingerprint(), self._suffix_candidates
+        fingerprint = self._fingerprint()
+        features = self.workspace.load_or_build("suffix/all", fingerprint, self._build_by_suffix)
+        train = labelled(features)
+        unusable = self._names(
+            "suffix/unusable", fingerprint, lambda: unusable_columns(train, STRICT_NULL_SHARE)
         )
-        unusable = unusable_columns(labelled(candidates), STRICT_NULL_SHARE)
-        return select_features(candidates, drop=unusable)
+        return select_features(features, drop=unusable)
 
     @cached_property
     def suffix_redundancy(self) -> DataFrame:
@@ -73,15 +90,15 @@ class FeatureStore:
         def build() -> DataFrame:
             train = labelled(self.suffix_features)
             verdicts = find_redundant(train, measure_columns(train), decimals=DISTINCT_DECIMALS)
-            return local_table(self.spark, verdicts, REDUNDANCY_SCHEMA).coalesce(1)
+            return local_table(self.spark, verdicts, REDUNDANCY_SCHEMA)
 
-        return self.workspace.load_or_build("suffix_redundancy", self._fingerprint(), build)
+        return self.workspace.load_or_build("suffix/redundancy", self._fingerprint(), build)
 
     @cached_property
     def pruned_suffix_features(self) -> DataFrame:
         """The suffix features with one column left of each correlated group, and all text."""
-        redundant = self.suffix_redundancy.where("NOT kept").collect()
-        return select_features(self.suffix_features, drop=[row.column_name for row in redundant])
+        redundant = column_names(self.suffix_redundancy.where("NOT kept"))
+        return select_features(self.suffix_features, drop=redundant)
 
     @cached_property
     def components(self) -> DataFrame:
@@ -92,29 +109,31 @@ class FeatureStore:
     def _fingerprint(self, *definitions: str) -> str:
         return self.catalog.fingerprint([BASE, *self.catalog.source_names, *definitions])
 
-    def _build_by_spec(self) -> DataFrame:
-        candidates, unusable_statics = run_concurrently(
-            self.spark,
-            lambda: self.workspace.save("spec_candidates", self._spec_candidates()),
-            self._unusable_static_columns,
-        )
-        unusable = unusable_columns(candidates, LOOSE_NULL_SHARE)
-        return select_features(candidates, drop=unusable | unusable_statics)
+    def _names(self, name: str, fingerprint: str, find: Callable[[], set[str]]) -> set[str]:
+        """Column names that take a pass over the data to find, stored for the next run."""
 
-    def _spec_candidates(self) -> DataFrame:
+        def build() -> DataFrame:
+            return local_table(self.spark, zip(sorted(find())), f"{COLUMN_NAME} string")
+
+        return set(column_names(self.workspace.load_or_build(name, fingerprint, build)))
+
+    def _build_by_spec(self) -> DataFrame:
         catalog = self.catalog
         histories = catalog.all_typed(catalog.history_names)
         spec = read_feature_spec(catalog.raw(FEATURE_SPEC), histories)
-        rollups = map_concurrently(
-            self.spark, lambda name: roll_up(histories[name], spec.aggregates[name]), spec.aggregates
-        )
-        tables = {name: catalog.static(name) for name in catalog.static_names}
-        tables.update(zip(spec.aggregates, rollups, strict=True))
+
+        def per_case(name: str) -> DataFrame:
+            if name not in histories:
+                return catalog.static(name)
+            return roll_up(histories[name], spec.aggregates[name])
+
+        names = [*catalog.static_names, *spec.aggregates]
+        tables = dict(zip(names, map_concurrently(self.spark, per_case, names), strict=True))
         features = assemble_features(catalog.typed(BASE), tables, spec.ratios)
         incomputable = [name for name in spec.names if name not in features.columns]
         return with_expressions(features, dict.fromkeys(incomputable, number(None)))
 
-    def _unusable_static_columns(self) -> set[str]:
+    def _unusable_statics(self) -> set[str]:
         train_cases = labelled(self.catalog.typed(BASE)).select(CASE_ID)
 
         def unusable(name: str) -> set[str]:
@@ -123,7 +142,7 @@ class FeatureStore:
 
         return set().union(*map_concurrently(self.spark, unusable, self.catalog.static_names))
 
-    def _suffix_candidates(self) -> DataFrame:
+    def _build_by_suffix(self) -> DataFrame:
         def per_case(source: Source) -> DataFrame:
             if not source.is_history:
                 return self.catalog.static(source.name)

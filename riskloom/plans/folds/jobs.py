@@ -4,8 +4,8 @@ from fractions import Fraction
 
 from pyspark.sql import DataFrame, SparkSession
 
-from riskloom.columns import CASE_ID, FOLD, TARGET, WEEK
-from riskloom.operators.cases import join_features, labelled
+from riskloom.columns import CASE_ID, FOLD, RESERVED, TARGET, WEEK
+from riskloom.operators.cases import drop_single_class_periods, join_features, labelled
 from riskloom.operators.folds import (
     BalancedWeekFolds,
     ShuffledFolds,
@@ -49,6 +49,11 @@ def holdout_by_position(
     return hold_out_latest(_labelled_cases(spark, data_dir).select(CASE_ID, WEEK), train_share)
 
 
+def drop_single_class_weeks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Keep the labelled cases of weeks with both outcomes: those on which a score can be rated."""
+    return drop_single_class_periods(Catalog(spark, data_dir).raw(BASE).select(*RESERVED))
+
+
 def class_balance(spark: SparkSession, data_dir: str) -> DataFrame:
     """Measure the class imbalance, with the class weights and prior log-odds that follow."""
     return class_weights(Catalog(spark, data_dir).raw(BASE))

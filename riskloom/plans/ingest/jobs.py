@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from riskloom.columns import CASE_ID
+from riskloom.columns import CASE_ID, MONTH
 from riskloom.distributed.actions import (
     local_table,
     map_concurrently,
@@ -17,7 +17,8 @@ from riskloom.operators.casting import downcast_numeric, narrowest_types, reject
 from riskloom.operators.profile import null_profile
 from riskloom.operators.reshape import COLUMN_NAME
 from riskloom.operators.unions import TABLE_NAME, report_per_table, union_train_test
-from riskloom.sources.catalog import APPLICATIONS, BASE, CONTRACTS, STATIC, Catalog
+from riskloom.sources.catalog import APPLICATIONS, BASE, CONTRACTS, SOURCES, STATIC, Catalog
+from riskloom.sources.filesystem import FileSystem
 from riskloom.sources.shards import scan_shards
 from riskloom.sources.workspace import Workspace
 
@@ -48,6 +49,34 @@ def ingest_raw_tables(spark: SparkSession, data_dir: str, work_dir: str | None =
     )
 
 
+def import_deliveries(spark: SparkSession, delivery_dir: str, data_dir: str) -> DataFrame:
+    """Make a new data folder of deliveries laid out as ``train/train_<table>[_<shard>].parquet``.
+
+    The ``test`` folder, laid out alike but without labels, is stacked under the train rows. Column
+    names become lower case and columns are typed. Returns the null profile of the new tables.
+    """
+    catalog, files = Catalog(spark, data_dir), FileSystem(spark)
+    delivered_as = {BASE: "base"} | {source.name: source.name for source in SOURCES}
+
+    def pattern(side: str, name: str) -> str:
+        return f"{delivery_dir}/{side}/{side}_{delivered_as[name]}{{.parquet,_*.parquet}}"
+
+    def read(side: str, name: str) -> DataFrame:
+        shards = scan_shards(spark, pattern(side, name))
+        lower_case = shards.toDF(*map(str.lower, shards.columns))
+        return lower_case.withColumnRenamed("month", MONTH)
+
+    def store(name: str) -> DataFrame:
+        table = read("train", name)
+        if files.glob(pattern("test", name)):
+            table = union_train_test(table, read("test", name))
+        table.write.parquet(catalog.path(name))
+        return null_profile(catalog.raw(name))
+
+    names = [name for name in delivered_as if name == BASE or files.glob(pattern("train", name))]
+    return report_per_table(spark, names, store)
+
+
 def stack_train_and_test(
     spark: SparkSession, train_pattern: str, test_pattern: str, work_dir: str | None = None
 ) -> DataFrame:

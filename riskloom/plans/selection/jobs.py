@@ -14,7 +14,12 @@ from riskloom.operators.correlation import (
     find_redundant,
     group_correlated,
 )
-from riskloom.operators.feature_table import FEATURE
+from riskloom.operators.feature_table import (
+    FEATURE,
+    assemble_features,
+    feature_values,
+    top_features,
+)
 from riskloom.operators.pruning import (
     LOOSE_NULL_SHARE,
     MAX_LEVELS,
@@ -30,7 +35,8 @@ from riskloom.operators.scaling import fill_mean, fill_zero
 from riskloom.operators.unions import report_per_table
 from riskloom.plans.features.store import FeatureStore
 from riskloom.plans.inputs import cases_with_statics
-from riskloom.sources.catalog import BASE, STATIC, Catalog
+from riskloom.plans.settings import N_TOP_FEATURES
+from riskloom.sources.catalog import BASE, FEATURE_LIST, STATIC, Catalog
 from riskloom.sources.workspace import Workspace
 
 N_CHUNKS = 5
@@ -77,6 +83,20 @@ def drop_coverage_shift(spark: SparkSession, data_dir: str) -> DataFrame:
     return coverage_shift(cases_with_statics(Catalog(spark, data_dir)))
 
 
+def select_top_static_columns(
+    spark: SparkSession, data_dir: str, work_dir: str | None = None, n_names: int = N_TOP_FEATURES
+) -> DataFrame:
+    """Cut the static columns down to those among the top-weighted listed names: ``top_columns``.
+
+    Dates become days since the decision. Returns one row per base case and non-null kept feature.
+    """
+    catalog = Catalog(spark, data_dir)
+    statics = {name: catalog.static(name) for name in catalog.static_names}
+    wanted = top_features(catalog.raw(FEATURE_LIST), "weight", n_names)
+    features = select_features(assemble_features(catalog.typed(BASE), statics), wanted)
+    return feature_values(Workspace(spark, work_dir).save("top_columns", features))
+
+
 def pairwise_correlation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Correlate every two numeric static columns over the base cases that hold both."""
     cases = cases_with_statics(Catalog(spark, data_dir))

@@ -10,11 +10,11 @@ def build_session(
     master: str | None = None,
     settings: Mapping[str, str] | None = None,
 ) -> SparkSession:
-    """Start a session. Without ``master``, cluster and sizing come from ``spark-submit``.
+    """Start a session without a web page. Without ``master``, the cluster is ``spark-submit``'s.
 
-    The jobs give the same results in any session; they only need ``spark.checkpoint.dir``.
+    The jobs give the same results in any other session; they only need ``spark.checkpoint.dir``.
     """
-    builder = SparkSession.builder.appName(app_name)
+    builder = SparkSession.builder.appName(app_name).config("spark.ui.enabled", "false")
     if master:
-        builder = builder.master(master).config("spark.ui.enabled", "false")
+        builder = builder.master(master)
     return builder.config(map=dict(settings or {})).getOrCreate()
