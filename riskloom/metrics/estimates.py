@@ -40,7 +40,8 @@ def estimate_areas(
         return estimates.select(*columns)
 
     crowded = lookup_join(outcomes, doubtful, keys).where("n_cases IS NOT NULL")
-    exact = area_under_roc(crowded, [*keys, "n_cases"]).join(area_under_pr(crowded, keys), keys)
+    pr_areas = area_under_pr(crowded, keys).withColumnRenamed("average_precision", "pr_area")
+    exact = area_under_roc(crowded, [*keys, "n_cases"]).join(pr_areas, keys)
     return estimates.where(close | F.isnull("auc")).select(*columns).union(exact.select(*columns))
 
 

@@ -12,6 +12,11 @@ from riskloom.distributed.skew import HOT_KEY_ROWS, lookup_join, skew_safe_join
 from riskloom.functions.scalars import is_labelled
 from riskloom.functions.sql import alias, quote, quote_all
 
+# Beyond this many columns each table travels through the joins as one struct, so that a join copies
+# a few blocks of bytes and not every column so far. Spark does not prune unused columns from such a
+# struct, so store a wide result before selecting from it.
+_MAX_FLAT_JOIN_WIDTH = 100
+
 
 def labelled(df: DataFrame, label: str = TARGET) -> DataFrame:
     """The cases whose outcome is known."""
@@ -56,24 +61,28 @@ def join_features(
     already taken. A case that a table lacks is null in all its columns, counts included.
 
     Every side grows with the number of cases, so none is broadcast: roll-ups arrive partitioned
-    by case, and all the merge joins run in the stage that finishes them. Each table travels as one
-    struct, so a join copies a few blocks of bytes and not every column joined so far.
+    by case, and all the merge joins run in the stage that finishes them.
     """
+    is_wide = sum(len(table.columns) for table in tables.values()) > _MAX_FLAT_JOIN_WIDTH
     taken = {name.lower() for name in base.columns}
     joined, outputs = base, quote_all(base.columns)
     for place, (tag, table) in enumerate(tables.items()):
-        columns = [name for name in table.columns if name != key]
-        packed = table.selectExpr(quote(key), f"struct({', '.join(quote_all(columns))}) AS _t{place}")
-        joined = joined.join(packed.hint("merge"), key, "left")
-        for column in columns:
-            name = column
-            while name.lower() in taken:
-                name = f"{name}_{tag}"
-            taken.add(name.lower())
-            outputs.append(alias(f"_t{place}.{quote(column)}", name))
+        names = {name: _claim(name, tag, taken) for name in table.columns if name != key}
+        columns = [alias(quote(old), new) for old, new in names.items()]
+        if is_wide:
+            columns = [f"struct({', '.join(columns)}) AS _table_{place}"]
+        outputs += [f"_table_{place}.*"] if is_wide else quote_all(names.values())
+        joined = joined.join(table.selectExpr(quote(key), *columns).hint("merge"), key, "left")
     return joined.selectExpr(*outputs)
 
 
+def _claim(name: str, tag: str, taken: set[str]) -> str:
+    while name.lower() in taken:
+        name = f"{name}_{tag}"
+    taken.add(name.lower())
+    return name
+
+
 def drop_single_class_periods(df: DataFrame, period: str = WEEK, label: str = TARGET) -> DataFrame:
     """The labelled rows of those periods that hold both a default and a repaid loan."""
     rows = labelled(df, label)
