@@ -20,7 +20,7 @@ _BYTES_PER_FIELD = 8
 
 
 def hot_keys(df: DataFrame, keys: Sequence[str], hot_rows: int = HOT_KEY_ROWS) -> DataFrame | None:
-    """The keys with more than ``hot_rows`` rows, few enough to broadcast; None if there are none."""
+    """The keys with more than ``hot_rows`` rows, few enough to broadcast, or else None."""
     biggest = df.groupBy(*keys).count().where(F.col("count") > hot_rows)
     found = biggest.orderBy(F.desc("count")).limit(MAX_HOT_KEYS).select(*keys).toArrow()
     return df.sparkSession.createDataFrame(found) if found.num_rows else None
@@ -64,7 +64,7 @@ def join_children(
 def lookup_join(
     df: DataFrame, table: DataFrame, keys: Sequence[str], max_bytes: int = MAX_BROADCAST_BYTES
 ) -> DataFrame:
-    """Left join to a stored table of scalars, one row per key, that is usually but not surely small.
+    """Left join to a stored table of scalars, one row per key, that may or may not be small.
 
     The table is measured first, and broadcast only if it fits in ``max_bytes``.
     """

@@ -79,7 +79,7 @@ def array_mean(values: str) -> str:
 
 
 def lowered_score(score: str, gate: str, threshold: str, decrease: str, floor: str) -> str:
-    """The score less ``decrease``, but at least ``floor``, where the gate is under the threshold."""
+    """The score less ``decrease``, but at least ``floor``, if the gate is under ``threshold``."""
     return (
         f"IF({score} IS NOT NULL AND {gate} < {threshold}, "
         f"greatest({score} - {decrease}, {floor}), {score})"

@@ -58,9 +58,7 @@ def _binned_areas(outcomes: DataFrame, by: Sequence[str]) -> DataFrame:
     positives = "IF(sum(repaid) > 0, sum(defaults), 0)"
     # A default's precision is highest if it follows only the bin's other defaults, and lowest if
     # it follows only the bin's repaid loans.
-    precision_range = (
-        "try_divide(tp, tp + fp - repaid) - (tp - defaults + 1) / (tp - defaults + 1 + fp)"
-    )
+    leeway = "try_divide(tp, tp + fp - repaid) - (tp - defaults + 1) / (tp - defaults + 1 + fp)"
     return (
         bins.withColumns(flagged)
         .groupBy(*by)
@@ -69,6 +67,6 @@ def _binned_areas(outcomes: DataFrame, by: Sequence[str]) -> DataFrame:
             F.expr(f"try_divide(sum(repaid * (tp - defaults / 2)), {pairs}) AS auc"),
             F.expr(f"try_divide(sum(defaults * tp / (tp + fp)), {positives}) AS pr_area"),
             F.expr(f"try_divide(sum(blurred * defaults * repaid / 2), {pairs}) AS auc_error"),
-            F.expr(f"try_divide(sum(blurred * defaults * ({precision_range})), {positives}) pr_error"),
+            F.expr(f"try_divide(sum(blurred * defaults * ({leeway})), {positives}) AS pr_error"),
         )
     )

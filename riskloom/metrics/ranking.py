@@ -64,7 +64,7 @@ def area_under_roc(
 def auc_by_part(
     df: DataFrame, part: str, by: Sequence[str] = (), score: str = PREDS, label: str = TARGET
 ) -> DataFrame:
-    """``area_under_roc`` per group and part, with the ``pooled_auc`` of the group's parts together."""
+    """``area_under_roc`` per group and part, with the ``pooled_auc`` of the whole group."""
     twice = df.withColumn("_pooled", F.explode(F.array(F.lit(False), F.lit(True))))
     twice = twice.withColumn(part, F.when(~F.col("_pooled"), F.col(part)))
     pooled = F.max(F.when(F.col("_pooled"), F.col("auc"))).over(Window.partitionBy(*by))
@@ -99,7 +99,7 @@ def _flagged_at_each_score(df: DataFrame, by: Sequence[str], score: str, label:
 def roc_points(
     df: DataFrame, by: Sequence[str] = (), score: str = PREDS, label: str = TARGET
 ) -> DataFrame:
-    """Per group and distinct score: the counts and rates of cases at or above that ``threshold``."""
+    """Per group and distinct score: counts and rates of cases at or above that ``threshold``."""
     return _flagged_at_each_score(df, by, score, label).select(
         *by,
         F.col(PREDS).alias("threshold"),

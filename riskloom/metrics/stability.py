@@ -84,7 +84,7 @@ def auc_and_stability(
     label: str = TARGET,
     period: str = WEEK,
 ) -> DataFrame:
-    """``stability_of`` with each group's ``n_cases`` and ``pooled_auc``, from one read of ``df``."""
+    """``stability_of`` with each group's ``n_cases`` and ``pooled_auc``, in one pass."""
     n_cases = F.sum(F.col("n_defaults") + F.col("n_repaid")).over(Window.partitionBy(*by))
     ginis = auc_by_part(df, period, by, score, label).withColumn("n_cases", n_cases)
     return rate_trend(ginis, [*by, "n_cases", "pooled_auc"], period)

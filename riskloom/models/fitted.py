@@ -1,4 +1,4 @@
-"""A trained classifier together with everything needed to apply it again."""
+"""A trained model together with everything needed to apply it again."""
 
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
@@ -17,6 +17,7 @@ from riskloom.sources.filesystem import FileSystem
 
 VECTOR = "_vector"
 PROBABILITY = "_probability"
+PREDICTION = "_prediction"
 
 # For the place of each category in the array: the number that each of its codes stands for.
 CodeValues = Mapping[int, Sequence[float]]
@@ -40,25 +41,35 @@ def predictor_vector(code_values: CodeValues) -> Column:
 
 @dataclass(frozen=True)
 class FittedModel:
-    """A classifier, its predictors and encodings, and the fold that it has never seen, if any."""
+    """A model, its predictors and encodings, and the fold that it has never seen, if any.
 
-    classifier: Model
+    ``parts`` holds one MLlib model, or several forests whose trees together make up one.
+    """
+
+    parts: tuple[Model, ...]
     predictors: tuple[Predictor, ...]
     code_values: CodeValues
     held_out_fold: int | None = None
 
     def predict(self, cases: DataFrame, output: str) -> DataFrame:
         """Add the probability of default to the cases of a ``ModelInput``."""
-        scored = self.classifier.transform(self.with_vector(cases))
-        return scored.select(*cases.columns, vector_to_array(F.col(PROBABILITY))[1].alias(output))
+        sizes = [part.getNumTrees for part in self.parts] if len(self.parts) > 1 else [1]
+        scored = self.with_vector(cases).withColumn(output, F.lit(0.0))
+        for part, size in zip(self.parts, sizes, strict=True):
+            is_classifier = part.hasParam("probabilityCol")
+            risk = vector_to_array(F.col(PROBABILITY))[1] if is_classifier else F.col(PREDICTION)
+            total = (F.col(output) + size * risk).alias(output)
+            scored = part.transform(scored).select(*cases.columns, VECTOR, total)
+        return scored.select(*cases.columns, (F.col(output) / sum(sizes)).alias(output))
 
     def with_vector(self, cases: DataFrame) -> DataFrame:
-        """Add the vector that the classifier reads."""
+        """Add the vector that the model reads."""
         return cases.withColumn(VECTOR, predictor_vector(self.code_values))
 
     def save(self, spark: SparkSession, path: str) -> None:
-        """Store the classifier in MLlib's format and the predictors as a table beside it."""
-        self.classifier.write().save(f"{path}/classifier")
+        """Store the model in MLlib's format and the predictors as a table beside it."""
+        for index, part in enumerate(self.parts):
+            part.write().save(f"{path}/parts/{index:03d}")
         rows = (
             (place, name, levels, self.code_values.get(place), self.held_out_fold)
             for place, (name, levels) in enumerate(self.predictors)
@@ -69,8 +80,9 @@ class FittedModel:
     def load(cls, spark: SparkSession, path: str) -> "FittedModel":
         """Restore what ``save`` stored."""
         rows = sorted(stored_predictors(spark, path).collect())
+        folders = [f"{path}/parts/{name}" for name in FileSystem(spark).names_in(f"{path}/parts")]
         return cls(
-            DefaultParamsReader.loadParamsInstance(f"{path}/classifier", spark),
+            tuple(DefaultParamsReader.loadParamsInstance(folder, spark) for folder in folders),
             tuple(Predictor(r.name, None if r.levels is None else tuple(r.levels)) for r in rows),
             {row.position: row.code_values for row in rows if row.code_values is not None},
             rows[0].held_out_fold,
@@ -84,7 +96,7 @@ def stored_predictors(spark: SparkSession, path: str) -> DataFrame:
 
 def stored_tree_nodes(spark: SparkSession, path: str) -> DataFrame:
     """One row per node of a stored forest or booster, with ``tree`` and MLlib's node fields."""
-    return spark.read.parquet(f"{path}/classifier/data").selectExpr("treeID AS tree", "nodeData.*")
+    return spark.read.parquet(f"{path}/parts/*/data").selectExpr("treeID AS tree", "nodeData.*")
 
 
 def save_models(spark: SparkSession, models: Sequence[FittedModel], folder: str) -> None:

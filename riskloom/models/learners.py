@@ -1,28 +1,36 @@
-"""Learners: settings for an MLlib classifier, and the steps that fit it on one training set."""
+"""Learners: settings for an MLlib estimator, and the steps that fit it on one training set."""
 
 import math
 from dataclasses import dataclass
 from typing import Protocol
 
-from pyspark.ml import Estimator
-from pyspark.ml.classification import (
-    GBTClassifier,
-    MultilayerPerceptronClassifier,
-    RandomForestClassifier,
-)
-from pyspark.sql import DataFrame
+from pyspark.ml import Estimator, Model
+from pyspark.ml.classification import GBTClassifier, MultilayerPerceptronClassifier
+from pyspark.ml.regression import RandomForestRegressor
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from riskloom.columns import CASE_ID, PREDS, TARGET
-from riskloom.distributed.actions import enable_checkpoints
+from riskloom.distributed.actions import enable_checkpoints, map_concurrently
 from riskloom.metrics.probabilities import mean_losses
-from riskloom.models.fitted import PROBABILITY, VECTOR, CodeValues, FittedModel, predictor_vector
+from riskloom.models.fitted import (
+    PREDICTION,
+    PROBABILITY,
+    VECTOR,
+    CodeValues,
+    FittedModel,
+    predictor_vector,
+)
 from riskloom.models.inputs import ModelInput
 from riskloom.operators.matrix import FEATURES
 
 # One training case in this many is set aside to decide when to stop.
 STOPPING_SLICE = 5
 
+# A forest is grown a few nodes at a time, so that their histograms stay in the CPU cache.
+_HISTOGRAM_MB_PER_TASK = 16
+_MIN_CASES_PER_PART = 400
+
 _STOPPING = "_stopping"
 
 
@@ -87,12 +95,23 @@ class BoostedTrees:
             booster.setParams(validationIndicatorCol=_STOPPING, validationTol=tolerance)
         if self.rate_smoothing is not None:
             return _fit(booster, train, cases, _default_rates(train, fit_on, self.rate_smoothing))
-        return _fit(booster, train, cases, _pooled_codes(train, self.max_bins), nominal=True)
+        # MLlib never makes more bins than there are cases.
+        n_bins = fit_on.limit(self.max_bins).count()
+        return _fit(booster, train, cases, _pooled_codes(train, n_bins), nominal=True)
 
 
 @dataclass(frozen=True)
 class RandomForest:
-    """A random forest whose every split considers ``feature_share`` of the predictors."""
+    """A random forest whose every split considers ``feature_share`` of the predictors.
+
+    It regresses on the 0/1 label, which picks the same splits as Gini impurity. MLlib's forest
+    classifier merges leaves with the same majority class, and as defaults are rare that would wipe
+    out most of the differences in risk.
+
+    MLlib walks every case through every tree, drawn or not. So the cases are dealt into up to
+    ``max_parts`` random parts, and each part grows its share of the trees on bootstraps of its own
+    cases. Every case is still used, and the work falls by the number of parts.
+    """
 
     seed: int
     n_trees: int = 101
@@ -100,18 +119,28 @@ class RandomForest:
     min_leaf_cases: int = 3
     feature_share: float = 0.676
     max_bins: int = 32
+    max_parts: int = 4
 
     def fit(self, train: ModelInput, stop_on: DataFrame | None = None) -> FittedModel:
         """Fit on all of ``train``."""
-        forest = RandomForestClassifier(
-            numTrees=self.n_trees,
-            maxDepth=self.max_depth,
-            maxBins=self.max_bins,
-            minInstancesPerNode=self.min_leaf_cases,
-            featureSubsetStrategy=str(float(self.feature_share)),
-            seed=self.seed,
-        )
-        return _fit(forest, train, train.cases)
+        affordable = max(train.cases.count() // _MIN_CASES_PER_PART, 1)
+        n_parts = min(self.max_parts, self.n_trees, affordable)
+
+        def grow(part: int) -> Model:
+            forest = RandomForestRegressor(
+                numTrees=len(range(part, self.n_trees, n_parts)),
+                maxDepth=self.max_depth,
+                maxBins=self.max_bins,
+                minInstancesPerNode=self.min_leaf_cases,
+                featureSubsetStrategy=str(float(self.feature_share)),
+                maxMemoryInMB=_HISTOGRAM_MB_PER_TASK,
+                seed=self.seed + part,
+            )
+            cases = train.cases.where(_random_part(n_parts, self.seed) == part)
+            return _fit(forest, train, cases).parts[0]
+
+        parts = map_concurrently(train.cases.sparkSession, grow, range(n_parts))
+        return FittedModel(tuple(parts), train.predictors, {})
 
 
 @dataclass(frozen=True)
@@ -138,7 +167,7 @@ class NeuralNet:
         while epoch < self.max_epochs and epoch - best_epoch < self.patience:
             epochs = min(self.epochs_per_check, self.max_epochs - epoch)
             model = _fit(net.setMaxIter(epochs), train, fit_on)
-            net.setInitialWeights(model.classifier.weights)
+            net.setInitialWeights(model.parts[0].weights)
             epoch += epochs
             loss = mean_losses(model.predict(stop_on, PREDS)).first().cross_entropy
             if loss < best_loss:
@@ -146,14 +175,18 @@ class NeuralNet:
         return best
 
 
+def _random_part(n_parts: int, seed: int) -> Column:
+    """A case's part. The constant makes it independent of folds shuffled with the same seed."""
+    return F.pmod(F.xxhash64(F.lit("part"), F.lit(seed), CASE_ID), n_parts)
+
+
 def _split_for_stopping(
     train: DataFrame, stop_on: DataFrame | None, seed: int
 ) -> tuple[DataFrame, DataFrame]:
     """The cases to fit on and those to watch. With too few to split, both are all of ``train``."""
     fit_on = train
     if stop_on is None or stop_on.isEmpty():
-        # The extra constant makes this shuffle independent of the one that deals the folds.
-        watched = F.pmod(F.xxhash64(F.lit(_STOPPING), F.lit(seed), CASE_ID), STOPPING_SLICE) == 0
+        watched = _random_part(STOPPING_SLICE, seed) == 0
         fit_on, stop_on = train.where(~watched), train.where(watched)
     return (train, train) if fit_on.isEmpty() or stop_on.isEmpty() else (fit_on, stop_on)
 
@@ -209,13 +242,9 @@ def _fit(
         predictor_vector(code_values).alias(VECTOR, metadata={"ml_attr": attributes}),
         F.col(TARGET).cast("double").alias("_label", metadata=two_classes),
     )
-    columns = {
-        "featuresCol": VECTOR,
-        "labelCol": "_label",
-        "probabilityCol": PROBABILITY,
-        "predictionCol": "_prediction",
-        "rawPredictionCol": "_margin",
-    }
+    columns = {"featuresCol": VECTOR, "labelCol": "_label", "predictionCol": PREDICTION}
+    if estimator.hasParam("probabilityCol"):
+        columns |= {"probabilityCol": PROBABILITY, "rawPredictionCol": "_margin"}
     enable_checkpoints(cases.sparkSession)
     parameters = {estimator.getParam(name): column for name, column in columns.items()}
-    return FittedModel(estimator.fit(examples, parameters), train.predictors, code_values)
+    return FittedModel((estimator.fit(examples, parameters),), train.predictors, code_values)

@@ -99,7 +99,7 @@ def _outcome_moments(
 
 
 def _level_moments(df: DataFrame, columns: Sequence[str], n_chunks: int, label: str) -> DataFrame:
-    """The same moments for the indicator of every level, in every chunk, whether seen there or not."""
+    """The same moments for the indicator of every level, in every chunk, seen there or not."""
     cells = labelled(df, label).groupBy(_CHUNK, label).count().collect()
     sizes = {(chunk, outcome): n for chunk, outcome, n in cells}
 

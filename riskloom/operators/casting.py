@@ -45,7 +45,11 @@ _TYPE_BY_SUFFIX = {"a": DoubleType(), "p": DoubleType(), "m": StringType(), "d":
 
 # Narrower types for each stored type, smallest first, with the limits of their range.
 _NARROWER_TYPES = {
-    "bigint": {"tinyint": np.iinfo("int8"), "smallint": np.iinfo("int16"), "int": np.iinfo("int32")},
+    "bigint": {
+        "tinyint": np.iinfo("int8"),
+        "smallint": np.iinfo("int16"),
+        "int": np.iinfo("int32"),
+    },
     "double": {"float": np.finfo("float32")},
 }
 

@@ -141,8 +141,9 @@ def find_redundant(
         null_counts_and_groups,
         lambda: dict(count_distinct_numbers(df, columns, decimals).collect()),
     )
+    kept = {max(group, key=distinct.get) for group in groups}
     return [
-        Redundancy(name, nulls[name], distinct[name], group[0], name == max(group, key=distinct.get))
+        Redundancy(name, nulls[name], distinct[name], group[0], name in kept)
         for group in groups
         for name in group
     ]

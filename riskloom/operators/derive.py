@@ -34,7 +34,7 @@ def add_calendar_features(df: DataFrame, anchor: str = DECISION_DATE) -> DataFra
 
 
 def dates_to_days(df: DataFrame, anchor: str = DECISION_DATE) -> DataFrame:
-    """Replace every date feature by its distance in days from the decision; the past is negative."""
+    """Replace every date feature by the days since the decision; the past is negative."""
     dates = [name for name in date_columns(df) if name != anchor]
     return with_expressions(df, {name: days_since(quote(name), quote(anchor)) for name in dates})
 

@@ -7,7 +7,7 @@ from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from riskloom.columns import CASE_ID, FOLD, TARGET
@@ -170,7 +170,9 @@ def out_of_fold_rates(
     one_prior_per_column = counts.groupBy(COLUMN_NO).agg(
         *[F.expr(f"try_divide(sum(defaults_{k}), sum(cases_{k})) AS prior_{k}") for k in folds]
     )
-    rates = {f"rate_{k}": f"coalesce(try_divide(defaults_{k}, cases_{k}), prior_{k})" for k in folds}
+    rates = {
+        f"rate_{k}": f"coalesce(try_divide(defaults_{k}, cases_{k}), prior_{k})" for k in folds
+    }
     rate = f"IF({FOLD} IS NULL, {row_mean(list(rates))}, {array(rates, 'DOUBLE')}[{FOLD}])"
     encoded = (
         lookup_join(levels, counts, keys)

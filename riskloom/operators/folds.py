@@ -128,7 +128,7 @@ def hold_out_latest(
 
 
 def class_weights(df: DataFrame, label: str = TARGET) -> DataFrame:
-    """Per class present: its size, share and balancing weight, and the prior log-odds of default."""
+    """Per class present: its size, share and balancing weight, and the prior log-odds."""
     outcome = quote(label)
     return (
         df.selectExpr(f"count_if({outcome} = 0) AS repaid", f"count_if({outcome} = 1) AS defaults")

@@ -22,7 +22,7 @@ _MEAN_ROW = 0
 
 @dataclass(frozen=True, eq=False)
 class PrincipalAxes:
-    """The mean row and orthonormal axes, by descending variance, each with its top loading positive."""
+    """The mean row, and orthonormal axes by falling variance whose top loadings are positive."""
 
     mean: np.ndarray
     axes: np.ndarray

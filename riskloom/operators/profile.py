@@ -40,7 +40,7 @@ def null_profile(df: DataFrame) -> DataFrame:
     types = [field.dataType.simpleString() for field in df.schema]
     return (
         df.selectExpr("count(*) AS n_rows", alias(filled, "filled"))
-        .withColumn("table_nulls", F.expr("aggregate(filled, 0L, (nulls, n) -> nulls + n_rows - n)"))
+        .withColumn("table_nulls", F.expr("aggregate(filled, 0L, (acc, n) -> acc + n_rows - n)"))
         .select("n_rows", "table_nulls", F.posexplode("filled").alias("position", "n_filled"))
         .selectExpr(
             alias(f"{array(map(text, df.columns), 'STRING')}[position]", COLUMN_NAME),

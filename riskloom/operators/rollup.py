@@ -164,7 +164,8 @@ def _group_with_medians(
 
 
 def _sorted_medians(rows: DataFrame, key: str, measures: Sequence[str]) -> DataFrame:
-    values = rows.selectExpr(quote(key), f"posexplode({array(measures, 'DOUBLE')}) AS (_no, _value)")
+    numbered = f"posexplode({array(measures, 'DOUBLE')}) AS (_no, _value)"
+    values = rows.selectExpr(quote(key), numbered)
     medians = exact_quantiles(values, [key, "_no"], "_value", {"_median": 0.5})
     by_measure = (f"max(IF(_no = {index}, _median, NULL))" for index in range(len(measures)))
     return _group(medians, key, [alias(array(by_measure, "DOUBLE"), "_hot_medians")])

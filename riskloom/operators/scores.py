@@ -23,7 +23,7 @@ MAX_SCORERS = 500
 
 
 class Adjustment(NamedTuple):
-    """Lower a score by ``decrease``, but not under ``floor``, where the gate is under ``threshold``."""
+    """Where the gate is under ``threshold``, take ``decrease`` off the score, down to ``floor``."""
 
     threshold: float
     decrease: float

@@ -102,7 +102,7 @@ class FeatureStore:
 
     @cached_property
     def components(self) -> DataFrame:
-        """The listed features, scaled and one-hot encoded, as their leading principal components."""
+        """The listed features, scaled and one-hot encoded, as leading principal components."""
         fingerprint = self._fingerprint(FEATURE_SPEC, FEATURE_LIST)
         return self.workspace.load_or_build(COMPONENTS, fingerprint, self._build_components)
 

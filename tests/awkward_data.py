@@ -37,7 +37,7 @@ SPECIAL_COLUMNS = {
     "num_group2": "CASE WHEN case_id % 13 = 0 THEN num_group2 << 33 ELSE num_group2 END",
     "week_num": "week_num - 3",
     "target": "CASE case_id % 101 WHEN 0 THEN 2 WHEN 1 THEN NULL ELSE target END",
-    "source_table": "CASE entry_no % 53 WHEN 7 THEN NULL WHEN 8 THEN 'gone_1' ELSE source_table END",
+    "source_table": "CASE entry_no % 53 WHEN 7 THEN NULL WHEN 8 THEN 'x_1' ELSE source_table END",
     "source_column": "CASE WHEN entry_no % 71 = 9 THEN 'gone_1a' ELSE source_column END",
     "func": "CASE entry_no % 61 WHEN 3 THEN 'median' WHEN 19 THEN 'sum' ELSE func END",
     "divisor": "CASE WHEN feature = 'ratio_queries_90' THEN NULL ELSE divisor END",
@@ -93,4 +93,4 @@ def _value(column: str, stored_type: str, key: str) -> str:
     if odd is None or (odd == ODD_LEVELS and not column.endswith(("1m", "t", "7l"))):
         return column
     draw = f"(hash(concat({key}, '{column}')) % 1000000)::INT"
-    return f"CASE WHEN {draw} % 40 = 0 THEN ({odd})[{draw} // 40 % len({odd}) + 1] ELSE {column} END"
+    return f"if({draw} % 40 = 0, ({odd})[{draw} // 40 % len({odd}) + 1], {column})"

@@ -62,7 +62,7 @@ def table(spark):
 
 @pytest.fixture
 def as_if_large(spark):
-    """Plans as for big tables: shuffles keep all their partitions, and nothing is auto-broadcast."""
+    """Plans as for big tables: shuffles keep their partitions and nothing is auto-broadcast."""
     settings = {
         "spark.sql.adaptive.coalescePartitions.enabled": "false",
         "spark.sql.autoBroadcastJoinThreshold": "-1",

@@ -9,8 +9,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 
-RELATIVE_TOLERANCE = 1e-7
-ABSOLUTE_TOLERANCE = 1e-9
+TOLERANCE = {"rtol": 1e-7, "atol": 1e-9}
 
 
 def run_sql(sql: str, data_dir: str | Path) -> pa.Table:
@@ -35,9 +34,7 @@ def assert_same_table(actual: pa.Table, expected: pa.Table) -> None:
         assert left.type == right.type, name
         assert left.is_null().equals(right.is_null()), name
         if pa.types.is_floating(left.type):
-            np.testing.assert_allclose(
-                left.to_numpy(), right.to_numpy(), RELATIVE_TOLERANCE, ABSOLUTE_TOLERANCE, True, name
-            )
+            np.testing.assert_allclose(left, right, **TOLERANCE, err_msg=name)
         else:
             assert left.equals(right), name
 

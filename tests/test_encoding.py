@@ -43,7 +43,8 @@ def test_unseen_levels_set_no_indicator_and_get_the_next_code(table):
     train = table("case_id bigint, c string", [(1, "b"), (2, "B")])
     later = table("case_id bigint, c string", [(3, "new"), (4, "b")])
     encoding = OneHotEncoding.fit(train, ["c"])
-    assert sorted(later.selectExpr("case_id", encoding.hot_positions()).collect()) == [(3, []), (4, [1])]
+    positions = later.selectExpr("case_id", encoding.hot_positions())
+    assert sorted(positions.collect()) == [(3, []), (4, [1])]
     codes = by_key(index_levels(later, fit_vocabulary(train, ["c"]), ["c"]))
     assert (codes[3].code, codes[4].code) == (2, 1)
 
@@ -58,7 +59,8 @@ def test_standardising_uses_the_population_deviation_and_clips(spark, table):
 
 
 def test_mean_fill_never_touches_the_label(table):
-    cases = table("case_id bigint, target bigint, x int, y double", [(1, 1, 3, None), (2, None, None, None)])
+    rows = [(1, 1, 3, None), (2, None, None, None)]
+    cases = table("case_id bigint, target bigint, x int, y double", rows)
     assert by_key(fill_mean(cases))[2] == (2, None, 3.0, None)
 
 

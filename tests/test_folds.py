@@ -7,14 +7,21 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from riskloom.operators.folds import BalancedWeekFolds, ShuffledFolds, balance_periods, class_weights
+from riskloom.operators.folds import (
+    BalancedWeekFolds,
+    ShuffledFolds,
+    balance_periods,
+    class_weights,
+)
 from riskloom.plans.folds.jobs import shuffled_folds, stratified_folds
 
 
 @pytest.fixture
 def cases(spark):
     target = "CASE WHEN id % 10 = 0 THEN NULL WHEN id % 7 = 0 THEN 1 WHEN id = 1 THEN 5 ELSE 0 END"
-    return spark.range(1_003).selectExpr("id AS case_id", "id DIV 50 AS week_num", f"{target} target")
+    return spark.range(1_003).selectExpr(
+        "id AS case_id", "id DIV 50 AS week_num", f"{target} AS target"
+    )
 
 
 @pytest.mark.parametrize("job", [shuffled_folds, stratified_folds])

@@ -44,8 +44,9 @@ def test_one_class_or_no_rows_give_null(scored):
 
 def test_auc_of_groups_that_span_many_ranges(table, as_if_large):
     draw = random.Random(6)
+    groups = ["hot"] * 6 + ["a", None]
     rows = [
-        (draw.choice(["hot"] * 6 + ["a", None]), label, round(draw.gauss(label), draw.choice([0, 5])))
+        (draw.choice(groups), label, round(draw.gauss(label), draw.choice([0, 5])))
         for label in (int(draw.random() < 0.2) for _ in range(3_000))
     ]
     cases = table("g string, y int, s double", rows)

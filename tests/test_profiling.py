@@ -73,7 +73,7 @@ def test_a_null_share_at_the_limit_stays(table):
 
 
 def test_null_counts_as_a_level(table):
-    rows = [("a", "a" if row else None, str(row % 200), str(row) if row else None, 0) for row in range(201)]
+    rows = [("a", "a", str(n), str(n), 0) for n in range(200)] + [("a", None, "0", None, 0)]
     cases = table("one string, one_and_null string, full string, too_many string, zero int", rows)
     assert sorted(odd_cardinality_columns(cases)) == ["one", "too_many"]
 

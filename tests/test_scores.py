@@ -18,7 +18,8 @@ PREDICTIONS = "case_id bigint, preds double"
 
 def test_scores_meet_by_case_and_not_by_position(table):
     cases = table("case_id bigint, week_num bigint, target bigint", [(2, 7, None), (1, 3, 1)])
-    output = union_predictions(table(PREDICTIONS, [(1, 0.1)]), table(PREDICTIONS, [(2, 0.2)]), cases)
+    out_of_fold, test = table(PREDICTIONS, [(1, 0.1)]), table(PREDICTIONS, [(2, 0.2)])
+    output = union_predictions(out_of_fold, test, cases)
     other = table(PREDICTIONS, [(3, 0.9), (2, 0.8), (1, 0.7)])
     joined = join_predictions([output, other]).select("case_id", "week_num", "preds1", "preds2")
     assert sorted(joined.collect()) == [(1, 3, 0.1, 0.7), (2, 7, 0.2, 0.8)]

@@ -40,7 +40,8 @@ def test_a_case_that_spans_shards_gets_one_row(spark, tmp_path):
     write(folder / "t_0" / "a.parquet", case_id=[1, 2], num_group1=[2, 0], pay_1a=[None, 4.0])
     write(folder / "t_0" / "b.parquet", case_id=[2], num_group1=[1], pay_1a=[6.0])
     write(folder / "t_1", case_id=[1, 1], num_group1=[0, 1], pay_1a=[1, 2])
-    rolled = roll_up_shards(spark, f"{folder}/t_*", aggregates_by_spec({"pay_1a": ["mean", "last"]}))
+    aggregates = aggregates_by_spec({"pay_1a": ["mean", "last"]})
+    rolled = roll_up_shards(spark, f"{folder}/t_*", aggregates)
     assert sorted(rolled.collect()) == [(1, 2, 1.5, None), (2, 1, 5.0, 6.0)]
 
 
@@ -66,7 +67,7 @@ def test_a_rerun_replaces_the_typed_tables(spark, tiny_dir, workspace):
         report = ingest_raw_tables(spark, tiny_dir, workspace.root)
     raw = Catalog(spark, tiny_dir).raw("static_0")
     assert workspace.load("typed/static_0").count() == raw.count()
-    assert workspace.load("rejected_values").count() == report.groupBy().sum("n_rejected").first()[0]
+    assert workspace.load("rejected_values").count() == report.toPandas().n_rejected.sum()
 
 
 def test_a_write_that_stops_halfway_leaves_the_old_version(spark, workspace):
@@ -106,10 +107,13 @@ def test_reports_keep_text_exactly(spark, table, workspace):
 
 def test_score_files_are_sorted_and_have_only_two_columns(spark, tmp_path, as_if_large):
     scores = spark.range(200).selectExpr(
-        "IF(id % 2 = 0, 'a', 'b') AS scorer", "id * 37 % 200 AS case_id", "nullif(id, 0) / 7 AS score"
+        "IF(id % 2 = 0, 'a', 'b') AS scorer",
+        "id * 37 % 200 AS case_id",
+        "nullif(id, 0) / 7 AS score",
     )
     write_scorer_files(scores, f"{tmp_path}/files")
-    files = [path.read_text().splitlines() for path in sorted(tmp_path.glob("files/scorer=a/*.csv"))]
+    paths = sorted(tmp_path.glob("files/scorer=a/*.csv"))
+    files = [path.read_text().splitlines() for path in paths]
     assert len(files) > 1 and {lines[0] for lines in files} == {"case_id,score"}
     rows = [line.split(",") for lines in files for line in lines[1:]]
     assert [int(case_id) for case_id, _ in rows] == list(range(0, 200, 2)) and rows[0] == ["0", ""]

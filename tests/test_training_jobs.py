@@ -103,7 +103,9 @@ def test_booster_ensemble(scores_of, base, outputs):
     assert len(pooled) == 2 and pooled["booster"] == pytest.approx(auc(first_kind))
 
 
-@pytest.mark.parametrize(("job", "n_models"), [(jobs.stack_three_models, 3), (jobs.stack_two_boosters, 2)])
+@pytest.mark.parametrize(
+    ("job", "n_models"), [(jobs.stack_three_models, 3), (jobs.stack_two_boosters, 2)]
+)
 def test_model_trees_average_their_children(job, n_models, scores_of, outputs):
     scores = scores_of(job)
     members = [f"preds{node_id}" for node_id in range(1, n_models + 1)]
@@ -122,7 +124,8 @@ def test_the_gate_lowers_scores_of_new_cases(run, base):
 
 
 def test_features_are_ranked_by_gain(run, spark, awkward_dir, outputs):
-    ranking = run(jobs.rank_features_by_gain).sort_values(["gain", "feature"], ascending=[False, True])
+    ranking = run(jobs.rank_features_by_gain)
+    ranking = ranking.sort_values(["gain", "feature"], ascending=[False, True])
     features = FeatureStore(spark, awkward_dir, outputs.root).spec_features
     assert sorted(ranking.feature) == sorted(feature_columns(features))
     assert ranking.gain_rank.tolist() == list(range(1, len(ranking) + 1))
