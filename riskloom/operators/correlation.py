@@ -121,16 +121,18 @@ def find_redundant(
     columns: Sequence[str],
     threshold: float = STRONG_CORRELATION,
     decimals: int | None = None,
+    known_nulls: DataFrame | None = None,
 ) -> list[Redundancy]:
     """Choose one column from each group of equally filled, strongly correlated ones.
 
     Only columns with the same number of nulls are compared. A group keeps the member with the most
-    distinct values, after rounding to ``decimals``; the earliest wins a tie. ``df`` is read three
-    times, so pass a stored table.
+    distinct values, after rounding to ``decimals``; the earliest wins a tie. ``df`` is read several
+    times, once less if ``known_nulls`` gives each column's ``n_null``, so pass a stored table.
     """
 
     def null_counts_and_groups() -> tuple[dict[str, int], list[list[str]]]:
-        nulls = dict(null_counts(df, columns).select(COLUMN_NAME, "n_null").collect())
+        counts = null_counts(df, columns) if known_nulls is None else known_nulls
+        nulls = dict(counts.select(COLUMN_NAME, "n_null").collect())
         buckets = defaultdict(list)
         for name in columns:
             buckets[nulls[name]].append(name)

@@ -4,11 +4,18 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from riskloom.columns import TARGET, category_columns, feature_columns
-from riskloom.distributed.actions import run_concurrently
 from riskloom.functions.scalars import is_labelled
-from riskloom.functions.sql import quote
+from riskloom.functions.sql import array, quote, text
 from riskloom.operators.profile import count_levels, null_counts
-from riskloom.operators.reshape import COLUMN_NAME, summarize_columns
+from riskloom.operators.reshape import (
+    COLUMN_NAME,
+    COLUMN_NO,
+    melt,
+    name_columns,
+    select_features,
+    summarize_columns,
+    with_expressions,
+)
 
 LOOSE_NULL_SHARE = 0.95
 STRICT_NULL_SHARE = 0.7
@@ -33,7 +40,7 @@ def is_filled_enough(max_null_share: float) -> Column:
 def cardinalities(df: DataFrame, max_levels: int = MAX_LEVELS) -> DataFrame:
     """Per text feature: ``n_levels``, null being one, and ``kept`` unless that is 1 or too many."""
     levels = count_levels(df, category_columns(df))
-    return levels.withColumn("kept", F.expr(f"n_levels != 1 AND n_levels <= {max_levels}"))
+    return levels.withColumn("kept", _has_usable_levels(max_levels))
 
 
 def coverage_shift(df: DataFrame, label: str = TARGET) -> DataFrame:
@@ -63,35 +70,59 @@ def coverage_shift(df: DataFrame, label: str = TARGET) -> DataFrame:
     )
 
 
-def sparse_columns(df: DataFrame, max_null_share: float) -> list[str]:
-    """Features whose share of nulls is above the limit."""
-    return column_names(null_shares(df).where(~is_filled_enough(max_null_share)))
+def judge_features(df: DataFrame, max_null_share: float, max_levels: int = MAX_LEVELS) -> DataFrame:
+    """Per feature: its type, nulls and levels, and ``kept`` if it passes both tests.
 
+    One pass over melted values serves both. On a table of hundreds of columns that is cheaper than
+    one aggregate per column, which Spark no longer compiles into a single loop.
+    """
+    columns, categories = feature_columns(df), set(category_columns(df))
+    presence = {
+        name: f"IF({quote(name)} IS NULL, NULL, '')" for name in columns if name not in categories
+    }
+    types = array((text(df.schema[name].dataType.simpleString()) for name in columns), "STRING")
+    counts = (
+        melt(with_expressions(df, presence), [], columns, "STRING")
+        .groupBy(COLUMN_NO, "value")
+        .agg(F.expr("count(*) AS n"))
+        .groupBy(COLUMN_NO)
+        .agg(
+            F.expr(f"{types}[{COLUMN_NO}] AS data_type"),
+            F.expr("sum(IF(value IS NULL, n, 0)) AS n_null"),
+            F.expr("sum(IF(value IS NULL, n, 0)) / sum(n) AS null_share"),
+            F.expr("count(*) AS n_levels"),
+        )
+        .withColumn("n_levels", F.expr("IF(data_type = 'string', n_levels, NULL)"))
+    )
+    kept = is_filled_enough(max_null_share) & _has_usable_levels(max_levels)
+    return name_columns(counts, columns).withColumn("kept", kept)
+
+
+def drop_sparse(df: DataFrame, max_null_share: float = LOOSE_NULL_SHARE) -> DataFrame:
+    """Drop the features whose share of nulls is above the limit."""
+    return _drop(df, null_shares(df).where(~is_filled_enough(max_null_share)))
 
-def odd_cardinality_columns(df: DataFrame, max_levels: int = MAX_LEVELS) -> list[str]:
-    """Text features that are constant or have too many levels. Constant numbers are not listed."""
-    return column_names(cardinalities(df, max_levels).where("NOT kept"))
 
+def drop_odd_cardinality(df: DataFrame, max_levels: int = MAX_LEVELS) -> DataFrame:
+    """Drop the text features that are constant or have too many levels. Constant numbers stay."""
+    return drop_rejected(df, cardinalities(df, max_levels))
 
-def shifted_columns(df: DataFrame, rule: str = "rate") -> list[str]:
-    """Features that one of the ``COVERAGE_RULES`` finds too thin among the cases to be scored."""
+
+def drop_shifted(df: DataFrame, rule: str = "rate") -> DataFrame:
+    """Drop the features that one of the ``COVERAGE_RULES`` finds too thin in the cases to score."""
     if rule not in COVERAGE_RULES:
         raise ValueError(f"unknown coverage rule {rule!r}; choose from {COVERAGE_RULES}")
-    return column_names(coverage_shift(df).where(f"drop_{rule}"))
+    return _drop(df, coverage_shift(df).where(f"drop_{rule}"))
 
 
-def unusable_columns(
-    df: DataFrame, max_null_share: float, max_levels: int = MAX_LEVELS
-) -> set[str]:
-    """Features that are too sparse, or are text with one level or too many."""
-    sparse, odd = run_concurrently(
-        df.sparkSession,
-        lambda: sparse_columns(df, max_null_share),
-        lambda: odd_cardinality_columns(df, max_levels),
-    )
-    return {*sparse, *odd}
+def drop_rejected(df: DataFrame, verdicts: DataFrame) -> DataFrame:
+    """Drop the features that are not ``kept`` in a table of one row per column."""
+    return _drop(df, verdicts.where("NOT kept"))
+
+
+def _drop(df: DataFrame, columns: DataFrame) -> DataFrame:
+    return select_features(df, drop=[name for (name,) in columns.select(COLUMN_NAME).collect()])
 
 
-def column_names(verdicts: DataFrame) -> list[str]:
-    """The names in a table of one row per column."""
-    return [row[COLUMN_NAME] for row in verdicts.select(COLUMN_NAME).collect()]
+def _has_usable_levels(max_levels: int) -> Column:
+    return F.expr(f"n_levels IS NULL OR (n_levels != 1 AND n_levels <= {max_levels})")

@@ -15,7 +15,6 @@ from riskloom.operators.derive import (
     dates_to_days,
 )
 from riskloom.operators.feature_table import FEATURE, feature_values
-from riskloom.operators.profile import null_profile
 from riskloom.operators.reshape import COLUMN_NAME
 from riskloom.operators.rollup import Aggregate, roll_up
 from riskloom.operators.unions import align_to_train
@@ -70,14 +69,14 @@ def build_features_by_spec(
 ) -> DataFrame:
     """Build the wide table ``spec_features`` from the analysts' aggregates and ratios.
 
-    A restart reloads the features. Each column's type and null share go to ``feature_profile``.
+    A restart reloads the features. ``feature_profile`` reports each one's type and null share.
     Returns one row per case and non-null feature.
     """
     store = FeatureStore(spark, data_dir, work_dir)
     features, _ = run_concurrently(
         spark,
         partial(store.workspace.save, "spec_features", store.spec_features),
-        lambda: store.workspace.save_report("feature_profile", null_profile(store.spec_features)),
+        partial(store.workspace.save_report, "feature_profile", store.spec_profile, [COLUMN_NAME]),
     )
     return feature_values(features)
 

@@ -4,9 +4,10 @@ from collections.abc import Callable
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from riskloom.columns import CASE_ID, measure_columns
-from riskloom.distributed.actions import local_table, map_concurrently, run_concurrently
+from riskloom.distributed.actions import local_table, map_concurrently
 from riskloom.functions.sql import number
 from riskloom.operators.cases import labelled
 from riskloom.operators.correlation import REDUNDANCY_SCHEMA, find_redundant
@@ -16,11 +17,12 @@ from riskloom.operators.pca import PrincipalAxes
 from riskloom.operators.pruning import (
     LOOSE_NULL_SHARE,
     STRICT_NULL_SHARE,
-    column_names,
-    unusable_columns,
+    drop_rejected,
+    judge_features,
 )
 from riskloom.operators.reshape import COLUMN_NAME, select_features, with_expressions
 from riskloom.operators.rollup import aggregates_by_suffix, roll_up
+from riskloom.operators.unions import report_per_table
 from riskloom.sources.catalog import BASE, FEATURE_LIST, FEATURE_SPEC, SOURCES, Catalog, Source
 from riskloom.sources.definitions import read_feature_spec, read_listed_features
 from riskloom.sources.workspace import Workspace
@@ -35,8 +37,8 @@ DISTINCT_DECIMALS = 6
 class FeatureStore:
     """Builds feature tables from a data folder, or reloads them if the inputs have not changed.
 
-    Every table has one row per base case, led by ``case_id``, ``week_num`` and ``target``.
-    Dropping columns never rewrites a table: readers just leave them out of the Parquet scan.
+    A feature table has one row per base case, led by ``case_id``, ``week_num`` and ``target``.
+    Dropping columns never rewrites one: readers just leave them out of the Parquet scan.
     """
 
     def __init__(self, spark: SparkSession, data_dir: str, work_dir: str | None = None):
@@ -46,21 +48,28 @@ class FeatureStore:
 
     @cached_property
     def spec_features(self) -> DataFrame:
-        """Static columns, calendar features and the analysts' aggregates and ratios.
+        """The usable static columns, calendar features, and analysts' aggregates and ratios."""
+        return drop_rejected(self._spec_candidates, self.spec_profile)
 
-        Features that are over 95% null, and text with one or over 200 levels, are dropped. Static
+    @cached_property
+    def spec_profile(self) -> DataFrame:
+        """Per spec feature: its type, nulls and levels over all cases, and whether it is kept.
+
+        Features that are over 95% null, and text with one or over 200 levels, are not. Static
         columns must also pass these tests on the labelled cases of their own table.
         """
-        fingerprint = self._fingerprint(FEATURE_SPEC)
-        features, unusable_statics = run_concurrently(
-            self.spark,
-            lambda: self.workspace.load_or_build("spec/all", fingerprint, self._build_by_spec),
-            lambda: self._names("spec/unusable_statics", fingerprint, self._unusable_statics),
-        )
-        unusable = self._names(
-            "spec/unusable", fingerprint, lambda: unusable_columns(features, LOOSE_NULL_SHARE)
-        )
-        return select_features(features, drop=unusable | unusable_statics)
+
+        def build() -> DataFrame:
+            statics = report_per_table(self.spark, self.catalog.static_names, self._judge_static)
+            one_verdict_per_column = statics.selectExpr(COLUMN_NAME, "kept AS kept_in_training")
+            return (
+                judge_features(self._spec_candidates, LOOSE_NULL_SHARE)
+                .join(F.broadcast(one_verdict_per_column), COLUMN_NAME, "left")
+                .withColumn("kept", F.expr("kept AND kept_in_training IS NOT FALSE"))
+                .drop("kept_in_training")
+            )
+
+        return self._load_or_build("spec/profile", build, FEATURE_SPEC)
 
     @cached_property
     def listed_features(self) -> DataFrame:
@@ -68,20 +77,41 @@ class FeatureStore:
         listed = read_listed_features(self.catalog.raw(FEATURE_LIST))
         return select_features(self.spec_features, listed)
 
+    @cached_property
+    def components(self) -> DataFrame:
+        """The listed features, scaled and one-hot encoded, as leading principal components."""
+
+        def build() -> DataFrame:
+            layout = MatrixLayout.fit(self.listed_features, scale_numbers=True)
+            matrix = self.workspace.save("encoded_features", layout.transform(self.listed_features))
+            axes = PrincipalAxes.fit(matrix, N_COMPONENTS)
+            self.workspace.save("encoded_feature_names", layout.to_table(self.spark))
+            self.workspace.save("component_axes", axes.to_table(self.spark))
+            return axes.transform(matrix, COMPONENTS)
+
+        return self._load_or_build(COMPONENTS, build, FEATURE_SPEC, FEATURE_LIST)
+
     @cached_property
     def suffix_features(self) -> DataFrame:
-        """Static columns, calendar features and aggregates chosen by column name alone.
+        """The usable static columns, calendar features, and aggregates chosen by column name."""
+        return drop_rejected(self._suffix_candidates, self.suffix_profile)
 
-        Judging by labelled cases only, features that are over 70% null, and text with one or over
-        200 levels, are dropped.
+    @cached_property
+    def suffix_profile(self) -> DataFrame:
+        """Per suffix feature: its type, nulls and levels in training, and whether it is kept.
+
+        Features that are over 70% null, and text with one or over 200 levels, are not.
         """
-        fingerprint = self._fingerprint()
-        features = self.workspace.load_or_build("suffix/all", fingerprint, self._build_by_suffix)
-        train = labelled(features)
-        unusable = self._names(
-            "suffix/unusable", fingerprint, lambda: unusable_columns(train, STRICT_NULL_SHARE)
-        )
-        return select_features(features, drop=unusable)
+
+        def build() -> DataFrame:
+            return judge_features(labelled(self._suffix_candidates), STRICT_NULL_SHARE)
+
+        return self._load_or_build("suffix/profile", build)
+
+    @cached_property
+    def pruned_suffix_features(self) -> DataFrame:
+        """The suffix features with one column left of each correlated group, and all text."""
+        return drop_rejected(self.suffix_features, self.suffix_redundancy)
 
     @cached_property
     def suffix_redundancy(self) -> DataFrame:
@@ -89,33 +119,28 @@ class FeatureStore:
 
         def build() -> DataFrame:
             train = labelled(self.suffix_features)
-            verdicts = find_redundant(train, measure_columns(train), decimals=DISTINCT_DECIMALS)
+            verdicts = find_redundant(
+                train,
+                measure_columns(train),
+                decimals=DISTINCT_DECIMALS,
+                known_nulls=self.suffix_profile,
+            )
             return local_table(self.spark, verdicts, REDUNDANCY_SCHEMA)
 
-        return self.workspace.load_or_build("suffix/redundancy", self._fingerprint(), build)
+        return self._load_or_build("suffix/redundancy", build)
 
     @cached_property
-    def pruned_suffix_features(self) -> DataFrame:
-        """The suffix features with one column left of each correlated group, and all text."""
-        redundant = column_names(self.suffix_redundancy.where("NOT kept"))
-        return select_features(self.suffix_features, drop=redundant)
+    def _spec_candidates(self) -> DataFrame:
+        return self._load_or_build("spec/candidates", self._build_by_spec, FEATURE_SPEC)
 
     @cached_property
-    def components(self) -> DataFrame:
-        """The listed features, scaled and one-hot encoded, as leading principal components."""
-        fingerprint = self._fingerprint(FEATURE_SPEC, FEATURE_LIST)
-        return self.workspace.load_or_build(COMPONENTS, fingerprint, self._build_components)
-
-    def _fingerprint(self, *definitions: str) -> str:
-        return self.catalog.fingerprint([BASE, *self.catalog.source_names, *definitions])
-
-    def _names(self, name: str, fingerprint: str, find: Callable[[], set[str]]) -> set[str]:
-        """Column names that take a pass over the data to find, stored for the next run."""
-
-        def build() -> DataFrame:
-            return local_table(self.spark, zip(sorted(find())), f"{COLUMN_NAME} string")
+    def _suffix_candidates(self) -> DataFrame:
+        return self._load_or_build("suffix/candidates", self._build_by_suffix)
 
-        return set(column_names(self.workspace.load_or_build(name, fingerprint, build)))
+    def _load_or_build(self, name: str, build: Callable[[], DataFrame], *also: str) -> DataFrame:
+        """A table that depends on all the raw tables, and ``also`` on some definitions."""
+        fingerprint = self.catalog.fingerprint([BASE, *self.catalog.source_names, *also])
+        return self.workspace.load_or_build(name, fingerprint, build)
 
     def _build_by_spec(self) -> DataFrame:
         catalog = self.catalog
@@ -130,18 +155,9 @@ class FeatureStore:
         names = [*catalog.static_names, *spec.aggregates]
         tables = dict(zip(names, map_concurrently(self.spark, per_case, names), strict=True))
         features = assemble_features(catalog.typed(BASE), tables, spec.ratios)
-        incomputable = [name for name in spec.names if name not in features.columns]
+        incomputable = sorted(set(spec.names) - set(features.columns))
         return with_expressions(features, dict.fromkeys(incomputable, number(None)))
 
-    def _unusable_statics(self) -> set[str]:
-        train_cases = labelled(self.catalog.typed(BASE)).select(CASE_ID)
-
-        def unusable(name: str) -> set[str]:
-            train = self.catalog.static(name).join(train_cases, CASE_ID, "left_semi")
-            return unusable_columns(train, LOOSE_NULL_SHARE)
-
-        return set().union(*map_concurrently(self.spark, unusable, self.catalog.static_names))
-
     def _build_by_suffix(self) -> DataFrame:
         def per_case(source: Source) -> DataFrame:
             if not source.is_history:
@@ -154,10 +170,7 @@ class FeatureStore:
         tables = dict(zip(tags, map_concurrently(self.spark, per_case, sources), strict=True))
         return assemble_features(self.catalog.typed(BASE), tables)
 
-    def _build_components(self) -> DataFrame:
-        layout = MatrixLayout.fit(self.listed_features, scale_numbers=True)
-        matrix = self.workspace.save("encoded_features", layout.transform(self.listed_features))
-        axes = PrincipalAxes.fit(matrix, N_COMPONENTS)
-        self.workspace.save("encoded_feature_names", layout.to_table(self.spark))
-        self.workspace.save("component_axes", axes.to_table(self.spark))
-        return axes.transform(matrix, COMPONENTS)
+    def _judge_static(self, name: str) -> DataFrame:
+        train_cases = labelled(self.catalog.raw(BASE))
+        train = self.catalog.static(name).join(train_cases, CASE_ID, "left_semi")
+        return judge_features(train, LOOSE_NULL_SHARE)

@@ -25,8 +25,8 @@ from riskloom.operators.pruning import (
     MAX_LEVELS,
     STRICT_NULL_SHARE,
     cardinalities,
-    column_names,
     coverage_shift,
+    drop_rejected,
     is_filled_enough,
     null_shares,
 )
@@ -53,8 +53,8 @@ def drop_sparse_columns(
     limits = {"kept_at_95": LOOSE_NULL_SHARE, "kept_at_70": STRICT_NULL_SHARE}
     checks = {name: is_filled_enough(limit) for name, limit in limits.items()}
     verdicts = materialize(null_shares(cases).withColumns(checks))
-    sparse = column_names(verdicts.where("NOT kept_at_95"))
-    Workspace(spark, work_dir).save("dense_columns", select_features(cases, drop=sparse))
+    dense = drop_rejected(cases, verdicts.withColumnRenamed("kept_at_95", "kept"))
+    Workspace(spark, work_dir).save("dense_columns", dense)
     return verdicts
 
 
@@ -70,9 +70,7 @@ def drop_by_cardinality(
     def judge(name: str) -> DataFrame:
         verdicts = materialize(cardinalities(catalog.typed(name), max_levels))
         if name in catalog.static_names:
-            dropped = column_names(verdicts.where("NOT kept"))
-            usable = select_features(catalog.raw(name), drop=dropped)
-            workspace.save(f"usable_categories/{name}", usable)
+            workspace.save(f"usable_categories/{name}", drop_rejected(catalog.raw(name), verdicts))
         return verdicts
 
     return report_per_table(spark, catalog.source_names, judge)

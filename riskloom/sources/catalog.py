@@ -10,7 +10,7 @@ from riskloom import __version__
 from riskloom.columns import CASE_ID
 from riskloom.distributed.actions import map_concurrently
 from riskloom.operators.casting import cast_by_suffix
-from riskloom.sources.filesystem import FileSystem
+from riskloom.sources.filesystem import FileInfo, FileSystem
 
 
 class Source(NamedTuple):
@@ -61,12 +61,16 @@ SOURCES = (
 
 
 class Catalog:
-    """A data folder in which each table is a file or folder called ``<name>.parquet``."""
+    """A data folder in which each table is a file or folder called ``<name>.parquet``.
+
+    A table's files are listed when it is first used, so one job sees one state of it.
+    """
 
     def __init__(self, spark: SparkSession, data_dir: str):
         self.spark = spark
         self.data_dir = str(data_dir).rstrip("/")
         self._scans: dict[str, DataFrame] = {}
+        self._versions: dict[str, tuple[FileInfo, list[str]]] = {}
 
     def path(self, name: str) -> str:
         """Where a table is stored."""
@@ -116,11 +120,13 @@ class Catalog:
         table = self.typed(name)
         return table.dropDuplicates([CASE_ID]) if name == STATIC else table
 
-    def fingerprint(self, names: list[str], *settings: object) -> str:
-        """A digest that changes with the files of these tables, the settings or the library."""
-        files = FileSystem(self.spark)
-        inputs = [
-            (files.describe(self.path(name)), sorted(table.inputFiles()))
-            for name, table in self.all_raw(names).items()
-        ]
-        return hashlib.sha256(repr((__version__, inputs, settings)).encode()).hexdigest()[:20]
+    def fingerprint(self, names: list[str]) -> str:
+        """A digest that changes with the files of these tables, or with the library's version."""
+        versions = map_concurrently(self.spark, self._version, names)
+        return hashlib.sha256(repr((__version__, versions)).encode()).hexdigest()[:20]
+
+    def _version(self, name: str) -> tuple[FileInfo, list[str]]:
+        if name not in self._versions:
+            summary = FileSystem(self.spark).describe(self.path(name))
+            self._versions[name] = summary, sorted(self.raw(name).inputFiles())
+        return self._versions[name]

@@ -7,9 +7,11 @@ import pytest
 from riskloom.operators.profile import check_model_input, null_profile, range_profile
 from riskloom.operators.pruning import (
     cardinalities,
-    odd_cardinality_columns,
-    shifted_columns,
-    sparse_columns,
+    drop_odd_cardinality,
+    drop_rejected,
+    drop_shifted,
+    drop_sparse,
+    judge_features,
 )
 from riskloom.operators.reshape import select_features
 from riskloom.plans.profiling.jobs import approx_distinct_counts, approx_numeric_quartiles
@@ -69,22 +71,24 @@ def test_input_checks_count_every_kind_of_fault(table):
 def test_a_null_share_at_the_limit_stays(table):
     rows = [(None, 1 if row == 0 else None, None) for row in range(20)]
     cases = table("target bigint, at_limit int, empty int", rows)
-    assert sparse_columns(cases, 0.95) == ["empty"]
+    for kept in (drop_sparse(cases, 0.95), drop_rejected(cases, judge_features(cases, 0.95))):
+        assert kept.columns == ["target", "at_limit"]
 
 
 def test_null_counts_as_a_level(table):
     rows = [("a", "a", str(n), str(n), 0) for n in range(200)] + [("a", None, "0", None, 0)]
     cases = table("one string, one_and_null string, full string, too_many string, zero int", rows)
-    assert sorted(odd_cardinality_columns(cases)) == ["one", "too_many"]
+    for kept in (drop_odd_cardinality(cases), drop_rejected(cases, judge_features(cases, 0.95))):
+        assert kept.columns == ["one_and_null", "full", "zero"]
 
 
 def test_the_three_coverage_rules_differ(table):
     train = [(0, 1, 1, 1)] * 100
     test = [(None, None, 1 if row < 2 else None, 1) for row in range(11)]
     cases = table("target bigint, gone int, thin int, steady int", train + test)
-    assert shifted_columns(cases, "empty") == ["gone"]
-    assert shifted_columns(cases, "rate") == ["gone", "thin"]
-    assert shifted_columns(cases, "count") == ["gone", "thin", "steady"]
+    assert drop_shifted(cases, "empty").columns == ["target", "thin", "steady"]
+    assert drop_shifted(cases, "rate").columns == ["target", "steady"]
+    assert drop_shifted(cases, "count").columns == ["target"]
 
 
 def test_selection_is_exact_and_spares_reserved_columns(table):

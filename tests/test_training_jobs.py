@@ -156,5 +156,5 @@ def test_restarted_jobs_reload_the_feature_tables(spark, awkward_dir, outputs):
     for _ in range(2):
         store = FeatureStore(spark, awkward_dir, outputs.root)
         assert store.components.count() == store.pruned_suffix_features.count()
-    for name in ("spec/all", "suffix/all", "suffix/redundancy", "components"):
+    for name in ("spec/candidates", "suffix/candidates", "suffix/redundancy", "components"):
         assert outputs.names_in(name) == ["v000001"]
