@@ -2,6 +2,7 @@
 
 import argparse
 import inspect
+import json
 import logging
 from collections.abc import Collection, Sequence
 from fractions import Fraction
@@ -9,6 +10,7 @@ from fractions import Fraction
 from riskloom.models.config import load_tree
 from riskloom.models.stacking import ModelTree
 from riskloom.operators.scores import Adjustment
+from riskloom.plans.features.store import FeatureSettings
 from riskloom.registry import Job, all_jobs
 from riskloom.session import build_session
 
@@ -17,6 +19,10 @@ def _adjustment(text: str) -> Adjustment:
     return Adjustment(*map(float, text.split(",")))
 
 
+def _feature_settings(text: str) -> FeatureSettings:
+    return FeatureSettings(**json.loads(text))
+
+
 # How a job parameter of each type is read from the command line. Others can be set from Python.
 _OPTIONS = {
     str: {},
@@ -29,6 +35,7 @@ _OPTIONS = {
     Collection[str]: {"nargs": "*"},
     Sequence[float]: {"nargs": "+", "type": float},
     Adjustment: {"type": _adjustment, "metavar": "THRESHOLD,DECREASE,FLOOR"},
+    FeatureSettings: {"type": _feature_settings, "metavar": "JSON_OBJECT"},
     ModelTree: {"type": load_tree, "metavar": "JSON_FILE"},
 }
 

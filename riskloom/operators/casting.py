@@ -77,7 +77,7 @@ def rejected_values(raw: DataFrame, key: str = CASE_ID) -> DataFrame:
     )
     values = array(entries, f"STRUCT<{COLUMN_NAME}: STRING, raw_value: STRING>")
     return (
-        raw.where(f"array_contains({array(lost.values(), 'BOOLEAN')}, true)")
+        raw.where(" OR ".join(lost.values()) or "false")
         .selectExpr(quote(key), f"inline({values})")
         .where("raw_value IS NOT NULL")
     )

@@ -7,13 +7,13 @@ from fractions import Fraction
 from typing import Protocol
 
 import numpy as np
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from riskloom.columns import CASE_ID, FOLD, TARGET, WEEK
 from riskloom.distributed.actions import collect_bounded, local_table
 from riskloom.distributed.ordering import number_rows
-from riskloom.functions.scalars import is_labelled
+from riskloom.functions.scalars import is_labelled, is_one_of
 from riskloom.functions.sql import alias, quote, quote_all
 from riskloom.operators.cases import labelled
 
@@ -35,10 +35,13 @@ class Folds(Protocol):
 
 @dataclass(frozen=True)
 class ShuffledFolds:
-    """Cases in seeded random order, dealt to the folds in rotation, so sizes differ by at most one.
+    """Cases in seeded random order, cut into folds whose sizes differ by at most one.
 
-    If ``stratified``, repaid loans are dealt first and defaults after them, so the same holds
-    within each class.
+    The sizes are those of dealing the cases in rotation. If ``stratified``, repaid loans are dealt
+    first and defaults after them, so the same holds within each class.
+
+    Only the keys are sorted, to find where each fold starts. A case's fold then follows from its
+    key alone, so the rows of a wide table never move.
     """
 
     n_folds: int
@@ -49,12 +52,28 @@ class ShuffledFolds:
 
     def assign(self, df: DataFrame) -> DataFrame:
         """All rows of ``df`` with their fold."""
-        known = is_labelled(quote(self.label))
-        stratum = f"IF({known}, {quote(self.label) if self.stratified else 0}, 2)"
-        order = [F.expr(stratum), F.xxhash64(F.lit(self.seed), self.key), F.col(self.key)]
-        numbered, _ = number_rows(df, order, FOLD)
-        fold = f"IF({known}, CAST({FOLD} % {self.n_folds} AS INT), NULL)"
-        return numbered.withColumn(FOLD, F.expr(fold))
+        stratum = quote(self.label) if self.stratified else "0"
+        draw = f"xxhash64({self.seed}L, {quote(self.key)})"
+        keys = labelled(df, self.label).selectExpr(alias(stratum, "stratum"), alias(draw, "draw"))
+        choices = " ".join(
+            f"WHEN {stratum} = {first.stratum} AND {draw} >= {first.draw}L THEN {fold}"
+            for first, fold in reversed(self._first_cases(keys))
+        )
+        fold = f"CASE WHEN NOT {is_labelled(quote(self.label))} THEN NULL {choices} END"
+        return df.withColumn(FOLD, F.expr(fold).cast("int"))
+
+    def _first_cases(self, keys: DataFrame) -> list[tuple[Row, int]]:
+        """The case with which each fold starts in each stratum, in order, with that fold."""
+        numbered, n_cases = number_rows(keys, ["stratum", "draw"], "place")
+        n_first = numbered.where("stratum = 0").count() if self.stratified else n_cases
+        fold_at = {}
+        for start, end in ((0, n_first), (n_first, n_cases)):
+            place = start
+            for turn in range(start, min(start + self.n_folds, end)):
+                fold_at[place] = turn % self.n_folds
+                place += len(range(turn, end, self.n_folds))
+        firsts = numbered.where(is_one_of("place", fold_at)).collect()
+        return [(first, fold_at[first.place]) for first in sorted(firsts)]
 
 
 @dataclass(frozen=True)

@@ -14,10 +14,10 @@ from pyspark.sql import DataFrame, SparkSession
 
 from riskloom.columns import RESERVED, category_columns, measure_columns, require_columns
 from riskloom.distributed.actions import local_table, run_concurrently
-from riskloom.functions.scalars import zero_filled
+from riskloom.functions.scalars import clip, zero_filled
 from riskloom.functions.sql import alias, array, number, quote, quote_all
 from riskloom.operators.encoding import OneHotEncoding, level_position
-from riskloom.operators.scaling import Scale, Standardizer
+from riskloom.operators.scaling import CLIP_LIMIT, Scale, Standardizer
 
 FEATURES = "features"
 
@@ -103,18 +103,20 @@ class MatrixLayout:
 
 
 def _number_block(slots: Sequence[Slot]) -> str:
-    filled = ((zero_filled(quote(slot.source)), slot.scale) for slot in slots)
-    return array((scale.expression(value) if scale else value for value, scale in filled), "DOUBLE")
+    """Neighbouring numbers. Clipping them in a loop keeps the generated code small and fast."""
+    if not all(slot.scale for slot in slots):
+        return array((zero_filled(quote(slot.source)) for slot in slots), "DOUBLE")
+    z_scores = (slot.scale.z_score(zero_filled(quote(slot.source))) for slot in slots)
+    return f"transform({array(z_scores, 'DOUBLE')}, z -> {clip('z', -CLIP_LIMIT, CLIP_LIMIT)})"
 
 
 def _indicator_block(source: str, slots: Sequence[Slot]) -> str:
-    """Neighbouring indicators of one category: a constant row with at most one value swapped."""
-
-    def constants(flag: float) -> str:
-        values = (slot.scale.apply(flag) if slot.scale else flag for slot in slots)
-        return array(map(number, values), "DOUBLE")
-
-    off, on = constants(0.0), constants(1.0)
-    at = level_position(source, [slot.level for slot in slots])
-    before, after = f"slice({off}, 1, {at} - 1)", f"slice({off}, {at} + 1, {len(slots)})"
+    """Neighbouring indicators of one category, cut from constants by looking up the level."""
+    at, n = level_position(source, [slot.level for slot in slots]), len(slots)
+    if not all(slot.scale for slot in slots):
+        one_amid_zeros = f"concat(array_repeat(0D, {n - 1}), array(1D), array_repeat(0D, {n}))"
+        return f"slice({one_amid_zeros}, {n + 1} - {at}, {n})"
+    off = array((number(slot.scale.apply(0)) for slot in slots), "DOUBLE")
+    on = array((number(slot.scale.apply(1)) for slot in slots), "DOUBLE")
+    before, after = f"slice({off}, 1, {at} - 1)", f"slice({off}, {at} + 1, {n})"
     return f"IF({at} = 0, {off}, concat({before}, slice({on}, {at}, 1), {after}))"

@@ -16,6 +16,7 @@ from riskloom.operators.reshape import (
     name_columns,
     one_row_per_column,
     summarize_columns,
+    with_expressions,
 )
 
 LEVEL = "level_value"
@@ -84,9 +85,10 @@ def estimate_quartiles(df: DataFrame, accuracy: int = QUANTILE_ACCURACY) -> Data
 def estimate_distinct(df: DataFrame, sketch_bits: int = SKETCH_BITS) -> DataFrame:
     """Per column: its exact count and sketched number of distinct values, in one pass."""
     # Hashing first lets one kind of sketch take every type, and makes empty text count.
-    sketch = f"hll_sketch_agg(IF({{0}} IS NULL, NULL, xxhash64({{0}})), {sketch_bits})"
-    statistics = {"n_values": "count({0})", "n_distinct": f"hll_sketch_estimate({sketch})"}
-    return summarize_columns(df, df.columns, statistics)
+    hashes = {name: f"nvl2({quote(name)}, xxhash64({quote(name)}), NULL)" for name in df.columns}
+    estimate = f"hll_sketch_estimate(hll_sketch_agg({{0}}, {sketch_bits}))"
+    statistics = {"n_values": "count({0})", "n_distinct": estimate}
+    return summarize_columns(with_expressions(df, hashes), df.columns, statistics)
 
 
 def level_counts(df: DataFrame, columns: Sequence[str]) -> DataFrame:

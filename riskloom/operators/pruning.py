@@ -13,7 +13,6 @@ from riskloom.operators.reshape import (
     melt,
     name_columns,
     select_features,
-    summarize_columns,
     with_expressions,
 )
 
@@ -49,15 +48,16 @@ def coverage_shift(df: DataFrame, label: str = TARGET) -> DataFrame:
     ``drop_empty``: no case to be scored has a value. ``drop_count``: fewer than half as many have
     one as in train. ``drop_rate``: their filled share is under half that of train.
     """
-    totals = summarize_columns(
-        df.withColumn("_train", F.expr(is_labelled(quote(label)))),
-        feature_columns(df),
-        {
-            "n_train": "count_if(_train)",
-            "n_test": "count_if(NOT _train)",
-            "n_train_filled": "count({0}) FILTER (WHERE _train)",
-            "n_test_filled": "count({0}) FILTER (WHERE NOT _train)",
-        },
+    flagged = df.withColumn("_train", F.expr(is_labelled(quote(label))))
+    totals = (
+        null_counts(flagged, feature_columns(df), by=["_train"])
+        .groupBy(COLUMN_NAME)
+        .agg(
+            F.expr("sum(IF(_train, n_rows, 0)) AS n_train"),
+            F.expr("sum(IF(_train, 0, n_rows)) AS n_test"),
+            F.expr("sum(IF(_train, n_rows - n_null, 0)) AS n_train_filled"),
+            F.expr("sum(IF(_train, 0, n_rows - n_null)) AS n_test_filled"),
+        )
     )
     thinner = "try_divide(n_test_filled, n_test) < try_divide(n_train_filled, n_train) / 2"
     return totals.selectExpr(

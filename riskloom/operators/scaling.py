@@ -23,15 +23,12 @@ class Scale(NamedTuple):
     mean: float
     std: float
 
-    def expression(self, value: str) -> str:
-        """SQL for the clipped z-score of a non-null value; 0 for a constant column."""
-        if self.std == 0:
-            return number(0)
-        z_score = f"({value} - {number(self.mean)}) / {number(self.std)}"
-        return clip(z_score, -CLIP_LIMIT, CLIP_LIMIT)
+    def z_score(self, value: str) -> str:
+        """SQL for the unclipped z-score of a value; 0 for a constant column."""
+        return f"({value} - {number(self.mean)}) / {number(self.std)}" if self.std else number(0)
 
     def apply(self, value: float) -> float:
-        """What ``expression`` gives for a constant."""
+        """The clipped z-score of a constant."""
         z_score = (value - self.mean) / self.std if self.std else 0.0
         return min(max(z_score, -CLIP_LIMIT), CLIP_LIMIT)
 
@@ -89,7 +86,8 @@ class Standardizer:
     def transform(self, df: DataFrame) -> DataFrame:
         """Replace the fitted columns under their own names."""
         scaled = {
-            name: scale.expression(zero_filled(quote(name))) for name, scale in self.scales.items()
+            name: clip(scale.z_score(zero_filled(quote(name))), -CLIP_LIMIT, CLIP_LIMIT)
+            for name, scale in self.scales.items()
         }
         return with_expressions(df, scaled)
 

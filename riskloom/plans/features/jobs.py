@@ -18,7 +18,7 @@ from riskloom.operators.feature_table import FEATURE, feature_values
 from riskloom.operators.reshape import COLUMN_NAME
 from riskloom.operators.rollup import Aggregate, roll_up
 from riskloom.operators.unions import align_to_train
-from riskloom.plans.features.store import FeatureStore
+from riskloom.plans.features.store import STANDARD_FEATURES, FeatureSettings, FeatureStore
 from riskloom.plans.inputs import cases_with_statics
 from riskloom.sources.catalog import APPLICATIONS, PERSONS, Catalog
 from riskloom.sources.workspace import Workspace
@@ -65,14 +65,17 @@ def ratio_features(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def build_features_by_spec(
-    spark: SparkSession, data_dir: str, work_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    work_dir: str | None = None,
+    settings: FeatureSettings = STANDARD_FEATURES,
 ) -> DataFrame:
     """Build the wide table ``spec_features`` from the analysts' aggregates and ratios.
 
     A restart reloads the features. ``feature_profile`` reports each one's type and null share.
     Returns one row per case and non-null feature.
     """
-    store = FeatureStore(spark, data_dir, work_dir)
+    store = FeatureStore(spark, data_dir, work_dir, settings)
     features, _ = run_concurrently(
         spark,
         partial(store.workspace.save, "spec_features", store.spec_features),
@@ -82,25 +85,31 @@ def build_features_by_spec(
 
 
 def build_features_by_suffix(
-    spark: SparkSession, data_dir: str, work_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    work_dir: str | None = None,
+    settings: FeatureSettings = STANDARD_FEATURES,
 ) -> DataFrame:
     """Build the wide tables ``suffix_train`` and ``suffix_test`` from column names alone.
 
     Returns one row per case, labelled or not, and non-null feature.
     """
-    store = FeatureStore(spark, data_dir, work_dir)
+    store = FeatureStore(spark, data_dir, work_dir, settings)
     _save_train_and_test(store.workspace, "suffix", store.suffix_features)
     return feature_values(store.suffix_features)
 
 
 def prune_suffix_features(
-    spark: SparkSession, data_dir: str, work_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    work_dir: str | None = None,
+    settings: FeatureSettings = STANDARD_FEATURES,
 ) -> DataFrame:
     """Thin the suffix features to one per correlated group: ``pruned_train`` and ``pruned_test``.
 
     Returns one row per numeric feature with its group's leader and whether it was kept.
     """
-    store = FeatureStore(spark, data_dir, work_dir)
+    store = FeatureStore(spark, data_dir, work_dir, settings)
     _save_train_and_test(store.workspace, "pruned", store.pruned_suffix_features)
     return store.suffix_redundancy.withColumnRenamed(COLUMN_NAME, FEATURE).drop("n_distinct")
 

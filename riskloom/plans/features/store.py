@@ -2,6 +2,7 @@
 
 from collections.abc import Callable
 from functools import cached_property
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -10,12 +11,13 @@ from riskloom.columns import CASE_ID, measure_columns
 from riskloom.distributed.actions import local_table, map_concurrently
 from riskloom.functions.sql import number
 from riskloom.operators.cases import labelled
-from riskloom.operators.correlation import REDUNDANCY_SCHEMA, find_redundant
+from riskloom.operators.correlation import REDUNDANCY_SCHEMA, STRONG_CORRELATION, find_redundant
 from riskloom.operators.feature_table import assemble_features
 from riskloom.operators.matrix import MatrixLayout
 from riskloom.operators.pca import PrincipalAxes
 from riskloom.operators.pruning import (
     LOOSE_NULL_SHARE,
+    MAX_LEVELS,
     STRICT_NULL_SHARE,
     drop_rejected,
     judge_features,
@@ -28,21 +30,40 @@ from riskloom.sources.definitions import read_feature_spec, read_listed_features
 from riskloom.sources.workspace import Workspace
 
 COMPONENTS = "components"
-N_COMPONENTS = 300
 
 # Distinct values of derived features are counted at this precision.
 DISTINCT_DECIMALS = 6
 
 
+class FeatureSettings(NamedTuple):
+    """The limits by which features are dropped, thinned and compressed."""
+
+    spec_null_share: float = LOOSE_NULL_SHARE
+    suffix_null_share: float = STRICT_NULL_SHARE
+    max_levels: int = MAX_LEVELS
+    correlation: float = STRONG_CORRELATION
+    n_components: int = 300
+
+
+STANDARD_FEATURES = FeatureSettings()
+
+
 class FeatureStore:
-    """Builds feature tables from a data folder, or reloads them if the inputs have not changed.
+    """Builds feature tables from a data folder, or reloads them if nothing has changed.
 
     A feature table has one row per base case, led by ``case_id``, ``week_num`` and ``target``.
     Dropping columns never rewrites one: readers just leave them out of the Parquet scan.
     """
 
-    def __init__(self, spark: SparkSession, data_dir: str, work_dir: str | None = None):
+    def __init__(
+        self,
+        spark: SparkSession,
+        data_dir: str,
+        work_dir: str | None = None,
+        settings: FeatureSettings = STANDARD_FEATURES,
+    ):
         self.spark = spark
+        self.settings = settings
         self.catalog = Catalog(spark, data_dir)
         self.workspace = Workspace(spark, work_dir)
 
@@ -55,7 +76,7 @@ class FeatureStore:
     def spec_profile(self) -> DataFrame:
         """Per spec feature: its type, nulls and levels over all cases, and whether it is kept.
 
-        Features that are over 95% null, and text with one or over 200 levels, are not. Static
+        Features with too many nulls, and text with one level or too many, are not. Static
         columns must also pass these tests on the labelled cases of their own table.
         """
 
@@ -63,7 +84,7 @@ class FeatureStore:
             statics = report_per_table(self.spark, self.catalog.static_names, self._judge_static)
             one_verdict_per_column = statics.selectExpr(COLUMN_NAME, "kept AS kept_in_training")
             return (
-                judge_features(self._spec_candidates, LOOSE_NULL_SHARE)
+                self._judge(self._spec_candidates, self.settings.spec_null_share)
                 .join(F.broadcast(one_verdict_per_column), COLUMN_NAME, "left")
                 .withColumn("kept", F.expr("kept AND kept_in_training IS NOT FALSE"))
                 .drop("kept_in_training")
@@ -84,7 +105,7 @@ class FeatureStore:
         def build() -> DataFrame:
             layout = MatrixLayout.fit(self.listed_features, scale_numbers=True)
             matrix = self.workspace.save("encoded_features", layout.transform(self.listed_features))
-            axes = PrincipalAxes.fit(matrix, N_COMPONENTS)
+            axes = PrincipalAxes.fit(matrix, self.settings.n_components)
             self.workspace.save("encoded_feature_names", layout.to_table(self.spark))
             self.workspace.save("component_axes", axes.to_table(self.spark))
             return axes.transform(matrix, COMPONENTS)
@@ -100,11 +121,11 @@ class FeatureStore:
     def suffix_profile(self) -> DataFrame:
         """Per suffix feature: its type, nulls and levels in training, and whether it is kept.
 
-        Features that are over 70% null, and text with one or over 200 levels, are not.
+        Features with too many nulls, and text with one level or too many, are not.
         """
 
         def build() -> DataFrame:
-            return judge_features(labelled(self._suffix_candidates), STRICT_NULL_SHARE)
+            return self._judge(labelled(self._suffix_candidates), self.settings.suffix_null_share)
 
         return self._load_or_build("suffix/profile", build)
 
@@ -122,6 +143,7 @@ class FeatureStore:
             verdicts = find_redundant(
                 train,
                 measure_columns(train),
+                self.settings.correlation,
                 decimals=DISTINCT_DECIMALS,
                 known_nulls=self.suffix_profile,
             )
@@ -139,7 +161,8 @@ class FeatureStore:
 
     def _load_or_build(self, name: str, build: Callable[[], DataFrame], *also: str) -> DataFrame:
         """A table that depends on all the raw tables, and ``also`` on some definitions."""
-        fingerprint = self.catalog.fingerprint([BASE, *self.catalog.source_names, *also])
+        inputs = [BASE, *self.catalog.source_names, *also]
+        fingerprint = self.catalog.fingerprint(inputs, self.settings)
         return self.workspace.load_or_build(name, fingerprint, build)
 
     def _build_by_spec(self) -> DataFrame:
@@ -173,4 +196,7 @@ class FeatureStore:
     def _judge_static(self, name: str) -> DataFrame:
         train_cases = labelled(self.catalog.raw(BASE))
         train = self.catalog.static(name).join(train_cases, CASE_ID, "left_semi")
-        return judge_features(train, LOOSE_NULL_SHARE)
+        return self._judge(train, self.settings.spec_null_share)
+
+    def _judge(self, features: DataFrame, max_null_share: float) -> DataFrame:
+        return judge_features(features, max_null_share, self.settings.max_levels)

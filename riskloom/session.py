@@ -4,6 +4,19 @@ from collections.abc import Mapping
 
 from pyspark.sql import SparkSession
 
+DEFAULT_SETTINGS = {
+    "spark.ui.enabled": "false",
+    # HotSpot never compiles a longer method, and stages over wide rows can generate one.
+    "spark.sql.codegen.hugeMethodLimit": "8000",
+    # A wide feature table alone needs more generated classes than the default cache of 100 holds.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    # The streams keep state for every case, which must be able to outgrow the executors' memory.
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
+
 
 def build_session(
     app_name: str = "riskloom",
@@ -14,7 +27,7 @@ def build_session(
 
     The jobs give the same results in any other session; they only need ``spark.checkpoint.dir``.
     """
-    builder = SparkSession.builder.appName(app_name).config("spark.ui.enabled", "false")
+    builder = SparkSession.builder.appName(app_name)
     if master:
         builder = builder.master(master)
-    return builder.config(map=dict(settings or {})).getOrCreate()
+    return builder.config(map={**DEFAULT_SETTINGS, **(settings or {})}).getOrCreate()

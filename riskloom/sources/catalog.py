@@ -120,10 +120,10 @@ class Catalog:
         table = self.typed(name)
         return table.dropDuplicates([CASE_ID]) if name == STATIC else table
 
-    def fingerprint(self, names: list[str]) -> str:
-        """A digest that changes with the files of these tables, or with the library's version."""
+    def fingerprint(self, names: list[str], settings: tuple = ()) -> str:
+        """A digest that changes with these tables' files, the settings or the library's version."""
         versions = map_concurrently(self.spark, self._version, names)
-        return hashlib.sha256(repr((__version__, versions)).encode()).hexdigest()[:20]
+        return hashlib.sha256(repr((__version__, versions, settings)).encode()).hexdigest()[:20]
 
     def _version(self, name: str) -> tuple[FileInfo, list[str]]:
         if name not in self._versions:

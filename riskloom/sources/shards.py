@@ -2,6 +2,7 @@
 
 from collections import defaultdict
 from collections.abc import Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -12,32 +13,36 @@ from riskloom.operators.unions import union_relaxed
 from riskloom.sources.filesystem import FileSystem
 
 
-def scan_table(spark: SparkSession, path: str) -> DataFrame:
-    """Read one Parquet table and type its columns by name."""
-    return cast_by_suffix(spark.read.parquet(path))
+def scan_table(spark: SparkSession, path: str, position_column: str | None = None) -> DataFrame:
+    """Read one Parquet table and type its columns by name.
+
+    ``position_column`` adds each row's file and place in it: an order for ``last`` values in a
+    history table that has no row index.
+    """
+    table = spark.read.parquet(path)
+    if position_column is None:
+        return cast_by_suffix(table)
+    position = F.struct("_metadata.file_path", "_metadata.row_index")
+    return cast_by_suffix(table.withColumn(position_column, position), skip=[position_column])
 
 
 def scan_shards(spark: SparkSession, pattern: str, shard_column: str | None = None) -> DataFrame:
     """Read every file or folder that matches ``pattern`` as one typed table.
 
     Each shard is read with its own stored types and typed by name; a column that still differs
-    takes its widest type. ``shard_column`` adds the path of the shard that a row came from.
+    takes its widest type. ``shard_column`` adds the number of the shard that a row came from.
     """
     paths = FileSystem(spark).glob(pattern)
     if not paths:
         raise FileNotFoundError(f"no shard matches {pattern}")
-    parts = []
-    for scan in scans_by_schema(spark, paths):
-        if shard_column is None:
-            parts.append(cast_by_suffix(scan))
-        else:
-            # All matches of one pattern lie equally deep, so a shard is a prefix of its files.
-            shard = F.substring_index("_metadata.file_path", "/", paths[0].count("/") + 1)
-            parts.append(cast_by_suffix(scan.withColumn(shard_column, shard), [shard_column]))
-    return union_relaxed(parts)
-
-
-def scans_by_schema(spark: SparkSession, paths: Sequence[str]) -> list[DataFrame]:
+    if shard_column is None:
+        return union_relaxed([cast_by_suffix(scan) for scan in _scans_by_schema(spark, paths)])
+    shards = map_concurrently(spark, partial(scan_table, spark), paths)
+    numbered = [shard.withColumn(shard_column, F.lit(no)) for no, shard in enumerate(shards)]
+    return union_relaxed(numbered)
+
+
+def _scans_by_schema(spark: SparkSession, paths: Sequence[str]) -> list[DataFrame]:
     """One scan per distinct stored schema, so that the plan does not grow with the shard count."""
     if len(paths) == 1:
         return [spark.read.parquet(paths[0])]

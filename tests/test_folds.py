@@ -42,6 +42,13 @@ def test_stratified_folds_are_even_within_each_class(cases, as_if_large):
     assert sizes.shape == (4, 2) and (sizes.max() - sizes.min()).max() <= 1
 
 
+@pytest.mark.parametrize("n_cases", [0, 3, 9])
+def test_fewer_cases_than_folds_fill_the_first_ones(cases, n_cases):
+    few = cases.where(f"case_id < {n_cases}")
+    folds = ShuffledFolds(10, seed=1, stratified=True).assign(few).dropna().collect()
+    assert sorted(row.fold for row in folds) == list(range(max(n_cases - 2, 0)))
+
+
 def test_folds_depend_on_the_seed_but_not_on_the_layout(cases, as_if_large):
     def dealt(df, seed):
         return set(ShuffledFolds(5, seed).assign(df).collect())

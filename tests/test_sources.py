@@ -6,14 +6,14 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
-from riskloom.operators.rollup import aggregates_by_spec
+from riskloom.operators.rollup import aggregates_by_spec, roll_up
 from riskloom.plans.history.deliveries import roll_up_shards
 from riskloom.plans.ingest.jobs import import_deliveries, ingest_raw_tables
 from riskloom.sources.catalog import Catalog
 from riskloom.sources.csv_files import read_csv, read_score_file
 from riskloom.sources.keyed_table import KeyedTable
 from riskloom.sources.partitioned import FoldTables, read_scorer_files, write_scorer_files
-from riskloom.sources.shards import scan_shards
+from riskloom.sources.shards import scan_shards, scan_table
 from tests.support import physical_plan
 
 
@@ -45,6 +45,14 @@ def test_a_case_that_spans_shards_gets_one_row(spark, tmp_path):
     assert sorted(rolled.collect()) == [(1, 2, 1.5, None), (2, 1, 5.0, 6.0)]
 
 
+def test_file_order_can_stand_in_for_a_row_index(spark, tmp_path):
+    write(tmp_path / "t" / "a.parquet", case_id=[1, 2, 2], pay_1a=[9, 8, 7])
+    write(tmp_path / "t" / "b.parquet", case_id=[1, 1], pay_1a=[5, 4])
+    history = scan_table(spark, f"{tmp_path}/t", position_column="stored")
+    rolled = roll_up(history, aggregates_by_spec({"pay_1a": ["last"]}), order=["stored"])
+    assert sorted(rolled.collect()) == [(1, 4.0), (2, 7.0)]
+
+
 def test_train_and_test_deliveries_become_a_data_folder(spark, tmp_path):
     days = {"date_decision": ["2020-01-06"], "MONTH": [202001], "WEEK_NUM": [0]}
     write(tmp_path / "train" / "train_base.parquet", case_id=[1], **days, target=[1])

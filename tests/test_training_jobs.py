@@ -1,5 +1,6 @@
 """The training jobs, from the raw tables to the files that they leave."""
 
+from dataclasses import replace
 from pathlib import Path
 
 import numpy as np
@@ -7,8 +8,9 @@ import pandas as pd
 import pytest
 
 from riskloom.columns import feature_columns
+from riskloom.models.learners import BoostedTrees
 from riskloom.plans.features.store import FeatureStore
-from riskloom.plans.training import jobs
+from riskloom.plans.training import jobs, presets
 from riskloom.sources.workspace import Workspace
 from tests.support import pairwise_auc
 
@@ -26,15 +28,18 @@ def outputs(spark, awkward_work_dir) -> Workspace:
 
 @pytest.fixture
 def run(spark, awkward_dir, awkward_work_dir):
-    return lambda job: job(spark, awkward_dir, awkward_work_dir).toArrow().to_pandas()
+    def result_of(job, **options) -> pd.DataFrame:
+        return job(spark, awkward_dir, awkward_work_dir, **options).toArrow().to_pandas()
+
+    return result_of
 
 
 @pytest.fixture
 def scores_of(run, base, outputs, awkward_dir):
     """Runs a job and checks what every job that scores all cases has in common."""
 
-    def checked(job) -> pd.DataFrame:
-        scores = run(job).set_index("case_id").sort_index()
+    def checked(job, **options) -> pd.DataFrame:
+        scores = run(job, **options).set_index("case_id").sort_index()
         pd.testing.assert_frame_equal(scores[["week_num", "target"]], base[["week_num", "target"]])
         assert scores.score.between(0, 1).all() and 0.7 < auc(scores) < 0.97
 
@@ -46,6 +51,11 @@ def scores_of(run, base, outputs, awkward_dir):
     return checked
 
 
+def brief(learner):
+    """A booster cut to a few trees. ``test_boosted_trees`` covers one that runs to its end."""
+    return replace(learner, max_rounds=5) if isinstance(learner, BoostedTrees) else learner
+
+
 def auc(scores: pd.DataFrame, column: str = "score") -> float:
     return pairwise_auc(scores.target, scores[column])
 
@@ -80,7 +90,7 @@ def test_boosted_trees(scores_of, base, outputs):
 
 
 def test_random_forest(scores_of, base, outputs):
-    scores = scores_of(jobs.train_random_forest)
+    scores = scores_of(jobs.train_random_forest, learner=replace(presets.FOREST, n_trees=12))
     assert_fold_average(scores, base, 5)
     assert_stratified(scores)
     assert len(read_report(outputs, "out_of_fold_scores")) == base.labelled.sum()
@@ -95,7 +105,8 @@ def test_neural_net(scores_of, base, outputs):
 
 
 def test_booster_ensemble(scores_of, base, outputs):
-    scores = scores_of(jobs.train_booster_ensemble)
+    learners = {kind: brief(learner) for kind, learner in presets.BOOSTER_PAIR.items()}
+    scores = scores_of(jobs.train_booster_ensemble, learners=learners)
     assert scores.member_scores.map(len).equals(base.labelled.map({True: 2, False: 10}))
     np.testing.assert_allclose(scores.member_scores.map(np.mean), scores.score)
     pooled = read_report(outputs, "member_fold_auc").groupby("model").pooled_auc.first()
@@ -104,10 +115,15 @@ def test_booster_ensemble(scores_of, base, outputs):
 
 
 @pytest.mark.parametrize(
-    ("job", "n_models"), [(jobs.stack_three_models, 3), (jobs.stack_two_boosters, 2)]
+    ("job", "tree"),
+    [
+        (jobs.stack_three_models, presets.THREE_MODEL_TREE),
+        (jobs.stack_two_boosters, presets.TWO_BOOSTER_TREE),
+    ],
 )
-def test_model_trees_average_their_children(job, n_models, scores_of, outputs):
-    scores = scores_of(job)
+def test_model_trees_average_their_children(job, tree, scores_of, outputs):
+    tree = {node_id: replace(node, learner=brief(node.learner)) for node_id, node in tree.items()}
+    scores, n_models = scores_of(job, tree=tree), len(tree[0].children)
     members = [f"preds{node_id}" for node_id in range(1, n_models + 1)]
     np.testing.assert_allclose(scores[members].mean(axis=1, skipna=False), scores.score)
     expected = [auc(scores, column) for column in ("score", *members)]
@@ -116,7 +132,8 @@ def test_model_trees_average_their_children(job, n_models, scores_of, outputs):
 
 
 def test_the_gate_lowers_scores_of_new_cases(run, base):
-    scores = run(jobs.gate_and_adjust_score_file).set_index("case_id", verify_integrity=True)
+    scores = run(jobs.gate_and_adjust_score_file, learner=brief(presets.GATE))
+    scores = scores.set_index("case_id", verify_integrity=True)
     assert not base.labelled[scores.index].any() and scores.gate.between(0, 1).all()
     lowered = (scores.old_score - 0.07201).clip(lower=0.0001)
     np.testing.assert_allclose(scores.score, lowered.where(scores.gate < 0.97701, scores.old_score))
@@ -124,7 +141,7 @@ def test_the_gate_lowers_scores_of_new_cases(run, base):
 
 
 def test_features_are_ranked_by_gain(run, spark, awkward_dir, outputs):
-    ranking = run(jobs.rank_features_by_gain)
+    ranking = run(jobs.rank_features_by_gain, learner=brief(presets.BOOSTER))
     ranking = ranking.sort_values(["gain", "feature"], ascending=[False, True])
     features = FeatureStore(spark, awkward_dir, outputs.root).spec_features
     assert sorted(ranking.feature) == sorted(feature_columns(features))
@@ -136,7 +153,7 @@ def test_features_are_ranked_by_gain(run, spark, awkward_dir, outputs):
 
 
 def test_learning_curve_has_no_gaps_and_one_best_per_fold(run):
-    curve = run(jobs.boosting_learning_curve)
+    curve = run(jobs.boosting_learning_curve, learner=brief(presets.BOOSTER))
     for _, fold in curve.groupby("fold"):
         assert sorted(fold.round_no) == list(range(1, len(fold) + 1))
     best = curve[curve.is_best]
@@ -144,7 +161,7 @@ def test_learning_curve_has_no_gaps_and_one_best_per_fold(run):
 
 
 def test_stored_models_score_every_new_case(run, base):
-    scores = run(jobs.score_with_stored_models)
+    scores = run(jobs.score_with_stored_models, learner=brief(presets.BOOSTER))
     assert sorted(scores.case_id) == base.index[~base.labelled].tolist()
     members = np.stack(scores.member_scores)
     assert members.shape[1] == 5
