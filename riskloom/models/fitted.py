@@ -1,5 +1,6 @@
 """A trained model together with everything needed to apply it again."""
 
+import json
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
@@ -10,7 +11,6 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from riskloom.distributed.actions import local_table, map_concurrently
-from riskloom.functions.sql import array, number
 from riskloom.models.inputs import Predictor
 from riskloom.operators.matrix import FEATURES
 from riskloom.sources.filesystem import FileSystem
@@ -31,12 +31,16 @@ def predictor_vector(code_values: CodeValues) -> Column:
     """The array ``features`` as an MLlib vector, with each code replaced by its value."""
     if not code_values:
         return array_to_vector(F.col(FEATURES))
-    decoded = (
-        f"{array(map(number, values), 'DOUBLE')}[CAST({FEATURES}[{place}] AS INT)]"
-        for place, values in sorted(code_values.items())
+    # MLlib ships this expression with every one of its many jobs, so it is one lookup in one
+    # constant, and not one per category.
+    first = min(code_values)
+    tables = json.dumps([values for _, values in sorted(code_values.items())])
+    decoded = F.zip_with(
+        F.from_json(F.lit(tables), "array<array<double>>"),
+        F.slice(FEATURES, first + 1, len(code_values)),
+        lambda values, code: values[code.cast("int")],
     )
-    numbers = f"slice({FEATURES}, 1, {min(code_values)})"
-    return array_to_vector(F.expr(f"concat({numbers}, {array(decoded, 'DOUBLE')})"))
+    return array_to_vector(F.concat(F.slice(FEATURES, 1, first), decoded))
 
 
 @dataclass(frozen=True)

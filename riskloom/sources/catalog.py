@@ -7,7 +7,15 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame, SparkSession
 
 from riskloom import __version__
-from riskloom.columns import CASE_ID
+from riskloom.columns import (
+    CASE_ID,
+    DECISION_DATE,
+    PREDS,
+    RESERVED,
+    ROW_INDEXES,
+    SCORER,
+    require_columns,
+)
 from riskloom.distributed.actions import map_concurrently
 from riskloom.operators.casting import cast_by_suffix
 from riskloom.sources.filesystem import FileInfo, FileSystem
@@ -19,10 +27,15 @@ class Source(NamedTuple):
     name: str
     tag: str
 
+    @property
+    def row_indexes(self) -> tuple[str, ...]:
+        """The columns that number a case's rows. The table's name ends in how many there are."""
+        return ROW_INDEXES[: int(self.name[-1])]
+
     @property
     def is_history(self) -> bool:
-        """Whether a case may have many rows. The name ends in the depth of the row index."""
-        return not self.name.endswith("_0")
+        """Whether a case may have many rows."""
+        return bool(self.row_indexes)
 
 
 BASE = "case_base"
@@ -59,6 +72,16 @@ SOURCES = (
     Source("person_2", "person2"),
 )
 
+# Tables are read with their stored schema, so they may gain columns, but never lack these.
+_REQUIRED_COLUMNS = {
+    BASE: (*RESERVED, DECISION_DATE),
+    **{source.name: (CASE_ID, *source.row_indexes) for source in SOURCES},
+    SCORES: (CASE_ID, SCORER, PREDS),
+    TEMPLATE: (CASE_ID,),
+    FEATURE_SPEC: ("feature", "entry_no", "func", "source_table", "source_column", "divisor"),
+    FEATURE_LIST: ("feature",),
+}
+
 
 class Catalog:
     """A data folder in which each table is a file or folder called ``<name>.parquet``.
@@ -100,7 +123,9 @@ class Catalog:
     def raw(self, name: str) -> DataFrame:
         """A table exactly as stored."""
         if name not in self._scans:
-            self._scans[name] = self.spark.read.parquet(self.path(name))
+            table = self.spark.read.parquet(self.path(name))
+            require_columns(table, _REQUIRED_COLUMNS.get(name, ()), name)
+            self._scans[name] = table
         return self._scans[name]
 
     def typed(self, name: str) -> DataFrame:

@@ -70,6 +70,12 @@ def test_train_and_test_deliveries_become_a_data_folder(spark, tmp_path):
     assert sorted(base.select("case_id", "target").collect()) == [(1, 1), (2, None)]
 
 
+def test_a_history_table_without_its_row_index_is_refused(spark, tmp_path):
+    write(tmp_path / "person_2.parquet", case_id=[1], num_group1=[0])
+    with pytest.raises(ValueError, match=r"person_2 lacks the columns \['num_group2'\]"):
+        Catalog(spark, str(tmp_path)).raw("person_2")
+
+
 def test_a_rerun_replaces_the_typed_tables(spark, tiny_dir, workspace):
     for _ in range(2):
         report = ingest_raw_tables(spark, tiny_dir, workspace.root)
