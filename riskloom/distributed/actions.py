@@ -66,7 +66,7 @@ def local_table(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> D
     struct = StructType.fromDDL(schema)
     records = [dict(zip(struct.names, row, strict=True)) for row in rows]
     table = pa.Table.from_pylist(records, to_arrow_schema(struct))
-    return spark.createDataFrame(table, struct).coalesce(1)
+    return spark.createDataFrame(table, struct)
 
 
 def map_concurrently(

@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from riskloom.distributed.actions import materialize
-from riskloom.functions.sql import alias, array, number, quote, quote_all
+from riskloom.functions.sql import alias, array, number, quote
 
 RANGE = "_range"
 
@@ -78,21 +78,23 @@ def running_totals(
     )
 
 
+def quantile_of_counts(value: str, share: float) -> str:
+    """Aggregate SQL for a quantile, over distinct values with the ``running_totals`` of ``n``.
+
+    The quantile lies at zero-based position ``share * (total - 1)`` of the sorted values,
+    interpolated linearly.
+    """
+    position = f"({number(share)} * (total_n - 1))"
+    below = f"min(IF(running_n > floor({position}), {quote(value)}, NULL))"
+    above = f"min(IF(running_n > ceil({position}), {quote(value)}, NULL))"
+    weight = f"max({position} - floor({position}))"
+    return f"IF({below} = {above}, {below}, (1 - {weight}) * {below} + {weight} * {above})"
+
+
 def exact_quantiles(
     df: DataFrame, by: Sequence[str], value: str, shares: Mapping[str, float]
 ) -> DataFrame:
-    """Per group, one column for each named share: the quantile of the non-null values.
-
-    The quantile for share q lies at zero-based position ``q * (n - 1)`` of the sorted values,
-    interpolated linearly. A group without values has no row.
-    """
+    """Per group with values, one column for each named share: that quantile of the values."""
     counts = df.where(f"{quote(value)} IS NOT NULL").groupBy(*by, value).agg(F.expr("count(*) n"))
-    quantiles = []
-    for name, share in shares.items():
-        position = f"({number(share)} * (total_n - 1))"
-        below = f"min(IF(running_n > floor({position}), {quote(value)}, NULL))"
-        above = f"min(IF(running_n > ceil({position}), {quote(value)}, NULL))"
-        weight = f"max({position} - floor({position}))"
-        between = f"(1 - {weight}) * {below} + {weight} * {above}"
-        quantiles.append(F.expr(alias(f"IF({below} = {above}, {below}, {between})", name)))
-    return running_totals(counts, by, value, ["n"]).groupBy(*quote_all(by)).agg(*quantiles)
+    quantiles = (alias(quantile_of_counts(value, share), name) for name, share in shares.items())
+    return running_totals(counts, by, value, ["n"]).groupBy(*by).agg(*map(F.expr, quantiles))

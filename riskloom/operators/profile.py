@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import LongType
 
 from riskloom.columns import CASE_ID, TARGET, WEEK, numeric_columns, require_columns
-from riskloom.distributed.ordering import exact_quantiles
+from riskloom.distributed.actions import local_table
+from riskloom.distributed.ordering import quantile_of_counts, running_totals
 from riskloom.functions.sql import alias, array, number, quote, text
 from riskloom.operators.reshape import (
     COLUMN_NAME,
@@ -57,20 +58,38 @@ def null_profile(df: DataFrame) -> DataFrame:
 
 def range_profile(df: DataFrame) -> DataFrame:
     """Per numeric feature: count, range, mean, sample deviation and exact quartiles."""
+    return describe_counts(number_counts(df), [COLUMN_NAME])
+
+
+def number_counts(df: DataFrame) -> DataFrame:
+    """Per numeric feature and distinct ``value``: ``n``. Null is always listed, with 0."""
     columns = numeric_columns(df)
-    moments = summarize_columns(
-        df,
-        columns,
-        {
-            "n_values": "count({0})",
-            "min_value": "CAST(min({0}) AS DOUBLE)",
-            "max_value": "CAST(max({0}) AS DOUBLE)",
-            "mean_value": "avg(CAST({0} AS DOUBLE))",
-            "std_value": "stddev_samp({0})",
-        },
+    values = melt(df, [], columns, "DOUBLE").where("value IS NOT NULL")
+    counts = name_columns(values.groupBy(COLUMN_NO, "value").agg(F.expr("count(*) AS n")), columns)
+    even_if_empty = ((name, None, 0) for name in columns)
+    schema = f"{COLUMN_NAME} string, value double, n bigint"
+    return counts.union(local_table(df.sparkSession, even_if_empty, schema))
+
+
+def describe_counts(counts: DataFrame, by: Sequence[str]) -> DataFrame:
+    """The ``range_profile`` per group of ``number_counts``, which may stem from several tables."""
+    weighted = counts.withColumn("sum", F.expr("n * value"))
+    totals = running_totals(weighted, by, "value", ["n", "sum"])
+    # Rounding may put the mean of a constant column next to its value.
+    squares = "IF(min(value) = max(value), 0D, sum(n * pow(value - mean, 2)))"
+    statistics = {
+        "n_values": "sum(n)",
+        "min_value": "min(value)",
+        "max_value": "max(value)",
+        "mean_value": "max(mean)",
+        "std_value": f"sqrt(try_divide({squares}, sum(n) - 1))",
+        **{name: quantile_of_counts("value", share) for name, share in QUARTILES.items()},
+    }
+    return (
+        totals.withColumn("mean", F.try_divide("total_sum", "total_n"))
+        .groupBy(*by)
+        .agg(*[F.expr(alias(statistic, name)) for name, statistic in statistics.items()])
     )
-    quartiles = exact_quantiles(melt(df, [], columns, "DOUBLE"), [COLUMN_NO], "value", QUARTILES)
-    return moments.join(F.broadcast(name_columns(quartiles, columns)), COLUMN_NAME, "left")
 
 
 def estimate_quartiles(df: DataFrame, accuracy: int = QUANTILE_ACCURACY) -> DataFrame:

@@ -70,7 +70,7 @@ class FeatureStore:
     @cached_property
     def spec_features(self) -> DataFrame:
         """The usable static columns, calendar features, and analysts' aggregates and ratios."""
-        return drop_rejected(self._spec_candidates, self.spec_profile)
+        return drop_rejected(self.spec_candidates, self.spec_profile)
 
     @cached_property
     def spec_profile(self) -> DataFrame:
@@ -84,7 +84,7 @@ class FeatureStore:
             statics = report_per_table(self.spark, self.catalog.static_names, self._judge_static)
             one_verdict_per_column = statics.selectExpr(COLUMN_NAME, "kept AS kept_in_training")
             return (
-                self._judge(self._spec_candidates, self.settings.spec_null_share)
+                self._judge(self.spec_candidates, self.settings.spec_null_share)
                 .join(F.broadcast(one_verdict_per_column), COLUMN_NAME, "left")
                 .withColumn("kept", F.expr("kept AND kept_in_training IS NOT FALSE"))
                 .drop("kept_in_training")
@@ -106,8 +106,8 @@ class FeatureStore:
             layout = MatrixLayout.fit(self.listed_features, scale_numbers=True)
             matrix = self.workspace.save("encoded_features", layout.transform(self.listed_features))
             axes = PrincipalAxes.fit(matrix, self.settings.n_components)
-            self.workspace.save("encoded_feature_names", layout.to_table(self.spark))
-            self.workspace.save("component_axes", axes.to_table(self.spark))
+            self.workspace.save_fitted("encoded_feature_names", layout.to_table(self.spark))
+            self.workspace.save_fitted("component_axes", axes.to_table(self.spark))
             return axes.transform(matrix, COMPONENTS)
 
         return self._load_or_build(COMPONENTS, build, FEATURE_SPEC, FEATURE_LIST)
@@ -115,7 +115,7 @@ class FeatureStore:
     @cached_property
     def suffix_features(self) -> DataFrame:
         """The usable static columns, calendar features, and aggregates chosen by column name."""
-        return drop_rejected(self._suffix_candidates, self.suffix_profile)
+        return drop_rejected(self.suffix_candidates, self.suffix_profile)
 
     @cached_property
     def suffix_profile(self) -> DataFrame:
@@ -125,7 +125,7 @@ class FeatureStore:
         """
 
         def build() -> DataFrame:
-            return self._judge(labelled(self._suffix_candidates), self.settings.suffix_null_share)
+            return self._judge(labelled(self.suffix_candidates), self.settings.suffix_null_share)
 
         return self._load_or_build("suffix/profile", build)
 
@@ -152,11 +152,13 @@ class FeatureStore:
         return self._load_or_build("suffix/redundancy", build)
 
     @cached_property
-    def _spec_candidates(self) -> DataFrame:
+    def spec_candidates(self) -> DataFrame:
+        """All spec features, usable or not, so that the columns do not depend on the data."""
         return self._load_or_build("spec/candidates", self._build_by_spec, FEATURE_SPEC)
 
     @cached_property
-    def _suffix_candidates(self) -> DataFrame:
+    def suffix_candidates(self) -> DataFrame:
+        """All suffix features, usable or not, so that the columns do not depend on the data."""
         return self._load_or_build("suffix/candidates", self._build_by_suffix)
 
     def _load_or_build(self, name: str, build: Callable[[], DataFrame], *also: str) -> DataFrame:

@@ -17,15 +17,16 @@ from riskloom.operators.feature_table import FEATURE, feature_weights
 from riskloom.operators.profile import (
     audit_names,
     check_model_input,
+    describe_counts,
     estimate_distinct,
     estimate_quartiles,
     null_profile,
-    range_profile,
+    number_counts,
     value_counts,
 )
 from riskloom.operators.reshape import COLUMN_NAME
 from riskloom.operators.scores import scores_of
-from riskloom.operators.unions import report_per_table
+from riskloom.operators.unions import TABLE_NAME, report_per_table
 from riskloom.plans.inputs import cases_with_statics
 from riskloom.plans.settings import MAIN_SCORER
 from riskloom.sources.catalog import BASE, FEATURE_LIST, FEATURE_SPEC, SCORES, STATIC, Catalog
@@ -43,7 +44,8 @@ def profile_nulls(spark: SparkSession, data_dir: str) -> DataFrame:
 def profile_numeric_ranges(spark: SparkSession, data_dir: str) -> DataFrame:
     """Describe every numeric static and history column, with exact quartiles."""
     catalog = Catalog(spark, data_dir)
-    return _profile(catalog, catalog.source_names, range_profile)
+    counts = _profile(catalog, catalog.source_names, number_counts)
+    return describe_counts(counts, [TABLE_NAME, COLUMN_NAME])
 
 
 def approx_numeric_quartiles(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -18,6 +18,7 @@ from riskloom.columns import (
 )
 from riskloom.distributed.actions import map_concurrently
 from riskloom.operators.casting import cast_by_suffix
+from riskloom.sources.csv_files import SCORE_FILE_SCHEMA, read_csv
 from riskloom.sources.filesystem import FileInfo, FileSystem
 
 
@@ -82,6 +83,16 @@ _REQUIRED_COLUMNS = {
     FEATURE_LIST: ("feature",),
 }
 
+# The tables that people edit may also be given as <name>.csv, with a header and these columns.
+_CSV_SCHEMAS = {
+    TEMPLATE: SCORE_FILE_SCHEMA,
+    FEATURE_LIST: "feature string, weight double",
+    FEATURE_SPEC: (
+        "feature string, entry_no bigint, func string, "
+        "source_table string, source_column string, divisor string"
+    ),
+}
+
 
 class Catalog:
     """A data folder in which each table is a file or folder called ``<name>.parquet``.
@@ -97,13 +108,13 @@ class Catalog:
 
     def path(self, name: str) -> str:
         """Where a table is stored."""
-        return f"{self.data_dir}/{name}.parquet"
+        is_csv = name in _CSV_SCHEMAS and f"{name}.csv" in self._entries
+        return f"{self.data_dir}/{name}.{'csv' if is_csv else 'parquet'}"
 
-    @cached_property
+    @property
     def sources(self) -> list[Source]:
         """The static and history tables that this folder holds."""
-        present = set(FileSystem(self.spark).names_in(self.data_dir))
-        return [source for source in SOURCES if f"{source.name}.parquet" in present]
+        return [source for source in SOURCES if f"{source.name}.parquet" in self._entries]
 
     @property
     def source_names(self) -> list[str]:
@@ -123,7 +134,11 @@ class Catalog:
     def raw(self, name: str) -> DataFrame:
         """A table exactly as stored."""
         if name not in self._scans:
-            table = self.spark.read.parquet(self.path(name))
+            path = self.path(name)
+            if path.endswith(".csv"):
+                table = read_csv(self.spark, path, _CSV_SCHEMAS[name])
+            else:
+                table = self.spark.read.parquet(path)
             require_columns(table, _REQUIRED_COLUMNS.get(name, ()), name)
             self._scans[name] = table
         return self._scans[name]
@@ -150,6 +165,10 @@ class Catalog:
         versions = map_concurrently(self.spark, self._version, names)
         return hashlib.sha256(repr((__version__, versions, settings)).encode()).hexdigest()[:20]
 
+    @cached_property
+    def _entries(self) -> set[str]:
+        return set(FileSystem(self.spark).names_in(self.data_dir))
+
     def _version(self, name: str) -> tuple[FileInfo, list[str]]:
         if name not in self._versions:
             summary = FileSystem(self.spark).describe(self.path(name))

@@ -7,6 +7,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from riskloom.columns import CASE_ID, SCORE
 
 SCORE_FILE_SCHEMA = f"{CASE_ID} bigint, {SCORE} double"
+IMPORTANCE_SCHEMA = "feature string, gain double, splits double"
 
 # RFC 4180 quoting, with text kept exactly as it is.
 CSV_OPTIONS = {

@@ -67,6 +67,10 @@ class Workspace:
         """Store a table as Parquet and return it as read from there."""
         return self.spark.read.schema(df.schema).parquet(self.publish(name, df.write.parquet))
 
+    def save_fitted(self, name: str, state: DataFrame) -> DataFrame:
+        """Store what a transform has fitted, one row per column or axis, as a single file."""
+        return self.save(name, state.coalesce(1))
+
     def load(self, name: str) -> DataFrame:
         """The current version of a stored table."""
         return self.spark.read.parquet(self.current(name))

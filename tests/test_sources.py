@@ -6,11 +6,12 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
-from riskloom.operators.rollup import aggregates_by_spec, roll_up
+from riskloom.operators.rollup import Aggregate, aggregates_by_spec, roll_up
 from riskloom.plans.history.deliveries import roll_up_shards
 from riskloom.plans.ingest.jobs import import_deliveries, ingest_raw_tables
 from riskloom.sources.catalog import Catalog
 from riskloom.sources.csv_files import read_csv, read_score_file
+from riskloom.sources.definitions import read_feature_spec
 from riskloom.sources.keyed_table import KeyedTable
 from riskloom.sources.partitioned import FoldTables, read_scorer_files, write_scorer_files
 from riskloom.sources.shards import scan_shards, scan_table
@@ -70,6 +71,19 @@ def test_train_and_test_deliveries_become_a_data_folder(spark, tmp_path):
     assert sorted(base.select("case_id", "target").collect()) == [(1, 1), (2, None)]
 
 
+def test_hand_kept_tables_may_be_csv(spark, table, tmp_path):
+    (tmp_path / "feature_spec.csv").write_text(
+        "feature,entry_no,func,source_table,source_column,divisor\n"
+        "share,2,ratio,,top,limit_2a\n"
+        "top,1,max,deposit_1,pay_1a,\n"
+        "typo,3,maximum,deposit_1,pay_1a,\n"
+    )
+    definitions = Catalog(spark, str(tmp_path)).raw("feature_spec")
+    spec = read_feature_spec(definitions, {"deposit_1": table("pay_1a double", [])})
+    assert spec.aggregates == {"deposit_1": [Aggregate("max", "pay_1a", "top")]}
+    assert (spec.ratios, spec.names) == ([("share", "top", "limit_2a")], ["top", "share", "typo"])
+
+
 def test_a_history_table_without_its_row_index_is_refused(spark, tmp_path):
     write(tmp_path / "person_2.parquet", case_id=[1], num_group1=[0])
     with pytest.raises(ValueError, match=r"person_2 lacks the columns \['num_group2'\]"):

@@ -9,6 +9,7 @@ import pytest
 
 from riskloom.columns import feature_columns
 from riskloom.models.learners import BoostedTrees
+from riskloom.plans.encoding.jobs import export_scaled_features
 from riskloom.plans.features.store import FeatureStore
 from riskloom.plans.training import jobs, presets
 from riskloom.sources.workspace import Workspace
@@ -78,7 +79,7 @@ def assert_stratified(scores: pd.DataFrame) -> None:
     assert (sizes.max() - sizes.min()).max() <= 1
 
 
-def test_boosted_trees(scores_of, base, outputs):
+def test_boosted_trees(scores_of, run, base, outputs):
     scores = scores_of(jobs.train_boosted_trees)
     assert_fold_average(scores, base, 5)
     assert scores.groupby("week_num").fold.nunique().max() == 1
@@ -87,6 +88,8 @@ def test_boosted_trees(scores_of, base, outputs):
     assert read_report(outputs, "stability").pooled_auc.item() == pytest.approx(auc(scores))
     assert set(read_report(outputs, "feature_list_problems").status) == {"missing", "repeated"}
     assert read_report(outputs, "importances_by_gain").gain.is_monotonic_decreasing
+    later = run(jobs.score_new_cases, features="spec").set_index("case_id").sort_index()
+    assert later.score.equals(scores.score[~base.labelled])
 
 
 def test_random_forest(scores_of, base, outputs):
@@ -150,6 +153,8 @@ def test_features_are_ranked_by_gain(run, spark, awkward_dir, outputs):
     assert ranking.feature.head(20).str.contains("dpd").any()
     selected = set(feature_columns(outputs.load("selected_features")))
     assert selected == set(ranking.feature[ranking.selected]) == set(ranking.feature.head(200))
+    run(export_scaled_features, n_names=3, importances=outputs.current("importances_by_name"))
+    assert set(outputs.load("layout").toPandas().source_column) == set(ranking.feature.head(3))
 
 
 def test_learning_curve_has_no_gaps_and_one_best_per_fold(run):
