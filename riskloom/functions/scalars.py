@@ -78,6 +78,14 @@ def array_mean(values: str) -> str:
     return f"try_divide(aggregate({values}, 0D, (total, x) -> total + x), size({values}))"
 
 
+def scale_odds(probability: str, factor: float) -> str:
+    """The probability whose odds are a positive ``factor`` times those given."""
+    if factor == 1:
+        return probability
+    odds_against = f"(try_divide(1D, {probability}) - 1) / {number(factor)}"
+    return f"coalesce(1 / (1 + {odds_against}), 0D)"
+
+
 def lowered_score(score: str, gate: str, threshold: str, decrease: str, floor: str) -> str:
     """The score less ``decrease``, but at least ``floor``, if the gate is under ``threshold``."""
     return (

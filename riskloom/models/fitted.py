@@ -11,6 +11,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from riskloom.distributed.actions import local_table, map_concurrently
+from riskloom.functions.scalars import scale_odds
+from riskloom.functions.sql import alias, quote
 from riskloom.models.inputs import Predictor
 from riskloom.operators.matrix import FEATURES
 from riskloom.sources.filesystem import FileSystem
@@ -23,7 +25,8 @@ PREDICTION = "_prediction"
 CodeValues = Mapping[int, Sequence[float]]
 
 _PREDICTOR_SCHEMA = (
-    "position int, name string, levels array<string>, code_values array<double>, held_out_fold int"
+    "position int, name string, levels array<string>, code_values array<double>, "
+    "held_out_fold int, odds_factor double"
 )
 
 
@@ -48,12 +51,14 @@ class FittedModel:
     """A model, its predictors and encodings, and the fold that it has never seen, if any.
 
     ``parts`` holds one MLlib model, or several forests whose trees together make up one.
+    The odds that they predict are multiplied by ``odds_factor``.
     """
 
     parts: tuple[Model, ...]
     predictors: tuple[Predictor, ...]
     code_values: CodeValues
     held_out_fold: int | None = None
+    odds_factor: float = 1.0
 
     def predict(self, cases: DataFrame, output: str) -> DataFrame:
         """Add the probability of default to the cases of a ``ModelInput``."""
@@ -64,7 +69,8 @@ class FittedModel:
             risk = vector_to_array(F.col(PROBABILITY))[1] if is_classifier else F.col(PREDICTION)
             total = (F.col(output) + size * risk).alias(output)
             scored = part.transform(scored).select(*cases.columns, VECTOR, total)
-        return scored.select(*cases.columns, (F.col(output) / sum(sizes)).alias(output))
+        probability = scale_odds(f"({quote(output)} / {sum(sizes)})", self.odds_factor)
+        return scored.select(*cases.columns, F.expr(alias(probability, output)))
 
     def with_vector(self, cases: DataFrame) -> DataFrame:
         """Add the vector that the model reads."""
@@ -75,7 +81,7 @@ class FittedModel:
         for index, part in enumerate(self.parts):
             part.write().save(f"{path}/parts/{index:03d}")
         rows = (
-            (place, name, levels, self.code_values.get(place), self.held_out_fold)
+            (place, name, levels, self.code_values.get(place), self.held_out_fold, self.odds_factor)
             for place, (name, levels) in enumerate(self.predictors)
         )
         local_table(spark, rows, _PREDICTOR_SCHEMA).coalesce(1).write.parquet(f"{path}/predictors")
@@ -90,6 +96,7 @@ class FittedModel:
             tuple(Predictor(r.name, None if r.levels is None else tuple(r.levels)) for r in rows),
             {row.position: row.code_values for row in rows if row.code_values is not None},
             rows[0].held_out_fold,
+            rows[0].odds_factor,
         )
 
 

@@ -1,7 +1,7 @@
 """Learners: settings for an MLlib estimator, and the steps that fit it on one training set."""
 
 import math
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from typing import Protocol
 
 from pyspark.ml import Estimator, Model
@@ -93,11 +93,13 @@ class BoostedTrees:
             cases = _flagged(fit_on, False).unionByName(_flagged(stop_on, True))
             tolerance = self.min_progress * self.learning_rate
             booster.setParams(validationIndicatorCol=_STOPPING, validationTol=tolerance)
-        if self.rate_smoothing is not None:
-            return _fit(booster, train, cases, _default_rates(train, fit_on, self.rate_smoothing))
-        # MLlib never makes more bins than there are cases.
-        n_bins = fit_on.limit(self.max_bins).count()
-        return _fit(booster, train, cases, _pooled_codes(train, n_bins), nominal=True)
+        if self.rate_smoothing is None:
+            # MLlib never makes more bins than there are cases.
+            code_values = _pooled_codes(train, fit_on.limit(self.max_bins).count())
+        else:
+            code_values = _default_rates(train, fit_on, self.rate_smoothing)
+        model = _fit(booster, train, cases, code_values, nominal=self.rate_smoothing is None)
+        return _calibrated(model, train.cases)
 
 
 @dataclass(frozen=True)
@@ -195,6 +197,18 @@ def _flagged(cases: DataFrame, stopping: bool) -> DataFrame:
     return cases.withColumn(_STOPPING, F.lit(stopping))
 
 
+def _calibrated(model: FittedModel, cases: DataFrame) -> FittedModel:
+    """Scale a booster's odds to the observed ones, which leaves its ranking as it is.
+
+    MLlib starts boosting well above a rare outcome's rate, and a booster that stops early is still
+    on its way down. Half a case on either side keeps the factor finite without defaults.
+    """
+    missed = F.sum(F.col(TARGET) * (1 - F.col(PREDS))) + 0.5
+    overrated = F.sum((1 - F.col(TARGET)) * F.col(PREDS)) + 0.5
+    [factor] = model.predict(cases, PREDS).select(missed / overrated).first()
+    return replace(model, odds_factor=factor)
+
+
 def _pooled_codes(train: ModelInput, max_bins: int) -> CodeValues:
     """Codes as they are, except that the rarest levels share the last one that fits the bins."""
     return {

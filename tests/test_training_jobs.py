@@ -82,6 +82,8 @@ def assert_stratified(scores: pd.DataFrame) -> None:
 def test_boosted_trees(scores_of, run, base, outputs):
     scores = scores_of(jobs.train_boosted_trees)
     assert_fold_average(scores, base, 5)
+    known = scores[base.labelled]
+    assert known.score.mean() == pytest.approx(known.target.mean(), rel=0.15)
     assert scores.groupby("week_num").fold.nunique().max() == 1
     fold_aucs = [auc(fold) for _, fold in scores.groupby("fold")]
     assert read_report(outputs, "fold_auc").fold_auc.tolist() == pytest.approx(fold_aucs)
