@@ -62,15 +62,20 @@ def join_children(
 
 
 def lookup_join(
-    df: DataFrame, table: DataFrame, keys: Sequence[str], max_bytes: int = MAX_BROADCAST_BYTES
+    df: DataFrame,
+    table: DataFrame,
+    keys: Sequence[str],
+    how: str = "left",
+    max_bytes: int = MAX_BROADCAST_BYTES,
 ) -> DataFrame:
-    """Left join to a stored table of scalars, one row per key, that may or may not be small.
+    """Join to a stored table of scalars, one row per key, that may or may not be small.
 
-    The table is measured first, and broadcast only if it fits in ``max_bytes``.
+    The table is measured first. It is broadcast if it fits in ``max_bytes``; otherwise this is a
+    ``skew_safe_join``.
     """
     if _size_in_bytes(table) <= max_bytes:
-        return df.join(F.broadcast(table), list(keys), "left")
-    return skew_safe_join(df, table, keys, "left")
+        return df.join(F.broadcast(table), list(keys), how)
+    return skew_safe_join(df, table, keys, how)
 
 
 def _size_in_bytes(table: DataFrame) -> int:

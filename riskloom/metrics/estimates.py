@@ -39,7 +39,7 @@ def estimate_areas(
     if doubtful.isEmpty():
         return estimates.select(*columns)
 
-    crowded = lookup_join(outcomes, doubtful, keys).where("n_cases IS NOT NULL")
+    crowded = lookup_join(outcomes, doubtful, keys, "inner")
     pr_areas = area_under_pr(crowded, keys).withColumnRenamed("average_precision", "pr_area")
     exact = area_under_roc(crowded, [*keys, "n_cases"]).join(pr_areas, keys)
     return estimates.where(close | F.isnull("auc")).select(*columns).union(exact.select(*columns))

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from riskloom.columns import CASE_ID, TARGET, WEEK
 from riskloom.distributed.actions import materialize
 from riskloom.distributed.ordering import number_rows
-from riskloom.distributed.skew import HOT_KEY_ROWS, lookup_join, skew_safe_join
+from riskloom.distributed.skew import lookup_join
 from riskloom.functions.scalars import is_labelled
 from riskloom.functions.sql import alias, quote, quote_all
 
@@ -28,11 +28,9 @@ def unlabelled(df: DataFrame, label: str = TARGET) -> DataFrame:
     return df.where(f"NOT {is_labelled(quote(label))}")
 
 
-def restrict_to_base(
-    child: DataFrame, base: DataFrame, key: str = CASE_ID, hot_rows: int = HOT_KEY_ROWS
-) -> DataFrame:
+def restrict_to_base(child: DataFrame, base: DataFrame, key: str = CASE_ID) -> DataFrame:
     """The rows of ``child`` whose case is in ``base``, unchanged and with their repeats."""
-    kept = skew_safe_join(child, base.select(key), [key], "left_semi", hot_rows)
+    kept = lookup_join(child, base.select(key), [key], "left_semi")
     return kept.selectExpr(*quote_all(child.columns))
 
 
@@ -86,8 +84,8 @@ def _claim(name: str, tag: str, taken: set[str]) -> str:
 def drop_single_class_periods(df: DataFrame, period: str = WEEK, label: str = TARGET) -> DataFrame:
     """The labelled rows of those periods that hold both a default and a repaid loan."""
     rows = labelled(df, label)
-    periods = rows.groupBy(period).agg((F.min(label) < F.max(label)).alias("_mixed"))
-    kept = lookup_join(rows, materialize(periods), [period]).where("_mixed")
+    periods = rows.groupBy(period).agg((F.min(label) < F.max(label)).alias("mixed"))
+    kept = lookup_join(rows, materialize(periods.where("mixed")), [period], "left_semi")
     return kept.selectExpr(*quote_all(df.columns))
 
 

@@ -1,12 +1,13 @@
 """Profiles and data checks. The number of passes over a table never grows with its width."""
 
+import logging
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType
 
-from riskloom.columns import CASE_ID, TARGET, WEEK, numeric_columns, require_columns
+from riskloom.columns import CASE_ID, TARGET, WEEK, numeric_columns
 from riskloom.distributed.actions import local_table
 from riskloom.distributed.ordering import quantile_of_counts, running_totals
 from riskloom.functions.sql import alias, array, number, quote, text
@@ -20,6 +21,8 @@ from riskloom.operators.reshape import (
     with_expressions,
 )
 
+log = logging.getLogger(__name__)
+
 LEVEL = "level_value"
 QUARTILES = {"q25": 0.25, "q50": 0.5, "q75": 0.75}
 
@@ -155,8 +158,14 @@ def _count_per_column(values: DataFrame, columns: Sequence[str], name: str) -> D
 def check_model_input(
     df: DataFrame, key: str = CASE_ID, period: str = WEEK, label: str = TARGET
 ) -> DataFrame:
-    """One row that says whether keys are unique, keys and periods filled, and labels valid."""
-    require_columns(df, [key, period, label], "the model input")
+    """One row that says whether keys are unique, keys and periods filled, and labels valid.
+
+    No fault stops the job. A missing column is logged, counted as null and makes the input invalid.
+    """
+    missing = [name for name in (key, period, label) if name not in df.columns]
+    if missing:
+        log.warning("the model input lacks the columns %s", missing)
+        df = with_expressions(df, dict.fromkeys(missing, "CAST(NULL AS BIGINT)"))
     outcome = quote(label)
     conditions = {
         "n_null_keys": f"{quote(key)} IS NULL OR {quote(period)} IS NULL",
@@ -169,13 +178,14 @@ def check_model_input(
         F.expr("count(*) AS copies"),
         *[F.expr(f"count_if({condition}) AS {name}") for name, condition in conditions.items()],
     )
+    is_valid = F.expr(f"n_repeated_cases + n_null_keys + n_bad_targets + {len(missing)} = 0")
     return per_case.selectExpr(
         "coalesce(sum(copies), 0) AS n_rows",
         f"count({quote(key)}) AS n_cases",
         f"count_if({quote(key)} IS NOT NULL AND copies > 1) AS n_repeated_cases",
         *[f"coalesce(sum({name}), 0) AS {name}" for name in conditions],
         f"{len(set(df.columns) - {key, period, label})}L AS n_features",
-    ).withColumn("is_valid", F.expr("n_repeated_cases + n_null_keys + n_bad_targets = 0"))
+    ).withColumn("is_valid", is_valid)
 
 
 def audit_names(listed: DataFrame, available: DataFrame, column: str = "feature") -> DataFrame:

@@ -121,17 +121,15 @@ def arrears_score_stability(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     catalog = Catalog(spark, data_dir)
     payments = catalog.typed(PAYMENTS).withColumn("arrears", F.greatest(*ARREARS_COLUMNS))
-    worst = roll_up(payments, [Aggregate("max", "arrears", PREDS)])
+    worst = roll_up(payments, [Aggregate("max", "arrears")])
     cases = join_features(labelled(catalog.raw(BASE)).select(*RESERVED), {PAYMENTS: worst})
-    return stability_of(cases.fillna(0.0, [PREDS]))
+    return _rate_columns(cases.fillna(0.0, ["max_arrears"]), ["max_arrears"]).drop(COLUMN_NAME)
 
 
 def feature_stability_screen(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rate each numeric static column as if it were a score, to find those whose power fades."""
     cases = labelled(cases_with_statics(Catalog(spark, data_dir)))
-    columns = numeric_columns(cases)
-    ratings = stability_of(_as_scores(cases, columns), [COLUMN_NO])
-    return one_row_per_column(ratings, columns).fillna(0, ["n_weeks"])
+    return _rate_columns(cases, numeric_columns(cases))
 
 
 def compare_blends(
@@ -192,6 +190,11 @@ def _scores(spark: SparkSession, data_dir: str) -> DataFrame:
     return labelled_scores(Catalog(spark, data_dir))
 
 
+def _rate_columns(cases: DataFrame, columns: Sequence[str]) -> DataFrame:
+    ratings = stability_of(_as_scores(cases, columns), [COLUMN_NO])
+    return one_row_per_column(ratings, columns).fillna(0, ["n_weeks"])
+
+
 def _as_scores(cases: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Several columns as the predictions of as many scorers, so that one job rates them all."""
     return melt(cases, [WEEK, TARGET], columns, "DOUBLE", value=PREDS)

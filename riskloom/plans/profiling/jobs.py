@@ -77,8 +77,11 @@ def validate_model_input(spark: SparkSession, data_dir: str) -> DataFrame:
     Returns one row of counts and ``is_valid``. A failed check is logged but stops nothing.
     """
     catalog = Catalog(spark, data_dir)
-    joined = join_children(catalog.raw(BASE), catalog.raw(STATIC), [CASE_ID])
-    report = materialize(check_model_input(joined))
+    # Read directly, because the catalog would refuse a base table that lacks a reserved column.
+    cases = spark.read.parquet(catalog.path(BASE))
+    if CASE_ID in cases.columns:
+        cases = join_children(cases, catalog.raw(STATIC), [CASE_ID])
+    report = materialize(check_model_input(cases))
     checks = report.first()
     if not checks.is_valid:
         log.warning("the model input is not fit for training: %s", checks.asDict())

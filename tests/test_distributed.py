@@ -105,7 +105,7 @@ def test_children_of_hot_keys_stay_spread(spark, skewed):
 
 def test_a_lookup_is_broadcast_only_if_it_is_small(spark, skewed):
     names = spark.range(100).selectExpr("id AS k", "repeat('x', 1000) AS name")
-    small, large = (lookup_join(skewed, names, ["k"], limit) for limit in (200_000, 50_000))
+    small, large = (lookup_join(skewed, names, ["k"], max_bytes=n) for n in (200_000, 50_000))
     assert "Broadcast" in physical_plan(small) and "Broadcast" not in physical_plan(large)
     assert Counter(small.collect()) == Counter(large.collect())
 

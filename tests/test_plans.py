@@ -41,6 +41,8 @@ def test_filters_reach_the_files(spark, tiny_dir):
     assert "In(target, [0,1])" in physical_plan(gini_stability(spark, tiny_dir))
 
 
-@pytest.mark.parametrize("job", [gini_stability, roc_curve, holdout_by_position])
+@pytest.mark.parametrize(
+    "job", [arrears_score_stability, gini_stability, roc_curve, holdout_by_position]
+)
 def test_ordered_work_is_never_gathered_in_one_task(job, spark, tiny_dir):
     assert "SinglePartition" not in physical_plan(job(spark, tiny_dir))

@@ -59,13 +59,14 @@ def test_a_table_without_fitting_columns_has_no_rows(table):
     assert range_profile(keys_only).isEmpty() and cardinalities(keys_only).isEmpty()
 
 
-def test_input_checks_count_every_kind_of_fault(table):
+def test_input_checks_count_every_kind_of_fault(table, caplog):
     schema = "case_id bigint, week_num bigint, target bigint, x int"
     rows = [(1, 0, 0, 1), (1, 0, 1, 1), (None, 0, None, 1), (2, None, 7, 1)]
     assert check_model_input(table(schema, rows)).first() == (4, 2, 1, 2, 1, 1, 1, 1, 1, False)
     assert check_model_input(table(schema, rows[:1])).first().is_valid
-    with pytest.raises(ValueError, match="week_num"):
-        check_model_input(table(schema, rows).drop("week_num"))
+    for reserved in ("case_id", "week_num", "target"):
+        assert not check_model_input(table(schema, rows[:1]).drop(reserved)).first().is_valid
+        assert reserved in caplog.text
 
 
 def test_a_null_share_at_the_limit_stays(table):
