@@ -4,6 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from riskloom.columns import TARGET, category_columns, feature_columns
+from riskloom.distributed.actions import local_table
 from riskloom.functions.scalars import is_labelled
 from riskloom.functions.sql import array, quote, text
 from riskloom.operators.profile import count_levels, null_counts
@@ -11,7 +12,7 @@ from riskloom.operators.reshape import (
     COLUMN_NAME,
     COLUMN_NO,
     melt,
-    name_columns,
+    one_row_per_column,
     select_features,
     with_expressions,
 )
@@ -49,8 +50,11 @@ def coverage_shift(df: DataFrame, label: str = TARGET) -> DataFrame:
     one as in train. ``drop_rate``: their filled share is under half that of train.
     """
     flagged = df.withColumn("_train", F.expr(is_labelled(quote(label))))
+    columns = feature_columns(df)
+    counts = null_counts(flagged, columns, by=["_train"])
+    even_if_empty = ((True, name, 0, 0) for name in columns)
     totals = (
-        null_counts(flagged, feature_columns(df), by=["_train"])
+        counts.union(local_table(df.sparkSession, even_if_empty, counts.schema.toDDL()))
         .groupBy(COLUMN_NAME)
         .agg(
             F.expr("sum(IF(_train, n_rows, 0)) AS n_train"),
@@ -95,7 +99,7 @@ def judge_features(df: DataFrame, max_null_share: float, max_levels: int = MAX_L
         .withColumn("n_levels", F.expr("IF(data_type = 'string', n_levels, NULL)"))
     )
     kept = is_filled_enough(max_null_share) & _has_usable_levels(max_levels)
-    return name_columns(counts, columns).withColumn("kept", kept)
+    return one_row_per_column(counts, columns).fillna(0, ["n_null"]).withColumn("kept", kept)
 
 
 def drop_sparse(df: DataFrame, max_null_share: float = LOOSE_NULL_SHARE) -> DataFrame:

@@ -2,6 +2,7 @@
 
 from collections.abc import Callable
 from functools import cached_property
+from itertools import chain
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
@@ -12,6 +13,7 @@ from riskloom.distributed.actions import local_table, map_concurrently
 from riskloom.functions.sql import number
 from riskloom.operators.cases import labelled
 from riskloom.operators.correlation import REDUNDANCY_SCHEMA, STRONG_CORRELATION, find_redundant
+from riskloom.operators.derive import CALENDAR_FEATURES
 from riskloom.operators.feature_table import assemble_features
 from riskloom.operators.matrix import MatrixLayout
 from riskloom.operators.pca import PrincipalAxes
@@ -171,6 +173,8 @@ class FeatureStore:
         catalog = self.catalog
         histories = catalog.all_typed(catalog.history_names)
         spec = read_feature_spec(catalog.raw(FEATURE_SPEC), histories)
+        joined_as_is = catalog.all_raw([BASE, *catalog.static_names]).values()
+        spec.require_new_names(chain(CALENDAR_FEATURES, *(table.columns for table in joined_as_is)))
 
         def per_case(name: str) -> DataFrame:
             if name not in histories:

@@ -1,8 +1,8 @@
 """The analysts' hand-kept tables: which features to compute, and which ones they want."""
 
 import logging
-from collections import defaultdict
-from collections.abc import Mapping
+from collections import Counter, defaultdict
+from collections.abc import Iterable, Mapping
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
@@ -28,6 +28,13 @@ class FeatureSpec:
     ratios: list[Ratio]
     names: list[str]
 
+    def require_new_names(self, existing: Iterable[str]) -> None:
+        """Stop if a feature is named like another or an existing column; Spark ignores case."""
+        counts = Counter(name.lower() for name in [*set(existing), *self.names])
+        clashing = [name for name in self.names if counts[name.lower()] > 1]
+        if clashing:
+            raise ValueError(f"the names of the features {clashing} are already in use")
+
 
 def read_feature_spec(spec: DataFrame, histories: Mapping[str, DataFrame]) -> FeatureSpec:
     """Read the definitions in ``entry_no`` order and check them against the history tables."""

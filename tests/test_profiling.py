@@ -7,6 +7,7 @@ import pytest
 from riskloom.operators.profile import check_model_input, null_profile, range_profile
 from riskloom.operators.pruning import (
     cardinalities,
+    coverage_shift,
     drop_odd_cardinality,
     drop_rejected,
     drop_shifted,
@@ -52,6 +53,9 @@ def test_an_empty_table_still_has_a_row_per_column(table):
     ]
     assert range_profile(empty).collect() == [("x", 0, *[None] * 7)]
     assert cardinalities(empty).collect() == [("kind", 0, True)]
+    assert [row.kept for row in judge_features(empty, 0.95).collect()] == [True, True]
+    shift = coverage_shift(empty.selectExpr("x", "0 AS target"))
+    assert shift.collect() == [("x", 0, 0, False, False, False)]
 
 
 def test_a_table_without_fitting_columns_has_no_rows(table):

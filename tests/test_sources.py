@@ -82,6 +82,8 @@ def test_hand_kept_tables_may_be_csv(spark, table, tmp_path):
     spec = read_feature_spec(definitions, {"deposit_1": table("pay_1a double", [])})
     assert spec.aggregates == {"deposit_1": [Aggregate("max", "pay_1a", "top")]}
     assert (spec.ratios, spec.names) == ([("share", "top", "limit_2a")], ["top", "share", "typo"])
+    with pytest.raises(ValueError, match=r"\['top'\] are already in use"):
+        spec.require_new_names(["case_id", "TOP"])
 
 
 def test_a_history_table_without_its_row_index_is_refused(spark, tmp_path):
