@@ -56,7 +56,10 @@ def name_columns(melted: DataFrame, columns: Sequence[str], name: str = COLUMN_N
 
 
 def one_row_per_column(statistics: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """Name per-column statistics of melted values, adding a null row for columns that had none."""
+    """Name per-column statistics of melted values, adding a null row for columns that had none.
+
+    There is at most one row per column, so the schema bounds what is broadcast.
+    """
     schema = f"{COLUMN_NO} int, {COLUMN_NAME} string"
     names = local_table(statistics.sparkSession, enumerate(columns), schema)
     return names.join(F.broadcast(statistics), COLUMN_NO, "left").drop(COLUMN_NO)

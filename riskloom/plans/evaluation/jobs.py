@@ -164,10 +164,12 @@ def sweep_score_adjustments(
     thresholds: Sequence[float] = settings.ADJUSTMENT_THRESHOLDS,
     decreases: Sequence[float] = settings.ADJUSTMENT_DECREASES,
     floors: Sequence[float] = settings.ADJUSTMENT_FLOORS,
+    scorer: str = settings.MAIN_SCORER,
+    gate: str = settings.GATE_SCORER,
 ) -> DataFrame:
-    """Measure what each setting of the gate adjustment does to the main scorer's stability."""
+    """Measure what each setting of the gate adjustment does to a scorer's stability."""
     catalog = Catalog(spark, data_dir)
-    gated = gated_scores(catalog.typed(SCORES), settings.MAIN_SCORER, settings.GATE_SCORER)
+    gated = gated_scores(catalog.typed(SCORES), scorer, gate)
     scored = attach_labels(gated.dropna(subset=["old_score"]), labelled(catalog.raw(BASE)))
     cases = materialize(scored.drop(CASE_ID))
     grid = [Adjustment(*setting) for setting in product(thresholds, decreases, floors)]

@@ -4,6 +4,8 @@ No row is ever too late, and neither batch sizes nor arrival order change a resu
 its stored table; see ``StreamRun`` for ``work_dir`` and ``files_per_batch``.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -89,14 +91,15 @@ def stream_blend_scores(
     data_dir: str,
     work_dir: str | None = None,
     files_per_batch: int | None = None,
+    scorers: Sequence[str] = BLENDED_SCORERS,
 ) -> DataFrame:
     """Keep each case's blend current in ``blended_scores``, scored once all have delivered.
 
     The state holds one prediction per scorer, so copies count once however far apart they arrive.
     """
     run = StreamRun(spark, data_dir, work_dir, files_per_batch)
-    n_members = len(BLENDED_SCORERS)
-    blends = pivot_scorers(run.read(SCORES, SCORES_SCHEMA), BLENDED_SCORERS).selectExpr(
+    n_members = len(scorers)
+    blends = pivot_scorers(run.read(SCORES, SCORES_SCHEMA), scorers).selectExpr(
         CASE_ID,
         "n_scorers",
         f"n_scorers = {n_members} AS is_complete",

@@ -3,6 +3,7 @@
 import random
 from collections import Counter
 from itertools import accumulate
+from types import SimpleNamespace
 
 import numpy as np
 import pytest
@@ -13,6 +14,7 @@ from riskloom.distributed.actions import (
     collect_bounded,
     map_concurrently,
     materialize,
+    shared_folder,
 )
 from riskloom.distributed.ordering import (
     RANGE,
@@ -122,6 +124,12 @@ def test_concurrent_steps_keep_order_and_raise_failures(spark):
         map_concurrently(spark, lambda n: 1 / n, [1, 0])
 
 
+def test_a_cluster_must_name_its_shared_folder():
+    context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
+    with pytest.raises(ValueError, match=CHECKPOINT_SETTING):
+        shared_folder(SimpleNamespace(conf={}, sparkContext=context))
+
+
 def test_intermediate_data_goes_where_the_session_says(spark):
     shared = spark.conf.get(CHECKPOINT_SETTING)
     assert Workspace(spark).root.startswith(shared)
