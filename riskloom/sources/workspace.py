@@ -56,6 +56,11 @@ class Workspace:
         folders = (f"{self.path(name)}/{version}" for version in reversed(self._versions(name)))
         return next((path for path in folders if self._files.exists(f"{path}/{_COMPLETE}")), None)
 
+    def history(self, name: str) -> list[str]:
+        """The paths of all complete versions, oldest first."""
+        folders = (f"{self.path(name)}/{version}" for version in self._versions(name))
+        return [path for path in folders if self._files.exists(f"{path}/{_COMPLETE}")]
+
     def current(self, name: str) -> str:
         """The path of the current version, which must exist."""
         folder = self.find(name)
