@@ -30,6 +30,11 @@ def whole_text() -> Column:
     return F.coalesce(F.col("text").cast("string"), F.lit("")).alias("text")
 
 
+def text_hash() -> Column:
+    """Tells apart different texts that claim the same id, or none."""
+    return F.xxhash64(whole_text()).alias("text_hash")
+
+
 def store(df: DataFrame) -> DataFrame:
     """Write a step's result to the shared folder, where it survives the loss of any executor.
 
@@ -45,12 +50,15 @@ def store(df: DataFrame) -> DataFrame:
 @contextmanager
 def _releasing_shuffles(spark: SparkSession) -> Iterator[None]:
     with _cleanup_lock:
-        before = spark.conf.get(_SHUFFLE_CLEANUP)
+        before = spark.conf.get(_SHUFFLE_CLEANUP, None)
         spark.conf.set(_SHUFFLE_CLEANUP, "true")
         try:
             yield
         finally:
-            spark.conf.set(_SHUFFLE_CLEANUP, before)
+            if before is None:
+                spark.conf.unset(_SHUFFLE_CLEANUP)
+            else:
+                spark.conf.set(_SHUFFLE_CLEANUP, before)
 
 
 def map_batches(df: DataFrame, step: Callable, schema: str | StructType, *arguments) -> DataFrame:
@@ -91,7 +99,19 @@ def attach(docs: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "i
     The table is measured. If it is small it is broadcast and the texts stay where they are;
     otherwise the texts are shuffled, but never sorted.
     """
-    return docs.join(table.hint("broadcast" if is_small(table) else "shuffle_hash"), list(keys), how)
+    return docs.join(_hinted(table), list(keys), how)
+
+
+def without_rows(docs: DataFrame, rows: DataFrame) -> DataFrame:
+    """The documents, with all their columns, but for those that ``doc_id`` and ``text_hash`` name."""
+    named = _hinted(store(rows.select("doc_id", "text_hash").distinct()))
+    own_hash = F.xxhash64(F.coalesce(docs["text"].cast("string"), F.lit("")))
+    same = docs["doc_id"].eqNullSafe(named["doc_id"]) & (own_hash == named["text_hash"])
+    return docs.join(named, same, "left_anti")
+
+
+def _hinted(table: DataFrame) -> DataFrame:
+    return table.hint("broadcast" if is_small(table) else "shuffle_hash")
 
 
 def look_up(df: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:

@@ -137,7 +137,8 @@ def deep_shallow_sort(
     order = np.argsort(groups)
     tied = ~changes(groups[order])
     shallow = min(SHALLOW_DEPTH, depth // 8 * 8)
-    _multikey_quicksort(data, suffixes, order, tied, shallow)
+    if shallow:
+        _multikey_quicksort(data, suffixes, order, tied, shallow)
     if depth > shallow:
         _blind_trie_sort(sliding_window_view(data, depth - shallow), suffixes + shallow, order, tied)
     return order, tied

@@ -33,13 +33,18 @@ class Words(NamedTuple):
         return np.repeat(np.arange(len(self.bounds) - 1), self.counts)
 
 
-def text_chunks(
-    batches: Iterable[pa.RecordBatch], chunk_bytes: int = CHUNK_BYTES
-) -> Iterator[pa.RecordBatch]:
+def text_chunks(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Recut batches by the size of their ``text``. A text is never split."""
-    for batch in batches:
-        sizes = pc.binary_length(batch["text"]).to_numpy() + _ROW_BYTES
-        yield from (batch[rows] for rows in slices_of(sizes, chunk_bytes))
+    return (batch[rows] for batch in batches for rows in _chunk_rows(batch["text"]))
+
+
+def in_chunks(texts: pa.Array) -> Iterator[pa.Array]:
+    """Cut one array of texts in the same way."""
+    return (texts[rows] for rows in _chunk_rows(texts))
+
+
+def _chunk_rows(texts: pa.Array) -> Iterator[slice]:
+    return slices_of(pc.binary_length(texts).to_numpy() + _ROW_BYTES, CHUNK_BYTES)
 
 
 def utf8(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:

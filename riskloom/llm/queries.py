@@ -5,11 +5,17 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from riskloom.llm.decontamination import contamination_report
+from riskloom.llm.kernels.pii_spans import BASE_KINDS
 from riskloom.llm.knn_join import knn_join, quantize
 from riskloom.llm.mixing import mix_sources
 from riskloom.llm.near_duplicates import near_duplicate_classes
+from riskloom.llm.personal_data import find_personal_data
+from riskloom.llm.quality import fit_quality, grade_quality
 from riskloom.llm.repeated_passages import remove_repeated_passages
 from riskloom.llm.secret_scan import BASE_RULES, BlobLedger
+from riskloom.llm.toxicity import DEFAULT_THRESHOLD, judge_toxicity
+from riskloom.llm.training_sample import is_held_out
 
 N_NEIGHBOURS = 5
 QUERY_SPACING = 50
@@ -20,6 +26,12 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir}/{name}.parquet")
 
 
+def toxicity_labels(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The toxicity labels that may be learnt from: all but the held-out fold's."""
+    labels = read_table(spark, data_dir, "labels").where(~is_held_out())
+    return labels.selectExpr("doc_id", "toxic AS label")
+
+
 def nearest_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
     """For every fiftieth embedding, the five others with the highest quantized inner product."""
     vectors = read_table(spark, data_dir, "embeddings")
@@ -42,6 +54,18 @@ def document_secrets(spark: SparkSession, data_dir: str, ledger_dir: str | None
     return scanned.select("doc_id", *_span_report(F.col("findings"), kinds), "blob_id")
 
 
+def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's expected grade, and whether it is likely to be better than junk.
+
+    The labels make three grades: 0 is junk, 1 is well-formed but toxic, 2 is well-formed and civil.
+    """
+    docs = read_table(spark, data_dir, "documents")
+    labels = read_table(spark, data_dir, "labels").where(~is_held_out())
+    ratings = labels.selectExpr("doc_id", "IF(quality = 0, 0, quality + 1 - toxic) AS label")
+    graded = grade_quality(docs, fit_quality(docs, ratings, n_grades=3))
+    return graded.select("doc_id", "keep", "tail_probability", "expected_grade", _held_out())
+
+
 def repeated_passage_removal(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per document, how much goes with the 200-byte strings that repeat, and a digest of the rest."""
     return remove_repeated_passages(read_table(spark, data_dir, "documents")).selectExpr(
@@ -58,6 +82,30 @@ def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     return mix_sources(read_table(spark, data_dir, "documents")).documents
 
 
+def document_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's toxicity score, its class, and the verdict at its language's threshold."""
+    docs = read_table(spark, data_dir, "documents")
+    predicted = (F.col("score") >= DEFAULT_THRESHOLD).cast("int").alias("predicted")
+    judged = judge_toxicity(docs, toxicity_labels(spark, data_dir))
+    return judged.select("doc_id", _held_out(), "score", predicted, "threshold", "rejected")
+
+
+def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether each document copies benchmark items, and where it comes closest to one."""
+    docs, benchmark = (read_table(spark, data_dir, name) for name in ("documents", "benchmark"))
+    return contamination_report(docs, benchmark)
+
+
+def document_personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per document, the counts and a digest of the patterns' spans, and all spans."""
+    found = find_personal_data(read_table(spark, data_dir, "documents"))
+    return found.select("doc_id", *_span_report(F.col("spans"), BASE_KINDS))
+
+
+def _held_out() -> Column:
+    return is_held_out().alias("held_out")
+
+
 def _span_report(spans: Column, base_kinds: Sequence[str]) -> list[Column]:
     def of_kinds(*kinds: str) -> Column:
         return F.filter(spans, lambda span: span["kind"].isin(*kinds))
