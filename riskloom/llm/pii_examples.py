@@ -40,7 +40,7 @@ LOOK_ALIKES = (
 # On their own, the words of longer cues announce nothing.
 _CUE_PARTS = [word for cues in CUES.values() for cue in cues if " " in cue for word in cue.split()]
 _PASSAGE_WORDS = 40
-_N_MENTIONS = (0, 1, 1, 2, 3, 5, 12)
+_N_MENTIONS = (0, 0, 0, 0, 1, 1, 2, 3, 5, 12)
 
 
 class Example(NamedTuple):
@@ -62,13 +62,13 @@ class _Passage:
     """A list of phrases, each a list of pieces of text with their entity kind or None."""
 
     def __init__(self, draw: random.Random, words: list[str]):
-        self._draw, self._words = draw, words
+        self._draw, self._words, self._shouts = draw, words, draw.random() < 0.1
         openers = [self._capitalised() for _ in range(5)]
         phrases = [[(word, None)] for word in draw.choices(words, k=_PASSAGE_WORDS)]
         for _ in range(8):
             space = draw.choice("  \n")
             phrases.append([(f"{draw.choice(words)}.{space}{draw.choice(openers)}", None)])
-        personal = [self._person, self._formed, self._formed, self._bare_phone]
+        personal = [self._person, self._person, self._formed, self._formed, self._bare_phone]
         harmless = [self._place, self._heading, self._decoy]
         for make in draw.choices(personal + harmless, k=draw.randint(1, 7)):
             phrases += make()
@@ -77,7 +77,7 @@ class _Passage:
 
     def example(self) -> Example:
         """Join the phrases, now and then in capitals or with symbols between the words."""
-        style = self._draw.choice([str.upper, *[str] * 9])
+        style = str.upper if self._shouts else str
         clutter = self._draw.choice(string.punctuation.replace("+", "").replace("(", ""))
         gaps = self._draw.choice([[f"{clutter * 2} "], [f" {clutter} "], *[[" "] * 8 + [", ", ". ", "\n"]] * 8])
         text, spans = "", []
@@ -134,5 +134,5 @@ class _Passage:
     def _decoy(self) -> list:
         cue = self._draw.choice(self._draw.choice(list(CUES.values())))
         numbers = [self._filled(form) for form in self._draw.choices(LOOK_ALIKES, k=4)]
-        idle_cue = [(f"{cue} {self._draw.choice(self._words)}", None)]
+        idle_cue = [(f"{cue} {'1' if self._shouts else self._draw.choice(self._words)}", None)]
         return [idle_cue, *([(number, None)] for number in numbers), *self._mentions(numbers[:1], None)]
