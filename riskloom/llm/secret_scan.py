@@ -102,10 +102,10 @@ class BlobLedger:
         rows = versions.select(F.struct(*map(quote, keys)).alias("path"), whole_text())
         rows = rows.withColumns({"blob": F.unhex(F.sha2("text", 256)), "holder": F.xxhash64("path")})
         paths = store(rows.drop("text"))
-        unseen = store(self._unseen(paths, rules))
+        blobs = store(self._blobs(paths, rules))
+        unseen = blobs.where("size(rules) > 0")
         if not unseen.isEmpty():
-            # Only one holder of a blob matches, so even a huge group of copies stays spread out.
-            hits = _find_hits(attach(rows.drop("path"), unseen, ["blob", "holder"]), rules)
+            hits = _find_hits(_rows_to_scan(rows.drop("path"), blobs, rules), rules)
             entries = unseen.select("blob", "rules").join(hits, "blob", "left")
             self._workspace.publish(_SCANS, entries.write.parquet)
 
@@ -115,17 +115,20 @@ class BlobLedger:
             F.coalesce("findings", F.array().cast(_FINDINGS)).alias("findings"),
         )
 
-    def _unseen(self, paths: DataFrame, rules: Sequence[Rule]) -> DataFrame:
-        """The blobs that some of ``rules`` have not seen, with those rules and one holder each."""
-        wanted = F.lit([rule.version for rule in rules])
+    def _blobs(self, paths: DataFrame, rules: Sequence[Rule]) -> DataFrame:
+        """Per blob: one ``holder``, whether it has others, and the ``rules`` it has yet to meet."""
         seen = self.entries().groupBy("blob").agg(F.flatten(F.collect_list("rules")).alias("seen"))
-        blobs = paths.groupBy("blob").agg(F.min("holder").alias("holder")).join(seen, "blob", "left")
-        missing = F.coalesce(F.array_except(wanted, "seen"), wanted)
-        return blobs.select("blob", "holder", missing.alias("rules")).where("size(rules) > 0")
+        missing = F.coalesce(F.array_except(_versions(rules), "seen"), _versions(rules))
+        return (
+            paths.groupBy("blob")
+            .agg(F.min("holder").alias("holder"), (F.count("*") > 1).alias("has_copies"))
+            .join(seen, "blob", "left")
+            .select("blob", "holder", "has_copies", missing.alias("rules"))
+        )
 
     def _findings(self, rules: Sequence[Rule]) -> DataFrame:
         """Per blob with hits of these rule versions, its ordered findings."""
-        place = F.array_position(F.lit([rule.version for rule in rules]), F.col("rule")).cast("int")
+        place = F.array_position(_versions(rules), F.col("rule")).cast("int")
         hits = self.entries().select("blob", F.inline("hits")).withColumn("place", place)
         ordered = F.array_sort(F.collect_set(F.struct("start", "place", "end")))
         kinds = F.lit([rule.kind for rule in rules])
@@ -135,6 +138,28 @@ class BlobLedger:
         return hits.where("place > 0").groupBy("blob").agg(findings.cast(_FINDINGS).alias("findings"))
 
 
+def _versions(rules: Sequence[Rule]) -> Column:
+    return F.lit([rule.version for rule in rules])
+
+
+def _rows_to_scan(rows: DataFrame, blobs: DataFrame, rules: Sequence[Rule]) -> DataFrame:
+    """One holder of each blob that is due, with its ``rules``.
+
+    The texts are joined to the shorter of two lists: the blobs that are due, which are few in a
+    rescan, or those that are known or have copies, which are few in a first scan.
+    """
+    is_due, is_known = F.size("rules") > 0, F.size("rules") < len(rules)
+    is_special = is_known | F.col("has_copies")
+    n_due, n_special = blobs.select(F.count_if(is_due), F.count_if(is_special)).first()
+    if n_due <= n_special:
+        return attach(rows, blobs.where(is_due), ["blob", "holder"])
+    special = blobs.where(is_special).select(
+        "blob", F.col("holder").alias("chosen"), F.when(is_known, F.col("rules")).alias("rules")
+    )
+    chosen = look_up(rows, special, ["blob"], "left").where("chosen IS NULL OR chosen = holder")
+    return chosen.withColumn("rules", F.coalesce("rules", _versions(rules))).where(is_due)
+
+
 def _find_hits(blobs: DataFrame, rules: Sequence[Rule]) -> DataFrame:
     """Per blob with any, its ``hits``. A match ends where all gaps and matches so far add up to."""
     per_rule = blobs.select("blob", F.inline(F.array(*map(_matches, rules))))
