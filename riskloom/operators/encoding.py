@@ -96,10 +96,11 @@ class OneHotEncoding:
         """Replace each source column by its indicators, named as in ``column_names``."""
         others = self._other_columns(df)
         flags = [
-            alias(f"CAST({level(quote(each.source))} = {text(each.level)} AS TINYINT)", name)
-            for each, name in zip(self.indicators, self.column_names(df), strict=True)
+            f"CAST({level(quote(each.source))} = {text(each.level)} AS TINYINT)"
+            for each in self.indicators
         ]
-        return df.selectExpr(*quote_all(others), *flags)
+        # The names come from the data, so they stay out of SQL text, where ${...} is substituted.
+        return df.selectExpr(*quote_all(others), *flags).toDF(*others, *self.column_names(df))
 
     def column_names(self, df: DataFrame) -> list[str]:
         """The indicators' names in the encoded table.
