@@ -28,6 +28,17 @@ def split_into_ranges(df: DataFrame, order: Sequence[str | Column]) -> DataFrame
     return df.repartitionByRange(*order).withColumn(RANGE, F.spark_partition_id())
 
 
+def covering_ranges(df: DataFrame, key: str, n_ranges: int = 32) -> str:
+    """A condition that all values of the integer ``key`` meet, as a few ranges around them.
+
+    Unlike a join, it reaches a Parquet scan, which then skips the other parts of a sorted table.
+    """
+    parts = df.select(key).repartitionByRange(n_ranges, key).groupBy(F.spark_partition_id())
+    ranges = parts.agg(F.min(key), F.max(key)).dropna().collect()
+    conditions = (f"{quote(key)} BETWEEN {low}L AND {high}L" for _, low, high in sorted(ranges))
+    return " OR ".join(conditions) or "false"
+
+
 def number_rows(df: DataFrame, order: Sequence[str | Column], name: str) -> tuple[DataFrame, int]:
     """Number the rows from 0 along ``order``, without gaps. Also returns how many there are."""
     place = F.monotonically_increasing_id() % (1 << _PLACE_BITS)

@@ -1,6 +1,6 @@
 """Joins that stay balanced when one key holds a large share of the rows."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -21,21 +21,30 @@ _BYTES_PER_FIELD = 8
 
 def hot_keys(df: DataFrame, keys: Sequence[str], hot_rows: int = HOT_KEY_ROWS) -> DataFrame | None:
     """The keys with more than ``hot_rows`` rows, few enough to broadcast, or else None."""
-    biggest = df.groupBy(*keys).count().where(F.col("count") > hot_rows)
+    return _hottest(df.groupBy(*keys).count(), keys, hot_rows)
+
+
+def _hottest(counts: DataFrame, keys: Sequence[str], hot_rows: int) -> DataFrame | None:
+    biggest = counts.where(F.col("count") > hot_rows)
     found = biggest.orderBy(F.desc("count")).limit(MAX_HOT_KEYS).select(*keys).toArrow()
-    return df.sparkSession.createDataFrame(found) if found.num_rows else None
+    return counts.sparkSession.createDataFrame(found) if found.num_rows else None
 
 
 def skew_safe_join(
-    df: DataFrame, table: DataFrame, keys: Sequence[str], how: str, hot_rows: int = HOT_KEY_ROWS
+    df: DataFrame,
+    table: DataFrame,
+    keys: Sequence[str],
+    how: str,
+    hot_rows: int = HOT_KEY_ROWS,
+    counts: DataFrame | None = None,
 ) -> DataFrame:
     """Inner, left or semi join to a table of any size that has at most one row per key.
 
     Rows of hot keys stay where they are and meet their few partners by broadcast; only the other
-    rows are shuffled.
+    rows are shuffled. A table of each key's ``count`` in ``df``, if there is one, saves a pass.
     """
     on = list(keys)
-    hot = hot_keys(df, on, hot_rows)
+    hot = hot_keys(df, on, hot_rows) if counts is None else _hottest(counts, on, hot_rows)
     if hot is None:
         return df.join(table, on, how)
     hot = F.broadcast(hot)
@@ -73,9 +82,16 @@ def lookup_join(
     The table is measured first. It is broadcast if it fits in ``max_bytes``; otherwise this is a
     ``skew_safe_join``.
     """
+    return measured_lookup(table, keys, how, max_bytes)(df)
+
+
+def measured_lookup(
+    table: DataFrame, keys: Sequence[str], how: str, max_bytes: int = MAX_BROADCAST_BYTES
+) -> Callable[[DataFrame], DataFrame]:
+    """``lookup_join`` as a function of the other table, so that many joins measure only once."""
     if _size_in_bytes(table) <= max_bytes:
-        return df.join(F.broadcast(table), list(keys), how)
-    return skew_safe_join(df, table, keys, how)
+        return lambda df: df.join(F.broadcast(table), list(keys), how)
+    return lambda df: skew_safe_join(df, table, keys, how)
 
 
 def _size_in_bytes(table: DataFrame) -> int:
