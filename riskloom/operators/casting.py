@@ -3,7 +3,8 @@
 from collections.abc import Collection, Mapping
 
 import numpy as np
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
+from pyspark.sql import functions as F
 from pyspark.sql.types import (
     BooleanType,
     DateType,
@@ -64,6 +65,20 @@ def cast_by_suffix(df: DataFrame, skip: Collection[str] = ()) -> DataFrame:
     return with_expressions(df, _conversions(df, skip))
 
 
+def count_while_typing(raw: DataFrame, observation: Observation) -> DataFrame:
+    """``cast_by_suffix``, which also observes ``n_rows`` and each column's values in passing.
+
+    ``before`` and ``after`` count the non-null values as stored and as typed, in column order.
+    """
+    typed = {name: quote(name) for name in raw.columns} | _conversions(raw)
+    stored = [alias(quote(name), f"_stored_{place}") for place, name in enumerate(raw.columns)]
+    both = raw.selectExpr(*(alias(value, name) for name, value in typed.items()), *stored)
+    counts = [f"count({quote(name)})" for name in both.columns]
+    after, before = (array(half, "BIGINT") for half in (counts[: len(typed)], counts[len(typed) :]))
+    measures = "count(*) AS n_rows", alias(before, "before"), alias(after, "after")
+    return both.observe(observation, *map(F.expr, measures)).selectExpr(*map(quote, raw.columns))
+
+
 def rejected_values(raw: DataFrame, key: str = CASE_ID) -> DataFrame:
     """One row, with its key, column and text, per value that ``cast_by_suffix`` makes null."""
     lost = {

@@ -5,11 +5,12 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import LongType
+from pyspark.sql.types import BooleanType, LongType, NumericType, StructField
 
 from riskloom.columns import CASE_ID, TARGET, WEEK, numeric_columns
 from riskloom.distributed.actions import local_table
 from riskloom.distributed.ordering import quantile_of_counts, running_totals
+from riskloom.functions.scalars import as_double, finite
 from riskloom.functions.sql import alias, array, number, quote, text
 from riskloom.operators.reshape import (
     COLUMN_NAME,
@@ -59,9 +60,25 @@ def null_profile(df: DataFrame) -> DataFrame:
     )
 
 
-def range_profile(df: DataFrame) -> DataFrame:
-    """Per numeric feature: count, range, mean, sample deviation and exact quartiles."""
-    return describe_counts(number_counts(df), [COLUMN_NAME])
+def control_totals(df: DataFrame) -> DataFrame:
+    """Per column: its type, ``n_rows``, ``n_null`` and a sum by which two copies can be compared.
+
+    The sum takes finite numbers as they are, true as 1 and anything else by its length in bytes.
+    """
+
+    def summary(field: StructField) -> str:
+        value = quote(field.name)
+        is_number = isinstance(field.dataType, NumericType | BooleanType)
+        size = as_double(value if is_number else f"octet_length(CAST({value} AS STRING))")
+        return (
+            f"struct({text(field.name)} AS {COLUMN_NAME}, "
+            f"{text(field.dataType.simpleString())} AS data_type, count(*) AS n_rows, "
+            f"count(*) - count({value}) AS n_null, "
+            f"coalesce(sum({finite(size)}), 0D) AS control_total)"
+        )
+
+    summaries = df.selectExpr(f"array({', '.join(map(summary, df.schema))}) AS columns")
+    return summaries.select(F.inline("columns"))
 
 
 def number_counts(df: DataFrame) -> DataFrame:
@@ -75,7 +92,7 @@ def number_counts(df: DataFrame) -> DataFrame:
 
 
 def describe_counts(counts: DataFrame, by: Sequence[str]) -> DataFrame:
-    """The ``range_profile`` per group of ``number_counts``, which may stem from several tables."""
+    """Per group of ``number_counts``: count, range, mean, sample deviation and exact quartiles."""
     weighted = counts.withColumn("sum", F.expr("n * value"))
     totals = running_totals(weighted, by, "value", ["n", "sum"])
     # Rounding may put the mean of a constant column next to its value.

@@ -35,7 +35,7 @@ class Aggregate:
     rename: str | None = None
 
     def __post_init__(self):
-        if self.func not in FUNCTIONS:
+        if self.func not in (*FUNCTIONS, "distinct"):
             raise ValueError(f"unknown aggregate {self.func!r}; choose from {FUNCTIONS}")
 
     @property
@@ -81,6 +81,7 @@ def roll_up(
       the table's row index, so the order of rows in the files never matters.
     * Text compares by bytes, flags count as 0 and 1, and mean dates round down. A function that
       makes no sense for its column, such as the mean of text, gives null.
+    * ``distinct`` counts different values, and suits a column with few of them, such as a shard.
     * ``median`` is exact, however many rows a key has, and is not available on streams.
     """
     require_columns(history, [key, *(each.column for each in aggregates)], "the history table")
@@ -120,6 +121,8 @@ def _mergeable(aggregate: Aggregate, data_type: DataType) -> str:
         return mean_of(value, data_type)
     if aggregate.func == "sum":
         return sum_of(value, data_type)
+    if aggregate.func == "distinct":
+        return f"CAST(size(collect_set({value})) AS BIGINT)"
     return f"{aggregate.func}({value})"
 
 

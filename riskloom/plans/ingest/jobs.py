@@ -2,76 +2,107 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from riskloom.columns import CASE_ID, MONTH
-from riskloom.distributed.actions import (
-    local_table,
-    map_concurrently,
-    materialize,
-    run_concurrently,
+from riskloom.columns import CASE_ID, MONTH, WEEK
+from riskloom.distributed.actions import local_table, map_concurrently, materialize
+from riskloom.distributed.skew import measured_lookup
+from riskloom.functions.sql import quote_all
+from riskloom.operators.cases import dedupe_by_key, slice_rows
+from riskloom.operators.casting import (
+    count_while_typing,
+    downcast_numeric,
+    narrowest_types,
+    rejected_values,
 )
-from riskloom.operators.cases import dedupe_by_key, restrict_to_base
-from riskloom.operators.casting import downcast_numeric, narrowest_types, rejected_values
-from riskloom.operators.profile import null_profile
-from riskloom.operators.reshape import COLUMN_NAME
+from riskloom.operators.profile import control_totals
+from riskloom.operators.reshape import COLUMN_NAME, select_features
 from riskloom.operators.unions import TABLE_NAME, report_per_table, union_train_test
-from riskloom.sources.catalog import APPLICATIONS, BASE, CONTRACTS, SOURCES, STATIC, Catalog
+from riskloom.sources.catalog import (
+    ALL_TABLES,
+    APPLICATIONS,
+    BASE,
+    CONTRACTS,
+    CORE_TABLES,
+    STATIC,
+    Catalog,
+)
 from riskloom.sources.filesystem import FileSystem
 from riskloom.sources.shards import scan_shards
 from riskloom.sources.workspace import Workspace
 
 
-def ingest_raw_tables(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
-    """Type every raw table by its column names and store it as ``typed/<table>``.
+def ingest_raw_tables(
+    spark: SparkSession,
+    data_dir: str,
+    work_dir: str | None = None,
+    tables: Sequence[str] = CORE_TABLES,
+) -> DataFrame:
+    """Type every raw table by its column names and store it in the data folder ``typed``.
 
     Every row stays. Values that do not fit their type become null and are listed in
-    ``rejected_values``. Returns one row per table and column with its type and null counts.
+    ``rejected_values``. Returns one row per table and column with its type and null counts. These
+    are taken during the write, and only columns that lost values are read a second time.
     """
-    catalog, workspace = Catalog(spark, data_dir), Workspace(spark, work_dir)
+    catalog, workspace = Catalog(spark, data_dir, tables), Workspace(spark, work_dir)
     names = [BASE, *catalog.source_names]
 
-    def store_typed(name: str) -> DataFrame:
-        return null_profile(workspace.save(f"typed/{name}", catalog.typed(name)))
+    def store_typed(name: str) -> list[tuple]:
+        observation = Observation()
+        typed = workspace.save(f"typed/{name}", count_while_typing(catalog.raw(name), observation))
+        seen = observation.get
+        return [
+            (name, *column, seen["n_rows"], seen["n_rows"] - after, before - after)
+            for column, before, after in zip(
+                typed.dtypes, seen["before"], seen["after"], strict=True
+            )
+        ]
 
-    def store_rejected() -> DataFrame:
-        values = report_per_table(spark, names, lambda name: rejected_values(catalog.raw(name)))
-        return workspace.save("rejected_values", values)
+    counts = [row for rows in map_concurrently(spark, store_typed, names) for row in rows]
 
-    profile, rejected = run_concurrently(
-        spark, lambda: report_per_table(spark, names, store_typed), store_rejected
-    )
-    keys = [TABLE_NAME, COLUMN_NAME]
-    one_count_per_column = F.broadcast(rejected.groupBy(*keys).count())
-    return profile.join(one_count_per_column, keys, "left").selectExpr(
-        *keys, "data_type", "n_rows", "n_null", "coalesce(count, 0) AS n_rejected"
-    )
+    def rejected(name: str) -> DataFrame:
+        lossy = [column for table, column, *_, n_rejected in counts if table == name and n_rejected]
+        return rejected_values(select_features(catalog.raw(name), lossy, reserved=[CASE_ID]))
+
+    workspace.save("rejected_values", report_per_table(spark, names, rejected))
+    described = f"{TABLE_NAME} string, {COLUMN_NAME} string, data_type string"
+    return local_table(spark, counts, f"{described}, n_rows long, n_null long, n_rejected long")
 
 
 def import_deliveries(spark: SparkSession, delivery_dir: str, data_dir: str) -> DataFrame:
-    """Make a new data folder of deliveries laid out as ``train/train_<table>[_<shard>].parquet``.
+    """Make a data folder of deliveries laid out as ``train/train_<table>[_<shard>].parquet``.
 
-    The ``test`` folder, laid out alike but without labels, is stacked under the train rows. Column
-    names become lower case and columns are typed. Returns the null profile of the new tables.
+    The ``test`` folder, laid out alike but without labels, is stacked under the train rows by
+    column name. Names become lower case; types and values stay. A rerun replaces the tables.
+    Returns each column's delivered name, row counts, and type, nulls and total as written.
     """
-    catalog, files = Catalog(spark, data_dir), FileSystem(spark)
-    delivered_as = {BASE: "base"} | {source.name: source.name for source in SOURCES}
+    files, folder = FileSystem(spark), Workspace(spark, data_dir)
+    delivered_as = {BASE: "base"} | {name: name for name in ALL_TABLES}
 
     def pattern(side: str, name: str) -> str:
         return f"{delivery_dir}/{side}/{side}_{delivered_as[name]}{{.parquet,_*.parquet}}"
 
-    def read(side: str, name: str) -> DataFrame:
-        shards = scan_shards(spark, pattern(side, name))
-        lower_case = shards.toDF(*map(str.lower, shards.columns))
-        return lower_case.withColumnRenamed("month", MONTH)
+    def renamed(shards: DataFrame) -> DataFrame:
+        return shards.toDF(*map(str.lower, shards.columns)).withColumnRenamed("month", MONTH)
 
     def store(name: str) -> DataFrame:
-        table = read("train", name)
+        train = scan_shards(spark, pattern("train", name), typed=False)
+        table = renamed(train)
         if files.glob(pattern("test", name)):
-            table = union_train_test(table, read("test", name))
-        table.write.parquet(catalog.path(name))
-        return null_profile(catalog.raw(name))
+            test = scan_shards(spark, pattern("test", name), typed=False)
+            table = union_train_test(table, renamed(test))
+        delivered = F.map_from_arrays(F.lit(table.columns), F.lit(train.columns))
+        n_train_rows = F.lit(train.count()).cast("bigint")
+        return control_totals(folder.save(name, table)).select(
+            COLUMN_NAME,
+            delivered[F.col(COLUMN_NAME)].alias("delivered_name"),
+            "data_type",
+            n_train_rows.alias("n_train_rows"),
+            (F.col("n_rows") - n_train_rows).alias("n_test_rows"),
+            "n_null",
+            "control_total",
+        )
 
     names = [name for name in delivered_as if name == BASE or files.glob(pattern("train", name))]
     return report_per_table(spark, names, store)
@@ -89,24 +120,29 @@ def stack_train_and_test(
 
 
 def restrict_history_to_base(
-    spark: SparkSession, data_dir: str, work_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    work_dir: str | None = None,
+    tables: Sequence[str] = CORE_TABLES,
 ) -> DataFrame:
     """Store every static and history table without withdrawn cases as ``restricted/<table>``.
 
-    Returns one row per table with counts of what was kept and what was left out.
+    Returns one row per table with counts of what was written and what was left out.
     """
-    catalog, workspace = Catalog(spark, data_dir), Workspace(spark, work_dir)
+    catalog, workspace = Catalog(spark, data_dir, tables), Workspace(spark, work_dir)
     base, names = catalog.raw(BASE).select(CASE_ID), catalog.source_names
+    restrict = measured_lookup(base, [CASE_ID], "left_semi")
 
-    def store(name: str) -> None:
-        workspace.save(f"restricted/{name}", restrict_to_base(catalog.raw(name), base))
+    def given_and_written(name: str) -> DataFrame:
+        given = catalog.raw(name)
+        kept = restrict(given).selectExpr(*quote_all(given.columns))
+        written = workspace.save(f"restricted/{name}", kept).selectExpr(CASE_ID, "true AS written")
+        return written.union(given.selectExpr(CASE_ID, "false"))
 
-    map_concurrently(spark, store, names)
     rows_per_case = (
-        report_per_table(spark, names, lambda name: catalog.raw(name).select(CASE_ID))
+        report_per_table(spark, names, given_and_written)
         .groupBy(TABLE_NAME, CASE_ID)
-        .agg(F.count("*").alias("n"))
-        .join(base.withColumn("in_base", F.lit(True)), CASE_ID, "left")
+        .agg(F.expr("count_if(NOT written) AS n"), F.expr("count_if(written) AS n_kept"))
     )
     even_if_empty = local_table(spark, zip(names), f"{TABLE_NAME} string")
     return (
@@ -114,15 +150,34 @@ def restrict_history_to_base(
         .groupBy(TABLE_NAME)
         .agg(
             F.expr("coalesce(sum(n), 0) AS n_rows"),
-            F.expr("sum(IF(in_base, n, 0)) AS n_kept_rows"),
-            F.expr("count(in_base) AS n_kept_cases"),
-            F.expr("count(n) - count(in_base) AS n_orphan_cases"),
-            F.expr(f"{base.count()} - count(in_base) AS n_cases_without_rows"),
-            F.expr("max(IF(in_base, n, 0)) AS max_rows_per_case"),
+            F.expr("coalesce(sum(n_kept), 0) AS n_kept_rows"),
+            F.expr("count_if(n_kept > 0) AS n_kept_cases"),
+            F.expr("count_if(n_kept = 0) AS n_orphan_cases"),
+            F.expr(f"{base.count()} - count_if(n_kept > 0) AS n_cases_without_rows"),
+            F.expr("coalesce(max(n_kept), 0) AS max_rows_per_case"),
         )
     )
 
 
+def slice_data_folder(
+    spark: SparkSession, data_dir: str, target_dir: str, start: int = 0, stop: int | None = None
+) -> DataFrame:
+    """Make a smaller data folder, for trial runs, of the cases at ``[start:stop]`` in time order.
+
+    It gets all the static and history rows of those cases, and no others. Returns the cases.
+    """
+    catalog, target = Catalog(spark, data_dir, ALL_TABLES), Workspace(spark, target_dir)
+    cases = target.save(BASE, slice_rows(catalog.raw(BASE), [WEEK, CASE_ID], start, stop))
+    restrict = measured_lookup(cases.select(CASE_ID), [CASE_ID], "left_semi")
+
+    def store(name: str) -> None:
+        rows = catalog.raw(name)
+        target.save(name, restrict(rows).selectExpr(*quote_all(rows.columns)))
+
+    map_concurrently(spark, store, catalog.source_names)
+    return cases
+
+
 def dedupe_static_by_case(spark: SparkSession, data_dir: str) -> DataFrame:
     """Reduce the static table, whose deliveries overlap, to one unchanged row per case."""
     return dedupe_by_key(Catalog(spark, data_dir).raw(STATIC), count_as="n_copies")

@@ -29,40 +29,58 @@ from riskloom.operators.scores import scores_of
 from riskloom.operators.unions import TABLE_NAME, report_per_table
 from riskloom.plans.inputs import cases_with_statics
 from riskloom.plans.settings import MAIN_SCORER
-from riskloom.sources.catalog import BASE, FEATURE_LIST, FEATURE_SPEC, SCORES, STATIC, Catalog
+from riskloom.sources.catalog import (
+    BASE,
+    CORE_TABLES,
+    FEATURE_LIST,
+    FEATURE_SPEC,
+    SCORES,
+    STATIC,
+    Catalog,
+)
 from riskloom.sources.workspace import Workspace
 
 log = logging.getLogger(__name__)
 
 
-def profile_nulls(spark: SparkSession, data_dir: str) -> DataFrame:
+def profile_nulls(
+    spark: SparkSession, data_dir: str, tables: Sequence[str] = CORE_TABLES
+) -> DataFrame:
     """Report the shape, stored types and missing values of every raw table."""
-    catalog = Catalog(spark, data_dir)
+    catalog = Catalog(spark, data_dir, tables)
     return _profile(catalog, [BASE, *catalog.source_names], null_profile)
 
 
-def profile_numeric_ranges(spark: SparkSession, data_dir: str) -> DataFrame:
+def profile_numeric_ranges(
+    spark: SparkSession, data_dir: str, tables: Sequence[str] = CORE_TABLES
+) -> DataFrame:
     """Describe every numeric static and history column, with exact quartiles."""
-    catalog = Catalog(spark, data_dir)
+    catalog = Catalog(spark, data_dir, tables)
     counts = _profile(catalog, catalog.source_names, number_counts)
     return describe_counts(counts, [TABLE_NAME, COLUMN_NAME])
 
 
-def approx_numeric_quartiles(spark: SparkSession, data_dir: str) -> DataFrame:
+def approx_numeric_quartiles(
+    spark: SparkSession, data_dir: str, tables: Sequence[str] = CORE_TABLES
+) -> DataFrame:
     """Estimate the quartiles of every numeric history column in one pass, for a quick look."""
-    catalog = Catalog(spark, data_dir)
+    catalog = Catalog(spark, data_dir, tables)
     return _profile(catalog, catalog.history_names, estimate_quartiles)
 
 
-def approx_distinct_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+def approx_distinct_counts(
+    spark: SparkSession, data_dir: str, tables: Sequence[str] = CORE_TABLES
+) -> DataFrame:
     """Estimate the number of distinct stored values of every history column in one pass."""
-    catalog = Catalog(spark, data_dir)
+    catalog = Catalog(spark, data_dir, tables)
     return _profile(catalog, catalog.history_names, estimate_distinct)
 
 
-def category_value_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+def category_value_counts(
+    spark: SparkSession, data_dir: str, tables: Sequence[str] = CORE_TABLES
+) -> DataFrame:
     """Count how often each exact level of every category column occurs, null included."""
-    catalog = Catalog(spark, data_dir)
+    catalog = Catalog(spark, data_dir, tables)
 
     def counts(name: str) -> DataFrame:
         table = catalog.typed(name)

@@ -1,6 +1,7 @@
 """The tables of a data folder: what they are called, how they relate and how to read them."""
 
 import hashlib
+from collections.abc import Sequence
 from functools import cached_property
 from typing import NamedTuple
 
@@ -20,6 +21,7 @@ from riskloom.distributed.actions import map_concurrently
 from riskloom.operators.casting import cast_by_suffix
 from riskloom.sources.csv_files import SCORE_FILE_SCHEMA, read_csv
 from riskloom.sources.filesystem import FileInfo, FileSystem
+from riskloom.sources.workspace import Workspace
 
 
 class Source(NamedTuple):
@@ -73,6 +75,11 @@ SOURCES = (
     Source("person_2", "person2"),
 )
 
+ALL_TABLES = tuple(source.name for source in SOURCES)
+
+# The tables that a job uses unless it is given others.
+CORE_TABLES = (BUREAU_SUMMARY, STATIC, APPLICATIONS, TAX_RECORDS, CONTRACTS, PERSONS, PAYMENTS)
+
 # Tables are read with their stored schema, so they may gain columns, but never lack these.
 _REQUIRED_COLUMNS = {
     BASE: (*RESERVED, DECISION_DATE),
@@ -97,24 +104,33 @@ _CSV_SCHEMAS = {
 class Catalog:
     """A data folder in which each table is a file or folder called ``<name>.parquet``.
 
-    A table's files are listed when it is first used, so one job sees one state of it.
+    A table may also be a workspace's output called ``<name>``, so what the ingest jobs store is a
+    data folder too. Its files are listed when it is first used, so one job sees one state of it.
+    Of the static and history tables, those among ``tables`` that the folder holds are in use.
     """
 
-    def __init__(self, spark: SparkSession, data_dir: str):
+    def __init__(self, spark: SparkSession, data_dir: str, tables: Sequence[str] = CORE_TABLES):
+        if unknown := sorted(set(tables) - set(ALL_TABLES)):
+            raise ValueError(f"unknown tables {unknown}; choose from {ALL_TABLES}")
         self.spark = spark
         self.data_dir = str(data_dir).rstrip("/")
+        self._tables = tables
         self._scans: dict[str, DataFrame] = {}
         self._versions: dict[str, tuple[FileInfo, list[str]]] = {}
 
     def path(self, name: str) -> str:
         """Where a table is stored."""
-        is_csv = name in _CSV_SCHEMAS and f"{name}.csv" in self._entries
-        return f"{self.data_dir}/{name}.{'csv' if is_csv else 'parquet'}"
+        if name in _CSV_SCHEMAS and f"{name}.csv" in self._entries:
+            return f"{self.data_dir}/{name}.csv"
+        if name in self._entries:
+            return Workspace(self.spark, self.data_dir).current(name)
+        return f"{self.data_dir}/{name}.parquet"
 
     @property
     def sources(self) -> list[Source]:
-        """The static and history tables that this folder holds."""
-        return [source for source in SOURCES if f"{source.name}.parquet" in self._entries]
+        """The static and history tables in use."""
+        held = {entry.removesuffix(".parquet") for entry in self._entries} & set(self._tables)
+        return [source for source in SOURCES if source.name in held]
 
     @property
     def source_names(self) -> list[str]:
@@ -151,10 +167,6 @@ class Catalog:
         """Several tables as stored, by name."""
         return dict(zip(names, map_concurrently(self.spark, self.raw, names), strict=True))
 
-    def all_typed(self, names: list[str]) -> dict[str, DataFrame]:
-        """Several typed tables, by name."""
-        return dict(zip(names, map_concurrently(self.spark, self.typed, names), strict=True))
-
     def static(self, name: str) -> DataFrame:
         """A typed static table with one row per case. Only the lender's own deliveries overlap."""
         table = self.typed(name)

@@ -2,9 +2,8 @@
 
 from collections import defaultdict
 from collections.abc import Sequence
-from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from riskloom.distributed.actions import map_concurrently
@@ -26,20 +25,27 @@ def scan_table(spark: SparkSession, path: str, position_column: str | None = Non
     return cast_by_suffix(table.withColumn(position_column, position), skip=[position_column])
 
 
-def scan_shards(spark: SparkSession, pattern: str, shard_column: str | None = None) -> DataFrame:
-    """Read every file or folder that matches ``pattern`` as one typed table.
+def scan_shards(
+    spark: SparkSession, pattern: str, shard_column: str | None = None, typed: bool = True
+) -> DataFrame:
+    """Read every file or folder that matches ``pattern`` as one table.
 
-    Each shard is read with its own stored types and typed by name; a column that still differs
-    takes its widest type. ``shard_column`` adds the number of the shard that a row came from.
+    Each shard is read with its own stored types and, if ``typed``, typed by name; a column that
+    still differs takes its widest type. ``shard_column`` adds a hash of the path of a row's shard.
     """
     paths = FileSystem(spark).glob(pattern)
     if not paths:
         raise FileNotFoundError(f"no shard matches {pattern}")
-    if shard_column is None:
-        return union_relaxed([cast_by_suffix(scan) for scan in _scans_by_schema(spark, paths)])
-    shards = map_concurrently(spark, partial(scan_table, spark), paths)
-    numbered = [shard.withColumn(shard_column, F.lit(no)) for no, shard in enumerate(shards)]
-    return union_relaxed(numbered)
+    scans = _scans_by_schema(spark, paths)
+    if shard_column:
+        scans = [scan.withColumn(shard_column, _shard_of(paths)) for scan in scans]
+    return union_relaxed([cast_by_suffix(s, [shard_column]) for s in scans] if typed else scans)
+
+
+def _shard_of(paths: Sequence[str]) -> Column:
+    """All matches of a pattern are equally deep, so that much of a file's path names its shard."""
+    depth = paths[0].count("/") + 1
+    return F.xxhash64(F.substring_index("_metadata.file_path", "/", depth))
 
 
 def _scans_by_schema(spark: SparkSession, paths: Sequence[str]) -> list[DataFrame]:

@@ -18,6 +18,10 @@ ROW_KEYS = {
     "tax_registry_a_1": "case_id, num_group1",
     "credit_bureau_a_1": "case_id, num_group1",
     "credit_bureau_a_2": "case_id, num_group1, num_group2",
+    "tax_registry_b_1": "case_id, num_group1",
+    "tax_registry_c_1": "case_id, num_group1",
+    "credit_bureau_b_1": "case_id, num_group1",
+    "credit_bureau_b_2": "case_id, num_group1, num_group2",
     "scorecard_scores": "case_id, scorer",
     "score_template": "case_id",
     "feature_spec": "feature",

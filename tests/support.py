@@ -1,13 +1,17 @@
 """Helpers for comparing results with SQL and with brute-force versions."""
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
 from pathlib import Path
 
 import duckdb
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
+
+from riskloom.sources.workspace import Workspace
 
 TOLERANCE = {"rtol": 1e-7, "atol": 1e-9}
 
@@ -60,6 +64,33 @@ def pairwise_auc(labels: Sequence[int], scores: Sequence[float]) -> float | None
     return float((np.sign(differences).mean() + 1) / 2) if differences.size else None
 
 
+def read_report(workspace: Workspace, name: str) -> pd.DataFrame:
+    """The current version of a CSV output, in the order of its files and lines."""
+    files = sorted(Path(workspace.current(name)).glob("*.csv"))
+    return pd.concat(map(pd.read_csv, files), ignore_index=True)
+
+
+@contextmanager
+def executed_plans(spark: SparkSession) -> Iterator[list[str]]:
+    """Afterwards holds the plans of all queries, writes and checkpoints that ran inside."""
+    store, plans = spark._jsparkSession.sharedState().statusStore(), []
+
+    def last_id() -> int:
+        spark._jsc.sc().listenerBus().waitUntilEmpty()
+        executions = store.executionsList()
+        return -1 if executions.isEmpty() else executions.last().executionId()
+
+    first = last_id() + 1
+    yield plans
+    found = (store.execution(number) for number in range(first, last_id() + 1))
+    plans += [each.get().physicalPlanDescription() for each in found if each.isDefined()]
+
+
+def n_scans(executed_plan: str) -> int:
+    """How many Parquet scans one of the ``executed_plans`` ended up with."""
+    return executed_plan.split("\n\n")[0].split("== Initial Plan ==")[0].count("Scan parquet")
+
+
 def physical_plan(df: DataFrame) -> str:
     """The plan that Spark would start with."""
     return df._jdf.queryExecution().executedPlan().toString()

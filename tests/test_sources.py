@@ -8,14 +8,14 @@ import pytest
 
 from riskloom.operators.rollup import Aggregate, aggregates_by_spec, roll_up
 from riskloom.plans.history.deliveries import roll_up_shards
-from riskloom.plans.ingest.jobs import import_deliveries, ingest_raw_tables
-from riskloom.sources.catalog import Catalog
+from riskloom.plans.ingest.jobs import import_deliveries, ingest_raw_tables, slice_data_folder
+from riskloom.sources.catalog import ALL_TABLES, Catalog
 from riskloom.sources.csv_files import read_csv, read_score_file
 from riskloom.sources.definitions import read_feature_spec
 from riskloom.sources.keyed_table import KeyedTable
 from riskloom.sources.partitioned import FoldTables, read_scorer_files, write_scorer_files
 from riskloom.sources.shards import scan_shards, scan_table
-from tests.support import physical_plan
+from tests.support import executed_plans, n_scans, physical_plan
 
 
 def write(path: Path, **columns) -> None:
@@ -46,6 +46,16 @@ def test_a_case_that_spans_shards_gets_one_row(spark, tmp_path):
     assert sorted(rolled.collect()) == [(1, 2, 1.5, None), (2, 1, 5.0, 6.0)]
 
 
+def test_two_hundred_shards_of_one_schema_take_one_scan(spark, tmp_path):
+    for shard in range(200):
+        write(tmp_path / f"t_{shard}.parquet", case_id=[1, 1, shard + 2], pay_1a=[1.0, 1.0, 5.0])
+    with executed_plans(spark) as plans:
+        rolled = roll_up_shards(spark, f"{tmp_path}/t_*", aggregates_by_spec({"pay_1a": ["sum"]}))
+    [plan] = plans
+    assert n_scans(plan) == 1 and "Join" not in plan
+    assert rolled.count() == 201 and rolled.where("case_id = 1").first() == (1, 200, 400.0)
+
+
 def test_file_order_can_stand_in_for_a_row_index(spark, tmp_path):
     write(tmp_path / "t" / "a.parquet", case_id=[1, 2, 2], pay_1a=[9, 8, 7])
     write(tmp_path / "t" / "b.parquet", case_id=[1, 1], pay_1a=[5, 4])
@@ -62,14 +72,23 @@ def test_train_and_test_deliveries_become_a_data_folder(spark, tmp_path):
         for shard in (0, 1):
             path = tmp_path / side / f"{side}_deposit_1_{shard}.parquet"
             write(path, case_id=[case_id], num_group1=[shard], amount_416A=[10])
-    import_deliveries(spark, str(tmp_path), f"{tmp_path}/data")
-    catalog = Catalog(spark, f"{tmp_path}/data")
+    for _ in range(2):
+        import_deliveries(spark, str(tmp_path), f"{tmp_path}/data")
+    catalog = Catalog(spark, f"{tmp_path}/data", ALL_TABLES)
     assert catalog.history_names == ["deposit_1"]
     assert catalog.typed("deposit_1").where("amount_416a = 10").count() == 4
     base = catalog.typed("case_base")
     assert base.columns == ["case_id", "date_decision", "month_num", "week_num", "target"]
     assert sorted(base.select("case_id", "target").collect()) == [(1, 1), (2, None)]
 
+    slice_data_folder(spark, f"{tmp_path}/data", f"{tmp_path}/last", start=-1)
+    last = Catalog(spark, f"{tmp_path}/last").raw("deposit_1")
+    assert sorted(last.collect()) == [(2, 0, 10), (2, 1, 10)]
+
+    write(tmp_path / "test" / "test_base.parquet", case_id=[2], WEEK_NUM=[0], MONTH=[202001])
+    with pytest.raises(ValueError, match="date_decision"):
+        import_deliveries(spark, str(tmp_path), f"{tmp_path}/data")
+
 
 def test_hand_kept_tables_may_be_csv(spark, table, tmp_path):
     (tmp_path / "feature_spec.csv").write_text(
