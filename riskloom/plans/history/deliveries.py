@@ -1,12 +1,13 @@
 """Roll-ups of history that comes in pieces: as shards, or as one delivery after another."""
 
 from collections.abc import Sequence
-from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from riskloom.columns import CASE_ID
+from riskloom.columns import CASE_ID, ROW_INDEXES
+from riskloom.distributed.actions import materialize
+from riskloom.distributed.ordering import covering_ranges
 from riskloom.operators.cases import restrict_to_base
 from riskloom.operators.casting import cast_by_suffix
 from riskloom.operators.rollup import Aggregate, roll_up
@@ -29,8 +30,7 @@ def roll_up_shards(
     A case that spans shards still gets one row; ``n_shards`` says how many it was found in.
     """
     history = scan_shards(spark, pattern, shard_column="_shard")
-    spread = history.groupBy(CASE_ID).agg(F.count_distinct("_shard").alias("n_shards"))
-    rolled = spread.join(roll_up(history, aggregates).hint("merge"), CASE_ID)
+    rolled = roll_up(history, [Aggregate("distinct", "_shard", "n_shards"), *aggregates])
     return Workspace(spark, work_dir).save("rollup", rolled)
 
 
@@ -40,11 +40,16 @@ class IncrementalRollup:
     Only the cases in a delivery are rolled up again and written. The delivered rows are kept, which
     lets any aggregate be merged exactly, medians included. Merging a delivery again, whether or not
     the first attempt finished, changes nothing.
+
+    The kept rows lie in runs that are sorted by case, so a merge skips the stretches without its
+    cases. Runs of equally many deliveries are combined, as the digits of a binary counter are.
+    After n deliveries there are at most log2(n) + 1 runs, and no row was rewritten more often.
     """
 
     def __init__(self, workspace: Workspace, name: str, aggregates: Sequence[Aggregate]):
         self._workspace = workspace
         self._rows = f"{name}/deliveries"
+        self._runs = f"{name}/runs"
         self._aggregates = list(aggregates)
         self._rollup = KeyedTable(workspace, f"{name}/rollup", [CASE_ID])
 
@@ -54,12 +59,13 @@ class IncrementalRollup:
         if delivery_no not in received:
             if received and delivery_no < received[-1]:
                 raise ValueError(f"delivery {delivery_no} cannot follow delivery {received[-1]}")
-            self._workspace.save(self._entry(delivery_no), cast_by_suffix(rows))
+            numbered = cast_by_suffix(rows).withColumn(_DELIVERY, F.lit(delivery_no).cast("bigint"))
+            self._workspace.save(self._entry(delivery_no), numbered)
             received.append(delivery_no)
         merged_up_to = self._rollup.last_batch_no()
         for place, number in enumerate(received):
             if merged_up_to is None or number > merged_up_to:
-                self._roll_up_cases_of(number, received[:place])
+                self._roll_up_cases_of(number, n_earlier=place)
 
     def read(self) -> DataFrame:
         """One row per case, with what the latest delivery did to it in ``merge_action``."""
@@ -72,22 +78,35 @@ class IncrementalRollup:
         cases = self._rollup.read().withColumn(MERGE_ACTION, action)
         return cases.drop(_FIRST_DELIVERY.name, _LAST_DELIVERY.name)
 
-    def _roll_up_cases_of(self, delivery_no: int, earlier: Sequence[int]) -> None:
-        history = self._load(delivery_no)
-        if earlier:
-            older_rows = reduce(DataFrame.unionByName, map(self._load, earlier))
-            touched = history.select(CASE_ID).distinct()
-            history = history.unionByName(restrict_to_base(older_rows, touched))
+    def _roll_up_cases_of(self, delivery_no: int, n_earlier: int) -> None:
+        history = delivered = self._workspace.load(self._entry(delivery_no))
+        self._add_run(delivered, n_earlier + 1)
+        if n_earlier:
+            touched = materialize(delivered.select(CASE_ID).distinct())
+            earlier = self._read_runs(delivered, 0, n_earlier)
+            nearby = earlier.where(covering_ranges(touched, CASE_ID))
+            history = history.unionByName(restrict_to_base(nearby, touched))
         aggregates = [*self._aggregates, _FIRST_DELIVERY, _LAST_DELIVERY]
         self._rollup.upsert(roll_up(history, aggregates), delivery_no)
 
+    def _add_run(self, delivered: DataFrame, n: int) -> None:
+        """Run n holds the deliveries after the first ``n & (n - 1)``, up to the n-th."""
+        rows = delivered.unionByName(self._read_runs(delivered, n & (n - 1), n - 1))
+        # With the row indexes in the order, even one huge case is spread over many files.
+        order = [CASE_ID, *(name for name in ROW_INDEXES if name in rows.columns)]
+        self._workspace.save(f"{self._runs}/{n:010d}", rows.orderBy(*order))
+
+    def _read_runs(self, like: DataFrame, after: int, up_to: int) -> DataFrame:
+        paths = []
+        while up_to > after:
+            paths.append(self._workspace.current(f"{self._runs}/{up_to:010d}"))
+            up_to &= up_to - 1
+        reader = self._workspace.spark.read.schema(like.schema)
+        return reader.parquet(*paths) if paths else like.limit(0)
+
     def _entry(self, delivery_no: int) -> str:
         return f"{self._rows}/{delivery_no:010d}"
 
     def _received(self) -> list[int]:
         started = map(int, self._workspace.names_in(self._rows))
         return [number for number in started if self._workspace.find(self._entry(number))]
-
-    def _load(self, delivery_no: int) -> DataFrame:
-        rows = self._workspace.load(self._entry(delivery_no))
-        return rows.withColumn(_DELIVERY, F.lit(delivery_no).cast("bigint"))

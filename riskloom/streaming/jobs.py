@@ -10,14 +10,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from riskloom.columns import CASE_ID, PREDS, SCORE, SCORER, WEEK, feature_columns
-from riskloom.distributed.actions import collect_bounded, materialize
+from riskloom.distributed.actions import collect_bounded, map_concurrently, materialize
+from riskloom.distributed.ordering import covering_ranges
+from riskloom.distributed.skew import measured_lookup
 from riskloom.functions.scalars import is_one_of, row_mean
 from riskloom.metrics.stability import gini_by_period
 from riskloom.operators.cases import labelled
 from riskloom.operators.derive import CALENDAR_FEATURES
 from riskloom.operators.feature_table import assemble_features
 from riskloom.operators.folds import MAX_PERIODS
-from riskloom.operators.reshape import COLUMN_NAME, summarize_columns
+from riskloom.operators.reshape import COLUMN_NAME, select_features, summarize_columns
 from riskloom.operators.rollup import aggregates_by_spec, roll_up
 from riskloom.operators.scores import (
     attach_labels,
@@ -50,6 +52,7 @@ BUREAU_SUMMARY_SCHEMA = """
 
 RUNNING_PAYMENT_SPEC = {"pmts_dpd_1073p": ("max", "mean"), "pmts_overdue_1140a": ("sum", "last")}
 
+_BIRTH_DATE = "dateofbirth_337d"
 _GINI_SCHEMA = "scorer string, week_num bigint, n_cases bigint, n_defaults bigint, gini double"
 
 
@@ -72,18 +75,38 @@ def stream_case_features(
     work_dir: str | None = None,
     files_per_batch: int | None = None,
 ) -> DataFrame:
-    """Append each new application to ``case_features`` with calendar, age and ratio features."""
+    """Append each new application to ``case_features`` with calendar, age and ratio features.
+
+    The static columns in use are freed of copies and sorted by case once, and again only when
+    their files change. A micro-batch reads the stretches that hold its cases and joins only those.
+    """
     run = StreamRun(spark, data_dir, work_dir, files_per_batch)
-    statics = {name: run.catalog.static(name) for name in (STATIC, BUREAU_SUMMARY)}
     ratios = [CREDIT_TERM, RECENT_QUERIES]
-    features = assemble_features(run.read(BASE, BASE_SCHEMA), statics, ratios).select(
-        CASE_ID,
-        WEEK,
-        *CALENDAR_FEATURES,
-        F.col("dateofbirth_337d").alias("birth_days"),
-        *[ratio.name for ratio in ratios],
-    )
-    return run.append(features, "case_features")
+    used = [_BIRTH_DATE, *(operand for _, *operands in ratios for operand in operands)]
+
+    def prepare(name: str) -> DataFrame:
+        return run.workspace.load_or_build(
+            f"sorted/{name}",
+            run.catalog.fingerprint([name], tuple(used)),
+            lambda: select_features(run.catalog.static(name), used).orderBy(CASE_ID),
+        )
+
+    names = (STATIC, BUREAU_SUMMARY)
+    statics = dict(zip(names, map_concurrently(spark, prepare, names), strict=True))
+
+    def derive(cases: DataFrame) -> DataFrame:
+        nearby = covering_ranges(cases, CASE_ID)
+        restrict = measured_lookup(cases.select(CASE_ID), [CASE_ID], "left_semi")
+        own = {name: restrict(table.where(nearby)) for name, table in statics.items()}
+        return assemble_features(cases, own, ratios).select(
+            CASE_ID,
+            WEEK,
+            *CALENDAR_FEATURES,
+            F.col(_BIRTH_DATE).alias("birth_days"),
+            *[ratio.name for ratio in ratios],
+        )
+
+    return run.append(run.read(BASE, BASE_SCHEMA), "case_features", derive)
 
 
 def stream_blend_scores(

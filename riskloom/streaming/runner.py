@@ -3,7 +3,6 @@
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.streaming import DataStreamWriter
 from pyspark.sql.types import StructType
 
 from riskloom.operators.casting import cast_by_suffix
@@ -34,14 +33,26 @@ class StreamRun:
     def read(self, table: str, schema: str) -> DataFrame:
         """A typed stream of the table's rows. No file is too old to be picked up."""
         reader = self.spark.readStream.schema(schema).options(maxFileAge="36500d", **self._options)
+        folder, _, name = self.catalog.path(table).rpartition("/")
         # As a pattern, the path may be a single file as well as a folder.
-        return cast_by_suffix(reader.parquet(self.catalog.path(f"{{{table}}}")))
+        return cast_by_suffix(reader.parquet(f"{folder}/{{{name}}}"))
 
-    def append(self, stream: DataFrame, name: str) -> DataFrame:
-        """Append each row to the Parquet table ``name`` exactly once, and return that table."""
-        path = self.workspace.path(name)
-        self._run(stream.writeStream.format("parquet").option("path", path), name)
-        return self.spark.read.schema(stream.schema).parquet(path)
+    def append(
+        self, stream: DataFrame, name: str, derive: Callable[[DataFrame], DataFrame]
+    ) -> DataFrame:
+        """Append what ``derive`` makes of each micro-batch to the table ``name``, and return that.
+
+        Each batch has a folder of its own, which a replay replaces, so its rows count exactly once.
+        """
+
+        def write(batch: DataFrame, batch_no: int) -> None:
+            self.workspace.save(f"{name}/{batch_no:010d}", derive(batch))
+
+        self.for_each_batch(stream, name, write)
+        batches = (self.workspace.find(f"{name}/{part}") for part in self.workspace.names_in(name))
+        if paths := [path for path in batches if path]:
+            return self.spark.read.parquet(*paths)
+        return derive(self.spark.createDataFrame([], stream.schema))
 
     def upsert(self, stream: DataFrame, name: str, keys: Sequence[str]) -> DataFrame:
         """Write the changed rows of an aggregation to the keyed table ``name``, and return it."""
@@ -53,18 +64,16 @@ class StreamRun:
         self, stream: DataFrame, name: str, write: Callable[[DataFrame, int], None]
     ) -> None:
         """Hand each micro-batch and its number to ``write``, which must be safe to repeat."""
-        self._run(stream.writeStream.outputMode("update").foreachBatch(write), name)
-
-    def contents(self, table: KeyedTable, schema: StructType | str) -> DataFrame:
-        """The current rows of a keyed table; none if no file has arrived yet."""
-        if table.last_batch_no() is None:
-            return self.spark.createDataFrame([], schema)
-        return table.read()
-
-    def _run(self, writer: DataStreamWriter, name: str) -> None:
+        writer = stream.writeStream.outputMode("update").foreachBatch(write)
         progress = self.workspace.path(f"stream_progress/{name}")
         query = writer.trigger(availableNow=True).start(checkpointLocation=progress)
         try:
             query.awaitTermination()
         finally:
             query.stop()
+
+    def contents(self, table: KeyedTable, schema: StructType | str) -> DataFrame:
+        """The current rows of a keyed table; none if no file has arrived yet."""
+        if table.last_batch_no() is None:
+            return self.spark.createDataFrame([], schema)
+        return table.read()

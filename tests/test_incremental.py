@@ -1,5 +1,6 @@
 """Deliveries and streams reach the batch result, however they are cut and wherever they stop."""
 
+import re
 import shutil
 from contextlib import contextmanager
 
@@ -10,9 +11,10 @@ from riskloom.equivalent_sql import equivalent_sql
 from riskloom.operators.rollup import aggregates_by_spec
 from riskloom.plans.history.deliveries import IncrementalRollup
 from riskloom.sources.keyed_table import KeyedTable
+from riskloom.sources.workspace import Workspace
 from riskloom.streaming import jobs
 from tests.awkward_data import write_in_parts
-from tests.support import assert_same_table, run_sql
+from tests.support import assert_same_table, executed_plans, n_scans, run_sql
 
 HISTORY = "case_id bigint, num_group1 bigint, pay_1a double"
 
@@ -26,17 +28,17 @@ STREAMED_TABLES = {
 
 
 @contextmanager
-def stopping(monkeypatch, after_writing: bool):
-    """Makes the next upsert fail, either before it writes or just after."""
-    upsert = KeyedTable.upsert
+def stopping(monkeypatch, after_writing: bool, owner: type = KeyedTable, name: str = "upsert"):
+    """Makes the next upsert, or another write, fail either before it writes or just after."""
+    write = getattr(owner, name)
 
-    def failing(self, changes, batch_no):
+    def failing(*arguments):
         if after_writing:
-            upsert(self, changes, batch_no)
+            write(*arguments)
         raise InterruptedError("stopped by the test")
 
     with monkeypatch.context() as patch, pytest.raises(Exception, match="stopped by the test"):
-        patch.setattr(KeyedTable, "upsert", failing)
+        patch.setattr(owner, name, failing)
         yield
 
 
@@ -60,6 +62,26 @@ def test_deliveries_merge_once_even_after_a_stop(table, workspace, monkeypatch):
         rollup.merge(first, 3)
 
 
+def test_a_merge_reads_few_runs_and_only_the_ranges_of_its_cases(spark, table, workspace):
+    rollup = IncrementalRollup(workspace, "r", aggregates_by_spec({"pay_1a": ["sum"]}))
+    for number in range(14):
+        with executed_plans(spark) as plans:
+            rollup.merge(table(HISTORY, [(number % 3, number, float(number))]), number)
+        assert max(map(n_scans, plans)) <= 2
+    assert re.search(r"PushedFilters: .*GreaterThanOrEqual\(case_id,1\)", plans[-1])
+    sizes = [workspace.load(f"r/runs/{run:010d}").count() for run in (8, 12, 14)]
+    assert sizes == [8, 4, 2]
+    totals = {row.case_id: row.sum_pay_1a for row in rollup.read().collect()}
+    assert totals == {case: sum(range(case, 14, 3)) for case in range(3)}
+
+
+def test_static_tables_are_prepared_once_for_all_micro_batches(spark, awkward_dir):
+    with executed_plans(spark) as plans:
+        features = jobs.stream_case_features(spark, awkward_dir, files_per_batch=1)
+    assert len({path.split("/")[-3] for path in features.inputFiles()}) == 2
+    assert sum("static_0.parquet" in plan for plan in plans) == 1
+
+
 @pytest.mark.parametrize("job", STREAMED_TABLES)
 def test_a_restarted_stream_loses_and_recounts_nothing(
     job, spark, awkward_dir, tmp_path, workspace, monkeypatch
@@ -79,7 +101,7 @@ def test_a_restarted_stream_loses_and_recounts_nothing(
     write_in_parts(early, data_dir / streamed, 1, "early")
     run()
     write_in_parts(late, data_dir / streamed, 2, "late")
-    if job is not jobs.stream_case_features:
-        with stopping(monkeypatch, after_writing=True):
-            run()
+    sink = (Workspace, "save") if job is jobs.stream_case_features else ()
+    with stopping(monkeypatch, True, *sink):
+        run()
     assert_same_table(run().toArrow(), run_sql(equivalent_sql(job.__name__), awkward_dir))
