@@ -5,22 +5,18 @@ Scores always meet by case, never by position. Inputs are expected to hold no Na
 
 from collections.abc import Sequence
 from functools import reduce
-from itertools import combinations
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from riskloom.columns import CASE_ID, PREDS, RESERVED, SCORE, SCORER
-from riskloom.distributed.actions import collect_bounded
+from riskloom.distributed.actions import materialize
 from riskloom.functions.scalars import lowered_score, row_mean
-from riskloom.functions.sql import alias, array, number, quote, quote_all, text
+from riskloom.functions.sql import alias, number, quote, quote_all, text
 
 CLASS_CUT = 0.5
 
-# Scorers are compared two by two, so their number must stay that of a team's models.
-MAX_SCORERS = 500
-
 
 class Adjustment(NamedTuple):
     """Where the gate is under ``threshold``, take ``decrease`` off the score, down to ``floor``."""
@@ -85,12 +81,6 @@ def attach_labels(scores: DataFrame, cases: DataFrame) -> DataFrame:
     return scores.join(cases.select(*RESERVED), CASE_ID).select(*scores.columns, *labels)
 
 
-def union_predictions(out_of_fold: DataFrame, test: DataFrame, cases: DataFrame) -> DataFrame:
-    """One labelled output table from a model's out-of-fold and test predictions."""
-    both = out_of_fold.select(CASE_ID, PREDS).union(test.select(CASE_ID, PREDS))
-    return attach_labels(both, cases)
-
-
 def join_predictions(outputs: Sequence[DataFrame]) -> DataFrame:
     """The cases that all outputs hold, with ``preds1`` to ``predsN``.
 
@@ -138,32 +128,28 @@ def adjust_scores(
 def compare_keys(scores: DataFrame) -> DataFrame:
     """Per pair of scorers: the cases that both cover, those of one only, and ``same_keys``.
 
-    Cases are never paired up. They are counted by the set of scorers that cover them, and the few
-    distinct sets are then compared.
+    Cases are never paired up. They are counted by the set of scorers that cover them, and only the
+    distinct sets are expanded into pairs.
     """
-    names = collect_bounded(scores.select(SCORER).distinct(), MAX_SCORERS, "scorers")
-    scorers = sorted(row[SCORER] for row in names)
-    covers = [f"covers_{index}" for index in range(len(scorers))]
-    flags = [
-        F.expr(alias(f"bool_or({SCORER} = {text(scorer)})", name))
-        for scorer, name in zip(scorers, covers, strict=True)
-    ]
-    pairs = (
-        f"struct({a} AS a, {b} AS b, {text(name_a)} AS scorer_a, {text(name_b)} AS scorer_b)"
-        for (a, name_a), (b, name_b) in combinations(enumerate(scorers), 2)
-    )
-    pair_type = "STRUCT<a: INT, b: INT, scorer_a: STRING, scorer_b: STRING>"
+    per_case = scores.groupBy(CASE_ID).agg(F.sort_array(F.collect_set(SCORER)).alias("scorers"))
+    sets = materialize(per_case.groupBy("scorers").agg(F.count("*").alias("n")))
+    totals = sets.select(F.explode("scorers").alias(SCORER), "n").groupBy(SCORER).sum("n")
+    # A set of all scorers with no cases keeps the pairs that share none.
+    everyone = totals.select(F.sort_array(F.collect_list(SCORER)), F.lit(0))
     return (
-        scores.groupBy(CASE_ID)
-        .agg(F.count("*"), *flags)
-        .groupBy(F.expr(alias(array(covers, "BOOLEAN"), "covers")))
-        .agg(F.expr("count(*) AS n"))
-        .selectExpr("covers", "n", f"inline({array(pairs, pair_type)})")
+        sets.union(everyone)
+        .select("*", F.posexplode("scorers").alias("place", "scorer_a"))
+        .withColumn("scorer_b", F.expr("explode(slice(scorers, place + 2, size(scorers)))"))
         .groupBy("scorer_a", "scorer_b")
-        .agg(
-            F.expr("sum(IF(covers[a] AND covers[b], n, 0)) AS n_both"),
-            F.expr("sum(IF(covers[a] AND NOT covers[b], n, 0)) AS n_only_a"),
-            F.expr("sum(IF(NOT covers[a] AND covers[b], n, 0)) AS n_only_b"),
+        .agg(F.sum("n").alias("n_both"))
+        .join(totals.toDF("scorer_a", "n_a"), "scorer_a")
+        .join(totals.toDF("scorer_b", "n_b"), "scorer_b")
+        .selectExpr(
+            "scorer_a",
+            "scorer_b",
+            "n_both",
+            "n_a - n_both AS n_only_a",
+            "n_b - n_both AS n_only_b",
+            "n_a = n_both AND n_b = n_both AS same_keys",
         )
-        .withColumn("same_keys", F.expr("n_only_a = 0 AND n_only_b = 0"))
     )

@@ -4,7 +4,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
-from riskloom.columns import PREDS
+from riskloom.columns import CASE_ID, PREDS
 from riskloom.operators.cases import join_features, labelled
 from riskloom.operators.scores import attach_labels, distinct_scores
 from riskloom.sources.catalog import BASE, BUREAU_SUMMARY, SCORES, STATIC, Catalog
@@ -19,5 +19,6 @@ def cases_with_statics(
 
 def labelled_scores(catalog: Catalog) -> DataFrame:
     """Each scorer's finite prediction for each labelled case, once, with week and label."""
-    scores = distinct_scores(catalog.typed(SCORES).dropna(subset=[PREDS]))
+    # One shuffle by case serves both the removal of copies and the join.
+    scores = distinct_scores(catalog.typed(SCORES).dropna(subset=[PREDS]).repartition(CASE_ID))
     return attach_labels(scores, labelled(catalog.typed(BASE)))

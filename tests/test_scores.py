@@ -5,11 +5,11 @@ import pytest
 from riskloom.operators.scores import (
     Adjustment,
     adjust_scores,
+    attach_labels,
     blend_mean,
     classify,
     compare_keys,
     join_predictions,
-    union_predictions,
 )
 from tests.support import by_key
 
@@ -19,7 +19,7 @@ PREDICTIONS = "case_id bigint, preds double"
 def test_scores_meet_by_case_and_not_by_position(table):
     cases = table("case_id bigint, week_num bigint, target bigint", [(2, 7, None), (1, 3, 1)])
     out_of_fold, test = table(PREDICTIONS, [(1, 0.1)]), table(PREDICTIONS, [(2, 0.2)])
-    output = union_predictions(out_of_fold, test, cases)
+    output = attach_labels(out_of_fold.union(test), cases)
     other = table(PREDICTIONS, [(3, 0.9), (2, 0.8), (1, 0.7)])
     joined = join_predictions([output, other]).select("case_id", "week_num", "preds1", "preds2")
     assert sorted(joined.collect()) == [(1, 3, 0.1, 0.7), (2, 7, 0.2, 0.8)]
@@ -49,3 +49,9 @@ def test_scorers_are_compared_even_without_a_shared_case(table):
         ("a", "c", 0, 1, 2, False),
     ]
     assert compare_keys(scores.where("scorer = 'a'")).isEmpty()
+
+
+def test_a_thousand_scorers_are_compared(spark):
+    scores = spark.range(2000).selectExpr("string(id % 1000) AS scorer", "id % 3 AS case_id")
+    summary = compare_keys(scores).selectExpr("count(*)", "count_if(same_keys)", "min(n_both)")
+    assert summary.first() == (1000 * 999 // 2, 334 * 333 // 2 + 333 * 332, 1)
