@@ -1,3 +1,3 @@
 """Credit-risk feature engineering, model training and score monitoring on Apache Spark."""
 
-__version__ = "0.1.0"
+__version__ = "0.2.0"

@@ -7,7 +7,7 @@ makes them both a second definition to read and an independent check.
 import re
 from pathlib import Path
 
-_INCLUDE = re.compile(r"\$\{(\w+)\}")
+_INCLUDE = re.compile(r"\$\{(\w+)(?: (\w+)=(\w+))?\}")
 
 
 def sql_files() -> dict[str, Path]:
@@ -15,7 +15,16 @@ def sql_files() -> dict[str, Path]:
     return {path.stem: path for path in Path(__file__).parent.rglob("*.sql")}
 
 
-def equivalent_sql(name: str) -> str:
-    """The text of ``<name>.sql``, with each ``${other}`` replaced by that file as a subquery."""
-    text = sql_files()[name].read_text(encoding="utf-8")
-    return _INCLUDE.sub(lambda match: f"(\n{equivalent_sql(match[1])})", text)
+def equivalent_sql(name: str, **swaps: str) -> str:
+    """The text of ``<name>.sql``, with each ``${other}`` replaced by that file as a subquery.
+
+    ``${other a=b}`` reads ``b`` wherever that subquery, at any depth, asks for ``a``.
+    """
+
+    def subquery(match: re.Match) -> str:
+        included, old, new = match.groups()
+        if included in swaps:
+            return f"(\n{equivalent_sql(swaps[included])})"
+        return f"(\n{equivalent_sql(included, **swaps, **({old: new} if old else {}))})"
+
+    return _INCLUDE.sub(subquery, sql_files()[name].read_text(encoding="utf-8"))

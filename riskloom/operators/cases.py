@@ -65,7 +65,7 @@ def join_features(
     taken = {name.lower() for name in base.columns}
     joined, outputs = base, quote_all(base.columns)
     for place, (tag, table) in enumerate(tables.items()):
-        names = {name: _claim(name, tag, taken) for name in table.columns if name != key}
+        names = {name: claim_name(name, tag, taken) for name in table.columns if name != key}
         columns = [alias(quote(old), new) for old, new in names.items()]
         if is_wide:
             columns = [f"struct({', '.join(columns)}) AS _table_{place}"]
@@ -74,7 +74,8 @@ def join_features(
     return joined.selectExpr(*outputs)
 
 
-def _claim(name: str, tag: str, taken: set[str]) -> str:
+def claim_name(name: str, tag: str, taken: set[str]) -> str:
+    """The name, tagged until it is not among the lower-case names ``taken``; it then joins them."""
     while name.lower() in taken:
         name = f"{name}_{tag}"
     taken.add(name.lower())

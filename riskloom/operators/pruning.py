@@ -102,30 +102,18 @@ def judge_features(df: DataFrame, max_null_share: float, max_levels: int = MAX_L
     return one_row_per_column(counts, columns).fillna(0, ["n_null"]).withColumn("kept", kept)
 
 
-def drop_sparse(df: DataFrame, max_null_share: float = LOOSE_NULL_SHARE) -> DataFrame:
-    """Drop the features whose share of nulls is above the limit."""
-    return _drop(df, null_shares(df).where(~is_filled_enough(max_null_share)))
-
-
-def drop_odd_cardinality(df: DataFrame, max_levels: int = MAX_LEVELS) -> DataFrame:
-    """Drop the text features that are constant or have too many levels. Constant numbers stay."""
-    return drop_rejected(df, cardinalities(df, max_levels))
-
-
-def drop_shifted(df: DataFrame, rule: str = "rate") -> DataFrame:
-    """Drop the features that one of the ``COVERAGE_RULES`` finds too thin in the cases to score."""
+def judge_coverage(df: DataFrame, rule: str) -> DataFrame:
+    """Per feature: its filled cases, and ``kept`` unless one of the ``COVERAGE_RULES`` drops it."""
     if rule not in COVERAGE_RULES:
         raise ValueError(f"unknown coverage rule {rule!r}; choose from {COVERAGE_RULES}")
-    return _drop(df, coverage_shift(df).where(f"drop_{rule}"))
+    verdict = f"NOT drop_{rule} AS kept"
+    return coverage_shift(df).selectExpr(COLUMN_NAME, "n_train_filled", "n_test_filled", verdict)
 
 
 def drop_rejected(df: DataFrame, verdicts: DataFrame) -> DataFrame:
     """Drop the features that are not ``kept`` in a table of one row per column."""
-    return _drop(df, verdicts.where("NOT kept"))
-
-
-def _drop(df: DataFrame, columns: DataFrame) -> DataFrame:
-    return select_features(df, drop=[name for (name,) in columns.select(COLUMN_NAME).collect()])
+    rejected = verdicts.where("NOT kept").select(COLUMN_NAME).collect()
+    return select_features(df, drop=[name for (name,) in rejected])
 
 
 def _has_usable_levels(max_levels: int) -> Column:

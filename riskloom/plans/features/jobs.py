@@ -18,7 +18,12 @@ from riskloom.operators.feature_table import FEATURE, feature_values
 from riskloom.operators.reshape import COLUMN_NAME
 from riskloom.operators.rollup import Aggregate, roll_up
 from riskloom.operators.unions import align_to_train
-from riskloom.plans.features.store import STANDARD_FEATURES, FeatureSettings, FeatureStore
+from riskloom.plans.features.store import (
+    STANDARD_FEATURES,
+    SUBMISSION_FEATURES,
+    FeatureSettings,
+    FeatureStore,
+)
 from riskloom.plans.inputs import cases_with_statics
 from riskloom.sources.catalog import APPLICATIONS, PERSONS, Catalog
 from riskloom.sources.workspace import Workspace
@@ -99,6 +104,22 @@ def build_features_by_suffix(
     return feature_values(store.suffix_features)
 
 
+def build_submission_features(
+    spark: SparkSession,
+    data_dir: str,
+    work_dir: str | None = None,
+    settings: FeatureSettings = SUBMISSION_FEATURES,
+) -> DataFrame:
+    """Build ``submission_train`` and ``submission_test`` by column names from every raw table.
+
+    Features that no case to be scored has are left out, so that no model comes to rely on them;
+    ``feature_coverage`` reports which. Returns one row per case and non-null feature.
+    """
+    store = FeatureStore(spark, data_dir, work_dir, settings)
+    _save_train_and_test(store.workspace, "submission", store.suffix_features)
+    return feature_values(store.suffix_features)
+
+
 def prune_suffix_features(
     spark: SparkSession,
     data_dir: str,

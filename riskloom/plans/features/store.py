@@ -1,20 +1,16 @@
 """The expensive tables that several jobs share, each built at most once per workspace."""
 
-from collections.abc import Callable
-from functools import cached_property
-from itertools import chain
+from collections.abc import Callable, Sequence
+from functools import cached_property, partial
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from riskloom.columns import CASE_ID, measure_columns
-from riskloom.distributed.actions import local_table, map_concurrently
-from riskloom.functions.sql import number
+from riskloom.distributed.actions import local_table
 from riskloom.operators.cases import labelled
 from riskloom.operators.correlation import REDUNDANCY_SCHEMA, STRONG_CORRELATION, find_redundant
-from riskloom.operators.derive import CALENDAR_FEATURES
-from riskloom.operators.feature_table import assemble_features
 from riskloom.operators.matrix import MatrixLayout
 from riskloom.operators.pca import PrincipalAxes
 from riskloom.operators.pruning import (
@@ -22,32 +18,52 @@ from riskloom.operators.pruning import (
     MAX_LEVELS,
     STRICT_NULL_SHARE,
     drop_rejected,
+    judge_coverage,
     judge_features,
 )
-from riskloom.operators.reshape import COLUMN_NAME, select_features, with_expressions
-from riskloom.operators.rollup import aggregates_by_suffix, roll_up
+from riskloom.operators.reshape import COLUMN_NAME, select_features
 from riskloom.operators.unions import report_per_table
-from riskloom.sources.catalog import BASE, FEATURE_LIST, FEATURE_SPEC, SOURCES, Catalog, Source
-from riskloom.sources.definitions import read_feature_spec, read_listed_features
+from riskloom.plans.features import definitions
+from riskloom.plans.features.definitions import Definition, build_features
+from riskloom.sources.catalog import (
+    ALL_TABLES,
+    BASE,
+    CORE_TABLES,
+    FEATURE_LIST,
+    FEATURE_SPEC,
+    Catalog,
+)
+from riskloom.sources.definitions import read_listed_features
 from riskloom.sources.workspace import Workspace
 
 COMPONENTS = "components"
 
+_LAYOUT = "encoded_feature_names"
+_AXES = "component_axes"
+
 # Distinct values of derived features are counted at this precision.
 DISTINCT_DECIMALS = 6
 
 
 class FeatureSettings(NamedTuple):
-    """The limits by which features are dropped, thinned and compressed."""
+    """The tables that features come from, and the limits by which they are dropped and thinned.
+
+    ``coverage_rule`` names one of the ``COVERAGE_RULES``, to drop the features that have dried up
+    for the cases to be scored. ``prefix`` keeps the stored tables of different settings apart.
+    """
 
     spec_null_share: float = LOOSE_NULL_SHARE
     suffix_null_share: float = STRICT_NULL_SHARE
     max_levels: int = MAX_LEVELS
     correlation: float = STRONG_CORRELATION
     n_components: int = 300
+    tables: Sequence[str] = CORE_TABLES
+    coverage_rule: str | None = None
+    prefix: str = ""
 
 
 STANDARD_FEATURES = FeatureSettings()
+SUBMISSION_FEATURES = FeatureSettings(tables=ALL_TABLES, coverage_rule="empty", prefix="full_")
 
 
 class FeatureStore:
@@ -66,13 +82,14 @@ class FeatureStore:
     ):
         self.spark = spark
         self.settings = settings
-        self.catalog = Catalog(spark, data_dir)
+        self.catalog = Catalog(spark, data_dir, settings.tables)
         self.workspace = Workspace(spark, work_dir)
 
     @cached_property
     def spec_features(self) -> DataFrame:
         """The usable static columns, calendar features, and analysts' aggregates and ratios."""
-        return drop_rejected(self.spec_candidates, self.spec_profile)
+        usable = drop_rejected(self.spec_candidates, self.spec_profile)
+        return self._covered("spec", usable, FEATURE_SPEC)
 
     @cached_property
     def spec_profile(self) -> DataFrame:
@@ -108,16 +125,22 @@ class FeatureStore:
             layout = MatrixLayout.fit(self.listed_features, scale_numbers=True)
             matrix = self.workspace.save("encoded_features", layout.transform(self.listed_features))
             axes = PrincipalAxes.fit(matrix, self.settings.n_components)
-            self.workspace.save_fitted("encoded_feature_names", layout.to_table(self.spark))
-            self.workspace.save_fitted("component_axes", axes.to_table(self.spark))
+            self.workspace.save_fitted(self._name(_LAYOUT), layout.to_table(self.spark))
+            self.workspace.save_fitted(self._name(_AXES), axes.to_table(self.spark))
             return axes.transform(matrix, COMPONENTS)
 
         return self._load_or_build(COMPONENTS, build, FEATURE_SPEC, FEATURE_LIST)
 
+    @cached_property
+    def component_encoding(self) -> tuple[MatrixLayout, PrincipalAxes]:
+        """What the last build of ``components`` fitted."""
+        layout, axes = (self.workspace.load(self._name(name)) for name in (_LAYOUT, _AXES))
+        return MatrixLayout.from_table(layout), PrincipalAxes.from_table(axes)
+
     @cached_property
     def suffix_features(self) -> DataFrame:
         """The usable static columns, calendar features, and aggregates chosen by column name."""
-        return drop_rejected(self.suffix_candidates, self.suffix_profile)
+        return self._covered("suffix", drop_rejected(self.suffix_candidates, self.suffix_profile))
 
     @cached_property
     def suffix_profile(self) -> DataFrame:
@@ -156,48 +179,47 @@ class FeatureStore:
     @cached_property
     def spec_candidates(self) -> DataFrame:
         """All spec features, usable or not, so that the columns do not depend on the data."""
-        return self._load_or_build("spec/candidates", self._build_by_spec, FEATURE_SPEC)
+        return self._load_or_build(
+            "spec/candidates",
+            lambda: build_features(self.catalog, self.spec_definitions),
+            FEATURE_SPEC,
+        )
 
     @cached_property
     def suffix_candidates(self) -> DataFrame:
         """All suffix features, usable or not, so that the columns do not depend on the data."""
-        return self._load_or_build("suffix/candidates", self._build_by_suffix)
+        return self._load_or_build(
+            "suffix/candidates", lambda: build_features(self.catalog, self.suffix_definitions)
+        )
+
+    @cached_property
+    def spec_definitions(self) -> list[Definition]:
+        """Where each spec feature comes from."""
+        return definitions.spec_definitions(self.catalog)
+
+    @cached_property
+    def suffix_definitions(self) -> list[Definition]:
+        """Where each suffix feature comes from."""
+        return definitions.suffix_definitions(self.catalog)
+
+    def _name(self, name: str) -> str:
+        return self.settings.prefix + name
 
     def _load_or_build(self, name: str, build: Callable[[], DataFrame], *also: str) -> DataFrame:
         """A table that depends on all the raw tables, and ``also`` on some definitions."""
         inputs = [BASE, *self.catalog.source_names, *also]
         fingerprint = self.catalog.fingerprint(inputs, self.settings)
-        return self.workspace.load_or_build(name, fingerprint, build)
-
-    def _build_by_spec(self) -> DataFrame:
-        catalog = self.catalog
-        histories = catalog.all_typed(catalog.history_names)
-        spec = read_feature_spec(catalog.raw(FEATURE_SPEC), histories)
-        joined_as_is = catalog.all_raw([BASE, *catalog.static_names]).values()
-        spec.require_new_names(chain(CALENDAR_FEATURES, *(table.columns for table in joined_as_is)))
-
-        def per_case(name: str) -> DataFrame:
-            if name not in histories:
-                return catalog.static(name)
-            return roll_up(histories[name], spec.aggregates[name])
-
-        names = [*catalog.static_names, *spec.aggregates]
-        tables = dict(zip(names, map_concurrently(self.spark, per_case, names), strict=True))
-        features = assemble_features(catalog.typed(BASE), tables, spec.ratios)
-        incomputable = sorted(set(spec.names) - set(features.columns))
-        return with_expressions(features, dict.fromkeys(incomputable, number(None)))
-
-    def _build_by_suffix(self) -> DataFrame:
-        def per_case(source: Source) -> DataFrame:
-            if not source.is_history:
-                return self.catalog.static(source.name)
-            history = self.catalog.typed(source.name)
-            return roll_up(history, aggregates_by_suffix(history.columns))
-
-        sources = self.catalog.sources
-        tags = [str(SOURCES.index(source)) for source in sources]
-        tables = dict(zip(tags, map_concurrently(self.spark, per_case, sources), strict=True))
-        return assemble_features(self.catalog.typed(BASE), tables)
+        return self.workspace.load_or_build(self._name(name), fingerprint, build)
+
+    def _covered(self, family: str, features: DataFrame, *also: str) -> DataFrame:
+        """Apply the coverage rule, if there is one, and report it as ``feature_coverage``."""
+        rule = self.settings.coverage_rule
+        if rule is None:
+            return features
+        judge = partial(judge_coverage, features, rule)
+        verdicts = self._load_or_build(f"{family}/coverage", judge, *also)
+        self.workspace.save_report("feature_coverage", verdicts, [COLUMN_NAME])
+        return drop_rejected(features, verdicts)
 
     def _judge_static(self, name: str) -> DataFrame:
         train_cases = labelled(self.catalog.raw(BASE))

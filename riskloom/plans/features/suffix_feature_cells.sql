@@ -2,13 +2,14 @@
 WITH decisions AS ${decision_days},
 tables(table_name, table_no) AS (
     VALUES ('static_cb_0', 0), ('static_0', 1), ('applprev_1', 2), ('tax_registry_a_1', 3),
-           ('credit_bureau_a_1', 6), ('person_1', 9), ('credit_bureau_a_2', 13)
+           ('tax_registry_b_1', 4), ('tax_registry_c_1', 5), ('credit_bureau_a_1', 6),
+           ('credit_bureau_b_1', 7), ('person_1', 9), ('credit_bureau_b_2', 12), ('credit_bureau_a_2', 13)
 ),
 gathered AS (
     SELECT case_id,
            func || '_' || column_name
-               || CASE WHEN column_name = 'num_group1' AND table_no > 2 THEN '_' || table_no ELSE '' END
-               AS feature,
+               || CASE WHEN table_no > min(table_no) OVER (PARTITION BY column_name)
+                       THEN '_' || table_no ELSE '' END AS feature,
            [table_no,
             CASE WHEN column_name[-1] IN ('a', 'p') THEN 0 WHEN column_name[-1] = 'd' THEN 1
                  WHEN column_name[-1] = 'm' THEN 2 WHEN column_name[-1] IN ('l', 't') THEN 3 ELSE 4 END,

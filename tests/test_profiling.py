@@ -4,15 +4,20 @@ import numpy as np
 import pyarrow.parquet as pq
 import pytest
 
-from riskloom.operators.profile import check_model_input, null_profile, range_profile
+from riskloom.operators.profile import (
+    check_model_input,
+    describe_counts,
+    null_profile,
+    number_counts,
+)
 from riskloom.operators.pruning import (
     cardinalities,
     coverage_shift,
-    drop_odd_cardinality,
     drop_rejected,
-    drop_shifted,
-    drop_sparse,
+    is_filled_enough,
+    judge_coverage,
     judge_features,
+    null_shares,
 )
 from riskloom.operators.reshape import select_features
 from riskloom.plans.profiling.jobs import approx_distinct_counts, approx_numeric_quartiles
@@ -51,7 +56,8 @@ def test_an_empty_table_still_has_a_row_per_column(table):
         ("x", "double", 0, 2, 0, None, 0),
         ("kind", "string", 0, 2, 0, None, 0),
     ]
-    assert range_profile(empty).collect() == [("x", 0, *[None] * 7)]
+    ranges = describe_counts(number_counts(empty), ["column_name"])
+    assert ranges.collect() == [("x", 0, *[None] * 7)]
     assert cardinalities(empty).collect() == [("kind", 0, True)]
     assert [row.kept for row in judge_features(empty, 0.95).collect()] == [True, True]
     shift = coverage_shift(empty.selectExpr("x", "0 AS target"))
@@ -60,7 +66,7 @@ def test_an_empty_table_still_has_a_row_per_column(table):
 
 def test_a_table_without_fitting_columns_has_no_rows(table):
     keys_only = table("case_id bigint", [(1,)])
-    assert range_profile(keys_only).isEmpty() and cardinalities(keys_only).isEmpty()
+    assert number_counts(keys_only).isEmpty() and cardinalities(keys_only).isEmpty()
 
 
 def test_input_checks_count_every_kind_of_fault(table, caplog):
@@ -76,24 +82,24 @@ def test_input_checks_count_every_kind_of_fault(table, caplog):
 def test_a_null_share_at_the_limit_stays(table):
     rows = [(None, 1 if row == 0 else None, None) for row in range(20)]
     cases = table("target bigint, at_limit int, empty int", rows)
-    for kept in (drop_sparse(cases, 0.95), drop_rejected(cases, judge_features(cases, 0.95))):
-        assert kept.columns == ["target", "at_limit"]
+    by_share = null_shares(cases).withColumn("kept", is_filled_enough(0.95))
+    for verdicts in (by_share, judge_features(cases, 0.95)):
+        assert drop_rejected(cases, verdicts).columns == ["target", "at_limit"]
 
 
 def test_null_counts_as_a_level(table):
     rows = [("a", "a", str(n), str(n), 0) for n in range(200)] + [("a", None, "0", None, 0)]
     cases = table("one string, one_and_null string, full string, too_many string, zero int", rows)
-    for kept in (drop_odd_cardinality(cases), drop_rejected(cases, judge_features(cases, 0.95))):
-        assert kept.columns == ["one_and_null", "full", "zero"]
+    for verdicts in (cardinalities(cases), judge_features(cases, 0.95)):
+        assert drop_rejected(cases, verdicts).columns == ["one_and_null", "full", "zero"]
 
 
 def test_the_three_coverage_rules_differ(table):
     train = [(0, 1, 1, 1)] * 100
     test = [(None, None, 1 if row < 2 else None, 1) for row in range(11)]
     cases = table("target bigint, gone int, thin int, steady int", train + test)
-    assert drop_shifted(cases, "empty").columns == ["target", "thin", "steady"]
-    assert drop_shifted(cases, "rate").columns == ["target", "steady"]
-    assert drop_shifted(cases, "count").columns == ["target"]
+    for rule, kept in {"empty": ["thin", "steady"], "rate": ["steady"], "count": []}.items():
+        assert drop_rejected(cases, judge_coverage(cases, rule)).columns == ["target", *kept]
 
 
 def test_selection_is_exact_and_spares_reserved_columns(table):
