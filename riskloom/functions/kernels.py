@@ -144,6 +144,46 @@ def running_margins(
         yield batch.set_column(last, batch.schema.names[last], _to_lists(margins))
 
 
+def net_predictions(
+    batches: Iterable[pa.RecordBatch], layers: Sequence[np.ndarray], column: str, output: str
+) -> Iterator[pa.RecordBatch]:
+    """Add the output of a net with one hidden layer for the array ``column``."""
+    for batch in batches:
+        _, logits = _forward(_to_matrix(batch[column], len(layers[0]) - 1), *layers)
+        yield batch.append_column(output, pa.array(_sigmoid(logits)))
+
+
+def net_losses(
+    batches: Iterable[pa.RecordBatch], layers: Sequence[np.ndarray]
+) -> Iterator[pa.RecordBatch]:
+    """One array of ``sums`` from columns of inputs, label, weight and whether a row is watched.
+
+    It holds the cross-entropy of the watched rows, that of the others, and the latter's gradient.
+    """
+    hidden, output = layers
+    sums = np.zeros(2 + hidden.size + output.size)
+    for batch in batches:
+        inputs = _to_matrix(batch[0], len(hidden) - 1)
+        labels, weights, watched = (np.asarray(column) for column in batch.columns[1:])
+        units, logits = _forward(inputs, hidden, output)
+        losses = weights * (np.logaddexp(0, logits) - labels * logits)
+        errors = weights * (_sigmoid(logits) - labels) * ~watched
+        by_unit = np.outer(errors, output[1:]) * (units > 0)
+        slopes = by_unit.sum(axis=0), (inputs.T @ by_unit).ravel(), errors.sum(), errors @ units
+        sums += np.hstack((losses[watched].sum(), losses[~watched].sum(), *slopes))
+    yield pa.record_batch({"sums": _to_lists(sums[np.newaxis])})
+
+
+def _forward(inputs: np.ndarray, hidden: np.ndarray, output: np.ndarray) -> tuple:
+    """The first row of each layer's weights is its bias."""
+    units = np.maximum(inputs @ hidden[1:] + hidden[0], 0)
+    return units, units @ output[1:] + output[0]
+
+
+def _sigmoid(logits: np.ndarray) -> np.ndarray:
+    return np.exp(-np.logaddexp(0, -logits))
+
+
 def _to_matrix(lists: pa.ListArray, width: int) -> np.ndarray:
     return lists.flatten().to_numpy().reshape(len(lists), width)
 

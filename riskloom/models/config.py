@@ -19,7 +19,7 @@ from collections.abc import Mapping
 from pathlib import Path
 from typing import Any
 
-from riskloom.models.learners import BoostedTrees, NeuralNet, RandomForest
+from riskloom.models.learners import BoostedTrees, Logistic, NeuralNet, RandomForest
 from riskloom.models.stacking import ModelTree, Node, check_tree
 from riskloom.operators.folds import BalancedWeekFolds, RotatingWeekFolds, ShuffledFolds
 
@@ -28,6 +28,7 @@ _KINDS = {
         "boosted_trees": BoostedTrees,
         "random_forest": RandomForest,
         "neural_net": NeuralNet,
+        "logistic": Logistic,
     },
     "folds": {
         "shuffled": ShuffledFolds,

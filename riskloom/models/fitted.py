@@ -2,7 +2,7 @@
 
 import json
 from collections.abc import Mapping, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 
 from pyspark.ml import Model
 from pyspark.ml.functions import array_to_vector, vector_to_array
@@ -13,7 +13,8 @@ from pyspark.sql import functions as F
 from riskloom.distributed.actions import local_table, map_concurrently
 from riskloom.functions.scalars import scale_odds
 from riskloom.functions.sql import alias, quote
-from riskloom.models.inputs import Predictor
+from riskloom.models.inputs import Predictor, Storable
+from riskloom.models.perceptron import Perceptron
 from riskloom.operators.matrix import FEATURES
 from riskloom.sources.filesystem import FileSystem
 
@@ -21,12 +22,15 @@ VECTOR = "_vector"
 PROBABILITY = "_probability"
 PREDICTION = "_prediction"
 
+KINDS = ("boosted_trees", "random_forest", "neural_net", "classifier")
+RECIPE = "recipe"
+
 # For the place of each category in the array: the number that each of its codes stands for.
 CodeValues = Mapping[int, Sequence[float]]
 
 _PREDICTOR_SCHEMA = (
     "position int, name string, levels array<string>, code_values array<double>, "
-    "held_out_fold int, odds_factor double"
+    "kind string, held_out_fold int, odds_factor double"
 )
 
 
@@ -34,8 +38,6 @@ def predictor_vector(code_values: CodeValues) -> Column:
     """The array ``features`` as an MLlib vector, with each code replaced by its value."""
     if not code_values:
         return array_to_vector(F.col(FEATURES))
-    # MLlib ships this expression with every one of its many jobs, so it is one lookup in one
-    # constant, and not one per category.
     first = min(code_values)
     tables = json.dumps([values for _, values in sorted(code_values.items())])
     decoded = F.zip_with(
@@ -50,49 +52,58 @@ def predictor_vector(code_values: CodeValues) -> Column:
 class FittedModel:
     """A model, its predictors and encodings, and the fold that it has never seen, if any.
 
-    ``parts`` holds one MLlib model, or several forests whose trees together make up one.
-    The odds that they predict are multiplied by ``odds_factor``.
+    The odds that it predicts are multiplied by ``odds_factor``. A booster that has just been fitted
+    by watching the AUC also knows that AUC after each round.
     """
 
-    parts: tuple[Model, ...]
+    kind: str
+    model: Model | Perceptron
     predictors: tuple[Predictor, ...]
-    code_values: CodeValues
+    code_values: CodeValues = field(default_factory=dict)
     held_out_fold: int | None = None
     odds_factor: float = 1.0
+    watched_aucs: tuple[float | None, ...] = ()
 
     def predict(self, cases: DataFrame, output: str) -> DataFrame:
         """Add the probability of default to the cases of a ``ModelInput``."""
-        sizes = [part.getNumTrees for part in self.parts] if len(self.parts) > 1 else [1]
-        scored = self.with_vector(cases).withColumn(output, F.lit(0.0))
-        for part, size in zip(self.parts, sizes, strict=True):
-            is_classifier = part.hasParam("probabilityCol")
-            risk = vector_to_array(F.col(PROBABILITY))[1] if is_classifier else F.col(PREDICTION)
-            total = (F.col(output) + size * risk).alias(output)
-            scored = part.transform(scored).select(*cases.columns, VECTOR, total)
-        probability = scale_odds(f"({quote(output)} / {sum(sizes)})", self.odds_factor)
+        if isinstance(self.model, Perceptron):
+            return self.model.predict(cases, output)
+        is_classifier = self.model.hasParam("probabilityCol")
+        risk = vector_to_array(F.col(PROBABILITY))[1] if is_classifier else F.col(PREDICTION)
+        scored = self.model.transform(self.with_vector(cases)).withColumn(output, risk)
+        probability = scale_odds(quote(output), self.odds_factor)
         return scored.select(*cases.columns, F.expr(alias(probability, output)))
 
     def with_vector(self, cases: DataFrame) -> DataFrame:
-        """Add the vector that the model reads."""
+        """Add the vector that an MLlib model reads."""
         return cases.withColumn(VECTOR, predictor_vector(self.code_values))
 
     def save(self, spark: SparkSession, path: str) -> None:
-        """Store the model in MLlib's format and the predictors as a table beside it."""
-        for index, part in enumerate(self.parts):
-            part.write().save(f"{path}/parts/{index:03d}")
+        """Store the model, and its kind and predictors as a table beside it."""
+        if isinstance(self.model, Perceptron):
+            self.model.to_table(spark).coalesce(1).write.parquet(f"{path}/model")
+        else:
+            self.model.write().save(f"{path}/model")
+        facts = self.kind, self.held_out_fold, self.odds_factor
         rows = (
-            (place, name, levels, self.code_values.get(place), self.held_out_fold, self.odds_factor)
+            (place, name, levels, self.code_values.get(place), *facts)
             for place, (name, levels) in enumerate(self.predictors)
         )
         local_table(spark, rows, _PREDICTOR_SCHEMA).coalesce(1).write.parquet(f"{path}/predictors")
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> "FittedModel":
-        """Restore what ``save`` stored."""
+        """Restore what ``save`` stored. A kind that is not among ``KINDS`` stops the job."""
         rows = sorted(stored_predictors(spark, path).collect())
-        folders = [f"{path}/parts/{name}" for name in FileSystem(spark).names_in(f"{path}/parts")]
+        if rows[0].kind not in KINDS:
+            raise ValueError(f"cannot score {path}, which is of the kind {rows[0].kind!r}")
+        if rows[0].kind == "neural_net":
+            model = Perceptron.from_table(spark.read.parquet(f"{path}/model"))
+        else:
+            model = DefaultParamsReader.loadParamsInstance(f"{path}/model", spark)
         return cls(
-            tuple(DefaultParamsReader.loadParamsInstance(folder, spark) for folder in folders),
+            rows[0].kind,
+            model,
             tuple(Predictor(r.name, None if r.levels is None else tuple(r.levels)) for r in rows),
             {row.position: row.code_values for row in rows if row.code_values is not None},
             rows[0].held_out_fold,
@@ -107,11 +118,15 @@ def stored_predictors(spark: SparkSession, path: str) -> DataFrame:
 
 def stored_tree_nodes(spark: SparkSession, path: str) -> DataFrame:
     """One row per node of a stored forest or booster, with ``tree`` and MLlib's node fields."""
-    return spark.read.parquet(f"{path}/parts/*/data").selectExpr("treeID AS tree", "nodeData.*")
+    return spark.read.parquet(f"{path}/model/data").selectExpr("treeID AS tree", "nodeData.*")
 
 
-def save_models(spark: SparkSession, models: Sequence[FittedModel], folder: str) -> None:
-    """Store the members of an ensemble, in order."""
+def save_models(
+    spark: SparkSession, models: Sequence[FittedModel], folder: str, recipe: Storable | None = None
+) -> None:
+    """Store the members of an ensemble, in order, and the recipe of their input."""
+    if recipe:
+        recipe.save(spark, f"{folder}/{RECIPE}")
     paths = {f"{folder}/member_{index:03d}": model for index, model in enumerate(models)}
     map_concurrently(spark, lambda path: paths[path].save(spark, path), paths)
 

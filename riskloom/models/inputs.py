@@ -1,17 +1,19 @@
 """What a learner reads: one array of predictors per case."""
 
 from collections.abc import Sequence
-from dataclasses import dataclass
-from typing import NamedTuple
+from dataclasses import dataclass, replace
+from typing import NamedTuple, Protocol
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from riskloom.columns import RESERVED, category_columns, measure_columns, require_columns
+from riskloom.columns import RESERVED, TARGET, category_columns, measure_columns, require_columns
+from riskloom.distributed.actions import collect_bounded
 from riskloom.functions.scalars import as_double
 from riskloom.functions.sql import alias, array, number, quote
 from riskloom.operators.cases import labelled
-from riskloom.operators.encoding import fill_missing_level, level_position
+from riskloom.operators.encoding import MAX_INDICATORS, fill_missing_level, level_position
+from riskloom.operators.folds import class_weights
 from riskloom.operators.matrix import FEATURES
 from riskloom.operators.profile import LEVEL, level_counts
 from riskloom.operators.reshape import COLUMN_NAME
@@ -19,12 +21,25 @@ from riskloom.operators.reshape import COLUMN_NAME
 # MLlib's trees reject NaN. A value under every real one lets them split missing values off.
 MISSING_NUMBER = -1e30
 
-# The commonest levels of a category get a code each. Rarer and unseen ones share the last code.
-MAX_CODED_LEVELS = 255
+# MLlib gives every number as many bins as the largest category has codes, and its work grows with
+# them. So a larger category is spread over several predictors, where each level has its own code.
+LEVELS_PER_PREDICTOR = 31
+
+CLASS_WEIGHT = "class_weight"
+
+
+class Storable(Protocol):
+    """Anything that can write itself to a new folder."""
+
+    def save(self, spark: SparkSession, path: str) -> None:
+        """Store it under ``path``."""
 
 
 class Predictor(NamedTuple):
-    """One place in the array: a number or, if it has ``levels``, the code of a category."""
+    """One place in the array: a number or, if it has ``levels``, the code of a category.
+
+    The last code stands for any level that is not among ``levels``.
+    """
 
     name: str
     levels: tuple[str, ...] | None = None
@@ -43,10 +58,26 @@ class Predictor(NamedTuple):
 
 @dataclass(frozen=True)
 class ModelInput:
-    """Cases with their reserved columns and the array ``features``: numbers first, then codes."""
+    """Cases with their reserved columns and the array ``features``: numbers first, then codes.
+
+    ``recipe`` says how to make the same input from other raw tables. It is stored with the models.
+    """
 
     cases: DataFrame
     predictors: tuple[Predictor, ...]
+    recipe: Storable | None = None
+
+    @property
+    def weight(self) -> Column:
+        """How much each case counts in training."""
+        return F.col(CLASS_WEIGHT) if CLASS_WEIGHT in self.cases.columns else F.lit(1.0)
+
+    def with_class_weights(self) -> "ModelInput":
+        """Add ``class_weight``, by which all defaults count as much as all repaid loans."""
+        weights = dict(class_weights(self.cases).select(TARGET, CLASS_WEIGHT).collect())
+        choices = " ".join(f"WHEN {label} THEN {number(weights.get(label))}" for label in (0, 1))
+        weighted = self.cases.withColumn(CLASS_WEIGHT, F.expr(f"CASE {TARGET} {choices} END"))
+        return replace(self, cases=weighted)
 
     @classmethod
     def from_features(
@@ -79,13 +110,13 @@ def _find_predictors(features: DataFrame) -> list[Predictor]:
     categories = sorted(category_columns(features))
     levels: dict[str, list[str]] = {name: [] for name in categories}
     if categories:
-        by_frequency = Window.partitionBy(COLUMN_NAME).orderBy(F.desc("n_rows"), LEVEL)
-        commonest = (
-            level_counts(fill_missing_level(labelled(features), categories), categories)
-            .select(F.row_number().over(by_frequency).alias("place"), COLUMN_NAME, LEVEL)
-            .where(F.col("place") <= MAX_CODED_LEVELS)
-        )
-        for _, name, level in sorted(commonest.collect()):
-            levels[name].append(level)
-    numbers = map(Predictor, sorted(measure_columns(features)))
-    return [*numbers, *(Predictor(name, tuple(found)) for name, found in levels.items())]
+        counts = level_counts(fill_missing_level(labelled(features), categories), categories)
+        rows = collect_bounded(counts, MAX_INDICATORS, "category levels")
+        for row in sorted(rows, key=lambda row: (-row.n_rows, row[LEVEL])):
+            levels[row[COLUMN_NAME]].append(row[LEVEL])
+    codes = (
+        Predictor(name, tuple(found[first : first + LEVELS_PER_PREDICTOR]))
+        for name, found in levels.items()
+        for first in range(0, len(found), LEVELS_PER_PREDICTOR)
+    )
+    return [*map(Predictor, sorted(measure_columns(features))), *codes]

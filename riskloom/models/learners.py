@@ -1,18 +1,17 @@
-"""Learners: settings for an MLlib estimator, and the steps that fit it on one training set."""
+"""Learners: settings for an estimator, and the steps that fit it on one training set."""
 
-import math
 from dataclasses import dataclass, replace
 from typing import Protocol
 
 from pyspark.ml import Estimator, Model
-from pyspark.ml.classification import GBTClassifier, MultilayerPerceptronClassifier
+from pyspark.ml.classification import GBTClassifier, LogisticRegression
 from pyspark.ml.regression import RandomForestRegressor
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from riskloom.columns import CASE_ID, PREDS, TARGET
-from riskloom.distributed.actions import enable_checkpoints, map_concurrently
-from riskloom.metrics.probabilities import mean_losses
+from riskloom.distributed.actions import materialize
+from riskloom.models import boosting
 from riskloom.models.fitted import (
     PREDICTION,
     PROBABILITY,
@@ -21,17 +20,20 @@ from riskloom.models.fitted import (
     FittedModel,
     predictor_vector,
 )
-from riskloom.models.inputs import ModelInput
+from riskloom.models.inputs import CLASS_WEIGHT, ModelInput
+from riskloom.models.perceptron import fit_perceptron
 from riskloom.operators.matrix import FEATURES
 
 # One training case in this many is set aside to decide when to stop.
 STOPPING_SLICE = 5
 
+WATCHED_MEASURES = ("auc", "loss", None)
+
 # A forest is grown a few nodes at a time, so that their histograms stay in the CPU cache.
-_HISTOGRAM_MB_PER_TASK = 16
-_MIN_CASES_PER_PART = 400
+_HISTOGRAM_MB_PER_TASK = 64
 
 _STOPPING = "_stopping"
+_LABEL = "_label"
 
 
 class Learner(Protocol):
@@ -49,16 +51,30 @@ class Classifier:
 
     def fit(self, train: ModelInput, stop_on: DataFrame | None = None) -> FittedModel:
         """Fit on all of ``train``."""
-        return _fit(self.estimator, train, train.cases)
+        model = _fit(self.estimator, _examples(train, train.cases))
+        return FittedModel("classifier", model, train.predictors)
+
+
+@dataclass(frozen=True)
+class Logistic:
+    """A logistic regression with a ridge penalty. It needs filled input."""
+
+    penalty: float = 0.001
+
+    def fit(self, train: ModelInput, stop_on: DataFrame | None = None) -> FittedModel:
+        """Fit on all of ``train``."""
+        estimator = LogisticRegression(regParam=self.penalty, standardization=False)
+        return Classifier(estimator).fit(train)
 
 
 @dataclass(frozen=True)
 class BoostedTrees:
-    """Gradient-boosted trees.
+    """Gradient-boosted trees, by default of up to 64 leaves.
 
-    MLlib has no penalty on leaf values, so trees are held back by depth and leaf size. Boosting
-    stops once a round cuts the watched loss by less than ``min_progress * learning_rate`` of it;
-    with ``min_progress=None`` all ``max_rounds`` are run, on all training cases.
+    With ``watch="auc"``, fitting ends once ``patience`` rounds have brought no higher AUC on the
+    watched cases. With ``watch="loss"``, it ends when their loss no longer falls, which takes far
+    fewer rounds. With ``watch=None`` all ``max_rounds`` are run, on all training cases. The model
+    keeps the trees up to its best round, and with ``keep_all_rounds`` also those waited for.
 
     Categories are split as sets of levels or, with ``rate_smoothing``, replaced by the default rate
     of their level in the training cases, shrunk by that many cases' worth of the overall rate.
@@ -67,39 +83,59 @@ class BoostedTrees:
     seed: int
     learning_rate: float = 0.05
     max_rounds: int = 2_000
-    max_depth: int = 4
+    max_depth: int = 6
     feature_share: float = 1.0
     max_bins: int = 32
     min_leaf_cases: int = 20
-    min_leaf_share: float = 0.02
-    min_progress: float | None = 0.04
+    watch: str | None = "loss"
+    patience: int = 100
+    keep_all_rounds: bool = False
     rate_smoothing: float | None = None
 
+    def __post_init__(self):
+        if self.watch not in WATCHED_MEASURES:
+            raise ValueError(f"cannot watch {self.watch!r}; choose from {WATCHED_MEASURES}")
+
     def fit(self, train: ModelInput, stop_on: DataFrame | None = None) -> FittedModel:
         """Fit on ``train``. Early stopping watches ``stop_on``, or else a slice of ``train``."""
+        n_codes = max(predictor.n_codes for predictor in train.predictors)
         booster = GBTClassifier(
             stepSize=self.learning_rate,
             maxIter=self.max_rounds,
             maxDepth=self.max_depth,
-            maxBins=self.max_bins,
+            maxBins=max(self.max_bins, n_codes),
             featureSubsetStrategy=str(float(self.feature_share)),
             minInstancesPerNode=self.min_leaf_cases,
-            minWeightFractionPerNode=self.min_leaf_share,
             seed=self.seed,
         )
         cases = fit_on = train.cases
-        if self.min_progress is not None:
-            fit_on, stop_on = _split_for_stopping(train.cases, stop_on, self.seed)
-            cases = _flagged(fit_on, False).unionByName(_flagged(stop_on, True))
-            tolerance = self.min_progress * self.learning_rate
-            booster.setParams(validationIndicatorCol=_STOPPING, validationTol=tolerance)
-        if self.rate_smoothing is None:
-            # MLlib never makes more bins than there are cases.
-            code_values = _pooled_codes(train, fit_on.limit(self.max_bins).count())
+        if self.watch:
+            flagged = _flag_watched(train.cases, stop_on, self.seed)
+            cases = fit_on = flagged.where(~F.col(_STOPPING))
+            stop_on = flagged.where(_STOPPING) if stop_on is None else stop_on
+        if self.watch == "loss":
+            cases = flagged
+            booster.setParams(validationIndicatorCol=_STOPPING, validationTol=0.0)
+
+        by_rate = self.rate_smoothing is not None
+        rates = _default_rates(train, fit_on, self.rate_smoothing) if by_rate else {}
+        # MLlib splits codes as sets only if it has as many cases as codes; else they are ordered.
+        nominal = not by_rate and fit_on.limit(n_codes).count() == n_codes
+        examples, aucs = _examples(train, cases, rates, nominal), ()
+        if self.watch == "auc":
+            watched = stop_on.withColumn(VECTOR, predictor_vector(rates))
+            trees, aucs = boosting.fit_with_patience(
+                lambda n_rounds: _fit(booster.setMaxIter(n_rounds), examples),
+                watched,
+                self.patience,
+                self.max_rounds,
+            )
+            n_kept = len(aucs) if self.keep_all_rounds else boosting.best_round(aucs)
+            trees = boosting.first_trees(trees, n_kept)
         else:
-            code_values = _default_rates(train, fit_on, self.rate_smoothing)
-        model = _fit(booster, train, cases, code_values, nominal=self.rate_smoothing is None)
-        return _calibrated(model, train.cases)
+            trees = _fit(booster, examples)
+        model = FittedModel("boosted_trees", trees, train.predictors, rates, watched_aucs=aucs)
+        return _calibrated(model, train)
 
 
 @dataclass(frozen=True)
@@ -109,10 +145,6 @@ class RandomForest:
     It regresses on the 0/1 label, which picks the same splits as Gini impurity. MLlib's forest
     classifier merges leaves with the same majority class, and as defaults are rare that would wipe
     out most of the differences in risk.
-
-    MLlib walks every case through every tree, drawn or not. So the cases are dealt into up to
-    ``max_parts`` random parts, and each part grows its share of the trees on bootstraps of its own
-    cases. Every case is still used, and the work falls by the number of parts.
     """
 
     seed: int
@@ -121,103 +153,75 @@ class RandomForest:
     min_leaf_cases: int = 3
     feature_share: float = 0.676
     max_bins: int = 32
-    max_parts: int = 4
 
     def fit(self, train: ModelInput, stop_on: DataFrame | None = None) -> FittedModel:
-        """Fit on all of ``train``."""
-        affordable = max(train.cases.count() // _MIN_CASES_PER_PART, 1)
-        n_parts = min(self.max_parts, self.n_trees, affordable)
-
-        def grow(part: int) -> Model:
-            forest = RandomForestRegressor(
-                numTrees=len(range(part, self.n_trees, n_parts)),
-                maxDepth=self.max_depth,
-                maxBins=self.max_bins,
-                minInstancesPerNode=self.min_leaf_cases,
-                featureSubsetStrategy=str(float(self.feature_share)),
-                maxMemoryInMB=_HISTOGRAM_MB_PER_TASK,
-                seed=self.seed + part,
-            )
-            cases = train.cases.where(_random_part(n_parts, self.seed) == part)
-            return _fit(forest, train, cases).parts[0]
-
-        parts = map_concurrently(train.cases.sparkSession, grow, range(n_parts))
-        return FittedModel(tuple(parts), train.predictors, {})
+        """Grow every tree on a bootstrap of all of ``train``."""
+        forest = RandomForestRegressor(
+            numTrees=self.n_trees,
+            maxDepth=self.max_depth,
+            maxBins=self.max_bins,
+            minInstancesPerNode=self.min_leaf_cases,
+            featureSubsetStrategy=str(float(self.feature_share)),
+            maxMemoryInMB=_HISTOGRAM_MB_PER_TASK,
+            seed=self.seed,
+        )
+        model = _fit(forest, _examples(train, train.cases))
+        return FittedModel("random_forest", model, train.predictors)
 
 
 @dataclass(frozen=True)
 class NeuralNet:
-    """A net with one hidden layer that minimises cross-entropy. It needs scaled, filled input.
+    """A net with one hidden layer of rectified units. It needs scaled, filled input.
 
-    MLlib's net has no dropout, so stopping early is what keeps it from overfitting: the watched
-    loss is checked every few epochs, and the best net is kept once ``patience`` epochs bring none
-    better.
+    It minimises the summed cross-entropy plus ``penalty`` times half its squared weights. An epoch
+    is one pass over the cases, and the best net is kept once ``patience`` epochs bring no lower
+    watched loss.
     """
 
     seed: int
     hidden_units: int = 16
     max_epochs: int = 100
-    epochs_per_check: int = 5
     patience: int = 10
+    penalty: float = 30.0
 
     def fit(self, train: ModelInput, stop_on: DataFrame | None = None) -> FittedModel:
         """Fit on ``train``. Early stopping watches ``stop_on``, or else a slice of ``train``."""
-        layers = [len(train.predictors), self.hidden_units, 2]
-        net = MultilayerPerceptronClassifier(layers=layers, seed=self.seed)
-        fit_on, stop_on = _split_for_stopping(train.cases, stop_on, self.seed)
-        best, best_loss, best_epoch, epoch = None, math.inf, 0, 0
-        while epoch < self.max_epochs and epoch - best_epoch < self.patience:
-            epochs = min(self.epochs_per_check, self.max_epochs - epoch)
-            model = _fit(net.setMaxIter(epochs), train, fit_on)
-            net.setInitialWeights(model.parts[0].weights)
-            epoch += epochs
-            loss = mean_losses(model.predict(stop_on, PREDS)).first().cross_entropy
-            if loss < best_loss:
-                best, best_loss, best_epoch = model, loss, epoch
-        return best
-
-
-def _random_part(n_parts: int, seed: int) -> Column:
-    """A case's part. The constant makes it independent of folds shuffled with the same seed."""
-    return F.pmod(F.xxhash64(F.lit("part"), F.lit(seed), CASE_ID), n_parts)
-
-
-def _split_for_stopping(
-    train: DataFrame, stop_on: DataFrame | None, seed: int
-) -> tuple[DataFrame, DataFrame]:
-    """The cases to fit on and those to watch. With too few to split, both are all of ``train``."""
-    fit_on = train
-    if stop_on is None or stop_on.isEmpty():
-        watched = _random_part(STOPPING_SLICE, seed) == 0
-        fit_on, stop_on = train.where(~watched), train.where(watched)
-    return (train, train) if fit_on.isEmpty() or stop_on.isEmpty() else (fit_on, stop_on)
+        cases = _flag_watched(train.cases, stop_on, self.seed)
+        net = fit_perceptron(
+            cases.select(FEATURES, F.col(TARGET).cast("double"), train.weight, _STOPPING),
+            (len(train.predictors), self.hidden_units),
+            penalty=self.penalty,
+            max_epochs=self.max_epochs,
+            patience=self.patience,
+            seed=self.seed,
+        )
+        return FittedModel("neural_net", net, train.predictors)
 
 
-def _flagged(cases: DataFrame, stopping: bool) -> DataFrame:
-    return cases.withColumn(_STOPPING, F.lit(stopping))
+def _flag_watched(train: DataFrame, stop_on: DataFrame | None, seed: int) -> DataFrame:
+    """The cases to fit on and, flagged, those to watch. With too few to split, all are both."""
+    if stop_on is None or stop_on.isEmpty():
+        # The constant makes the slice independent of folds that were shuffled with the same seed.
+        in_slice = F.pmod(F.xxhash64(F.lit("part"), F.lit(seed), CASE_ID), STOPPING_SLICE) == 0
+        if not (train.where(in_slice).isEmpty() or train.where(~in_slice).isEmpty()):
+            return train.withColumn(_STOPPING, in_slice)
+        stop_on = train
+    watched = stop_on.withColumn(_STOPPING, F.lit(True))
+    return train.withColumn(_STOPPING, F.lit(False)).unionByName(watched)
 
 
-def _calibrated(model: FittedModel, cases: DataFrame) -> FittedModel:
+def _calibrated(model: FittedModel, train: ModelInput) -> FittedModel:
     """Scale a booster's odds to the observed ones, which leaves its ranking as it is.
 
-    MLlib starts boosting well above a rare outcome's rate, and a booster that stops early is still
-    on its way down. Half a case on either side keeps the factor finite without defaults.
+    MLlib's booster has no intercept, and this stands in for one. Half a case on either side keeps
+    the factor finite without defaults.
     """
-    missed = F.sum(F.col(TARGET) * (1 - F.col(PREDS))) + 0.5
-    overrated = F.sum((1 - F.col(TARGET)) * F.col(PREDS)) + 0.5
-    [factor] = model.predict(cases, PREDS).select(missed / overrated).first()
+    missed = F.sum(train.weight * F.col(TARGET) * (1 - F.col(PREDS))) + 0.5
+    overrated = F.sum(train.weight * (1 - F.col(TARGET)) * F.col(PREDS)) + 0.5
+    [factor] = model.predict(train.cases, PREDS).select(missed / overrated).first()
     return replace(model, odds_factor=factor)
 
 
-def _pooled_codes(train: ModelInput, max_bins: int) -> CodeValues:
-    """Codes as they are, except that the rarest levels share the last one that fits the bins."""
-    return {
-        place: [float(min(code, max_bins - 1)) for code in range(predictor.n_codes)]
-        for place, predictor in enumerate(train.predictors)
-        if predictor.n_codes
-    }
-
-
 def _default_rates(train: ModelInput, cases: DataFrame, smoothing: float) -> CodeValues:
     """The smoothed default rate of every code among ``cases``."""
     sizes = {place: each.n_codes for place, each in enumerate(train.predictors) if each.n_codes}
@@ -234,31 +238,32 @@ def _default_rates(train: ModelInput, cases: DataFrame, smoothing: float) -> Cod
     return rates
 
 
-def _fit(
-    estimator: Estimator,
-    train: ModelInput,
-    cases: DataFrame,
-    code_values: CodeValues | None = None,
-    nominal: bool = False,
-) -> FittedModel:
-    """Fit on ``cases``. ``nominal`` tells MLlib that the code values have no order."""
-    code_values = code_values or {}
-    unordered = [
-        {"idx": place, "num_vals": int(max(values)) + 1} for place, values in code_values.items()
-    ]
+def _examples(
+    train: ModelInput, cases: DataFrame, rates: CodeValues | None = None, nominal: bool = False
+) -> DataFrame:
+    """The columns that MLlib reads. ``nominal`` tells it that the codes have no order.
+
+    They are checkpointed, or each of MLlib's many tasks would carry the whole plan behind them.
+    """
+    sizes = {place: each.n_codes for place, each in enumerate(train.predictors) if each.n_codes}
     attributes = {"num_attrs": len(train.predictors)}
-    if nominal and unordered:
-        attributes["attrs"] = {"nominal": unordered}
+    if nominal and sizes:
+        attributes["attrs"] = {"nominal": [{"idx": at, "num_vals": n} for at, n in sizes.items()]}
     # Declaring both classes keeps a training set without defaults from giving a one-class model.
     two_classes = {"ml_attr": {"type": "nominal", "num_vals": 2}}
     examples = cases.select(
-        "*",
-        predictor_vector(code_values).alias(VECTOR, metadata={"ml_attr": attributes}),
-        F.col(TARGET).cast("double").alias("_label", metadata=two_classes),
+        predictor_vector(rates or {}).alias(VECTOR, metadata={"ml_attr": attributes}),
+        F.col(TARGET).cast("double").alias(_LABEL, metadata=two_classes),
+        *(name for name in (CLASS_WEIGHT, _STOPPING) if name in cases.columns),
     )
-    columns = {"featuresCol": VECTOR, "labelCol": "_label", "predictionCol": PREDICTION}
+    return materialize(examples)
+
+
+def _fit(estimator: Estimator, examples: DataFrame) -> Model:
+    columns = {"featuresCol": VECTOR, "labelCol": _LABEL, "predictionCol": PREDICTION}
     if estimator.hasParam("probabilityCol"):
         columns |= {"probabilityCol": PROBABILITY, "rawPredictionCol": "_margin"}
-    enable_checkpoints(cases.sparkSession)
+    if CLASS_WEIGHT in examples.columns:
+        columns["weightCol"] = CLASS_WEIGHT
     parameters = {estimator.getParam(name): column for name, column in columns.items()}
-    return FittedModel((estimator.fit(examples, parameters),), train.predictors, code_values)
+    return estimator.fit(examples, parameters)

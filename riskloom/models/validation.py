@@ -1,8 +1,8 @@
 """Cross-validation: one model per fold, out-of-fold scores, and a vote for new cases."""
 
-import math
 from collections.abc import Sequence
 from dataclasses import dataclass, replace
+from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -22,9 +22,6 @@ from riskloom.sources.workspace import Workspace
 
 MEMBER_SCORES = "member_scores"
 
-# MLlib runs a job per tree level or epoch, so tasks smaller than this mostly cost scheduling.
-MIN_VALUES_PER_TASK = 4_000_000
-
 
 @dataclass(frozen=True)
 class FoldedInput:
@@ -39,7 +36,9 @@ class FoldedInput:
         cls, workspace: Workspace, name: str, data: ModelInput, folds: Folds
     ) -> "FoldedInput":
         """Assign the folds and store all cases, those to be scored in a folder of their own."""
-        tables = FoldTables.write(workspace, name, folds.assign(data.cases))
+        # A learner runs a task per file for every tree level or epoch, so none should be tiny.
+        cases = folds.assign(data.cases).hint("rebalance", FOLD)
+        tables = FoldTables.write(workspace, name, cases)
         return cls(tables, replace(data, cases=tables.cases), folds.n_folds)
 
     def cross_validate(self, learner: Learner, stop_on_held_out: bool = False) -> list[FittedModel]:
@@ -50,7 +49,7 @@ class FoldedInput:
         """
 
         def fit(fold: int) -> FittedModel:
-            train = _in_large_tasks(replace(self.data, cases=self.tables.training(fold)))
+            train = _trainable(replace(self.data, cases=self.tables.training(fold)))
             stop_on = self.tables.held_out(fold) if stop_on_held_out else None
             return replace(learner.fit(train, stop_on), held_out_fold=fold)
 
@@ -59,28 +58,35 @@ class FoldedInput:
 
 def fit_on_all(data: ModelInput, learner: Learner) -> FittedModel:
     """Fit one model on every labelled case."""
-    return learner.fit(_in_large_tasks(replace(data, cases=labelled(data.cases))))
+    return learner.fit(_trainable(replace(data, cases=labelled(data.cases))))
 
 
-def _in_large_tasks(train: ModelInput) -> ModelInput:
-    n_values = train.cases.count() * len(train.predictors)
-    if n_values == 0:
+def _trainable(train: ModelInput) -> ModelInput:
+    if not train.predictors or train.cases.isEmpty():
         raise ValueError("there are no labelled cases or no predictors to train on")
-    return replace(train, cases=train.cases.coalesce(math.ceil(n_values / MIN_VALUES_PER_TASK)))
+    return train
 
 
 def vote(cases: DataFrame, models: Sequence[FittedModel]) -> DataFrame:
-    """Replace ``features`` by ``member_scores`` and ``score``, their mean, in one scan.
+    """Replace ``features`` by ``member_scores`` and ``score``, their mean.
 
-    A case with a fold is scored only by the models that held that fold out; any other by all.
+    A fold's cases pass only through the models that held it out, and other cases through all. The
+    folds are stored apart, so every file is still read once.
     """
+    if FOLD not in cases.columns:
+        return _average(cases, models)
+    folds = sorted({model.held_out_fold for model in models} - {None})
+    out_of_fold = (
+        _average(cases.where(F.col(FOLD) == fold), [m for m in models if m.held_out_fold == fold])
+        for fold in folds
+    )
+    return reduce(DataFrame.union, out_of_fold, _average(cases.where(F.isnull(FOLD)), models))
+
+
+def _average(cases: DataFrame, models: Sequence[FittedModel]) -> DataFrame:
     kept = [name for name in cases.columns if name != FEATURES]
-    fold = FOLD if FOLD in kept else "NULL"
-    votes = []
-    for index, model in enumerate(models):
-        cases = model.predict(cases, f"_vote_{index}")
-        held_out = "NULL" if model.held_out_fold is None else model.held_out_fold
-        votes.append(f"IF({fold} IS NULL OR {fold} = {held_out}, _vote_{index}, NULL)")
-    given = alias(f"array_compact({array(votes, 'DOUBLE')})", MEMBER_SCORES)
-    members = cases.selectExpr(*quote_all(kept), given)
+    votes = [f"_vote_{index}" for index in range(len(models))]
+    for model, name in zip(models, votes, strict=True):
+        cases = model.predict(cases, name)
+    members = cases.selectExpr(*quote_all(kept), alias(array(votes, "DOUBLE"), MEMBER_SCORES))
     return members.withColumn(SCORE, F.expr(array_mean(MEMBER_SCORES)))

@@ -1,7 +1,7 @@
 """Splitting labelled cases for validation. No split depends on row order or file layout."""
 
 import math
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from fractions import Fraction
 from typing import Protocol
@@ -103,15 +103,33 @@ class BalancedWeekFolds:
 
     def assign(self, df: DataFrame) -> DataFrame:
         """All rows of ``df`` with their fold."""
+        return self.fitted_on(df).assign(df)
+
+    def fitted_on(self, df: DataFrame) -> "FixedWeekFolds":
+        """The folds that balance ``df``, for use on it or on a part of it."""
         label = quote(self.label)
         per_period = labelled(df, self.label).groupBy(self.period)
         counts = per_period.agg(F.expr(f"count_if({label} = 0)"), F.expr(f"count_if({label} = 1)"))
         placed = balance_periods(collect_bounded(counts, MAX_PERIODS, "periods"), self.n_folds)
+        return FixedWeekFolds(self.n_folds, placed, self.period, self.label)
+
+
+@dataclass(frozen=True)
+class FixedWeekFolds:
+    """Whole weeks, in the folds that ``placed`` gives them."""
+
+    n_folds: int
+    placed: Mapping[int, int]
+    period: str = WEEK
+    label: str = TARGET
+
+    def assign(self, df: DataFrame) -> DataFrame:
+        """All rows of ``df`` with their fold."""
         schema = f"{quote(self.period)} bigint, _fold int"
-        folds = F.broadcast(local_table(df.sparkSession, placed.items(), schema))
+        folds = F.broadcast(local_table(df.sparkSession, self.placed.items(), schema))
         return df.join(folds, self.period, "left").selectExpr(
             *quote_all(name for name in df.columns if name != FOLD),
-            alias(f"IF({is_labelled(label)}, _fold, NULL)", FOLD),
+            alias(f"IF({is_labelled(quote(self.label))}, _fold, NULL)", FOLD),
         )
 
 

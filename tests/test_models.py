@@ -7,12 +7,19 @@ import pytest
 from pyspark.ml.classification import DecisionTreeClassifier, LogisticRegression
 
 from riskloom.distributed.actions import local_table
+from riskloom.models import boosting, learners
 from riskloom.models.config import parse_tree
-from riskloom.models.fitted import load_models, member_paths, save_models
+from riskloom.models.fitted import (
+    FittedModel,
+    load_models,
+    member_paths,
+    save_models,
+    stored_tree_nodes,
+)
 from riskloom.models.inputs import ModelInput
 from riskloom.models.inspection import feature_importances, learning_curve
 from riskloom.models.learners import BoostedTrees, Classifier, NeuralNet, RandomForest
-from riskloom.models.stacking import Node, check_tree, run_tree
+from riskloom.models.stacking import Node, apply_tree, check_tree, load_tree_models, run_tree
 from riskloom.models.validation import FoldedInput, fit_on_all, vote
 from riskloom.operators.folds import RotatingWeekFolds
 from riskloom.sources.workspace import Workspace
@@ -62,17 +69,89 @@ def test_tree_learners_find_the_signal_in_numbers_nulls_and_categories(folded, l
     assert out_of_fold_auc(folded.data.cases, folded.cross_validate(learner)) > 0.85
 
 
-def test_a_forest_grown_in_parts_is_stored_and_scored_as_one(spark, features, tmp_path):
+def test_one_forest_of_101_trees_is_grown_on_all_cases(spark, features, tmp_path):
     data = ModelInput.from_features(features)
-    forest = fit_on_all(data, RandomForest(seed=1, n_trees=5, max_depth=4))
-    assert [part.getNumTrees for part in forest.parts] == [3, 2]
+    forest = fit_on_all(data, RandomForest(seed=1, max_depth=4))
+    assert forest.model.getNumTrees == 101
     save_models(spark, [forest], str(tmp_path))
+    roots = stored_tree_nodes(spark, f"{tmp_path}/member_000").where("id = 0")
+    assert roots.selectExpr("min(rawCount)").first()[0] > 700
     loaded = load_models(spark, str(tmp_path))
     assert by_key(vote(data.cases, loaded)) == by_key(vote(data.cases, [forest]))
     scores = vote(data.cases, loaded).dropna().toPandas()
     assert scores.score.mean() == pytest.approx(scores.target.mean(), abs=0.03)
 
 
+@pytest.mark.parametrize("smoothing", [None, 10.0])
+def test_the_fiftieth_commonest_level_is_learnt(table, smoothing):
+    levels = [level for level in range(70) for _ in range(100 - level)]
+    rows = [(key, 0, int(level == 49), 0.0, 0.0, f"k{level}") for key, level in enumerate(levels)]
+    data = ModelInput.from_features(table(SCHEMA, rows).coalesce(2))
+    model = fit_on_all(data, BoostedTrees(seed=1, max_rounds=3, rate_smoothing=smoothing))
+    assert out_of_fold_auc(data.cases, [model]) == 1
+
+
+def test_a_risky_segment_of_half_a_percent_is_learnt(table):
+    rows = [(key, 0, int(key % 200 == 199), key % 20, key // 20 % 10, "k") for key in range(8000)]
+    data = ModelInput.from_features(table(SCHEMA, rows).coalesce(2))
+    assert out_of_fold_auc(data.cases, [fit_on_all(data, BoostedTrees(seed=1, max_rounds=3))]) == 1
+
+
+def test_a_patient_booster_runs_past_its_best_round_and_goes_back_to_it(spark, folded, tmp_path):
+    learner = BoostedTrees(seed=1, learning_rate=0.5, max_depth=3, watch="auc", patience=4)
+    models = folded.cross_validate(learner, stop_on_held_out=True)
+    save_models(spark, models, str(tmp_path))
+    for model, loaded in zip(models, load_models(spark, str(tmp_path)), strict=True):
+        aucs, best = model.watched_aucs, boosting.best_round(model.watched_aucs)
+        assert len(aucs) == best + 4 and loaded.model.getNumTrees == best
+        assert out_of_fold_auc(folded.data.cases, [loaded]) == pytest.approx(max(aucs))
+
+
+def test_without_both_classes_to_watch_the_first_round_is_the_best(folded):
+    learner = replace(BOOSTER, watch="auc", patience=2)
+    train = replace(folded.data, cases=folded.tables.training(0))
+    model = learner.fit(train, folded.tables.held_out(0).where("target = 0"))
+    assert model.watched_aucs == (None,) * 3 and model.model.getNumTrees == 1
+
+
+def test_a_fit_keeps_the_partitions_of_its_input(features, monkeypatch):
+    fit, seen = learners._fit, []
+    monkeypatch.setattr(learners, "_fit", lambda e, df: seen.append(df) or fit(e, df))
+    fit_on_all(ModelInput.from_features(features.repartition(5)), BOOSTER)
+    assert [examples.rdd.getNumPartitions() for examples in seen] == [5]
+
+
+def test_a_labelled_case_passes_through_one_model(folded, boosters, monkeypatch):
+    predict, seen = FittedModel.predict, []
+    monkeypatch.setattr(
+        FittedModel, "predict", lambda m, df, out: seen.append(df) or predict(m, df, out)
+    )
+    vote(folded.data.cases, boosters[0])
+    assert sum(cases.count() for cases in seen) == 800 + 2 * 100
+
+
+def test_the_net_learns_a_curved_boundary_and_follows_class_weights(spark, table, tmp_path):
+    points = np.random.default_rng(1).normal(size=(2000, 2))
+    rows = [(key, 0, int(x * x + y * y > 4.5), [x, y]) for key, (x, y) in enumerate(points)]
+    cases = table("case_id bigint, week_num bigint, target bigint, features array<double>", rows)
+    data, learner = ModelInput.from_matrix(cases.coalesce(2)), NeuralNet(
+        1, max_epochs=15, penalty=3
+    )
+    models = [fit_on_all(each, learner) for each in (data, data.with_class_weights())]
+    save_models(spark, models, str(tmp_path))
+    scores = vote(data.cases, load_models(spark, str(tmp_path))).toPandas()
+    plain, weighted = np.stack(scores.member_scores).T
+    assert min(pairwise_auc(scores.target, plain), pairwise_auc(scores.target, weighted)) > 0.97
+    assert plain.mean() == pytest.approx(scores.target.mean(), rel=0.2)
+    assert weighted.mean() > 1.2 * plain.mean()
+
+
+def test_an_unknown_kind_of_model_is_not_scored(spark, boosters, tmp_path):
+    save_models(spark, [replace(boosters[0][0], kind="crystal_ball")], str(tmp_path))
+    with pytest.raises(ValueError, match="crystal_ball"):
+        load_models(spark, str(tmp_path))
+
+
 def test_a_model_that_memorises_noise_gains_nothing_out_of_fold(features, workspace):
     noise = ModelInput.from_features(features.drop("risk", "kind"))
     folded = FoldedInput.store(workspace, "noise", noise, FOLDS)
@@ -108,7 +187,7 @@ def test_importances_are_plain_means_under_the_right_names(spark, boosters):
     importances = by_key(feature_importances(spark, member_paths(spark, folder)), "feature")
     assert min(importances["risk"].gain, importances["kind"].gain) > 5 * importances["noise"].gain
     assert all(row.gain == pytest.approx(np.mean(row.fold_gains)) for row in importances.values())
-    splits = [(m.parts[0].totalNumNodes - m.parts[0].getNumTrees) / 2 for m in models]
+    splits = [(m.model.totalNumNodes - m.model.getNumTrees) / 2 for m in models]
     assert sum(row.splits for row in importances.values()) == np.mean(splits)
 
 
@@ -167,7 +246,7 @@ def test_trees_are_read_from_plain_values():
         parse_tree({"0": leaf | {"learner": {"kind": "crystal_ball"}}})
 
 
-def test_a_parent_may_learn_from_its_children(features, workspace):
+def test_a_parent_may_learn_from_its_children_and_be_applied_later(spark, features, workspace):
     # Without a penalty, the almost constant useless child would get a huge coefficient.
     linear = Classifier(LogisticRegression(maxIter=10, regParam=0.01, standardization=False))
     tree = {
@@ -181,6 +260,18 @@ def test_a_parent_may_learn_from_its_children(features, workspace):
     known = root.dropna(subset="target")
     assert len(root) == 900 and pairwise_auc(known.target, known.preds) > 0.85
 
+    def score_leaf(folder: str):
+        models = load_models(spark, folder)
+        new = ModelInput.from_features(features.where("target IS NULL"), models[0].predictors)
+        return vote(new.cases, models)
+
+    again = apply_tree(load_tree_models(workspace), score_leaf, Workspace(spark))
+    expected = root[root.target.isna()].set_index("case_id").preds.to_dict()
+    assert {row.case_id: row.preds for row in again.collect()} == expected
+    workspace.save("model_tree", workspace.load("model_tree").where("node_id != 2"))
+    with pytest.raises(ValueError, match=r"nodes \[2\] of the tree"):
+        load_tree_models(workspace)
+
 
 def test_a_tree_stops_on_repeated_keys_and_on_children_that_differ(features, table, workspace):
     leaf = {0: Node(source="twice", learner=BOOSTER, folds=FOLDS)}

@@ -1,19 +1,25 @@
 """The training jobs, from the raw tables to the files that they leave."""
 
+import shutil
 from dataclasses import replace
-from pathlib import Path
 
 import numpy as np
 import pandas as pd
+import pyarrow.parquet as pq
 import pytest
 
 from riskloom.columns import feature_columns
+from riskloom.models.fitted import load_models
 from riskloom.models.learners import BoostedTrees
 from riskloom.plans.encoding.jobs import export_scaled_features
 from riskloom.plans.features.store import FeatureStore
+from riskloom.plans.folds.jobs import week_grouped_folds
+from riskloom.plans.inference.jobs import score_new_cases, score_with_model_tree
+from riskloom.plans.scoring.jobs import blend_scores
 from riskloom.plans.training import jobs, presets
+from riskloom.sources.catalog import CORE_TABLES
 from riskloom.sources.workspace import Workspace
-from tests.support import pairwise_auc
+from tests.support import pairwise_auc, read_report
 
 
 @pytest.fixture(scope="module")
@@ -22,6 +28,31 @@ def base(awkward_dir) -> pd.DataFrame:
     return cases.assign(labelled=cases.target.isin([0, 1]))
 
 
+@pytest.fixture(scope="module")
+def later_dir(awkward_dir, base, tmp_path_factory) -> str:
+    """Every second unlabelled case, with its columns reversed and without the analysts' tables."""
+    folder, cases = tmp_path_factory.mktemp("later"), base.index[~base.labelled][::2].tolist()
+    for name in ("case_base", "score_template", *CORE_TABLES):
+        rows = pq.read_table(f"{awkward_dir}/{name}.parquet", filters=[("case_id", "in", cases)])
+        pq.write_table(rows.select(rows.column_names[::-1]), folder / f"{name}.parquet")
+    return str(folder)
+
+
+@pytest.fixture
+def assert_scored_alike_later(spark, later_dir, awkward_work_dir, base, workspace):
+    """Checks that the stored models score the later folder as they scored it in training."""
+
+    def check(job, scores: pd.DataFrame) -> pd.DataFrame:
+        later = job(spark, later_dir, awkward_work_dir, workspace.root).toPandas()
+        later = later.set_index("case_id").sort_index()
+        pd.testing.assert_series_equal(later.score, scores.score[~base.labelled][::2], rtol=1e-9)
+        filed = read_report(workspace, "score_file").set_index("case_id").score
+        pd.testing.assert_series_equal(filed, later.score[filed.index])
+        return later
+
+    return check
+
+
 @pytest.fixture
 def outputs(spark, awkward_work_dir) -> Workspace:
     return Workspace(spark, awkward_work_dir)
@@ -61,11 +92,6 @@ def auc(scores: pd.DataFrame, column: str = "score") -> float:
     return pairwise_auc(scores.target, scores[column])
 
 
-def read_report(workspace: Workspace, name: str) -> pd.DataFrame:
-    files = sorted(Path(workspace.current(name)).glob("*.csv"))
-    return pd.concat(map(pd.read_csv, files), ignore_index=True)
-
-
 def assert_fold_average(scores: pd.DataFrame, base: pd.DataFrame, n_folds: int) -> None:
     known, new = scores[base.labelled], scores[~base.labelled]
     assert set(known.fold) == set(range(n_folds)) and known.fold_scores.isna().all()
@@ -79,7 +105,7 @@ def assert_stratified(scores: pd.DataFrame) -> None:
     assert (sizes.max() - sizes.min()).max() <= 1
 
 
-def test_boosted_trees(scores_of, run, base, outputs):
+def test_boosted_trees(scores_of, base, outputs, assert_scored_alike_later):
     scores = scores_of(jobs.train_boosted_trees)
     assert_fold_average(scores, base, 5)
     known = scores[base.labelled]
@@ -90,8 +116,22 @@ def test_boosted_trees(scores_of, run, base, outputs):
     assert read_report(outputs, "stability").pooled_auc.item() == pytest.approx(auc(scores))
     assert set(read_report(outputs, "feature_list_problems").status) == {"missing", "repeated"}
     assert read_report(outputs, "importances_by_gain").gain.is_monotonic_decreasing
-    later = run(jobs.score_new_cases, features="spec").set_index("case_id").sort_index()
-    assert later.score.equals(scores.score[~base.labelled])
+    assert_scored_alike_later(score_new_cases, scores)
+
+
+def test_the_best_round_is_the_one_that_scores(scores_of, base, outputs):
+    learner = replace(presets.PATIENT_BOOSTER, patience=2, max_rounds=8, learning_rate=0.3)
+    scores = scores_of(jobs.train_to_best_round, learner=learner)
+    assert scores[~base.labelled][
+        ["fold", "best_round", "n_rounds", "best_auc"]
+    ].isna().all(axis=None)
+    for fold, curve in read_report(outputs, "held_out_aucs").groupby("fold"):
+        own, aucs = scores[scores.fold == fold], curve.set_index("round_no").auc
+        [(best, n_rounds, best_auc)] = set(
+            zip(own.best_round, own.n_rounds, own.best_auc, strict=True)
+        )
+        assert best == aucs.idxmax() and n_rounds == len(aucs) == min(best + 2, 8)
+        assert best_auc == pytest.approx(auc(own)) == aucs.max()
 
 
 def test_random_forest(scores_of, base, outputs):
@@ -101,12 +141,60 @@ def test_random_forest(scores_of, base, outputs):
     assert len(read_report(outputs, "out_of_fold_scores")) == base.labelled.sum()
 
 
-def test_neural_net(scores_of, base, outputs):
+def test_neural_net(scores_of, base, outputs, assert_scored_alike_later):
     scores = scores_of(jobs.train_neural_net)
     assert_fold_average(scores, base, 4)
     assert_stratified(scores)
     reports = ("fold_losses", "fold_precision", "fold_confusion")
     assert [len(read_report(outputs, name)) for name in reports] == [4, 4, 12]
+    assert_scored_alike_later(score_new_cases, scores)
+
+
+def test_class_weights_make_defaults_count_as_much_as_the_rest(scores_of, base):
+    scores = scores_of(jobs.train_with_class_weights)
+    assert_fold_average(scores, base, 4)
+    known = scores[base.labelled]
+    assert known.groupby("target").class_weight.sum().tolist() == pytest.approx(
+        [len(known) / 2] * 2
+    )
+    assert scores.class_weight[~base.labelled].isna().all()
+    assert known.score.mean() > 1.5 * known.target.mean()
+    assert (known.score[known.target == 1] > 0.5).mean() > 0.5
+
+
+def test_a_stored_tree_of_forests_and_nets_scores_a_later_folder(
+    scores_of, assert_scored_alike_later, spark, later_dir, awkward_work_dir, tmp_path
+):
+    tree = dict(presets.FOREST_AND_NET_TREE)
+    tree[1] = replace(tree[1], learner=replace(presets.FOREST, n_trees=3, max_depth=4))
+    tree[2] = replace(tree[2], learner=replace(presets.NET, max_epochs=5))
+    scores = scores_of(lambda session, data, work: jobs.run_model_tree(session, data, tree, work))
+    later = assert_scored_alike_later(score_with_model_tree, scores)
+    for child, n_models in ((1, 5), (2, 4)):
+        members = np.stack(later[f"member_scores{child}"])
+        assert members.shape[1] == n_models
+        np.testing.assert_allclose(members.mean(axis=1), scores[f"preds{child}"][later.index])
+
+    lacking = shutil.copytree(later_dir, tmp_path / "lacking") / "credit_bureau_a_2.parquet"
+    pq.write_table(pq.read_table(lacking).drop(["pmts_dpd_1073p"]), lacking)
+    with pytest.raises(ValueError, match="credit_bureau_a_2 lacks the columns .'pmts_dpd_1073p'"):
+        score_with_model_tree(spark, str(lacking.parent), awkward_work_dir)
+
+
+def test_the_metamodel_learns_from_the_outside_scorers(run, spark, awkward_dir, base, outputs):
+    scores = run(jobs.fit_metamodel).set_index("case_id").sort_index()
+    blend, folds = (
+        job(spark, awkward_dir).toPandas() for job in (blend_scores, week_grouped_folds)
+    )
+    inputs = ["week_num", "target", "preds1", "preds2", "preds3"]
+    pd.testing.assert_frame_equal(scores[inputs], blend.set_index("case_id").sort_index()[inputs])
+    assert_fold_average(scores, base.loc[scores.index], 5)
+    known = scores[scores.target.isin([0, 1])]
+    assert known.fold.tolist() == folds.set_index("case_id").fold[known.index].tolist()
+    assert scores.score.between(0, 1).all() and 0.75 < auc(scores) < 0.9
+    assert known.score.mean() == pytest.approx(known.target.mean(), rel=0.2)
+    assert len(read_report(outputs, "node_results")) == 4
+    assert read_report(outputs, "child_keys").same_keys.tolist() == [False] * 3
 
 
 def test_booster_ensemble(scores_of, base, outputs):
@@ -136,12 +224,15 @@ def test_model_trees_average_their_children(job, tree, scores_of, outputs):
     assert all(outputs.find(f"node_{node_id}/input") for node_id in range(n_models + 1))
 
 
-def test_the_gate_lowers_scores_of_new_cases(run, base):
+def test_the_gate_lowers_scores_of_new_cases(run, spark, base, outputs):
     scores = run(jobs.gate_and_adjust_score_file).set_index("case_id", verify_integrity=True)
     assert not base.labelled[scores.index].any() and scores.gate.between(0, 1).all()
     lowered = (scores.old_score - 0.07201).clip(lower=0.0001)
     np.testing.assert_allclose(scores.score, lowered.where(scores.gate < 0.97701, scores.old_score))
     assert scores.gate.corr(scores.old_score) > 0.2
+    assert [
+        gate.model.getNumTrees for gate in load_models(spark, outputs.current("models"))
+    ] == [100]
 
 
 def test_features_are_ranked_by_gain(run, spark, awkward_dir, outputs):
