@@ -67,12 +67,14 @@ def near_duplicate_classes(
 
     links = _verified_links(texts, _tiles_around_leaders(members, settings), settings)
     classes = connected_components(links.union(copies))
-    open_members = _in_mixed_buckets(_with_class(members, classes))
-    if not open_members.isEmpty():
-        contenders = _in_mixed_buckets(_able_to_link(texts, open_members, settings))
-        if not contenders.isEmpty():
-            links = _verified_links(texts, _tiles_between_classes(contenders, settings), settings)
-            classes = connected_components(links.union(classes))
+    members = _in_mixed_buckets(_with_class(members, classes))
+    is_crowded = F.col("n_members") > settings.block_documents
+    if not members.where(is_crowded).isEmpty():
+        thinned = _able_to_link(texts, members.where(is_crowded), settings)
+        members = _in_mixed_buckets(members.where(~is_crowded).unionByName(thinned))
+    if not members.isEmpty():
+        links = _verified_links(texts, _tiles_between_classes(members, settings), settings)
+        classes = connected_components(links.union(classes))
     return _with_class(sketches.select("doc_id").distinct(), classes)
 
 
@@ -113,12 +115,14 @@ def _with_class(df: DataFrame, classes: DataFrame) -> DataFrame:
 
 
 def _in_mixed_buckets(members: DataFrame) -> DataFrame:
-    """The members of the buckets that hold more than one class, with those buckets' leaders."""
+    """The members of the buckets that hold several classes, with their leaders and sizes."""
     buckets = members.groupBy("bucket").agg(
-        F.min("doc_id").alias("leader"), (F.min("class_id") != F.max("class_id")).alias("is_mixed")
+        F.min("doc_id").alias("leader"),
+        F.count("*").alias("n_members"),
+        (F.min("class_id") != F.max("class_id")).alias("is_mixed"),
     )
     mixed = store(buckets.where("is_mixed").drop("is_mixed"))
-    return store(look_up(members.drop("leader"), mixed, ["bucket"]))
+    return store(look_up(members.drop("leader", "n_members"), mixed, ["bucket"]))
 
 
 def _able_to_link(

@@ -72,10 +72,11 @@ def test_classes_of_chains_borderline_copies_and_boilerplate(documents, monkeypa
     assert dict(found.collect()) == brute_force(texts)
 
 
-def test_documents_that_share_only_boilerplate_are_never_compared_with_each_other(documents, monkeypatch):
+def test_crowded_buckets_of_mere_boilerplate_need_no_comparisons(documents, monkeypatch):
     monkeypatch.delattr(near_duplicates, "_tiles_between_classes")
     texts = [f"{prose(100, 0)} {prose(20, seed)}" for seed in range(1, 60)]
-    assert dict(near_duplicate_classes(documents(texts)).collect()) == brute_force(texts)
+    found = near_duplicate_classes(documents(texts), NearDuplicateSettings(block_documents=1))
+    assert dict(found.collect()) == brute_force(texts)
 
 
 def test_awkward_rows(awkward):
