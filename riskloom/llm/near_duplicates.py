@@ -68,12 +68,9 @@ def near_duplicate_classes(
     links = _verified_links(texts, _tiles_around_leaders(members, settings), settings)
     classes = connected_components(links.union(copies))
     members = _in_mixed_buckets(_with_class(members, classes))
-    is_crowded = F.col("n_members") > settings.block_documents
-    if not members.where(is_crowded).isEmpty():
-        thinned = _able_to_link(texts, members.where(is_crowded), settings)
-        members = _in_mixed_buckets(members.where(~is_crowded).unionByName(thinned))
     if not members.isEmpty():
-        links = _verified_links(texts, _tiles_between_classes(members, settings), settings)
+        tiles = _tiles_between_classes(_contenders(texts, members, settings), settings)
+        links = _verified_links(texts, tiles, settings)
         classes = connected_components(links.union(classes))
     return _with_class(sketches.select("doc_id").distinct(), classes)
 
@@ -115,29 +112,44 @@ def _with_class(df: DataFrame, classes: DataFrame) -> DataFrame:
 
 
 def _in_mixed_buckets(members: DataFrame) -> DataFrame:
-    """The members of the buckets that hold several classes, with their leaders and sizes."""
+    """The members of the buckets that hold several classes, with those buckets' leaders."""
     buckets = members.groupBy("bucket").agg(
-        F.min("doc_id").alias("leader"),
-        F.count("*").alias("n_members"),
-        (F.min("class_id") != F.max("class_id")).alias("is_mixed"),
+        F.min("doc_id").alias("leader"), (F.min("class_id") != F.max("class_id")).alias("is_mixed")
     )
     mixed = store(buckets.where("is_mixed").drop("is_mixed"))
-    return store(look_up(members.drop("leader", "n_members"), mixed, ["bucket"]))
+    return store(look_up(members.drop("leader"), mixed, ["bucket"]))
+
+
+def _contenders(texts: DataFrame, members: DataFrame, settings: NearDuplicateSettings) -> DataFrame:
+    """The documents that are still to be compared, by ``area``. Large areas are thinned first."""
+    documents = _by_area(members)
+    sizes = documents.groupBy("area").count()
+    large = store(sizes.where(F.col("count") > settings.block_documents).select("area"))
+    if large.isEmpty():
+        return documents
+    crowd = store(look_up(documents, large, ["area"], "left_semi").select("doc_id", "class_id"))
+    thinned = _in_mixed_buckets(_able_to_link(attach(texts, crowd, ["doc_id"]), members, settings))
+    return look_up(documents, large, ["area"], "left_anti").unionByName(_by_area(thinned))
+
+
+def _by_area(members: DataFrame) -> DataFrame:
+    """Merge overlapping buckets into areas, so that no text is sent once per band."""
+    documents = members.selectExpr("doc_id", "class_id", "weight", "doc_id AS area").distinct()
+    areas = connected_components(members.select("doc_id", "leader"))
+    return store(relabel(documents, "area", areas))
 
 
 def _able_to_link(
-    texts: DataFrame, members: DataFrame, settings: NearDuplicateSettings
+    crowd: DataFrame, members: DataFrame, settings: NearDuplicateSettings
 ) -> DataFrame:
-    """Rule out the members that provably reach the threshold with no other class of their bucket.
+    """The crowd's members, but for those that cannot link to another class of their bucket.
 
     A text can overlap another class by at most the weight of its shingles that occur in several
     classes, and the rest of the partner's weight only adds to the union. This empties the huge
     buckets of documents that have nothing in common but boilerplate.
     """
-    documents = store(members.select("doc_id", "class_id").distinct())
     schema = "doc_id long, class_id long, shingle long, weight long"
-    located = attach(texts, documents, ["doc_id"])
-    shingles = store(map_batches(located, bags.list_shingles, schema, settings.shingle_words))
+    shingles = store(map_batches(crowd, bags.list_shingles, schema, settings.shingle_words))
     spread = shingles.groupBy("shingle").agg((F.min("class_id") != F.max("class_id")).alias("wide"))
     common = store(spread.where("wide").select("shingle"))
     shared = look_up(shingles, common, ["shingle"], "left_semi").groupBy("doc_id")
@@ -164,15 +176,11 @@ def _tiles_around_leaders(members: DataFrame, settings: NearDuplicateSettings) -
     return blocks.select(tile, "doc_id").union(leaders.select(tile, "leader"))
 
 
-def _tiles_between_classes(members: DataFrame, settings: NearDuplicateSettings) -> DataFrame:
-    """Tiles in which any two members of a bucket meet, unless they are known to be of one class.
+def _tiles_between_classes(documents: DataFrame, settings: NearDuplicateSettings) -> DataFrame:
+    """Tiles in which any two documents of an area meet, unless they are known to be of one class.
 
-    Overlapping buckets are merged into neighbourhoods, so that no text is sent once per band. The
-    blocks of a neighbourhood's largest class, its core, are not compared with each other.
+    The blocks of an area's largest class, its core, are not compared with each other.
     """
-    around = connected_components(members.select("doc_id", "leader"))
-    documents = members.selectExpr("doc_id", "class_id", "weight", "doc_id AS area").distinct()
-    documents = store(relabel(documents, "area", around))
     cores = documents.groupBy("area", "class_id").count().groupBy("area")
     cores = store(cores.agg(F.max(F.struct("count", "class_id"))["class_id"].alias("core")))
     documents = look_up(documents, cores, ["area"]).withColumn("in_core", F.expr("class_id = core"))

@@ -72,11 +72,14 @@ def test_classes_of_chains_borderline_copies_and_boilerplate(documents, monkeypa
     assert dict(found.collect()) == brute_force(texts)
 
 
-def test_crowded_buckets_of_mere_boilerplate_need_no_comparisons(documents, monkeypatch):
-    monkeypatch.delattr(near_duplicates, "_tiles_between_classes")
+def test_crowds_that_share_mere_boilerplate_need_no_comparisons(documents, monkeypatch):
+    tile, contenders = near_duplicates._tiles_between_classes, []
+    monkeypatch.setattr(
+        near_duplicates, tile.__name__, lambda df, s: contenders.append(df.count()) or tile(df, s)
+    )
     texts = [f"{prose(100, 0)} {prose(20, seed)}" for seed in range(1, 60)]
-    found = near_duplicate_classes(documents(texts), NearDuplicateSettings(block_documents=1))
-    assert dict(found.collect()) == brute_force(texts)
+    found = near_duplicate_classes(documents(texts), NearDuplicateSettings(block_documents=10))
+    assert dict(found.collect()) == brute_force(texts) and contenders == [0]
 
 
 def test_awkward_rows(awkward):
