@@ -101,8 +101,8 @@ def cut_pieces(batches: Batches, window: int) -> Columns:
 def mark_repeats(batches: Batches, window: int) -> Columns:
     """Sort the suffixes of whole buckets of distinct pieces, and find the windows that repeat.
 
-    Yields the ``digest`` of each piece with such windows, and the first and last of their offsets.
-    All of a piece's windows overlap, so together they cover everything between those two.
+    Yields the ``digest`` and ``count`` of each piece with such windows, and the first and last of
+    their offsets. All of a piece's windows overlap, so they cover everything between those two.
     """
     for pieces in _sortable_chunks(batches):
         data, bounds = utf8(pieces["piece"])
@@ -115,7 +115,8 @@ def mark_repeats(batches: Batches, window: int) -> Columns:
         repeats[order[tied | np.roll(tied, -1)]] = True
         piece, offset = piece[repeats], offset[repeats]
         firsts, lengths = runs_of(piece)
-        yield pieces["digest"].take(piece[firsts]), offset[firsts], offset[firsts + lengths - 1]
+        marked = pieces.select(["digest", "count"]).take(piece[firsts])
+        yield *marked.columns, offset[firsts], offset[firsts + lengths - 1]
 
 
 def _sortable_chunks(batches: Batches) -> Iterator[pa.RecordBatch]:

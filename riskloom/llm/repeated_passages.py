@@ -3,7 +3,8 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from riskloom.llm.frames import attach, clustered, doc_id, look_up, map_batches, store, whole_text
+from riskloom.distributed.skew import skew_safe_join
+from riskloom.llm.frames import clustered, doc_id, look_up, map_batches, store, whole_text
 from riskloom.llm.kernels import suffixes
 
 WINDOW_BYTES = 200
@@ -42,16 +43,16 @@ def remove_repeated_passages(
     )
     pieces = _pieces_with_shared_anchors(rows.select(*_ROW, "text"), window)
     spans = _repeated_spans(_split_crowded(pieces, window, max_bucket_pieces), window)
-    marked = attach(rows, spans, _ROW, "left").select("doc_id", "spans", "text")
+    marked = rows.join(spans.hint("shuffle_hash"), _ROW, "left").select("doc_id", "spans", "text")
     return map_batches(marked, suffixes.cut_out, _RESULT)
 
 
 def _pieces_with_shared_anchors(texts: DataFrame, window: int) -> DataFrame:
     runs = store(map_batches(texts, suffixes.list_anchors, _RUNS, window))
-    shared = store(runs.groupBy("bucket").count().where("count > 1").select("bucket"))
-    wanted = look_up(runs, shared, ["bucket"], "left_semi").groupBy(*_ROW)
+    shared = store(runs.groupBy("bucket").count().where("count > 1"))
+    wanted = skew_safe_join(runs, shared, ["bucket"], "left_semi", counts=shared).groupBy(*_ROW)
     wanted = store(wanted.agg(F.collect_set(F.struct(*_RUN)).alias("runs")))
-    located = attach(texts, wanted, _ROW)
+    located = texts.join(wanted.hint("shuffle_hash"), _ROW)
     return store(map_batches(located, suffixes.cut_pieces, f"{_RUNS}, piece binary", window))
 
 
@@ -99,8 +100,9 @@ def _repeated_spans(pieces: DataFrame, window: int) -> DataFrame:
     digest = F.unhex(F.sha2("piece", 256)).alias("digest")
     distinct = pieces.groupBy("bucket", "lead", "n_suffixes", "piece").count()
     buckets = clustered(distinct, "bucket").select("*", digest)
-    schema = "digest binary, first int, last int"
+    schema = "digest binary, count long, first int, last int"
     marks = store(map_batches(buckets, suffixes.mark_repeats, schema, window))
     span = F.expr(f"struct(start + first AS start, start + last + {window} AS end)")
-    marked = look_up(pieces.select(*_ROW, "start", digest), marks, ["digest"])
+    places = pieces.select(*_ROW, "start", digest)
+    marked = skew_safe_join(places, marks, ["digest"], "inner", counts=marks)
     return store(marked.groupBy(*_ROW).agg(F.collect_set(span).alias("spans")))
