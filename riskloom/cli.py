@@ -4,7 +4,7 @@ import argparse
 import inspect
 import json
 import logging
-from collections.abc import Collection, Sequence
+from collections.abc import Collection, Mapping, Sequence
 from fractions import Fraction
 
 from riskloom.models.config import load_tree
@@ -40,11 +40,11 @@ _OPTIONS = {
 }
 
 
-def build_parser() -> argparse.ArgumentParser:
-    """The parser for ``python -m riskloom JOB ...``."""
-    parser = argparse.ArgumentParser(prog="riskloom", description="Run one credit-risk job.")
+def build_parser(jobs: Mapping[str, Job] | None = None) -> argparse.ArgumentParser:
+    """The parser for ``python -m riskloom JOB ...``, by default for the credit-risk jobs."""
+    parser = argparse.ArgumentParser(prog="riskloom", description="Run one job.")
     commands = parser.add_subparsers(metavar="JOB", required=True)
-    for name, job in all_jobs().items():
+    for name, job in (jobs or all_jobs()).items():
         manual = inspect.getdoc(job).replace("``", "")
         command = commands.add_parser(name, help=manual.splitlines()[0], description=manual)
         _add_options(command, job)
@@ -65,9 +65,9 @@ def _add_options(command: argparse.ArgumentParser, job: Job) -> None:
     command.add_argument("--master", help="for example local[8]; leave out under spark-submit")
 
 
-def main(arguments: Sequence[str] | None = None) -> None:
+def main(arguments: Sequence[str] | None = None, jobs: Mapping[str, Job] | None = None) -> None:
     """Run the named job, then write or preview what it returns."""
-    options = vars(build_parser().parse_args(arguments))
+    options = vars(build_parser(jobs).parse_args(arguments))
     job, output, master = options.pop("job"), options.pop("output"), options.pop("master")
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("riskloom").setLevel(logging.INFO)
