@@ -12,6 +12,8 @@ from riskloom.llm.frames import doc_id, map_batches, store, text_hash, whole_tex
 from riskloom.llm.kernels import alignment
 from riskloom.llm.kernels.alignment import Limits
 
+_ALIGNMENT = "start long, end long, score long, similarity double"
+
 
 @dataclass(frozen=True)
 class LeakSettings:
@@ -33,15 +35,15 @@ def find_leaks(
 ) -> DataFrame:
     """One row per passage of a document that copies an item (``item_id``, ``text``).
 
-    Returns ``doc_id``, ``text_hash``, ``item_id``, the passage's ``start`` and ``end`` (code points),
-    the ``score`` of its word-level Smith-Waterman alignment (match 2, mismatch and gap -1), and its
-    ``similarity``, 1 for a verbatim copy. Case, punctuation and spacing are ignored.
+    Returns ``doc_id``, ``text_hash``, ``item_id``, the passage's ``start`` and ``end`` in code
+    points, the ``score`` of its word-level Smith-Waterman alignment (match 2, mismatch and gap -1),
+    and its ``similarity``, 1 for a verbatim copy. Case, punctuation and spacing are ignored.
 
     The items' n-grams are counted over all documents first. The rare ones are seeds, and every
     passage around a seed is aligned with the seed's item where it lies; no text is shuffled.
 
     Null and empty texts, and items shorter than a seed, match nothing. Repeated items count once.
-    Repeated documents each have their rows. Of equally good alignments in a passage, the first wins.
+    Repeated documents each have their rows. Of tied alignments in a passage, the first wins.
     """
     texts = docs.select(doc_id(), text_hash(), whole_text())
     blocks = _blocks(benchmark.select("item_id", whole_text()).distinct(), settings.block_bytes)
@@ -80,7 +82,7 @@ def _blocks(items: DataFrame, block_bytes: int) -> list[DataFrame]:
     if (sized.agg(F.sum("size")).first()[0] or 0) <= block_bytes:
         return [sized]
     running = running_totals(sized, [], F.struct("item_id", "text"), ["size"])
-    numbered = store(running.withColumn("block", F.expr(f"(running_size - size) DIV {block_bytes}")))
+    numbered = store(running.selectExpr("*", f"(running_size - size) DIV {block_bytes} AS block"))
     numbers = sorted(row.block for row in numbered.select("block").distinct().collect())
     return [numbered.where(F.col("block") == number) for number in numbers]
 
@@ -99,6 +101,6 @@ def _leaks_of_block(texts: DataFrame, block: DataFrame, settings: LeakSettings)
     seeds = alignment.keep_rare(index, holders[:-1], max(1, settings.common_share * holders[-1]))
 
     item_id = f"item_id {block.schema['item_id'].dataType.simpleString()}"
-    schema = f"doc_id long, text_hash long, {item_id}, start long, end long, score long, similarity double"
+    schema = f"doc_id long, text_hash long, {item_id}, {_ALIGNMENT}"
     arguments = broadcast(seeds), broadcast(ids), settings.limits
     return map_batches(texts, alignment.find_leaks, schema, *arguments)

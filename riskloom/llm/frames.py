@@ -73,7 +73,7 @@ def map_batches(df: DataFrame, step: Callable, schema: str | StructType, *argume
 def map_texts(
     docs: DataFrame, carry: Sequence[str | Column], step: Callable, schema: str, *arguments
 ) -> DataFrame:
-    """Per row, the ``carry`` columns and then the columns that ``step(texts, *arguments)`` returns."""
+    """Per row, the ``carry`` columns and then those that ``step(texts, *arguments)`` returns."""
     rows = docs.select(*carry, whole_text())
     fields = [*rows.schema.fields[:-1], *StructType.fromDDL(schema).fields]
     return map_batches(rows, steps.per_text, StructType(fields), step, *arguments)
@@ -103,7 +103,7 @@ def attach(docs: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "i
 
 
 def without_rows(docs: DataFrame, rows: DataFrame) -> DataFrame:
-    """The documents, with all their columns, but for those that ``doc_id`` and ``text_hash`` name."""
+    """The documents, with all their columns, less those that ``doc_id`` and ``text_hash`` name."""
     named = _hinted(store(rows.select("doc_id", "text_hash").distinct()))
     own_hash = F.xxhash64(F.coalesce(docs["text"].cast("string"), F.lit("")))
     same = docs["doc_id"].eqNullSafe(named["doc_id"]) & (own_hash == named["text_hash"])
@@ -135,6 +135,8 @@ def _size(value: Column, kind: DataType) -> Column:
         return sum((_size(value[field.name], field.dataType) for field in kind), F.lit(16))
     if isinstance(kind, ArrayType):
         empty = F.lit(16).cast("long")
-        filled = F.aggregate(value, empty, lambda total, item: total + _size(item, kind.elementType))
+        filled = F.aggregate(
+            value, empty, lambda total, item: total + _size(item, kind.elementType)
+        )
         return F.coalesce(filled, empty)
     return F.lit(8)

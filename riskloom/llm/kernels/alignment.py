@@ -53,7 +53,8 @@ def index_items(texts: pa.Array, n: int) -> dict:
     firsts, counts = runs_of(grams[at], items)
     places = at - words.bounds[items]
     postings = np.array([items[firsts], places[firsts], places[firsts + counts - 1]])
-    return {"n": n, "words": words.hashes, "bounds": words.bounds} | _table(grams[at[firsts]], postings)
+    table = _table(grams[at[firsts]], postings)
+    return table | {"n": n, "words": words.hashes, "bounds": words.bounds}
 
 
 def _table(grams: np.ndarray, postings: np.ndarray) -> dict:
@@ -70,9 +71,11 @@ def keep_rare(index: dict, n_documents: np.ndarray, allowance: float) -> dict:
     holders, items = np.repeat(n_documents + n_items, n_items), index["postings"][0]
     order = np.lexsort((holders, items))
     firsts, counts = runs_of(items[order])
-    is_rare = np.zeros(len(items), bool)
-    is_rare[order] = holders[order] <= np.repeat(holders[order[firsts + counts // 2]], counts) + allowance
-    return index | _table(np.repeat(index["grams"], n_items)[is_rare], index["postings"][:, is_rare])
+    medians = np.zeros_like(holders)
+    medians[order] = np.repeat(holders[order[firsts + counts // 2]], counts)
+    is_rare = holders <= medians + allowance
+    grams = np.repeat(index["grams"], n_items)
+    return index | _table(grams[is_rare], index["postings"][:, is_rare])
 
 
 class _GramTable:
@@ -97,7 +100,7 @@ class _GramTable:
 
 
 def count_holders(batches: Batches, index: dict) -> Columns:
-    """How many of a partition's texts hold each indexed n-gram; one more number counts all texts."""
+    """How many of a partition's texts hold each indexed n-gram; a last number counts them all."""
     table, n_grams = _GramTable(index), len(index["grams"])
     counts = np.zeros(n_grams + 1, np.int64)
     for chunk in text_chunks(batches):
@@ -117,7 +120,8 @@ def find_leaks(batches: Batches, index: dict, item_ids: pa.Array, limits: Limits
         text, item, first, last = _seeded_passages(words, *table.find(words), index)
         score, start, end = np.zeros((3, len(item)), np.int64)
         for rows in _alike_in_size(item_words[item], last - first):
-            wanted = _rows_of(index["words"], index["bounds"][item[rows]], item_words[item[rows]], 0)
+            items = item[rows]
+            wanted = _rows_of(index["words"], index["bounds"][items], item_words[items], 0)
             offered = _rows_of(words.hashes, first[rows], (last - first)[rows], 1)
             score[rows], start[rows], end[rows] = smith_waterman(wanted, offered)
         leaks = np.flatnonzero(score >= limits.least_score(item_words[item]))
@@ -142,13 +146,15 @@ def _seeded_passages(words: Words, at: np.ndarray, number: np.ndarray, index: di
     opens = closes = np.zeros(0, np.int64)
     for seeds in slices_of(n_postings, _HITS_PER_STEP):
         seed, nth = expand(n_postings[seeds])
-        item, earliest, latest = index["postings"][:, index["posting_bounds"][number[seeds]][seed] + nth]
+        postings = index["posting_bounds"][number[seeds]][seed] + nth
+        item, earliest, latest = index["postings"][:, postings]
         word, length = at[seeds][seed], np.diff(index["bounds"])[item]
         text, slack = np.searchsorted(words.bounds, word, "right") - 1, length // 2
         low = np.maximum(word - latest - slack, words.bounds[text])
         high = np.minimum(word - earliest + length + slack, words.bounds[text + 1])
         shift = item * origins[-1] + text
-        opens, closes = merge_intervals(np.append(opens, low + shift), np.append(closes, high + shift))
+        opens, closes = np.append(opens, low + shift), np.append(closes, high + shift)
+        opens, closes = merge_intervals(opens, closes)
     item, place = np.divmod(opens, origins[-1])
     text = np.searchsorted(origins, place, "right") - 1
     return text, item, place - text, place - text + closes - opens
@@ -162,7 +168,9 @@ def _alike_in_size(heights: np.ndarray, widths: np.ndarray):
         yield from (rows[part] for part in slices_of(widths[rows] + heights[rows], _CELLS_PER_ROW))
 
 
-def _rows_of(values: np.ndarray, starts: np.ndarray, lengths: np.ndarray, filler: int) -> np.ndarray:
+def _rows_of(
+    values: np.ndarray, starts: np.ndarray, lengths: np.ndarray, filler: int
+) -> np.ndarray:
     places = np.arange(lengths.max())
     taken = values.take(starts[:, np.newaxis] + places, mode="clip")
     return np.where(places < lengths[:, np.newaxis], taken, np.uint64(filler))

@@ -16,6 +16,7 @@ _BUCKET_BITS = 22
 _BLOCK_WORDS = 8192
 _BATCH_WORDS = 100_000
 _EVIDENCE_FOLDS = 5
+_DENSE_PARAMETERS = ("filters", "biases", "output", "prior")
 
 # Only words this common start with random embeddings; rarer ones would just memorise their texts.
 _COMMON_COUNT = 50
@@ -40,15 +41,19 @@ def probabilities(texts: pa.Array, net: dict) -> list:
     words = hashed_words(texts)
     rows = _embedding_rows(net, words.hashes)
     sequence, starts = _padded(net, rows, words.bounds)
-    return [sigmoid(_pooled(net, sequence, starts).astype(np.float64) @ net["output"] + net["prior"])]
+    return [sigmoid(_pooled(net, sequence, starts) @ net["output"] + net["prior"])]
 
 
 def _embedding_rows(net: dict, hashes: np.ndarray) -> np.ndarray:
     """Each word's row, by its hash bucket. Words that the bucket was not fitted for get row 0."""
-    rows = net["buckets"][(hashes >> np.uint64(64 - _BUCKET_BITS)).view(np.int64)]
+    rows = net["buckets"][_bucket(hashes)]
     return rows * (net["keys"][rows] == hashes)
 
 
+def _bucket(hashes: np.ndarray) -> np.ndarray:
+    return (hashes >> np.uint64(64 - _BUCKET_BITS)).view(np.int64)
+
+
 def _padded(net: dict, values: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """One value per word, with so many zeros around each text that no filter spans two."""
     gap = net["filters"].shape[0]
@@ -90,12 +95,14 @@ def fit(texts: pa.Array, labels: np.ndarray, settings: NetSettings) -> dict:
     found from a random start. The first component of each embedding therefore starts as the
     word's evidence for label 1. In training, a text sees the evidence of the other texts only.
     """
-    net, rows, bounds = _untrained(texts, labels, settings)
-    evidence, unseen_evidence = _word_evidence(rows, bounds, labels, len(net["keys"]))
+    net, counts, rows, bounds = _vocabulary(texts)
+    net |= _first_weights(counts, labels, settings)
+    evidence, unseen_evidence = _word_evidence(rows, bounds, labels, len(counts))
     in_width = net["filters"] != 0
-    dense = {name: Adagrad(net[name], settings.rate) for name in ("filters", "biases", "output", "prior")}
+    dense = {name: Adagrad(net[name], settings.rate) for name in _DENSE_PARAMETERS}
     sparse = Adagrad(net["embeddings"], settings.embedding_rate, damping=1.0)
-    for batch in minibatches(len(labels), settings.batch_documents, settings.n_steps, settings.seed):
+    batches = minibatches(len(labels), settings.batch_documents, settings.n_steps, settings.seed)
+    for batch in batches:
         for part in slices_of(np.diff(bounds)[batch], _BATCH_WORDS):
             words, _ = elements_of(bounds, batch[part])
             cuts = offsets_of(np.diff(bounds)[batch[part]])
@@ -132,41 +139,45 @@ def gradients(net: dict, vectors: np.ndarray, starts: np.ndarray, labels: np.nda
     return slopes, (peaks[:, :, np.newaxis] + np.arange(width)).ravel(), by_vector
 
 
-def _untrained(texts: pa.Array, labels: np.ndarray, settings: NetSettings) -> tuple:
-    """The network at its start, and the texts as rows of its embedding table."""
-    parts = [hashed_words(chunk) for chunk in in_chunks(texts)]
-    hashes = np.concatenate([np.zeros(0, np.uint64), *(part.hashes for part in parts)])
+def _vocabulary(texts: pa.Array) -> tuple:
+    """The hash table of embedding rows, each row's count, and the texts as rows with their bounds.
+
+    Row 0 stays zero. Where words that occur twice or more share a bucket, the commonest gets it.
+    """
+    parts = [hashed_words(chunk) for chunk in in_chunks(texts)] or [hashed_words(texts)]
+    hashes = np.concatenate([part.hashes for part in parts])
     hashes.sort()
     firsts, counts = runs_of(hashes)
-    # Row 0 stays zero. Where words that occur twice or more share a bucket, the commonest gets it.
-    rarest_first = np.argsort(counts, stable=True)[(counts == 1).sum() :]
-    keys, counts = np.append(np.uint64(0), hashes[firsts[rarest_first]]), np.append(0, counts[rarest_first])
-    buckets = np.zeros(1 << _BUCKET_BITS, np.int32)
-    np.maximum.at(buckets, keys >> np.uint64(64 - _BUCKET_BITS), np.arange(len(keys), dtype=np.int32))
+    rarest_first = np.argsort(counts, kind="stable")[(counts == 1).sum() :]
+    keys = np.append(np.uint64(0), hashes[firsts[rarest_first]])
+    table = {"keys": keys, "buckets": np.zeros(1 << _BUCKET_BITS, np.int32)}
+    np.maximum.at(table["buckets"], _bucket(keys), np.arange(len(keys), dtype=np.int32))
+    rows = np.concatenate([_embedding_rows(table, part.hashes) for part in parts])
+    bounds = offsets_of(np.concatenate([part.counts for part in parts]))
+    return table, np.append(0, counts[rarest_first]), rows, bounds
+
 
+def _first_weights(counts: np.ndarray, labels: np.ndarray, settings: NetSettings) -> dict:
+    """Each filter starts by summing the evidence under it; narrow ones are filled up with zeros."""
     random = np.random.default_rng(settings.seed)
     widths = np.repeat(settings.widths, settings.filters_per_width)
     filters = random.normal(0, _START_NOISE, (widths.max(), settings.dimensions, len(widths)))
     filters[:, 0] += widths**-0.5
-    embeddings = np.zeros((len(keys), settings.dimensions), np.float32)
-    is_common = counts >= _COMMON_COUNT
-    embeddings[is_common, 1:] = random.normal(0, _START_NOISE, (is_common.sum(), settings.dimensions - 1))
     filters *= np.arange(widths.max())[:, np.newaxis, np.newaxis] < widths
-    net = {
-        "keys": keys,
-        "buckets": buckets,
+    embeddings = np.zeros((len(counts), settings.dimensions), np.float32)
+    common = np.flatnonzero(counts >= _COMMON_COUNT)
+    embeddings[common, 1:] = random.normal(0, _START_NOISE, (len(common), settings.dimensions - 1))
+    return {
         "embeddings": embeddings,
         "filters": filters.astype(np.float32),
         "biases": -np.resize(np.linspace(0, 2, settings.filters_per_width), len(widths)),
         "output": np.full(len(widths), 1 / len(widths)),
         "prior": np.log([(labels.sum() + 0.5) / (len(labels) - labels.sum() + 1)]),
     }
-    rows = np.concatenate([np.zeros(0, np.int32), *(_embedding_rows(net, p.hashes) for p in parts)])
-    return net, rows, offsets_of(np.concatenate([np.zeros(0, int), *(part.counts for part in parts)]))
 
 
 def _word_evidence(rows: np.ndarray, bounds: np.ndarray, labels: np.ndarray, n_rows: int) -> tuple:
-    """The evidence of each row from all texts, and that of each word from the other folds' texts."""
+    """Each row's evidence from all texts, and each word's from the other folds' texts."""
     folds = np.arange(len(labels)) % _EVIDENCE_FOLDS
     holders = np.zeros((_EVIDENCE_FOLDS, 2, n_rows), np.float32)
     for fold, label, start, end in zip(folds, labels, bounds[:-1], bounds[1:], strict=True):

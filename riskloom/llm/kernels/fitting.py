@@ -50,7 +50,7 @@ def minibatches(n_rows: int, size: int, n_steps: int, seed: int) -> Iterator[np.
 
 
 def elements_of(bounds: np.ndarray, rows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The positions of all elements of some rows of a ragged array, and each one's place in ``rows``."""
+    """The positions of the elements of some ragged rows, and each one's place in ``rows``."""
     owners, places = expand(bounds[rows + 1] - bounds[rows])
     return bounds[rows][owners] + places, owners
 

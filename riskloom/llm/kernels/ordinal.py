@@ -16,7 +16,7 @@ from riskloom.llm.kernels.text import Words, find_runs, hash_spans, in_chunks, i
 FEATURE_BITS = 20
 
 _VARIETY_STEPS = 10
-_LENGTH, _VARIETY, _ECHO = range(3)
+_LENGTH, _VARIETY, _SHAPE = range(3)
 
 
 def _byte_shapes() -> np.ndarray:
@@ -57,19 +57,19 @@ def text_features(texts: pa.Array) -> Features:
     starts, ends = find_runs(is_visible(data), bounds)
     words = Words(hash_spans(data, starts, ends), np.searchsorted(starts, bounds))
     owners, n_words = words.owners, np.maximum(words.counts, 1)
-    first, before, last = (_SHAPES[data[at]] for at in (starts, np.maximum(ends - 2, starts), ends - 1))
+    first, before, last = _SHAPES[data[np.array([starts, np.maximum(ends - 2, starts), ends - 1])]]
     shapes = (first << np.uint64(8) | before) << np.uint64(8) | last
     shapes[1:][(words.hashes[1:] == words.hashes[:-1]) & (owners[1:] == owners[:-1])] = 0
 
     families = []
-    for hashes in (words.hashes, combine(shapes, _ECHO)):
+    for hashes in (words.hashes, combine(shapes, _SHAPE)):
         cells = np.sort(_cells(owners, hashes))
         firsts, counts = runs_of(cells)
         families.append((cells[firsts], np.sqrt(counts / n_words[cells[firsts] >> FEATURE_BITS])))
     n_distinct = np.bincount(families[0][0] >> FEATURE_BITS, minlength=len(texts))
-    summaries = {_LENGTH: np.frexp(words.counts)[1], _VARIETY: _VARIETY_STEPS * n_distinct // n_words}
-    for family, steps in summaries.items():
-        families.append((_cells(np.arange(len(texts)), combine(steps, family)), np.ones(len(texts))))
+    length, variety = np.frexp(words.counts)[1], _VARIETY_STEPS * n_distinct // n_words
+    for hashes in (combine(length, _LENGTH), combine(variety, _VARIETY)):
+        families.append((_cells(np.arange(len(texts)), hashes), np.ones(len(texts))))
 
     cells, values = map(np.concatenate, zip(*families, strict=True))
     order = np.argsort(cells, kind="stable")
@@ -92,10 +92,11 @@ def grade_texts(texts: pa.Array, model: dict) -> list:
 
 
 def fit(texts: pa.Array, grades: np.ndarray, n_grades: int, settings: OrdinalSettings) -> dict:
-    """Maximise the penalised likelihood. The thresholds' gaps are exponentials, so they stay ordered."""
+    """Maximise the penalised likelihood. Exponential gaps keep the thresholds in order."""
     at_most = np.cumsum(np.bincount(grades, minlength=n_grades) + 0.5)
     thresholds = np.log(at_most[:-1] / (at_most[-1] - at_most[:-1]))
-    weights, free = np.zeros(1 << FEATURE_BITS), np.append(thresholds[0], np.log(np.diff(thresholds)))
+    weights = np.zeros(1 << FEATURE_BITS)
+    free = np.append(thresholds[0], np.log(np.diff(thresholds)))
     if not len(texts):
         return {"weights": weights, "thresholds": thresholds}
 
@@ -108,7 +109,8 @@ def fit(texts: pa.Array, grades: np.ndarray, n_grades: int, settings: OrdinalSet
         used, amounts = columns[entries], values[entries]
         latent = np.bincount(rows, weights[used] * amounts)
         latent_slopes, free_slopes = gradients(latent, grades[batch], free)
-        by_weight.scattered_step(latent_slopes[rows] * amounts + settings.penalty * weights[used], used)
+        slopes = latent_slopes[rows] * amounts + settings.penalty * weights[used]
+        by_weight.scattered_step(slopes, used)
         by_free.step(free_slopes)
     return {"weights": weights, "thresholds": thresholds_of(free)}
 
@@ -124,6 +126,6 @@ def gradients(latent: np.ndarray, grades: np.ndarray, free: np.ndarray) -> tuple
     lower, upper = edges[grades], edges[grades + 1]
     squeeze = 1 / np.expm1(np.minimum(upper - lower, 700))
     by_lower, by_upper = sigmoid(lower - latent) + squeeze, -sigmoid(latent - upper) - squeeze
-    by_edge = np.bincount(grades, by_lower, len(edges)) + np.bincount(grades + 1, by_upper, len(edges))
+    by_edge = np.bincount(np.append(grades, grades + 1), np.append(by_lower, by_upper), len(edges))
     from_here_on = np.cumsum(by_edge[-2:0:-1])[::-1]
     return -by_lower - by_upper, from_here_on * np.append(1, np.exp(free[1:]))

@@ -8,8 +8,8 @@ from typing import NamedTuple
 class Pattern(NamedTuple):
     """Matches of ``form`` that pass ``check``; a failing match is dropped, not shortened.
 
-    Where ``form`` fails at the start of a ``run``, it fails everywhere in it. Skipping the run keeps
-    the search linear. Only texts that hold ``needs`` are searched.
+    Where ``form`` fails at the start of a ``run``, it fails everywhere in it. Skipping the run
+    keeps the search linear. Only texts that hold ``needs`` are searched.
     """
 
     kind: str
@@ -40,7 +40,11 @@ def _is_phone(number: str) -> bool:
 
 PATTERNS = (
     Pattern(
-        "email", r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+", "[A-Za-z0-9._%+-]+", "@", bool
+        "email",
+        r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+",
+        run="[A-Za-z0-9._%+-]+",
+        needs="@",
+        check=bool,
     ),
     Pattern("ip", r"[0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)", "[0-9]+", ".", _parts_are_bytes),
     Pattern("card", r"[0-9]([\x20-]?[0-9])+", "[0-9]", "", _is_card),

@@ -19,7 +19,7 @@ Span = tuple[str, int, int]
 
 
 def spans_of(texts: pa.Array, model: dict) -> list:
-    """Per text, the patterns' spans and then the tagger's, unless a pattern's already cover them."""
+    """Per text, the patterns' spans and then those of the tagger that they do not cover."""
     spans = [pattern_spans(text) for text in strings(texts)]
     entities = np.column_stack(find_entities(texts, model))
     covered = {text: _covered(spans[text]) for text in np.unique(entities[:, 0]).tolist()}

@@ -26,7 +26,8 @@ def assign_slots(batches: Batches, cumulative: np.ndarray, n_bits: int) -> Colum
         index, point = index[point < cumulative[-1]], point[point < cumulative[-1]]
         source = np.searchsorted(cumulative, point, "right") - 1
         slot = _earlier_points(index, 0, cumulative[-1], n_bits)
-        yield slot, source, _earlier_points(index, cumulative[source], cumulative[source + 1], n_bits)
+        rank = _earlier_points(index, cumulative[source], cumulative[source + 1], n_bits)
+        yield slot, source, rank
 
 
 def _reversed_bits(values: np.ndarray, n_bits: int) -> np.ndarray:
@@ -50,7 +51,7 @@ def _earlier_points(index: np.ndarray, low, high, n_bits: int) -> np.ndarray:
 
 
 def cut_segments(batches: Batches) -> Columns:
-    """Per entry of each text's ``segments``: the other columns, the entry's fields and its words."""
+    """Per entry of each text's ``segments``: the other columns, the entry and its words."""
     for chunk in text_chunks(batches):
         data, bounds = utf8(chunk["text"])
         starts, ends = find_runs(is_visible(data), bounds)
@@ -62,4 +63,5 @@ def cut_segments(batches: Batches) -> Columns:
         raw = data.tobytes()
         cuts = zip(starts[first].tolist(), ends[last].tolist(), strict=True)
         texts = [raw[start:end].decode(errors="replace") for start, end in cuts]
-        yield *chunk.drop_columns(["text", "segments"]).take(owners).columns, *segments.flatten(), texts
+        others = chunk.drop_columns(["text", "segments"]).take(owners)
+        yield *others.columns, *segments.flatten(), texts

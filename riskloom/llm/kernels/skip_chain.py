@@ -1,9 +1,9 @@
 """A skip-chain conditional random field, with inference by loopy belief propagation.
 
 C. Sutton and A. McCallum, "Collective Segmentation and Labeling of Distant Entities in Information
-Extraction", 2004. Chain edges join neighbouring tokens. Where the chain alone suspects a capitalised
-word or long number, skip edges join each token like it to the next one in the same text, so the
-graph stays linear in size. Arrays over labels have the label as their first axis.
+Extraction", 2004. Chain edges join neighbouring tokens. Where the chain alone suspects a
+capitalised word or long number, skip edges join each token like it to the next one in the same
+text, so the graph stays linear in size. Arrays over labels have the label as their first axis.
 """
 
 from typing import NamedTuple
@@ -28,10 +28,11 @@ OUTSIDE = 0
 _FEATURE_BITS = 18
 _UPPER, _LOWER, _DIGIT, _AT, _DOT, _DASH, _COLON, _OTHER = (1 << bit for bit in range(8))
 _LONG_NUMBER = 6
+_REACH = 2
 _MAX_SWEEPS = 200
 _TOLERANCE = 1e-3
 
-# A token whose own features favour no entity by this many nats is fixed, unless an edge may sway it.
+# A token whose own features favour no entity by this many nats is fixed, unless an edge sways it.
 _CERTAIN = 6.0
 _SUSPECT = 0.25
 
@@ -107,11 +108,11 @@ def feature_rows(tokens: Tokens, cue_words: np.ndarray) -> list[np.ndarray]:
     is_cue[is_cue] = np.isin(tokens.word[is_cue], cue_words)
     cue, shape, edges = tokens.word * is_cue, tokens.shape, tokens.edges
     outline = shape << np.uint64(16) | edges
+    owners = np.pad(tokens.owners, _REACH, constant_values=-1)
 
     def near(values: np.ndarray, distance: int) -> np.ndarray:
-        padded = np.pad(values, abs(distance)), np.pad(tokens.owners, abs(distance), constant_values=-1)
-        others, owners = (a[abs(distance) + distance :][: len(values)] for a in padded)
-        return others * (owners == tokens.owners)
+        window = slice(_REACH + distance, _REACH + distance + len(values))
+        return np.pad(values, _REACH)[window] * (owners[window] == tokens.owners)
 
     cue_before = near(cue, -1)
     contexts = (
@@ -132,7 +133,8 @@ def feature_rows(tokens: Tokens, cue_words: np.ndarray) -> list[np.ndarray]:
 
 def label_scores(model: dict, rows: list[np.ndarray]) -> np.ndarray:
     """The tokens' own log-potentials."""
-    return np.ascontiguousarray((sum(model["weights"].take(row, axis=0) for row in rows) + model["bias"]).T)
+    by_token = sum(model["weights"].take(row, axis=0) for row in rows) + model["bias"]
+    return np.ascontiguousarray(by_token.T)
 
 
 def graph_of(tokens: Tokens, nodes: np.ndarray, skips: np.ndarray) -> Graph:
@@ -147,7 +149,9 @@ def graph_of(tokens: Tokens, nodes: np.ndarray, skips: np.ndarray) -> Graph:
     return Graph(np.append(chain, left), np.append(chain + 1, right), len(chain))
 
 
-def propagate(scores: np.ndarray, graph: Graph, model: dict, max_sweeps: int = _MAX_SWEEPS) -> tuple:
+def propagate(
+    scores: np.ndarray, graph: Graph, model: dict, max_sweeps: int = _MAX_SWEEPS
+) -> tuple:
     """Sum-product message passing; each sweep renews the messages of the nodes that changed.
 
     Returns the nodes' marginals, and for both ends of every edge its belief without that edge.
@@ -155,7 +159,8 @@ def propagate(scores: np.ndarray, graph: Graph, model: dict, max_sweeps: int = _
     n_edges = len(graph.left)
     senders, receivers = np.append(graph.left, graph.right), np.append(graph.right, graph.left)
     chain, skip = np.exp(model["chain"]), np.exp(model["skip"])
-    firsts = [0, graph.n_chain, n_edges, n_edges + graph.n_chain, 2 * n_edges]
+    cuts = [0, graph.n_chain, n_edges, n_edges + graph.n_chain, 2 * n_edges]
+    blocks = list(zip(cuts[:-1], cuts[1:], (chain.T, skip.T, chain, skip), strict=True))
     beliefs, messages = scores.copy(), np.zeros((len(scores), 2 * n_edges), scores.dtype)
     is_stale = np.ones(scores.shape[1], bool)
 
@@ -166,7 +171,7 @@ def propagate(scores: np.ndarray, graph: Graph, model: dict, max_sweeps: int = _
     for _ in range(max_sweeps):
         was_stale, is_stale = is_stale, np.zeros_like(is_stale)
         # Within one kind and direction, no two edges have the same receiver.
-        for first, last, table in zip(firsts, firsts[1:], (chain.T, skip.T, chain, skip), strict=False):
+        for first, last, table in blocks:
             edges = first + np.flatnonzero(was_stale[senders[first:last]])
             renewed = np.log(table @ without_reply(edges))
             renewed -= renewed[OUTSIDE].copy()
@@ -224,10 +229,12 @@ def _infer(
     """The open tokens and their neighbours, and their marginals if all others are outside."""
     opens_text = np.append(changes(tokens.owners), True)
     nodes = np.flatnonzero(is_open)
-    nodes = np.unique(np.concatenate((nodes, nodes - ~opens_text[nodes], nodes + ~opens_text[nodes + 1])))
+    before, after = nodes - ~opens_text[nodes], nodes + ~opens_text[nodes + 1]
+    nodes = np.unique(np.concatenate((before, nodes, after)))
     graph = graph_of(tokens, nodes, skips)
     follows_fixed, precedes_fixed = ~opens_text[nodes], ~opens_text[nodes + 1]
-    follows_fixed[graph.right[: graph.n_chain]] = precedes_fixed[graph.left[: graph.n_chain]] = False
+    follows_fixed[graph.right[: graph.n_chain]] = False
+    precedes_fixed[graph.left[: graph.n_chain]] = False
     scores = scores.take(nodes, axis=1)
     scores += np.outer(model["chain"][OUTSIDE], follows_fixed)
     scores += np.outer(model["chain"][:, OUTSIDE], precedes_fixed)
@@ -276,7 +283,9 @@ def fit(
     return model | {"cue_words": cue_words}
 
 
-def _true_labels(data: np.ndarray, bounds: np.ndarray, tokens: Tokens, entities: list) -> np.ndarray:
+def _true_labels(
+    data: np.ndarray, bounds: np.ndarray, tokens: Tokens, entities: list
+) -> np.ndarray:
     labels = np.full(len(tokens.starts), OUTSIDE)
     starts, ends = code_points(data, bounds[tokens.owners], tokens.starts, tokens.ends)
     for text, spans in enumerate(entities):

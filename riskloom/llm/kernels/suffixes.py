@@ -84,7 +84,7 @@ def _sliding_minimum(values: np.ndarray, width: int) -> np.ndarray:
 
 
 def cut_pieces(batches: Batches, window: int) -> Columns:
-    """Per entry of each text's ``runs``: the key columns, the entry and the bytes of its windows."""
+    """Per entry of each text's ``runs``: the key columns, the entry and its windows' bytes."""
     for chunk in text_chunks(batches):
         data, bounds = utf8(chunk["text"])
         raw, keys, entries = data.tobytes(), chunk.drop_columns(["text", "runs"]), chunk["runs"]
@@ -141,14 +141,15 @@ def deep_shallow_sort(
     if shallow:
         _multikey_quicksort(data, suffixes, order, tied, shallow)
     if depth > shallow:
-        _blind_trie_sort(sliding_window_view(data, depth - shallow), suffixes + shallow, order, tied)
+        tails = sliding_window_view(data, depth - shallow)
+        _blind_trie_sort(tails, suffixes + shallow, order, tied)
     return order, tied
 
 
 def _multikey_quicksort(
     data: np.ndarray, suffixes: np.ndarray, order: np.ndarray, tied: np.ndarray, limit: int
 ) -> None:
-    """Split each group three ways around a pivot's next eight bytes; only the middle goes deeper."""
+    """Split each group three ways around a pivot's next eight bytes; the middle goes deeper."""
     words = octets(data)
     places = np.flatnonzero(tied | np.roll(tied, -1))
     depth = np.zeros(len(places), np.int64)
@@ -219,7 +220,7 @@ def _has_company(tied: np.ndarray, places: np.ndarray) -> np.ndarray:
 
 
 def cut_out(batches: Batches) -> Columns:
-    """Per text: ``doc_id``, its length, its merged ``spans``, and what is left as bytes and text."""
+    """Per text: ``doc_id``, its length, its merged ``spans``, and the rest as bytes and text."""
     for chunk in text_chunks(batches):
         data, bounds = utf8(chunk["text"])
         owners, _ = expand(chunk["spans"].value_lengths().fill_null(0).to_numpy())
@@ -230,7 +231,7 @@ def cut_out(batches: Batches) -> Columns:
         firsts = np.searchsorted(starts, origins)
         owners, _ = expand(np.diff(firsts))
         spans = [(at - origins[owners]).astype(np.int32) for at in (starts, stops)]
-        spans = pa.ListArray.from_arrays(firsts, pa.StructArray.from_arrays(spans, ["start", "end"]))
+        spans = pa.StructArray.from_arrays(spans, ["start", "end"])
 
         edges = np.column_stack((starts - owners, stops - owners)).ravel()
         stretches = np.diff(edges, prepend=0, append=len(data))
@@ -238,4 +239,4 @@ def cut_out(batches: Batches) -> Columns:
         cuts = (bounds - offsets_of(stops - starts)[firsts]).tolist()
         kept = [left[start:end] for start, end in zip(cuts[:-1], cuts[1:], strict=True)]
         texts = [raw.decode(errors="ignore") for raw in kept]
-        yield chunk["doc_id"], np.diff(bounds), spans, kept, texts
+        yield chunk["doc_id"], np.diff(bounds), pa.ListArray.from_arrays(firsts, spans), kept, texts

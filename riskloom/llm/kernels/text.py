@@ -52,15 +52,16 @@ def utf8(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     _, offsets, data = texts.buffers()
     if not len(texts) or data is None:
         return np.zeros(0, np.uint8), np.zeros(len(texts) + 1, np.int64)
-    is_large = texts.type in (pa.large_string(), pa.large_binary())
-    bounds = np.frombuffer(offsets, np.int64 if is_large else np.int32, texts.offset + len(texts) + 1)
+    width = np.int64 if texts.type in (pa.large_string(), pa.large_binary()) else np.int32
+    bounds = np.frombuffer(offsets, width, texts.offset + len(texts) + 1)
     bounds = bounds[texts.offset :].astype(np.int64)
     return np.frombuffer(data, np.uint8)[bounds[0] : bounds[-1]], bounds - bounds[0]
 
 
 def strings(texts: pa.Array) -> list[str]:
     """Python strings in which each byte that is not valid UTF-8 is one character."""
-    return [raw.decode(errors="surrogateescape") for raw in texts.cast(pa.large_binary()).to_pylist()]
+    encoded = texts.cast(pa.large_binary()).to_pylist()
+    return [raw.decode(errors="surrogateescape") for raw in encoded]
 
 
 def octets(data: np.ndarray) -> np.ndarray:

@@ -21,7 +21,9 @@ Counter = Callable[[pa.Array], np.ndarray]
 
 def count_tokens(batches: Batches, vocabularies: Mapping[str, tuple[str, bytes]]) -> Columns:
     """Per text and tokenizer: the other columns, the tokenizer's version, tokens and bytes."""
-    counters = {version: LOADERS[kind](content) for version, (kind, content) in vocabularies.items()}
+    counters = {
+        version: LOADERS[kind](content) for version, (kind, content) in vocabularies.items()
+    }
     for batch in batches:
         n_bytes = pc.binary_length(batch["text"]).to_numpy()
         for rows in slices_of(n_bytes, _BATCH_BYTES):
@@ -35,7 +37,9 @@ def _rank_file(content: bytes) -> Counter:
 
     lines = (line.split() for line in content.splitlines() if line)
     ranks = {base64.b64decode(token): int(rank) for token, rank in lines}
-    encoding = tiktoken.Encoding("ranks", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
+    encoding = tiktoken.Encoding(
+        "ranks", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={}
+    )
     return _word_by_word(_text_by_text(encoding.encode_ordinary))
 
 

@@ -80,15 +80,15 @@ def cell_reach(
     """
     if len(offsets) < n_wanted:
         return np.full(len(pivots), np.inf)
-    rows = distances(pivots, pivots)
-    proven = np.array([np.partition(row[cells] + offsets, n_wanted - 1)[n_wanted - 1] for row in rows])
+    upper_bounds = (row[cells] + offsets for row in distances(pivots, pivots))
+    proven = np.array([np.partition(row, n_wanted - 1)[n_wanted - 1] for row in upper_bounds])
     return proven + 2 * spread + SLACK
 
 
 def route_data(
     batches: Batches, space: Space, pivots: np.ndarray, reach: np.ndarray, group_of: np.ndarray
 ) -> Columns:
-    """``id``, ``vector`` and ``group`` for each group of query cells whose reach covers the vector."""
+    """``id``, ``vector`` and ``group`` for each group of query cells that reaches the vector."""
     membership = (group_of[:, np.newaxis] == np.arange(group_of.max() + 1)).astype(np.float32)
     for batch in batches:
         for first in range(0, len(batch), _ROWS_PER_PRODUCT):
@@ -125,7 +125,9 @@ def inner_products(left: np.ndarray, right: np.ndarray) -> np.ndarray:
     return exact.clip(_LONG.min, _LONG.max).astype(np.int64)
 
 
-def _best(scores: np.ndarray, queries: np.ndarray, ids: np.ndarray, k: int, skip_own: bool) -> tuple:
+def _best(
+    scores: np.ndarray, queries: np.ndarray, ids: np.ndarray, k: int, skip_own: bool
+) -> tuple:
     """The highest scores of each row; ``ids`` ascend, so the first of a tie wins."""
     n_kept = min(k + skip_own, len(ids))
     bar = np.partition(scores, -n_kept, axis=1)[:, [-n_kept]]

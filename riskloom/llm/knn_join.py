@@ -1,6 +1,7 @@
 """The exact top-k join by inner product, over Voronoi cells."""
 
 import math
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 import numpy as np
@@ -80,16 +81,17 @@ def knn_join(
 
     bounds = space, pivots, reach
     routed = map_batches(data, voronoi.route_data, f"{_VECTORS}, group int", *bounds, group_of)
-    tiles = _tiles(queries, routed, group_of, counts, settings)
+    tiles = clustered(_tiles(queries, routed, group_of, counts, settings), *_TILE)
     schema = "query_id long, vec_id long, score long"
-    found = map_batches(clustered(tiles, *_TILE), voronoi.search_tiles, schema, *bounds, k, skip_own)
+    found = map_batches(tiles, voronoi.search_tiles, schema, *bounds, k, skip_own)
     rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
     return found.select("query_id", rank.alias("rank"), "vec_id", "score").where(F.col("rank") <= k)
 
 
 def _usable(df: DataFrame, id_column: str, vector_column: str) -> DataFrame:
     rows = df.selectExpr(
-        f"bigint({quote(id_column)}) AS id", f"CAST({quote(vector_column)} AS array<long>) AS vector"
+        f"bigint({quote(id_column)}) AS id",
+        f"CAST({quote(vector_column)} AS array<long>) AS vector",
     )
     rows = rows.where("id IS NOT NULL AND forall(vector, x -> x IS NOT NULL)")
     return rows.groupBy("id").agg(F.min("vector").alias("vector"))
@@ -144,13 +146,17 @@ def _tiles(
     n_shares = np.ceil(n_queries / settings.tile_queries).astype(int).tolist()
     n_routed = dict(routed.groupBy("group").count().collect())
     n_blocks = [-(-n_routed.get(group, 1) // settings.tile_rows) for group in range(len(n_shares))]
-    shares, blocks = (F.lit(np.array(sizes, np.int32))[F.col("group")] for sizes in (n_shares, n_blocks))
-    queries = queries.withColumn("group", F.lit(group_of.astype(np.int32))[F.col("cell")])
+    shares, blocks = _by("group", n_shares), _by("group", n_blocks)
+    queries = queries.withColumn("group", _by("cell", group_of))
     queries = queries.withColumn("share", _one_of(shares)).withColumn("block", _each_of(blocks))
     routed = routed.withColumn("share", _each_of(shares)).withColumn("block", _one_of(blocks))
     return queries.drop("offset").unionByName(routed.withColumn("cell", F.lit(-1)))
 
 
+def _by(column: str, values: Sequence[int]) -> Column:
+    return F.lit(np.array(values, np.int32))[F.col(column)]
+
+
 def _one_of(count: Column) -> Column:
     return F.pmod(F.hash("id"), count)
 

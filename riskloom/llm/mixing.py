@@ -22,6 +22,7 @@ Weights = Callable[[Sequence[Source]], Sequence[float]]
 
 _DOCUMENT = ["doc_id", "variant"]
 _SEGMENT = ["slot", "position", "epoch", "first_word", "n_words"]
+_REPORT = ["doc_id", "size", "source_size", "target", "taken", "source"]
 
 
 def repeating_weights(*pattern: float) -> Weights:
@@ -70,8 +71,8 @@ def mix_sources(docs: DataFrame, settings: MixSettings = MixSettings()) -> Mix:
     Rows that are equal in id, source and text count once; rows without an id are left out. More
     than ``MAX_SOURCES`` sources are an error.
     """
-    counted = map_texts(_identified(docs), [*_DOCUMENT, "source"], schedule.count_words, "size long")
-    sizes = store(counted.distinct())
+    keys = [*_DOCUMENT, "source"]
+    sizes = store(map_texts(_identified(docs), keys, schedule.count_words, "size long").distinct())
     sources, n_blocks = _plan_sources(sizes, settings)
     sizes = look_up(sizes.withColumn("name", F.array("source")), sources, ["name"]).drop("name")
 
@@ -85,12 +86,13 @@ def mix_sources(docs: DataFrame, settings: MixSettings = MixSettings()) -> Mix:
 
     taken = segments.groupBy(*_DOCUMENT).agg(F.sum("n_words").alias("taken"))
     documents = sizes.join(taken, _DOCUMENT, "left").fillna(0, ["taken"])
-    return Mix(segments, documents.select("doc_id", "size", "source_size", "target", "taken", "source"))
+    return Mix(segments, documents.select(*_REPORT))
 
 
 def mixed_texts(docs: DataFrame, mix: Mix) -> DataFrame:
     """The segments of a mix of ``docs`` with their ``text``; read them by slot and position."""
-    wanted = mix.segments.groupBy(*_DOCUMENT).agg(F.collect_list(F.struct(*_SEGMENT)).alias("segments"))
+    segments = F.collect_list(F.struct(*_SEGMENT)).alias("segments")
+    wanted = mix.segments.groupBy(*_DOCUMENT).agg(segments)
     located = attach(_identified(docs), store(wanted), _DOCUMENT).drop("variant")
     schema = ", ".join(["doc_id long, source string", *(f"{name} long" for name in _SEGMENT)])
     texts = map_batches(located, schedule.cut_segments, f"{schema}, text string")
@@ -148,11 +150,12 @@ def _shuffled_blocks(sizes: DataFrame, settings: MixSettings) -> DataFrame:
     )
     stream = running_totals(passes, ["source_no"], F.struct("epoch", "draw", *_DOCUMENT), ["size"])
     length = settings.block_words
+    blocks = f"explode(sequence(opens DIV {length}, (closes - 1) DIV {length}))"
     return (
         stream.withColumn("opens", F.expr("running_size - size"))
         .withColumn("closes", F.least("running_size", "quota"))
         .where("opens < closes")
-        .withColumn("block", F.expr(f"explode(sequence(opens DIV {length}, (closes - 1) DIV {length}))"))
+        .withColumn("block", F.expr(blocks))
         .withColumn("position", F.expr(f"greatest(opens - block * {length}, 0)"))
         .withColumn("first_word", F.expr(f"greatest(block * {length} - opens, 0)"))
         .withColumn("n_words", F.expr(f"least(closes - block * {length}, {length}) - position"))

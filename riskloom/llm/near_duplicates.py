@@ -103,7 +103,9 @@ def _exact_copies(sketches: DataFrame) -> DataFrame:
 def _shared_buckets(sketches: DataFrame) -> DataFrame:
     """The members of the buckets that have several, each with its bucket's smallest id."""
     members = sketches.select("doc_id", "weight", F.explode("buckets").alias("bucket"))
-    buckets = members.groupBy("bucket").agg(F.min("doc_id").alias("leader"), F.count("*").alias("n"))
+    buckets = members.groupBy("bucket").agg(
+        F.min("doc_id").alias("leader"), F.count("*").alias("n")
+    )
     return store(look_up(members, store(buckets.where("n > 1").drop("n")), ["bucket"]))
 
 
@@ -171,7 +173,7 @@ def _tiles_around_leaders(members: DataFrame, settings: NearDuplicateSettings) -
         .agg(F.min("leader").alias("leader"), F.max("weight").alias("weight"))
     )
     blocks, sizes = _cut_into_blocks(store(followers), ["leader"], settings)
-    leaders = sizes.select("leader", _all_blocks("n_blocks").alias("block"))
+    leaders = sizes.select("leader", F.expr("explode(sequence(0L, n_blocks - 1)) AS block"))
     tile = F.xxhash64("leader", "block").alias("tile")
     return blocks.select(tile, "doc_id").union(leaders.select(tile, "leader"))
 
@@ -208,10 +210,6 @@ def _cut_into_blocks(
     return look_up(documents, sizes, keys).withColumn("block", block), sizes
 
 
-def _all_blocks(count: str):
-    return F.explode(F.sequence(F.lit(0).cast("long"), F.col(count) - 1))
-
-
 def _verified_links(
     texts: DataFrame, tiles: DataFrame, settings: NearDuplicateSettings
 ) -> DataFrame:

@@ -6,6 +6,7 @@ from itertools import chain
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -48,7 +49,7 @@ def find_personal_data(docs: DataFrame, tagger: Parameters | None = None) -> Dat
     a label from one mention to all similar ones, so "Dr Okafor" also marks a bare "Okafor" pages
     away. Spans are ordered by kind as listed here, then by start, and may overlap across kinds.
 
-    Null and empty texts have no spans. Repeated rows and rows without an id are read like any other.
+    Null and empty texts have no spans. Repeated rows and rows without an id are read as usual.
     """
     schema = "spans array<struct<kind: string, start: long, end: long>>"
     return map_texts(docs, [doc_id()], pii_spans.spans_of, schema, _shared(docs, tagger))
@@ -60,15 +61,16 @@ def redact_personal_data(docs: DataFrame, tagger: Parameters | None = None) -> D
     A null text stays null. A column ``n_chars`` is brought up to date where the text changed.
     """
     others = {f"_{place}": name for place, name in enumerate(docs.columns) if name != "text"}
-    carry = [*(F.col(quote(name)).alias(alias) for alias, name in others.items()), F.length("text").alias("was")]
+    carry = [F.col(quote(name)).alias(alias) for alias, name in others.items()]
+    carry.append(F.length("text").alias("was"))
     result = map_texts(docs, carry, pii_spans.redacted, "text string", _shared(docs, tagger))
     columns = {name: F.col(alias) for alias, name in others.items()}
     columns["text"] = F.when(F.col("was").isNotNull(), F.col("text"))
     if "n_chars" in columns:
         length = F.length("text").cast(docs.schema["n_chars"].dataType)
-        columns["n_chars"] = F.when(F.length("text") != F.col("was"), length).otherwise(columns["n_chars"])
+        columns["n_chars"] = F.when(length != F.col("was"), length).otherwise(columns["n_chars"])
     return result.select(*(columns[name].alias(name) for name in docs.columns))
 
 
-def _shared(docs: DataFrame, tagger: Parameters | None):
+def _shared(docs: DataFrame, tagger: Parameters | None) -> Broadcast:
     return docs.sparkSession.sparkContext.broadcast(tagger or default_tagger())

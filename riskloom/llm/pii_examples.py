@@ -15,7 +15,17 @@ CUES = {
         *("Mr", "Mr.", "Mrs", "Mrs.", "Ms", "Ms.", "Dr", "Dr.", "Prof.", "Dear", "my name is"),
         *("Monsieur", "Madame", "Herr", "Frau", "mein Name ist", "Señor", "Señora", "me llamo"),
     ),
-    "phone": ("phone", "phone:", "call", "Tel.", "fax", "mobile", "téléphone", "Telefon", "teléfono"),
+    "phone": (
+        "phone",
+        "phone:",
+        "call",
+        "Tel.",
+        "fax",
+        "mobile",
+        "téléphone",
+        "Telefon",
+        "teléfono",
+    ),
     "card": ("card", "card:", "Visa", "carte", "Karte", "tarjeta"),
     "email": ("email", "email:", "contact"),
     "ip": ("IP", "host", "address"),
@@ -23,7 +33,13 @@ CUES = {
 
 # In a form, # is a digit, x a hexadecimal digit, b a number up to 255 and w a word.
 FORMS = {
-    "phone": ("+# (###) ###-####", "(###) ###-####", "###-###-####", "+## ### ### ####", "+###########"),
+    "phone": (
+        "+# (###) ###-####",
+        "(###) ###-####",
+        "###-###-####",
+        "+## ### ### ####",
+        "+###########",
+    ),
     "card": ("################", "#### #### #### ####", "####-####-####-####", "####-######-#####"),
     "email": ("w@w.w", "w.w@w.w", "w.##@w#.w.w", "w##@w.w", "w_w@w-w.w", "w-w@w.w.w"),
     "ip": ("b.b.b.b", "b.b.b.b", "xxxx:xxxx:xxxx:xxxx:xxxx:xxxx:xxxx:xxxx"),
@@ -40,6 +56,7 @@ LOOK_ALIKES = (
 # On their own, the words of longer cues announce nothing.
 _CUE_PARTS = [word for cues in CUES.values() for cue in cues if " " in cue for word in cue.split()]
 _PASSAGE_WORDS = 40
+_USUAL_GAPS = [" "] * 8 + [", ", ". ", "\n"]
 _N_MENTIONS = (0, 0, 0, 0, 1, 1, 2, 3, 5, 12)
 
 
@@ -51,9 +68,11 @@ class Example(NamedTuple):
 
 
 def made_up_examples(n_examples: int, seed: int = 0) -> list[Example]:
-    """Passages of random words, with entities, their repeated mentions and look-alikes among them."""
+    """Passages of random words, with entities, their repeated mentions and look-alikes."""
     draw = random.Random(seed)
-    words = ["".join(draw.choices(string.ascii_lowercase, k=draw.randint(1, 9))) for _ in range(3000)]
+    words = [
+        "".join(draw.choices(string.ascii_lowercase, k=draw.randint(1, 9))) for _ in range(3000)
+    ]
     words += [word.lower() for word in _CUE_PARTS] * 30
     return [_Passage(draw, words).example() for _ in range(n_examples)]
 
@@ -79,7 +98,7 @@ class _Passage:
         """Join the phrases, now and then in capitals or with symbols between the words."""
         style = str.upper if self._shouts else str
         clutter = self._draw.choice(string.punctuation.replace("+", "").replace("(", ""))
-        gaps = self._draw.choice([[f"{clutter * 2} "], [f" {clutter} "], *[[" "] * 8 + [", ", ". ", "\n"]] * 8])
+        gaps = self._draw.choice([[f"{clutter * 2} "], [f" {clutter} "], *[_USUAL_GAPS] * 8])
         text, spans = "", []
         for phrase in self._phrases:
             for piece, kind in phrase:
@@ -135,4 +154,5 @@ class _Passage:
         cue = self._draw.choice(self._draw.choice(list(CUES.values())))
         numbers = [self._filled(form) for form in self._draw.choices(LOOK_ALIKES, k=4)]
         idle_cue = [(f"{cue} {'1' if self._shouts else self._draw.choice(self._words)}", None)]
-        return [idle_cue, *([(number, None)] for number in numbers), *self._mentions(numbers[:1], None)]
+        singles = [[(number, None)] for number in numbers]
+        return [idle_cue, *singles, *self._mentions(numbers[:1], None)]

@@ -35,8 +35,8 @@ def grade_quality(
 
     Returns ``doc_id``, ``expected_grade``, ``tails`` (the probabilities of at least grade 1, 2 and
     so on), ``tail_probability`` (of at least ``min_grade``), and ``keep``: whether that reaches
-    ``min_probability``; a tie is kept. A null text is graded as an empty one. Repeated rows and rows
-    without an id are graded like any other.
+    ``min_probability``; a tie is kept. A null text is graded as an empty one. Repeated rows and
+    rows without an id are graded like any other.
     """
     if not 1 <= min_grade <= len(model["thresholds"]):
         raise ValueError("min_grade must be a grade of the scale, other than the lowest")

@@ -14,6 +14,7 @@ from riskloom.llm.personal_data import find_personal_data
 from riskloom.llm.quality import fit_quality, grade_quality
 from riskloom.llm.repeated_passages import remove_repeated_passages
 from riskloom.llm.secret_scan import BASE_RULES, BlobLedger
+from riskloom.llm.token_rollups import TokenRollup, inserted, load_vocabularies
 from riskloom.llm.toxicity import DEFAULT_THRESHOLD, judge_toxicity
 from riskloom.llm.training_sample import is_held_out
 
@@ -44,7 +45,9 @@ def near_duplicate_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     return near_duplicate_classes(read_table(spark, data_dir, "documents"))
 
 
-def document_secrets(spark: SparkSession, data_dir: str, ledger_dir: str | None = None) -> DataFrame:
+def document_secrets(
+    spark: SparkSession, data_dir: str, ledger_dir: str | None = None
+) -> DataFrame:
     """Per document, the counts and a digest of the base rules' findings, and all findings.
 
     With the same ``ledger_dir`` as before, only new texts and changed rules are scanned.
@@ -67,7 +70,7 @@ def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def repeated_passage_removal(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per document, how much goes with the 200-byte strings that repeat, and a digest of the rest."""
+    """Per document, what goes with the 200-byte strings that repeat, and a digest of the rest."""
     return remove_repeated_passages(read_table(spark, data_dir, "documents")).selectExpr(
         "doc_id",
         "n_bytes",
@@ -102,6 +105,20 @@ def document_personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
     return found.select("doc_id", *_span_report(F.col("spans"), BASE_KINDS))
 
 
+def add_token_counts(
+    spark: SparkSession,
+    data_dir: str,
+    rollup_dir: str,
+    batch_id: str,
+    tokenizer_dir: str | None = None,
+) -> DataFrame:
+    """Add the folder's documents to the token totals in ``rollup_dir``, once per ``batch_id``."""
+    rollup = TokenRollup(spark, rollup_dir)
+    changes = inserted(read_table(spark, data_dir, "documents"))
+    rollup.commit(batch_id, changes, load_vocabularies(folder=tokenizer_dir))
+    return rollup.totals()
+
+
 def _held_out() -> Column:
     return is_held_out().alias("held_out")
 

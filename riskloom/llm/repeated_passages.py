@@ -13,7 +13,8 @@ MAX_BUCKET_PIECES = 2000
 _ROW = ["row_id", "row_check"]
 _RUN = ["bucket", "start", "n_suffixes", "lead"]
 _RUNS = "row_id long, row_check int, bucket long, start int, n_suffixes int, lead int"
-_RESULT = "doc_id long, n_bytes long, spans array<struct<start: int, end: int>>, kept binary, text string"
+_SPANS = "array<struct<start: int, end: int>>"
+_RESULT = f"doc_id long, n_bytes long, spans {_SPANS}, kept binary, text string"
 _SPLIT_FACTOR = 4
 
 

@@ -36,13 +36,13 @@ class Rule:
         return f"{self.kind}@{hashlib.sha256(repr(astuple(self)).encode()).hexdigest()[:12]}"
 
 
+_ASSIGNMENT = (
+    r"""(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)"""
+)
+
+# An assigned credential, a cloud access key id, and a long hexadecimal key.
 BASE_RULES = (
-    Rule(
-        "assign",
-        r"""(?i)(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""",
-        min_length=6,
-        group=2,
-    ),
+    Rule("assign", f"(?i){_ASSIGNMENT}", min_length=6, group=2),
     Rule("access", "AKIA[A-Z0-9]+", min_length=20, needs="AKIA"),
     Rule("hex", "[0-9a-f]{24,}"),
 )
@@ -92,15 +92,15 @@ class BlobLedger:
         """For every row, its ``keys`` (such as path and commit), ``blob_id`` and ``findings``.
 
         A ``text`` is scanned once per rule version, however many rows hold it and whenever they
-        come. Findings have ``kind``, ``start`` and ``end`` (code points, end exclusive) and span the
-        whole match. They are ordered by start, then as ``rules`` are.
+        come. Findings have ``kind``, ``start`` and ``end`` (code points, end exclusive) and span
+        the whole match. They are ordered by start, then as ``rules`` are.
 
         A null text is the empty one and has no findings. Keys may be null or repeated.
         """
         if not rules or len({rule.version for rule in rules}) < len(rules):
             raise ValueError("give at least one rule, and none of them twice")
         rows = versions.select(F.struct(*map(quote, keys)).alias("path"), whole_text())
-        rows = rows.withColumns({"blob": F.unhex(F.sha2("text", 256)), "holder": F.xxhash64("path")})
+        rows = rows.selectExpr("*", "unhex(sha2(text, 256)) AS blob", "xxhash64(path) AS holder")
         paths = store(rows.drop("text"))
         blobs = store(self._blobs(paths, rules))
         unseen = blobs.where("size(rules) > 0")
@@ -135,7 +135,8 @@ class BlobLedger:
         findings = F.transform(
             ordered, lambda hit: F.struct(F.element_at(kinds, hit.place), hit.start, hit.end)
         )
-        return hits.where("place > 0").groupBy("blob").agg(findings.cast(_FINDINGS).alias("findings"))
+        current = hits.where("place > 0").groupBy("blob")
+        return current.agg(findings.cast(_FINDINGS).alias("findings"))
 
 
 def _versions(rules: Sequence[Rule]) -> Column:

@@ -97,7 +97,9 @@ class TokenRollup:
         """The ``batch_id`` of every batch in the totals."""
         return self._read("batches", _BATCHES)
 
-    def commit(self, batch_id: str | int, changes: DataFrame, vocabularies: Sequence[Vocabulary]) -> bool:
+    def commit(
+        self, batch_id: str | int, changes: DataFrame, vocabularies: Sequence[Vocabulary]
+    ) -> bool:
         """Apply any union of ``inserted``, ``deleted`` and ``revised`` rows, unless that was done.
 
         Returns whether the batch was new. To take on a tokenizer, insert the corpus with it alone.
@@ -126,8 +128,9 @@ class TokenRollup:
 
 
 def _deltas(changes: DataFrame, vocabularies: Sequence[Vocabulary]) -> DataFrame:
-    files = {vocabulary.version: (vocabulary.kind, vocabulary.content) for vocabulary in vocabularies}
+    files = {version: (kind, content) for version, kind, content in vocabularies}
     shared = changes.sparkSession.sparkContext.broadcast(files)
     schema = "source string, lang string, sign long, tokenizer string, n_tokens long, n_bytes long"
-    counts = map_batches(changes.select("source", "lang", "sign", "text"), count_tokens, schema, shared)
+    rows = changes.select("source", "lang", "sign", "text")
+    counts = map_batches(rows, count_tokens, schema, shared)
     return counts.selectExpr(*KEYS, "sign", "sign * n_tokens", "sign * n_bytes")

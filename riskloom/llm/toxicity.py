@@ -37,7 +37,7 @@ def score_toxicity(docs: DataFrame, model: Parameters) -> DataFrame:
 
 
 def language_thresholds(scores: DataFrame, labels: DataFrame, inertia: float = 10.0) -> DataFrame:
-    """Per ``lang`` with labels, the ``threshold`` that misjudges the fewest of all its labelled rows.
+    """Per ``lang``, the ``threshold`` that misjudges the fewest of all its labelled rows.
 
     Moving a threshold from one half to 0 or 1 must save half of ``inertia`` errors, so a language
     with few labels stays near one half. Thresholds are hundredths. The null language is one too.
@@ -53,7 +53,9 @@ def language_thresholds(scores: DataFrame, labels: DataFrame, inertia: float = 1
     return errors.withColumn("place", place).where("place = 1").select("lang", "threshold")
 
 
-def judge_toxicity(docs: DataFrame, labels: DataFrame, model: Parameters | None = None) -> DataFrame:
+def judge_toxicity(
+    docs: DataFrame, labels: DataFrame, model: Parameters | None = None
+) -> DataFrame:
     """``score_toxicity`` with each row's ``threshold`` and whether it is ``rejected``.
 
     Without ``model``, one is fitted first. A language without labels has the threshold one half.
@@ -61,7 +63,7 @@ def judge_toxicity(docs: DataFrame, labels: DataFrame, model: Parameters | None
     threshold is rejected.
     """
     scores = store(score_toxicity(docs, model or fit_toxicity(docs, labels)))
-    thresholds = language_thresholds(scores, labels).select(F.array("lang").alias("key"), "threshold")
+    thresholds = language_thresholds(scores, labels).selectExpr("array(lang) AS key", "threshold")
     judged = look_up(scores.withColumn("key", F.array("lang")), store(thresholds), ["key"], "left")
     judged = judged.drop("key").fillna(DEFAULT_THRESHOLD, ["threshold"])
     return judged.withColumn("rejected", F.col("score") >= F.col("threshold"))

@@ -28,12 +28,16 @@ def test_digests_cover_the_base_spans_only(spark, documents, tmp_path):
 
 def test_toxicity_scores_ignore_held_out_labels_languages_and_sources(spark, tiny_dir, tmp_path):
     labels, docs = (queries.read_table(spark, tiny_dir, name) for name in ("labels", "documents"))
-    flipped = labels.selectExpr("doc_id", "IF(crc32(string(doc_id)) % 5 = 0, 1 - toxic, toxic) AS toxic")
+    flipped = labels.selectExpr(
+        "doc_id", "IF(crc32(string(doc_id)) % 5 = 0, 1 - toxic, toxic) AS toxic"
+    )
     flipped.write.parquet(str(tmp_path / "labels.parquet"))
     docs.selectExpr("doc_id", "text", "'xx' AS lang").repartition(2).write.parquet(
         str(tmp_path / "documents.parquet")
     )
-    given, altered = (by_key(queries.document_toxicity(spark, d), "doc_id") for d in (tiny_dir, tmp_path))
+    given, altered = (
+        by_key(queries.document_toxicity(spark, d), "doc_id") for d in (tiny_dir, tmp_path)
+    )
     assert len(given) == docs.count()
     for key, row in given.items():
         assert abs(row.score - altered[key].score) < 1e-6 and row.predicted == (row.score >= 0.5)
@@ -42,7 +46,9 @@ def test_toxicity_scores_ignore_held_out_labels_languages_and_sources(spark, tin
 
 def test_quality_keeps_the_good_held_out_documents(spark, data_root):
     folder = str(data_root / "sf0.01")
-    judged = queries.document_quality(spark, folder).join(queries.read_table(spark, folder, "labels"), "doc_id")
+    judged = queries.document_quality(spark, folder).join(
+        queries.read_table(spark, folder, "labels"), "doc_id"
+    )
     assert judged.where("held_out").selectExpr("avg(int(int(keep) = quality))").first()[0] > 0.95
 
 
@@ -54,7 +60,9 @@ def test_every_stage_of_the_pipeline_takes_effect(spark, documents, table, tmp_p
     texts = [*clean, f"{prose(50, 302)} jo@mail.example", *toxic, *others]
     tables = {
         "documents": documents(texts, ["web", "books"]),
-        "labels": table("doc_id long, toxic int", [(n, int("blarg" in t)) for n, t in enumerate(texts)]),
+        "labels": table(
+            "doc_id long, toxic int", [(n, int("blarg" in t)) for n, t in enumerate(texts)]
+        ),
         "benchmark": table("item_id long, text string", [(1, prose(40, 301))]),
     }
     for name, rows in tables.items():

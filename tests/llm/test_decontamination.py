@@ -58,9 +58,13 @@ def test_verbatim_edited_and_partial_copies(documents, table, block_bytes):
         *[other] * 30,
     ]
     clean = [" ".join(parts[:6]), " ".join(reversed(parts)), ""]
-    texts = [f"😀 {prose(50, 10 + n)} {text} {prose(50, 90 + n)}" for n, text in enumerate(copies + clean)]
+    texts = [
+        f"😀 {prose(50, 10 + n)} {text} {prose(50, 90 + n)}" for n, text in enumerate(copies + clean)
+    ]
     benchmark = table(ITEMS, [(7, item), (8, other), (9, prose(25, 4))])
-    report = contamination_report(documents(texts), benchmark, LeakSettings(block_bytes=block_bytes))
+    report = contamination_report(
+        documents(texts), benchmark, LeakSettings(block_bytes=block_bytes)
+    )
     rows = by_key(report, "doc_id")
     assert [rows[n].contaminated for n in range(len(texts))] == [True] * len(copies) + [False] * 3
     assert texts[0][rows[0].start : rows[0].end] == item
@@ -70,7 +74,15 @@ def test_verbatim_edited_and_partial_copies(documents, table, block_bytes):
 
 def test_awkward_rows_and_items(awkward, table):
     ending = " ".join(words(120_000, 1)[-20:])
-    items = [(1, None), (2, ""), (3, "ka"), (None, ending), (None, ending), (4, prose(70, 3)), (5, prose(50, 5))]
+    items = [
+        (1, None),
+        (2, ""),
+        (3, "ka"),
+        (None, ending),
+        (None, ending),
+        (4, prose(70, 3)),
+        (5, prose(50, 5)),
+    ]
     kept = drop_contaminated(awkward, table(ITEMS, items))
     assert kept.columns == awkward.columns
     assert sorted(row.doc_id for row in kept.collect()) == [0, 1, 2, 4, 4, 5, 6]

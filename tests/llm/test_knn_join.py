@@ -17,7 +17,9 @@ VECTORS = "vec_id long, vector array<long>"
 def brute_force(queries: dict, data: dict, k: int) -> list[tuple]:
     rows = []
     for query, left in sorted(queries.items()):
-        scores = {key: sum(map(int.__mul__, left, right)) for key, right in data.items() if key != query}
+        scores = {
+            key: sum(map(int.__mul__, left, right)) for key, right in data.items() if key != query
+        }
         best = sorted(scores, key=lambda key: (-scores[key], key))[:k]
         rows += [(query, rank, key, scores[key]) for rank, key in enumerate(best, 1)]
     return rows
@@ -56,7 +58,9 @@ def test_nulls_repeats_uneven_lengths_and_huge_components(table):
     usable = {1: [2**31, 1], 2: [2**31 + 1], 3: [], 4: [-3, 5, 7]}
     rows = [*usable.items(), (1, [2**31, 1]), (None, [1]), (5, None), (6, [1, None])]
     vectors = table(VECTORS, rows).coalesce(1).selectExpr("*", "0 AS id", "0 AS cell", "0 AS score")
-    assert sorted(map(tuple, knn_join(vectors, vectors, 5).collect())) == brute_force(usable, usable, 5)
+    assert sorted(
+        map(tuple, knn_join(vectors, vectors, 5).collect())
+    ) == brute_force(usable, usable, 5)
 
 
 def test_no_data_gives_no_rows(table):

@@ -46,7 +46,9 @@ def test_blocks_are_full_and_give_the_texts_back(documents, as_if_large):
     targets = {row.source: row.target for row in rows}
     assert given == {source: round(target) for source, target in targets.items()}
     assert sum(targets.values()) == pytest.approx(1.5 * len(" ".join(texts).split()))
-    assert all(r.taken == len(passes[r.doc_id, 0] + passes[r.doc_id, 1]) <= 2 * r.size for r in rows)
+    assert all(
+        r.taken == len(passes[r.doc_id, 0] + passes[r.doc_id, 1]) <= 2 * r.size for r in rows
+    )
     again = mix_sources(docs.repartition(3), MixSettings(block_words=50))
     assert Counter(again.segments.collect()) == Counter(mix.segments.collect())
 

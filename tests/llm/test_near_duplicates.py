@@ -20,7 +20,9 @@ from tests.llm.texts import edited, prose, words
 
 def bag(text: str) -> Counter:
     parts = text.lower().split()
-    return Counter(tuple(parts[at : at + 5]) for at in range(max(len(parts) - 4, min(len(parts), 1))))
+    return Counter(
+        tuple(parts[at : at + 5]) for at in range(max(len(parts) - 4, min(len(parts), 1)))
+    )
 
 
 def brute_force(texts: list[str]) -> dict[int, int]:
@@ -51,7 +53,14 @@ def test_a_signature_does_not_depend_on_the_rest_of_its_batch():
 
 
 def test_overlaps_count_repeats():
-    texts = ["a b c d e " * 3, "a b c d e " * 900, prose(3000, 1), edited(prose(3000, 1), 9, 1), "a", ""]
+    texts = [
+        "a b c d e " * 3,
+        "a b c d e " * 900,
+        prose(3000, 1),
+        edited(prose(3000, 1), 9, 1),
+        "a",
+        "",
+    ]
     expected = [[(bag(left) & bag(right)).total() for right in texts] for left in texts]
     assert overlaps(shingle_bags(pa.array(texts), 5)).tolist() == expected
 
@@ -85,7 +94,9 @@ def test_crowds_that_share_mere_boilerplate_need_no_comparisons(documents, monke
 def test_awkward_rows(awkward):
     kept = drop_near_duplicates(awkward)
     assert kept.columns == awkward.columns
-    assert Counter(row.doc_id for row in kept.select("doc_id").collect()) == Counter([0, 3, 4, 5, 6, None])
+    assert Counter(
+        row.doc_id for row in kept.select("doc_id").collect()
+    ) == Counter([0, 3, 4, 5, 6, None])
 
 
 def test_an_empty_table(documents):

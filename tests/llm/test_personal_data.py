@@ -25,7 +25,10 @@ def found(text: str, tagger: dict | None = None) -> list[tuple[str, str]]:
     "text, expected",
     [
         ("a@b.c_d@e.f or x@y", [("email", "a@b.c"), ("email", "_d@e.f")]),
-        ("10.0.0.255 1.2.3.256 999.1.2.3.4 0001.2.3.4", [("ip", "10.0.0.255"), ("ip", "0001.2.3.4")]),
+        (
+            "10.0.0.255 1.2.3.256 999.1.2.3.4 0001.2.3.4",
+            [("ip", "10.0.0.255"), ("ip", "0001.2.3.4")],
+        ),
         ("4111 1111-1111 1111, 4111111111111112", [("card", "4111 1111-1111 1111")]),
         ("4111111111111111 0000", []),
         ("+1 (212) 555-0147. +1234567, +1234567890123457", [("phone", "+1 (212) 555-0147")]),
@@ -36,10 +39,14 @@ def test_failing_matches_are_dropped_without_retries(text, expected):
 
 
 @settings(deadline=None, max_examples=300)
-@given(st.lists(st.sampled_from(["a", "@", ".", "1", "0.0.", "00000000", "+", " ", "-", "é", "b.c"])))
+@given(
+    st.lists(st.sampled_from(["a", "@", ".", "1", "0.0.", "00000000", "+", " ", "-", "é", "b.c"]))
+)
 def test_skipping_runs_changes_no_match(parts):
     text = "".join(parts)
-    plain = [(p.kind, *m.span()) for p in PATTERNS for m in re.finditer(p.form, text) if p.check(m[0])]
+    plain = [
+        (p.kind, *m.span()) for p in PATTERNS for m in re.finditer(p.form, text) if p.check(m[0])
+    ]
     assert pattern_spans(text) == plain
 
 
@@ -47,7 +54,10 @@ def test_long_runs_take_linear_time():
     assert pattern_spans("a" * 300_000 + " @ " + "7" * 300_000 + ".1.1.1") == []
 
 
-@pytest.mark.parametrize("left, right, tolerance", [([0, 1, 3, 2], [1, 2, 4, 4], 1e-3), ([0, 1, 2, 0], [1, 2, 3, 3], 0.02)])
+@pytest.mark.parametrize(
+    "left, right, tolerance",
+    [([0, 1, 3, 2], [1, 2, 4, 4], 1e-3), ([0, 1, 2, 0], [1, 2, 3, 3], 0.02)],
+)
 def test_marginals_against_summing_over_all_labellings(left, right, tolerance):
     draw = np.random.default_rng(0).normal
     scores, model = draw(size=(3, 5)), {"chain": draw(size=(3, 3)), "skip": 2 * np.eye(3)}
@@ -55,12 +65,15 @@ def test_marginals_against_summing_over_all_labellings(left, right, tolerance):
     for labels in product(range(3), repeat=5):
         pairs = sum(t[labels[a], labels[b]] for t, a, b in zip(tables, left, right, strict=True))
         expected[labels, range(5)] += np.exp(scores[labels, range(5)].sum() + pairs)
-    marginals, *_ = skip_chain.propagate(scores, skip_chain.Graph(np.array(left), np.array(right), 3), model)
+    marginals, *_ = skip_chain.propagate(
+        scores, skip_chain.Graph(np.array(left), np.array(right), 3), model
+    )
     assert marginals == pytest.approx(expected / expected.sum(axis=0), abs=tolerance)
 
 
 def test_skip_edges_carry_a_name_to_distant_mentions():
-    text = f"we met Dr. Amara Okafor in Lisbon {prose(3000, 1)}. Okafor left Lisbon and OKAFOR's bag"
+    pages = prose(3000, 1)
+    text = f"we met Dr. Amara Okafor in Lisbon {pages}. Okafor left Lisbon and OKAFOR's bag"
     assert found(text) == [("name", "Amara Okafor"), ("name", "Okafor"), ("name", "OKAFOR's")]
     chain_only = default_tagger() | {"skip": np.zeros_like(default_tagger()["skip"])}
     assert not {("name", "Okafor"), ("name", "OKAFOR's")} & set(found(text, chain_only))
@@ -68,17 +81,30 @@ def test_skip_edges_carry_a_name_to_distant_mentions():
 
 
 def test_labels_do_not_cross_documents():
-    [spans] = pii_spans.spans_of(pa.array(["ask Mrs Okafor or Mr", "Okafor is a town"]), default_tagger())
+    [spans] = pii_spans.spans_of(
+        pa.array(["ask Mrs Okafor or Mr", "Okafor is a town"]), default_tagger()
+    )
     assert spans == [[("name", 8, 14)], []]
 
 
 def test_held_out_passages():
     examples = made_up_examples(200, seed=99)
-    texts, labels, starts, ends = skip_chain.find_entities(pa.array([e.text for e in examples]), default_tagger())
+    texts, labels, starts, ends = skip_chain.find_entities(
+        pa.array([e.text for e in examples]), default_tagger()
+    )
     kinds = [pii_spans.KINDS[label - 1] for label in labels]
-    tagged = {(t, k, at) for t, k, a, b in zip(texts, kinds, starts, ends, strict=True) for at in range(a, b)}
-    truth = {(t, k, at) for t, e in enumerate(examples) for k, a, b in e.spans for at in range(a, b)}
-    tagged, truth = ({(t, k, at) for t, k, at in some if examples[t].text[at].isalnum()} for some in (tagged, truth))
+    tagged = {
+        (t, k, at)
+        for t, k, a, b in zip(texts, kinds, starts, ends, strict=True)
+        for at in range(a, b)
+    }
+    truth = {
+        (t, k, at) for t, e in enumerate(examples) for k, a, b in e.spans for at in range(a, b)
+    }
+    tagged, truth = (
+        {(t, k, at) for t, k, at in some if examples[t].text[at].isalnum()}
+        for some in (tagged, truth)
+    )
     assert len(tagged & truth) >= 0.97 * max(len(tagged), len(truth))
 
 
@@ -86,7 +112,11 @@ def test_spans_and_redaction(documents):
     text = "😀 write to jo@mail.example or call 5550123456 in 2021, version 2.0; I said 5550123456"
     docs = documents([text, f"{prose(100_000, 1)} 4111111111111112"])
     first, long = (row.spans for row in find_personal_data(docs).orderBy("doc_id").collect())
-    assert [tuple(span) for span in first] == [("email", 11, 26), ("phone_like", 35, 45), ("phone_like", 75, 85)]
+    assert [tuple(span) for span in first] == [
+        ("email", 11, 26),
+        ("phone_like", 35, 45),
+        ("phone_like", 75, 85),
+    ]
     assert [span.kind for span in long] == ["card_like"]
     row = redact_personal_data(docs).where("doc_id = 0").first()
     assert row.text == "😀 write to [EMAIL] or call [PHONE] in 2021, version 2.0; I said [PHONE]"

@@ -15,7 +15,9 @@ RATINGS = "doc_id long, label int"
 def spoiled(seed: int) -> str:
     """Prose that is corrupted for the test, the more the lower its grade ``seed % 4``."""
     n_spoiled = (60, 25, 6, 0)[seed % 4]
-    return " ".join(f"{word}$$" if at < n_spoiled else word for at, word in enumerate(words(60, seed)))
+    return " ".join(
+        f"{word}$$" if at < n_spoiled else word for at, word in enumerate(words(60, seed))
+    )
 
 
 def test_gradients_match_finite_differences():

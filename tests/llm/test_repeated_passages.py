@@ -14,7 +14,9 @@ from tests.llm.texts import awkward_rows, edited, prose
 
 def brute_force(rows: list[tuple], window: int) -> Counter:
     texts = [(key, (text or "").encode()) for key, text, *_ in rows]
-    counts = Counter(raw[at : at + window] for _, raw in texts for at in range(len(raw) - window + 1))
+    counts = Counter(
+        raw[at : at + window] for _, raw in texts for at in range(len(raw) - window + 1)
+    )
     results = Counter()
     for key, raw in texts:
         gone = np.zeros(len(raw), bool)
@@ -33,7 +35,10 @@ def outcome(result) -> Counter:
 
 
 @settings(deadline=None, max_examples=200)
-@given(st.lists(st.sampled_from([b"\0" * 19, b"ab" * 11, b"\xff", b"a", b"b"]), max_size=30), st.integers(1, 50))
+@given(
+    st.lists(st.sampled_from([b"\0" * 19, b"ab" * 11, b"\xff", b"a", b"b"]), max_size=30),
+    st.integers(1, 50),
+)
 def test_the_sort_orders_suffixes_and_marks_ties(parts, depth):
     raw = b"".join(parts) + b"z" * depth
     starts = np.arange(len(raw) - depth + 1)
@@ -56,13 +61,21 @@ def test_copies_overlaps_and_matches_at_the_limit(documents):
         "xyz" * 500,
         f"{prose(60, 4)} 1 {prose(9, 5)} 2 {prose(60, 4)}",
     ]
-    assert outcome(remove_repeated_passages(documents(texts))) == brute_force(list(enumerate(texts)), 200)
+    assert outcome(remove_repeated_passages(documents(texts))) == brute_force(
+        list(enumerate(texts)), 200
+    )
 
 
 def test_crowded_buckets_are_split_without_changing_the_result(documents):
     random = np.random.default_rng(0)
     texts = [
-        "".join([*random.choice(["a", "b"], 12), "one shared line of 30 letters", *random.choice(["a", "b"], 12)])
+        "".join(
+            [
+                *random.choice(["a", "b"], 12),
+                "one shared line of 30 letters",
+                *random.choice(["a", "b"], 12),
+            ]
+        )
         for _ in range(150)
     ]
     result = remove_repeated_passages(documents(texts), window=40, max_bucket_pieces=3)

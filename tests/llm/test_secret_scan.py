@@ -1,4 +1,4 @@
-"""The secret scan against Python's regular expressions. All credentials are made up for the tests."""
+"""The scan against Python's regular expressions. All credentials are made up for the tests."""
 
 import re
 from collections import Counter
@@ -38,14 +38,18 @@ def test_every_rule_and_its_positions_in_code_points(spark, documents):
     assert findings(BlobLedger(spark).scan(docs.union(docs))) == dict.fromkeys(
         enumerate(map(brute_force, TEXTS)), 2
     )
-    assert {kind for text in TEXTS for kind, _, _ in brute_force(text)} == {r.kind for r in DEFAULT_RULES}
+    assert {kind for text in TEXTS for kind, _, _ in brute_force(text)} == {
+        r.kind for r in DEFAULT_RULES
+    }
 
 
 def test_only_unseen_pairs_of_blob_and_rule_version_are_scanned(spark, table, tmp_path):
     def scan(rows, rules) -> int:
         ledger = BlobLedger(spark, str(tmp_path))
         found = findings(ledger.scan(table(HISTORY, rows).coalesce(1), ["path", "commit"], rules))
-        assert found == Counter((path, commit, brute_force(text, rules)) for path, commit, text in rows)
+        assert found == Counter(
+            (path, commit, brute_force(text, rules)) for path, commit, text in rows
+        )
         return ledger.entries().selectExpr("sum(size(rules))").first()[0]
 
     history = [("a.env", 1, TEXTS[0]), ("copy.env", 1, TEXTS[0]), ("a.env", 2, "cleaned")]
@@ -58,7 +62,9 @@ def test_only_unseen_pairs_of_blob_and_rule_version_are_scanned(spark, table, tm
 
 
 def test_awkward_rows(spark, awkward):
-    assert findings(BlobLedger(spark).scan(awkward)) == Counter((row[0], ()) for row in awkward_rows())
+    assert findings(BlobLedger(spark).scan(awkward)) == Counter(
+        (row[0], ()) for row in awkward_rows()
+    )
 
 
 def test_an_empty_table(spark, documents):

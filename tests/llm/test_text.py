@@ -42,15 +42,21 @@ def test_merged_intervals_cover_the_same_points_and_do_not_touch(intervals):
 
 
 def test_groups_are_joined_across_batches():
-    batches = [pa.record_batch({"key": pa.array(keys, pa.int64())}) for keys in ([1, 2], [2], [], [2, 3])]
-    assert [group["key"].to_pylist() for group in each_group(batches, "key")] == [[1], [2, 2, 2], [3]]
+    batches = [
+        pa.record_batch({"key": pa.array(keys, pa.int64())}) for keys in ([1, 2], [2], [], [2, 3])
+    ]
+    assert [
+        group["key"].to_pylist() for group in each_group(batches, "key")
+    ] == [[1], [2, 2, 2], [3]]
 
 
 def test_components_of_a_graph_too_large_for_one_task(table):
     path = random.Random(0).sample(range(100, 160), 60)
     edges = [*zip(path, path[1:], strict=False), *((7, leaf) for leaf in range(1, 30))]
     found = connected_components(table("a long, b long", edges).coalesce(2), edges_per_task=12)
-    assert dict(found.collect()) == dict.fromkeys(range(2, 30), 1) | dict.fromkeys(range(101, 160), 100)
+    assert dict(found.collect()) == dict.fromkeys(range(2, 30), 1) | dict.fromkeys(
+        range(101, 160), 100
+    )
 
 
 def test_only_measured_tables_are_broadcast(table, monkeypatch):

@@ -1,4 +1,4 @@
-"""Totals kept by changes against counting the final documents, and counts against the tokenizers."""
+"""Totals kept by changes against a full recount, and counts against the tokenizers."""
 
 import base64
 import os
@@ -27,8 +27,13 @@ def vocabularies():
 
 @pytest.fixture(scope="module")
 def encode(vocabularies):
-    ranks = {base64.b64decode(a): int(b) for a, b in map(bytes.split, vocabularies[0].content.splitlines())}
-    return tiktoken.Encoding("test", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={}).encode
+    ranks = {
+        base64.b64decode(a): int(b)
+        for a, b in map(bytes.split, vocabularies[0].content.splitlines())
+    }
+    return tiktoken.Encoding(
+        "test", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={}
+    ).encode
 
 
 @pytest.fixture(scope="module")
@@ -39,7 +44,9 @@ def counter(vocabularies):
 def recount(rows: list[tuple], encode) -> dict:
     totals = {}
     for _, text, lang, source, _ in rows:
-        counts = Counter(n_documents=1, n_tokens=len(encode(text or "")), n_bytes=len((text or "").encode()))
+        counts = Counter(
+            n_documents=1, n_tokens=len(encode(text or "")), n_bytes=len((text or "").encode())
+        )
         totals.setdefault((source, lang), Counter()).update(counts)
     return {key: tuple(counts.values()) for key, counts in totals.items()}
 
@@ -57,14 +64,20 @@ def test_counting_word_by_word_is_exact(counter, encode, texts):
 def test_the_other_file_formats(encode):
     same, pieces = load_vocabularies(["byte_bpe_50k.json", "piece_bpe_32k.model"])
     texts = ["Hello world", "", "a <|endoftext|> é"]
-    assert LOADERS[same.kind](same.content)(pa.array(texts)).tolist() == [len(encode(t)) for t in texts]
+    assert LOADERS[same.kind](same.content)(pa.array(texts)).tolist() == [
+        len(encode(t)) for t in texts
+    ]
     assert LOADERS[pieces.kind](pieces.content)(pa.array(texts[:2])).tolist() == [2, 0]
 
 
-def test_inserts_deletes_revisions_replays_and_a_failed_commit(spark, table, tmp_path, vocabularies, encode):
+def test_inserts_deletes_revisions_replays_and_a_failed_commit(
+    spark, table, tmp_path, vocabularies, encode
+):
     rows = [(n, prose(20 + n, n), "en", "old" if n == 0 else "web", None) for n in range(6)]
     rewritten = [(1, prose(90, 9), "de", "books", None)]
-    first, removed, before, after = (table(DOCUMENTS, r).coalesce(1) for r in (rows, rows[:1], rows[1:2], rewritten))
+    first, removed, before, after = (
+        table(DOCUMENTS, r).coalesce(1) for r in (rows, rows[:1], rows[1:2], rewritten)
+    )
     changes = deleted(removed).union(revised(before, after))
     rollup = TokenRollup(spark, str(tmp_path))
     assert rollup.commit(1, inserted(first), vocabularies)
@@ -74,7 +87,9 @@ def test_inserts_deletes_revisions_replays_and_a_failed_commit(spark, table, tmp
     assert totals_of(rollup) == recount(rows, encode)
 
     restarted = TokenRollup(spark, str(tmp_path))
-    assert [restarted.commit(batch, changes, vocabularies) for batch in (2, 2, 1)] == [True, False, False]
+    assert [
+        restarted.commit(batch, changes, vocabularies) for batch in (2, 2, 1)
+    ] == [True, False, False]
     assert totals_of(restarted) == recount(rows[2:] + rewritten, encode)
 
 
@@ -82,7 +97,9 @@ def test_each_tokenizer_version_has_its_own_totals(spark, documents):
     rollup, both = TokenRollup(spark), load_vocabularies()
     rollup.commit("all", inserted(documents(["Größenwahn " * 9])), both)
     tokens = dict(rollup.totals().select("tokenizer", "n_tokens").collect())
-    assert set(tokens) == {vocabulary.version for vocabulary in both} and len(set(tokens.values())) == 2
+    assert set(tokens) == {
+        vocabulary.version for vocabulary in both
+    } and len(set(tokens.values())) == 2
 
 
 def test_awkward_rows_after_an_empty_batch(spark, awkward, documents, vocabularies, encode):

@@ -58,12 +58,23 @@ def test_wide_filters_learn_word_order():
 
 def test_gradients_match_finite_differences():
     draw = np.random.default_rng(0).normal
-    net = {"filters": draw(size=(3, 2, 4)), "biases": draw(size=4), "output": draw(size=4), "prior": draw(size=1)}
+    net = {
+        "filters": draw(size=(3, 2, 4)),
+        "biases": draw(size=4),
+        "output": draw(size=4),
+        "prior": draw(size=1),
+    }
     vectors, starts, labels = draw(size=(15, 2)), np.array([0, 5, 12]), np.array([1, 0])
 
     def loss() -> float:
         pooled = [
-            np.max([np.einsum("wd,wdf->f", vectors[at : at + 3], net["filters"]) for at in range(a, b)], 0)
+            np.max(
+                [
+                    np.einsum("wd,wdf->f", vectors[at : at + 3], net["filters"])
+                    for at in range(a, b)
+                ],
+                0,
+            )
             for a, b in zip(starts, starts[1:], strict=False)
         ]
         logits = np.maximum(pooled + net["biases"], 0) @ net["output"] + net["prior"]
@@ -85,9 +96,17 @@ def test_the_sample_takes_whole_distinct_texts_within_its_bytes():
 
 
 def test_thresholds_move_only_where_enough_labels_say_so(table):
-    groups = [("de", 0.305, 1, 40), ("de", 0.1, 0, 40), (None, 0.705, 0, 40), (None, 1.0, 1, 9), ("fr", 0.2, 1, 1)]
+    groups = [
+        ("de", 0.305, 1, 40),
+        ("de", 0.1, 0, 40),
+        (None, 0.705, 0, 40),
+        (None, 1.0, 1, 9),
+        ("fr", 0.2, 1, 1),
+    ]
     rows = [(lang, score, label) for lang, score, label, count in groups for _ in range(count)]
-    scores = table("doc_id long, lang string, score double, label int", [(n, *r) for n, r in enumerate(rows)])
+    scores = table(
+        "doc_id long, lang string, score double, label int", [(n, *r) for n, r in enumerate(rows)]
+    )
     thresholds = language_thresholds(scores.drop("label"), scores)
     assert dict(thresholds.collect()) == {"de": 0.3, None: 0.71, "fr": 0.5}
 
@@ -95,7 +114,9 @@ def test_thresholds_move_only_where_enough_labels_say_so(table):
 def test_a_stored_model_filters_other_documents(spark, documents, table, tmp_path):
     texts, labels = examples(range(400))
     marks = table(LABELS, [*enumerate(labels[:300].tolist()), (301, None), (302, 7), (None, 1)])
-    save_parameters(spark, fit_toxicity(documents(texts), marks, settings=SHORT), str(tmp_path / "net"))
+    save_parameters(
+        spark, fit_toxicity(documents(texts), marks, settings=SHORT), str(tmp_path / "net")
+    )
     kept = drop_toxic(documents(texts), marks, load_parameters(spark, str(tmp_path / "net")))
     assert sorted(row.doc_id for row in kept.collect()) == np.flatnonzero(labels == 0).tolist()
 
