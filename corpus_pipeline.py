@@ -36,7 +36,7 @@ def redact(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Cut the texts into the segments of a weighted mix, to be read by ``slot`` and ``position``."""
+    """Cut the texts into the segments of a weighted mix, ordered by ``slot`` and ``position``."""
     return mixed_texts(docs, mix_sources(docs))
 
 
