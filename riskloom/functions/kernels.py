@@ -144,6 +144,17 @@ def running_margins(
         yield batch.set_column(last, batch.schema.names[last], _to_lists(margins))
 
 
+def sums_so_far(
+    batches: Iterable[pa.RecordBatch], column: str, output: str
+) -> Iterator[pa.RecordBatch]:
+    """Add the sum of an integer column over the partition's earlier rows."""
+    carried = 0
+    for batch in batches:
+        values = batch[column].to_numpy()
+        yield batch.append_column(output, pa.array(carried + values.cumsum() - values))
+        carried += values.sum()
+
+
 def net_predictions(
     batches: Iterable[pa.RecordBatch], layers: Sequence[np.ndarray], column: str, output: str
 ) -> Iterator[pa.RecordBatch]:

@@ -5,12 +5,15 @@ the shuffle, and none gathers a group in one task.
 """
 
 from collections.abc import Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import LongType, StructField, StructType
 
 from riskloom.columns import FOLD, PREDS, TARGET
 from riskloom.distributed.ordering import RANGE, running_totals, split_into_ranges
+from riskloom.functions import kernels
 from riskloom.functions.scalars import is_finite, is_labelled
 from riskloom.functions.sql import quote
 
@@ -30,9 +33,26 @@ def _tally(df: DataFrame, by: Sequence[str], score: str, label: str) -> DataFram
     )
 
 
-def _combine(parts: DataFrame, by: Sequence[str], order: str) -> DataFrame:
-    """Merge ordered parts of a group: a default also wins against every earlier repaid loan."""
-    so_far = Window.partitionBy(*by).orderBy(order).rowsBetween(Window.unboundedPreceding, 0)
+def _wins_per_range(tallies: DataFrame, by: Sequence[str]) -> DataFrame:
+    """Cut the tallies into ranges of scores, and finish each range in the task that holds it."""
+    ranged = split_into_ranges(tallies, [*by, PREDS]).sortWithinPartitions(*by, PREDS)
+    schema = StructType([*ranged.schema, StructField("below", LongType())])
+    summed = ranged.mapInArrow(
+        partial(kernels.sums_so_far, column="n_repaid", output="below"), schema
+    )
+    # A group's sums start at what the groups before it in the range have left; decimals stay exact.
+    defaults = "CAST(n_defaults AS DECIMAL(17))"
+    beaten = f"sum({defaults} * below) - sum({defaults}) * min(below)"
+    return summed.groupBy(*by, RANGE).agg(
+        F.expr("sum(n_defaults) AS n_defaults"),
+        F.expr("sum(n_repaid) AS n_repaid"),
+        F.expr(f"double({beaten}) + sum(0.5D * n_defaults * n_repaid) AS wins"),
+    )
+
+
+def _combine(parts: DataFrame, by: Sequence[str]) -> DataFrame:
+    """Merge the ranges of a group: a default also wins against every earlier repaid loan."""
+    so_far = Window.partitionBy(*by).orderBy(RANGE).rowsBetween(Window.unboundedPreceding, 0)
     return (
         parts.withColumn("beaten", F.sum("n_repaid").over(so_far) - F.col("n_repaid"))
         .groupBy(*by)
@@ -51,11 +71,8 @@ def area_under_roc(
 
     The AUC is the share of (default, repaid) pairs that the default wins, ties counting half.
     """
-    ranged = split_into_ranges(_tally(df, by, score, label), [*by, PREDS])
-    ties = ranged.withColumn("wins", F.expr("0.5D * n_defaults * n_repaid"))
-    per_range = _combine(ties, [*by, RANGE], PREDS)
     return (
-        _combine(per_range, by, RANGE)
+        _combine(_wins_per_range(_tally(df, by, score, label), by), by)
         .withColumn("auc", F.expr("try_divide(wins, CAST(n_defaults AS DOUBLE) * n_repaid)"))
         .select(*by, "n_defaults", "n_repaid", "auc", F.expr("2 * auc - 1 AS gini"))
     )
