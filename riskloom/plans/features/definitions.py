@@ -18,11 +18,14 @@ from riskloom.operators.rollup import Aggregate, aggregates_by_suffix, roll_up
 from riskloom.sources.catalog import BASE, FEATURE_SPEC, SOURCES, Catalog
 from riskloom.sources.definitions import read_feature_spec
 
-COPY, RATIO, NULL = "copy", "ratio", "null"
+COPY, FILLED, RATIO, NULL = "copy", "filled", "ratio", "null"
 
 
 class Definition(NamedTuple):
-    """A static column's ``COPY``, a history column's aggregate, a ``RATIO``, or just ``NULL``."""
+    """A static column's ``COPY``, a history column's aggregate, a ``RATIO``, or just ``NULL``.
+
+    ``FILLED`` is 1 where a static column has a value, and null elsewhere.
+    """
 
     feature: str
     func: str
@@ -76,9 +79,8 @@ def build_features(catalog: Catalog, definitions: Sequence[Definition]) -> DataF
     def per_case(table: str) -> DataFrame:
         own = by_table[table]
         require_columns(catalog.raw(table), sorted({each.source_column for each in own}), table)
-        if own[0].func == COPY:
-            copies = (alias(quote(each.source_column), each.feature) for each in own)
-            return catalog.static(table).selectExpr(CASE_ID, *copies)
+        if own[0].func in (COPY, FILLED):
+            return catalog.static(table).selectExpr(CASE_ID, *map(_static_value, own))
         aggregates = [Aggregate(each.func, each.source_column, each.feature) for each in own]
         return roll_up(catalog.typed(table), aggregates)
 
@@ -88,6 +90,12 @@ def build_features(catalog: Catalog, definitions: Sequence[Definition]) -> DataF
     return with_expressions(assemble_features(catalog.typed(BASE), tables, ratios), nulls)
 
 
+def _static_value(definition: Definition) -> str:
+    column = quote(definition.source_column)
+    value = column if definition.func == COPY else f"nvl2({column}, 1, NULL)"
+    return alias(value, definition.feature)
+
+
 def _named_by_table(catalog: Catalog, names: list[str]) -> list[Definition]:
     """A feature whose name an earlier table has taken is tagged with its own table's number."""
     taken, definitions = {*RESERVED, DECISION_DATE, *CALENDAR_FEATURES}, []

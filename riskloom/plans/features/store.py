@@ -7,8 +7,9 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from riskloom.columns import CASE_ID, measure_columns
+from riskloom.columns import CASE_ID, date_columns, measure_columns
 from riskloom.distributed.actions import local_table
+from riskloom.functions.sql import alias, quote
 from riskloom.operators.cases import labelled
 from riskloom.operators.correlation import REDUNDANCY_SCHEMA, STRONG_CORRELATION, find_redundant
 from riskloom.operators.matrix import MatrixLayout
@@ -24,7 +25,7 @@ from riskloom.operators.pruning import (
 from riskloom.operators.reshape import COLUMN_NAME, select_features
 from riskloom.operators.unions import report_per_table
 from riskloom.plans.features import definitions
-from riskloom.plans.features.definitions import Definition, build_features
+from riskloom.plans.features.definitions import FILLED, Definition, build_features
 from riskloom.sources.catalog import (
     ALL_TABLES,
     BASE,
@@ -179,11 +180,7 @@ class FeatureStore:
     @cached_property
     def spec_candidates(self) -> DataFrame:
         """All spec features, usable or not, so that the columns do not depend on the data."""
-        return self._load_or_build(
-            "spec/candidates",
-            lambda: build_features(self.catalog, self.spec_definitions),
-            FEATURE_SPEC,
-        )
+        return self._spec_table.drop(*(marker.feature for marker in self._static_markers))
 
     @cached_property
     def suffix_candidates(self) -> DataFrame:
@@ -202,6 +199,22 @@ class FeatureStore:
         """Where each suffix feature comes from."""
         return definitions.suffix_definitions(self.catalog)
 
+    @cached_property
+    def _spec_table(self) -> DataFrame:
+        def build() -> DataFrame:
+            return build_features(self.catalog, [*self.spec_definitions, *self._static_markers])
+
+        return self._load_or_build("spec/candidates", build, FEATURE_SPEC)
+
+    @cached_property
+    def _static_markers(self) -> list[Definition]:
+        """Whether a case has each static row and each static date, which no feature tells."""
+        return [
+            Definition(f"_{name}_{column}", FILLED, name, column)
+            for name in self.catalog.static_names
+            for column in (CASE_ID, *date_columns(self.catalog.typed(name)))
+        ]
+
     def _name(self, name: str) -> str:
         return self.settings.prefix + name
 
@@ -222,8 +235,11 @@ class FeatureStore:
         return drop_rejected(features, verdicts)
 
     def _judge_static(self, name: str) -> DataFrame:
-        train_cases = labelled(self.catalog.raw(BASE))
-        train = self.catalog.static(name).join(train_cases, CASE_ID, "left_semi")
+        """Judge a static table's rows of labelled cases, as they lie in the stored features."""
+        own = [d for d in (*self.spec_definitions, *self._static_markers) if d.source_table == name]
+        stored = {each.source_column: quote(each.feature) for each in own}
+        rows = labelled(self._spec_table).where(f"{stored.pop(CASE_ID)} IS NOT NULL")
+        train = rows.selectExpr(*(alias(value, column) for column, value in stored.items()))
         return self._judge(train, self.settings.spec_null_share)
 
     def _judge(self, features: DataFrame, max_null_share: float) -> DataFrame:
