@@ -46,7 +46,8 @@ def build_parser(jobs: Mapping[str, Job] | None = None) -> argparse.ArgumentPars
     commands = parser.add_subparsers(metavar="JOB", required=True)
     for name, job in (jobs or all_jobs()).items():
         manual = inspect.getdoc(job).replace("``", "")
-        command = commands.add_parser(name, help=manual.splitlines()[0], description=manual)
+        summary = manual.splitlines()[0].replace("%", "%%")
+        command = commands.add_parser(name, help=summary, description=manual)
         _add_options(command, job)
     return parser
 
