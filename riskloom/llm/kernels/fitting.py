@@ -1,6 +1,5 @@
 """What the trainers of the text models share."""
 
-import hashlib
 import io
 from collections.abc import Callable, Iterator
 
@@ -8,17 +7,29 @@ import numpy as np
 import pyarrow as pa
 
 from riskloom.llm.kernels.arrays import expand
+from riskloom.llm.kernels.bags import shingle_bags
 from riskloom.llm.kernels.steps import Batches, Columns
+from riskloom.llm.kernels.text import text_chunks
+
+_SHINGLE_WORDS = 5
+_SKETCH_SHINGLES = 16
 
 
 def fit_within(batches: Batches, max_bytes: int, fit: Callable, *arguments) -> Columns:
-    """Fit on the distinct texts that fit into ``max_bytes`` in turn; yields names and arrays."""
+    """Fit on the texts that fit into ``max_bytes`` in turn; yields names and arrays.
+
+    A text is passed over if earlier ones with its label hold most of its smallest shingles. Else a
+    large group of near copies would teach the model that each of its words decides the label.
+    """
     texts, labels, seen = [], [], set()
-    for batch in batches:
-        for label, text in zip(batch["label"].to_pylist(), batch["text"], strict=True):
+    for chunk in text_chunks(batches):
+        bags = shingle_bags(chunk["text"], _SHINGLE_WORDS)
+        per_text = np.split(bags.shingles, bags.bounds[1:-1])
+        for label, text, bag in zip(chunk["label"].tolist(), chunk["text"], per_text, strict=True):
+            sketch = {shingle + label for shingle in bag[:_SKETCH_SHINGLES].tolist() or [0]}
             raw = text.as_buffer()
-            if raw.size <= max_bytes and (digest := hashlib.sha256(raw).digest()) not in seen:
-                seen.add(digest)
+            if raw.size <= max_bytes and 2 * len(sketch & seen) <= len(sketch):
+                seen |= sketch
                 texts.append(raw.to_pybytes())
                 labels.append(label)
                 max_bytes -= raw.size

@@ -4,7 +4,9 @@ import hashlib
 import zlib
 
 import corpus_pipeline
+from riskloom.cli import build_parser
 from riskloom.llm import queries
+from riskloom.llm.__main__ import JOBS
 from riskloom.sources.workspace import Workspace
 from tests.llm.texts import edited, prose
 from tests.support import by_key
@@ -14,6 +16,11 @@ def sha256(text: str) -> str:
     return hashlib.sha256(text.encode()).hexdigest()
 
 
+def test_the_command_line_lists_every_job():
+    manual = build_parser({job.__name__: job for job in JOBS}).format_help()
+    assert len(JOBS) == 10 and all(job.__name__ in manual for job in JOBS)
+
+
 def test_digests_cover_the_base_spans_only(spark, documents, tmp_path):
     # The credentials and personal data are made up for the test.
     text = f"{'a' * 24} secret=hunter22 xoxb-{'Z' * 10} 10.0.0.1 jo@mail.example to Mr Okafor"

@@ -9,7 +9,7 @@ import pytest
 from riskloom.llm.kernels import convnet, fitting
 from riskloom.llm.toxicity import drop_toxic, fit_toxicity, judge_toxicity, language_thresholds
 from riskloom.llm.training_sample import load_parameters, save_parameters
-from tests.llm.texts import awkward_rows, prose, words
+from tests.llm.texts import awkward_rows, edited, prose, words
 
 LABELS = "doc_id long, label int"
 SHORT = convnet.NetSettings(n_steps=150)
@@ -89,10 +89,14 @@ def test_gradients_match_finite_differences():
         assert loss() - before == pytest.approx((slope * nudge).sum(), rel=1e-3)
 
 
-def test_the_sample_takes_whole_distinct_texts_within_its_bytes():
-    batch = pa.record_batch({"label": [0, 1, 2, 3, 4], "text": ["abc", "abc", "x" * 9, "", "defg"]})
-    [(_, [value])] = fitting.fit_within([batch], 8, lambda texts, labels: {"labels": labels})
-    assert fitting.from_bytes(value).tolist() == [0, 3, 4]
+def test_the_sample_takes_whole_texts_within_its_bytes_and_no_near_copies():
+    first, other = prose(300, 1), prose(50, 2)
+    texts = [first, first, edited(first, 2, 1), prose(900, 3), "", "", other, other]
+    batch = pa.record_batch({"label": [0] * 7 + [1], "text": texts})
+    [(_, [value])] = fitting.fit_within(
+        [batch], 4000, lambda taken, _: {"texts": np.array(taken.cast("string").tolist())}
+    )
+    assert fitting.from_bytes(value).tolist() == [first, "", other, other]
 
 
 def test_thresholds_move_only_where_enough_labels_say_so(table):
