@@ -12,7 +12,7 @@ from riskloom.llm.kernels.arrays import offsets_of, runs_of, sigmoid, slices_of
 from riskloom.llm.kernels.fitting import Adagrad, elements_of, minibatches
 from riskloom.llm.kernels.text import hashed_words, in_chunks
 
-_BUCKET_BITS = 22
+_BUCKETS_PER_WORD = 4
 _BLOCK_WORDS = 8192
 _BATCH_WORDS = 100_000
 _EVIDENCE_FOLDS = 5
@@ -44,14 +44,23 @@ def probabilities(texts: pa.Array, net: dict) -> list:
     return [sigmoid(_pooled(net, sequence, starts) @ net["output"] + net["prior"])]
 
 
-def _embedding_rows(net: dict, hashes: np.ndarray) -> np.ndarray:
-    """Each word's row, by its hash bucket. Words that the bucket was not fitted for get row 0."""
-    rows = net["buckets"][_bucket(hashes)]
-    return rows * (net["keys"][rows] == hashes)
+def _hash_table(keys: np.ndarray) -> dict:
+    """For the ascending word hashes of the embedding rows, the first row of every hash bucket."""
+    n_bits = (_BUCKETS_PER_WORD * len(keys)).bit_length()
+    lowest = np.arange(1 << n_bits, dtype=np.uint64) << np.uint64(64 - n_bits)
+    buckets = np.searchsorted(keys, lowest).astype(np.int32)
+    return {"keys": np.append(keys, ~np.uint64(0)), "buckets": buckets}
 
 
-def _bucket(hashes: np.ndarray) -> np.ndarray:
-    return (hashes >> np.uint64(64 - _BUCKET_BITS)).view(np.int64)
+def _embedding_rows(net: dict, hashes: np.ndarray) -> np.ndarray:
+    """Each word's row, found by its hash. Words without one of their own share row 0, all zeros."""
+    keys, shift = net["keys"], np.uint64(65 - len(net["buckets"]).bit_length())
+    rows = net["buckets"][(hashes >> shift).view(np.int64)]
+    behind = np.flatnonzero(keys[rows] < hashes)
+    while len(behind):
+        rows[behind] += 1
+        behind = behind[keys[rows[behind]] < hashes[behind]]
+    return rows * (keys[rows] == hashes)
 
 
 def _padded(net: dict, values: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -116,7 +125,8 @@ def fit(texts: pa.Array, labels: np.ndarray, settings: NetSettings) -> dict:
             known = sequence[places] > 0
             sparse.scattered_step(vector_slopes[known], sequence[places[known]])
     net["embeddings"][:, 0] += evidence
-    return net
+    learnt = np.append(0, np.flatnonzero(net["embeddings"].any(axis=1)))
+    return net | _hash_table(net["keys"][learnt]) | {"embeddings": net["embeddings"][learnt]}
 
 
 def gradients(net: dict, vectors: np.ndarray, starts: np.ndarray, labels: np.ndarray) -> tuple:
@@ -140,21 +150,15 @@ def gradients(net: dict, vectors: np.ndarray, starts: np.ndarray, labels: np.nda
 
 
 def _vocabulary(texts: pa.Array) -> tuple:
-    """The hash table of embedding rows, each row's count, and the texts as rows with their bounds.
-
-    Row 0 stays zero. Where words that occur twice or more share a bucket, the commonest gets it.
-    """
+    """The table of the words that occur twice or more, their counts, and the texts as its rows."""
     parts = [hashed_words(chunk) for chunk in in_chunks(texts)] or [hashed_words(texts)]
     hashes = np.concatenate([part.hashes for part in parts])
     hashes.sort()
     firsts, counts = runs_of(hashes)
-    rarest_first = np.argsort(counts, kind="stable")[(counts == 1).sum() :]
-    keys = np.append(np.uint64(0), hashes[firsts[rarest_first]])
-    table = {"keys": keys, "buckets": np.zeros(1 << _BUCKET_BITS, np.int32)}
-    np.maximum.at(table["buckets"], _bucket(keys), np.arange(len(keys), dtype=np.int32))
+    table = _hash_table(np.append(np.uint64(0), hashes[firsts[counts > 1]]))
     rows = np.concatenate([_embedding_rows(table, part.hashes) for part in parts])
     bounds = offsets_of(np.concatenate([part.counts for part in parts]))
-    return table, np.append(0, counts[rarest_first]), rows, bounds
+    return table, np.append(0, counts[counts > 1]), rows, bounds
 
 
 def _first_weights(counts: np.ndarray, labels: np.ndarray, settings: NetSettings) -> dict:
