@@ -8,11 +8,12 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 
-from riskloom.llm.kernels.arrays import offsets_of, runs_of, sigmoid, slices_of
+from riskloom.llm.kernels.arrays import offsets_of, sigmoid, slices_of
 from riskloom.llm.kernels.fitting import Adagrad, elements_of, minibatches
-from riskloom.llm.kernels.text import hashed_words, in_chunks
+from riskloom.llm.kernels.text import find_runs, fold_case, hash_spans, in_chunks, is_wordlike, utf8
 
 _BUCKETS_PER_WORD = 4
+_STEM_BYTES = 6
 _BLOCK_WORDS = 8192
 _BATCH_WORDS = 100_000
 _EVIDENCE_FOLDS = 5
@@ -38,12 +39,27 @@ class NetSettings(NamedTuple):
 
 def probabilities(texts: pa.Array, net: dict) -> list:
     """The probability of label 1 for each whole text."""
-    words = hashed_words(texts)
-    rows = _embedding_rows(net, words.hashes)
-    sequence, starts = _padded(net, rows, words.bounds)
+    hashes, bounds = _words_and_stems(texts)
+    sequence, starts = _padded(net, _embedding_rows(net, hashes).reshape(-1, 2), bounds)
     return [sigmoid(_pooled(net, sequence, starts) @ net["output"] + net["prior"])]
 
 
+def _words_and_stems(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """In turn the hashes of each word and of its first bytes, which inflected forms share."""
+    data, bounds = utf8(texts)
+    (starts, ends), folded = find_runs(is_wordlike(data), bounds), fold_case(data)
+    hashes = np.zeros((len(starts), 2), np.uint64)
+    hashes[:, 0] = hash_spans(folded, starts, ends)
+    long = np.flatnonzero(ends - starts >= _STEM_BYTES)
+    hashes[long, 1] = ~hash_spans(folded, starts[long], starts[long] + _STEM_BYTES)
+    return hashes.ravel(), np.searchsorted(starts, bounds)
+
+
+def _vectors(net: dict, sequence: np.ndarray) -> np.ndarray:
+    words, stems = (net["embeddings"].take(rows, axis=0) for rows in sequence.T)
+    return words + stems
+
+
 def _hash_table(keys: np.ndarray) -> dict:
     """For the ascending word hashes of the embedding rows, the first row of every hash bucket."""
     n_bits = (_BUCKETS_PER_WORD * len(keys)).bit_length()
@@ -67,7 +83,7 @@ def _padded(net: dict, values: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarr
     """One value per word, with so many zeros around each text that no filter spans two."""
     gap = net["filters"].shape[0]
     shifts = np.arange(len(bounds)) * gap
-    sequence = np.zeros(len(values) + len(bounds) * gap, values.dtype)
+    sequence = np.zeros((len(values) + len(bounds) * gap, *values.shape[1:]), values.dtype)
     sequence[np.arange(len(values)) + np.repeat(shifts[1:], np.diff(bounds))] = values
     return sequence, bounds + shifts
 
@@ -89,7 +105,7 @@ def _pooled(net: dict, sequence: np.ndarray, starts: np.ndarray) -> np.ndarray:
     best = np.full((n_filters, len(starts) - 1), -np.inf, np.float32)
     for first in range(0, starts[-1], _BLOCK_WORDS):
         last = min(first + _BLOCK_WORDS, starts[-1])
-        vectors = net["embeddings"].take(sequence[first : last + width - 1], axis=0)
+        vectors = _vectors(net, sequence[first : last + width - 1])
         texts = slice(np.searchsorted(starts, first, "right") - 1, np.searchsorted(starts, last))
         cuts = np.maximum(starts[texts] - first, 0)
         found = np.maximum.reduceat(_responses(net, _windows(net, vectors)), cuts, axis=1)
@@ -116,14 +132,14 @@ def fit(texts: pa.Array, labels: np.ndarray, settings: NetSettings) -> dict:
             words, _ = elements_of(bounds, batch[part])
             cuts = offsets_of(np.diff(bounds)[batch[part]])
             sequence, starts = _padded(net, rows[words], cuts)
-            vectors = net["embeddings"].take(sequence, axis=0)
+            vectors = _vectors(net, sequence)
             vectors[:, 0] += _padded(net, unseen_evidence[words], cuts)[0]
             slopes, places, vector_slopes = gradients(net, vectors, starts, labels[batch[part]])
             slopes["filters"] *= in_width
             for name, optimiser in dense.items():
                 optimiser.step(slopes[name])
-            known = sequence[places] > 0
-            sparse.scattered_step(vector_slopes[known], sequence[places[known]])
+            known = np.nonzero(sequence[places])
+            sparse.scattered_step(vector_slopes[known[0]], sequence[places][known])
     net["embeddings"][:, 0] += evidence
     learnt = np.append(0, np.flatnonzero(net["embeddings"].any(axis=1)))
     return net | _hash_table(net["keys"][learnt]) | {"embeddings": net["embeddings"][learnt]}
@@ -150,15 +166,17 @@ def gradients(net: dict, vectors: np.ndarray, starts: np.ndarray, labels: np.nda
 
 
 def _vocabulary(texts: pa.Array) -> tuple:
-    """The table of the words that occur twice or more, their counts, and the texts as its rows."""
-    parts = [hashed_words(chunk) for chunk in in_chunks(texts)] or [hashed_words(texts)]
-    hashes = np.concatenate([part.hashes for part in parts])
-    hashes.sort()
-    firsts, counts = runs_of(hashes)
-    table = _hash_table(np.append(np.uint64(0), hashes[firsts[counts > 1]]))
-    rows = np.concatenate([_embedding_rows(table, part.hashes) for part in parts])
-    bounds = offsets_of(np.concatenate([part.counts for part in parts]))
-    return table, np.append(0, counts[counts > 1]), rows, bounds
+    """The table of the words and stems that recur, their counts, and the texts as its rows."""
+    chunks = list(in_chunks(texts)) or [texts]
+    tallies = (np.unique(_words_and_stems(chunk)[0], return_counts=True) for chunk in chunks)
+    hashes, counts = map(np.concatenate, zip(*tallies, strict=True))
+    keys, place = np.unique(hashes, return_inverse=True)
+    counts = np.bincount(place, counts) * (keys > 0)
+    table = _hash_table(np.append(np.uint64(0), keys[counts > 1]))
+    hashed = map(_words_and_stems, chunks)
+    parts = [(_embedding_rows(table, hashes), np.diff(bounds)) for hashes, bounds in hashed]
+    rows, n_words = map(np.concatenate, zip(*parts, strict=True))
+    return table, np.append(0, counts[counts > 1]), rows.reshape(-1, 2), offsets_of(n_words)
 
 
 def _first_weights(counts: np.ndarray, labels: np.ndarray, settings: NetSettings) -> dict:
@@ -189,7 +207,8 @@ def _word_evidence(rows: np.ndarray, bounds: np.ndarray, labels: np.ndarray, n_r
     holders[:, :, 0] = 0
     total = holders.sum(axis=0)
     without_fold = np.array([_evidence(*(total - own)) for own in holders])
-    return _evidence(*total), without_fold[np.repeat(folds.astype(np.int8), np.diff(bounds)), rows]
+    fold_of_word = np.repeat(folds.astype(np.int8), np.diff(bounds))
+    return _evidence(*total), sum(without_fold[fold_of_word, part] for part in rows.T)
 
 
 def _evidence(negative: np.ndarray, positive: np.ndarray) -> np.ndarray:
