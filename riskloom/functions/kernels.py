@@ -104,21 +104,21 @@ def gram_rows(batches: Iterable[pa.RecordBatch], origin: np.ndarray) -> Iterator
     gram = np.zeros((size, size))
     for batch in batches:
         rows = np.ones((batch.num_rows, size))
-        np.subtract(_to_matrix(batch[0], len(origin)), origin, out=rows[:, 1:])
+        np.subtract(to_matrix(batch[0], len(origin)), origin, out=rows[:, 1:])
         gram += rows.T @ rows
     if gram[0, 0]:
-        yield pa.record_batch({"row_no": np.arange(size, dtype=np.int32), "sums": _to_lists(gram)})
+        yield pa.record_batch({"row_no": np.arange(size, dtype=np.int32), "sums": to_lists(gram)})
 
 
 def add_rows(batches: Iterable[pa.RecordBatch], width: int) -> Iterator[pa.RecordBatch]:
     """Add up the ``sums`` arrays that have the same ``row_no``."""
     totals: dict[int, np.ndarray] = {}
     for batch in batches:
-        rows = _to_matrix(batch["sums"], width)
+        rows = to_matrix(batch["sums"], width)
         for row_no, row in zip(batch["row_no"].to_pylist(), rows, strict=True):
             totals[row_no] = totals.get(row_no, 0.0) + row
     if totals:
-        sums = _to_lists(np.stack(list(totals.values())))
+        sums = to_lists(np.stack(list(totals.values())))
         yield pa.record_batch({"row_no": pa.array(list(totals), pa.int32()), "sums": sums})
 
 
@@ -128,20 +128,8 @@ def project(
     """Replace the last column, an array, by its centred projections on the rows of ``axes``."""
     for batch in batches:
         last = batch.num_columns - 1
-        scores = (_to_matrix(batch[last], len(mean)) - mean) @ axes.T
-        yield batch.set_column(last, output, _to_lists(scores))
-
-
-def running_margins(
-    batches: Iterable[pa.RecordBatch], leaf_values: np.ndarray
-) -> Iterator[pa.RecordBatch]:
-    """Replace the last column, the leaf reached in each tree, by the running sum of leaf values."""
-    trees = np.arange(len(leaf_values))
-    for batch in batches:
-        last = batch.num_columns - 1
-        leaves = _to_matrix(batch[last], len(trees)).astype(np.intp)
-        margins = leaf_values[trees, leaves].cumsum(axis=1)
-        yield batch.set_column(last, batch.schema.names[last], _to_lists(margins))
+        scores = (to_matrix(batch[last], len(mean)) - mean) @ axes.T
+        yield batch.set_column(last, output, to_lists(scores))
 
 
 def sums_so_far(
@@ -160,8 +148,8 @@ def net_predictions(
 ) -> Iterator[pa.RecordBatch]:
     """Add the output of a net with one hidden layer for the array ``column``."""
     for batch in batches:
-        _, logits = _forward(_to_matrix(batch[column], len(layers[0]) - 1), *layers)
-        yield batch.append_column(output, pa.array(_sigmoid(logits)))
+        _, logits = _forward(to_matrix(batch[column], len(layers[0]) - 1), *layers)
+        yield batch.append_column(output, pa.array(sigmoid(logits)))
 
 
 def net_losses(
@@ -174,15 +162,15 @@ def net_losses(
     hidden, output = layers
     sums = np.zeros(2 + hidden.size + output.size)
     for batch in batches:
-        inputs = _to_matrix(batch[0], len(hidden) - 1)
+        inputs = to_matrix(batch[0], len(hidden) - 1)
         labels, weights, watched = (np.asarray(column) for column in batch.columns[1:])
         units, logits = _forward(inputs, hidden, output)
         losses = weights * (np.logaddexp(0, logits) - labels * logits)
-        errors = weights * (_sigmoid(logits) - labels) * ~watched
+        errors = weights * (sigmoid(logits) - labels) * ~watched
         by_unit = np.outer(errors, output[1:]) * (units > 0)
         slopes = by_unit.sum(axis=0), (inputs.T @ by_unit).ravel(), errors.sum(), errors @ units
         sums += np.hstack((losses[watched].sum(), losses[~watched].sum(), *slopes))
-    yield pa.record_batch({"sums": _to_lists(sums[np.newaxis])})
+    yield pa.record_batch({"sums": to_lists(sums[np.newaxis])})
 
 
 def _forward(inputs: np.ndarray, hidden: np.ndarray, output: np.ndarray) -> tuple:
@@ -191,14 +179,17 @@ def _forward(inputs: np.ndarray, hidden: np.ndarray, output: np.ndarray) -> tupl
     return units, units @ output[1:] + output[0]
 
 
-def _sigmoid(logits: np.ndarray) -> np.ndarray:
+def sigmoid(logits: np.ndarray) -> np.ndarray:
+    """The logistic function, without overflow."""
     return np.exp(-np.logaddexp(0, -logits))
 
 
-def _to_matrix(lists: pa.ListArray, width: int) -> np.ndarray:
+def to_matrix(lists: pa.ListArray, width: int) -> np.ndarray:
+    """Arrays of equal length as the rows of a matrix."""
     return lists.flatten().to_numpy().reshape(len(lists), width)
 
 
-def _to_lists(matrix: np.ndarray) -> pa.ListArray:
+def to_lists(matrix: np.ndarray) -> pa.ListArray:
+    """The rows of a matrix as arrays."""
     n_rows, width = matrix.shape
     return pa.ListArray.from_arrays(np.arange(n_rows + 1, dtype=np.int32) * width, matrix.ravel())

@@ -1,45 +1,109 @@
-"""What MLlib's booster lacks: scores after every round, patience, and going back to a round."""
+"""Second-order boosting that can wait for a better round, on histograms that the cluster sums.
 
-import re
-from collections.abc import Callable, Sequence
+MLlib's booster can neither watch an AUC nor go on from a fitted model, and runs a job per tree
+level. Here one pass over all cases adds a level to each of several consecutive trees, and so
+completes one. Its upper splits were chosen a few rounds earlier; its leaf values are up to date.
+"""
+
+from collections.abc import Iterator, Sequence
+from contextlib import closing
+from dataclasses import dataclass
 from functools import partial
+from itertools import islice
+from typing import NamedTuple
 
 import numpy as np
-from pyspark import SparkContext
-from pyspark.ml.classification import GBTClassificationModel
-from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame
+from pyspark import StorageLevel
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from riskloom.columns import PREDS, TARGET
-from riskloom.functions import kernels
+from riskloom.columns import PREDS
+from riskloom.distributed.actions import local_table
+from riskloom.functions import tree_kernels
+from riskloom.functions.tree_kernels import Sapling, Tree
 from riskloom.metrics.ranking import area_under_roc
 
 ROUND_NO = "round_no"
 
 Aucs = tuple[float | None, ...]
 
+# The cached log-odds are brought up to date after this many trees.
+_TREES_PER_REFRESH = 25
+_CACHE = StorageLevel.MEMORY_AND_DISK
+
+_TREE_SCHEMA = (
+    "tree int, prior double, predictors array<int>, "
+    "cuts array<double>, gains array<double>, values array<double>"
+)
+
+
+class Growth(NamedTuple):
+    """How each tree is grown; ``l1`` and ``l2`` are penalties on its leaf values."""
+
+    seed: int
+    learning_rate: float
+    max_depth: int
+    feature_share: float
+    min_leaf_cases: int
+    l1: float
+    l2: float
+
+
+@dataclass(frozen=True, eq=False)
+class TreeSum:
+    """The prior log-odds and the trees that add to it."""
+
+    prior: float
+    trees: Sequence[Tree]
+
+    def log_odds(self, cases: DataFrame, staged: bool = False) -> DataFrame:
+        """Replace the last column, the predictors, by the log-odds of the last or every round."""
+        step = partial(tree_kernels.log_odds, trees=self.trees, prior=self.prior, staged=staged)
+        return cases.mapInArrow(step, ", ".join(map(" ".join, cases.dtypes)))
+
+    def by_round(self, cases: DataFrame) -> DataFrame:
+        """The same as one row per case and ``round_no``, with the log-odds so far as ``preds``."""
+        *others, last = cases.columns
+        rounds = self.log_odds(cases, staged=True).select(*others, F.posexplode(last))
+        return rounds.selectExpr(*others, f"pos + 1 AS {ROUND_NO}", f"col AS {PREDS}")
+
+    def to_table(self, spark: SparkSession) -> DataFrame:
+        """The fitted state, one row per tree."""
+        rows = ((no, self.prior, *(a.tolist() for a in tree)) for no, tree in enumerate(self.trees))
+        return local_table(spark, rows, _TREE_SCHEMA)
+
+    @classmethod
+    def from_table(cls, table: DataFrame) -> "TreeSum":
+        """Restore what ``to_table`` gave."""
+        rows = sorted(table.collect())
+        return cls(rows[0].prior, [Tree(*map(np.array, row[2:])) for row in rows])
+
 
 def fit_with_patience(
-    fit: Callable[[int], GBTClassificationModel], watched: DataFrame, patience: int, max_rounds: int
-) -> tuple[GBTClassificationModel, Aucs]:
+    cases: DataFrame,
+    watched: DataFrame,
+    edges: np.ndarray,
+    growth: Growth,
+    patience: int,
+    max_rounds: int,
+) -> tuple[TreeSum, Aucs]:
     """Boost until ``patience`` rounds bring no higher AUC on ``watched``, or to ``max_rounds``.
 
-    Returns at least that many trees, and the AUC after each round up to there. MLlib cannot go on
-    from a fitted booster, so one that ends too soon is fitted again with twice the rounds.
+    ``cases`` has predictors, label and weight, ``watched`` has ``target`` and predictors, and
+    ``edges`` has each predictor's possible cuts. Returns all the trees and the AUC after each.
     """
-    n_rounds = max(patience, 1)
-    while True:
-        n_rounds = min(2 * n_rounds, max_rounds)
-        booster = fit(n_rounds)
-        by_round = area_under_roc(staged_margins(booster, watched, [TARGET]), [ROUND_NO])
-        found = dict(by_round.select(ROUND_NO, "auc").collect())
-        aucs, best = tuple(found.get(number) for number in range(1, n_rounds + 1)), 1
-        for number, auc in enumerate(aucs, start=1):
-            if auc is not None and auc > aucs[best - 1]:
-                best = number
-            if number == min(best + patience, max_rounds):
-                return booster, aucs[:number]
+    cases = cases.toDF("predictors", "label", "weight")
+    odds = "(sum(weight * label) + 0.5) / (sum(weight * (1 - label)) + 0.5)"
+    [prior] = cases.selectExpr(f"ln({odds})").first()
+    trees, aucs, best = [], (), 1
+    with closing(_grow_trees(cases, edges, prior, growth)) as more:
+        while len(trees) < (n_rounds := min(best + patience, max_rounds)):
+            trees += islice(more, n_rounds - len(trees))
+            rated = area_under_roc(TreeSum(prior, trees).by_round(watched), [ROUND_NO])
+            found = dict(rated.select(ROUND_NO, "auc").collect())
+            aucs = tuple(found.get(number) for number in range(1, n_rounds + 1))
+            best = best_round(aucs)
+    return TreeSum(prior, trees), aucs
 
 
 def best_round(aucs: Aucs) -> int:
@@ -47,33 +111,70 @@ def best_round(aucs: Aucs) -> int:
     return 1 if aucs[0] is None else aucs.index(max(aucs)) + 1
 
 
-def first_trees(booster: GBTClassificationModel, n_trees: int) -> GBTClassificationModel:
-    """The booster as it was after ``n_trees`` rounds."""
-    jvm, whole = SparkContext.getOrCreate()._jvm, booster._java_obj
-    parts = whole.trees()[:n_trees], whole.treeWeights()[:n_trees]
-    model_class = jvm.org.apache.spark.ml.classification.GBTClassificationModel
-    return booster._copyValues(GBTClassificationModel(model_class(booster.uid, *parts)))
-
-
-def staged_margins(
-    booster: GBTClassificationModel, examples: DataFrame, keep: Sequence[str]
-) -> DataFrame:
-    """Per case and ``round_no``: the ``keep`` columns and its margin so far, as ``preds``.
-
-    Every case walks every tree once.
-    """
-    leaves = booster.transform(examples, {booster.leafCol: "_leaves"})
-    rows = leaves.select(*keep, vector_to_array(F.col("_leaves")).alias("margins"))
-    add_up = partial(kernels.running_margins, leaf_values=_leaf_values(booster))
-    margins = rows.mapInArrow(add_up, ", ".join(map(" ".join, rows.dtypes)))
-    staged = margins.select(*keep, F.posexplode("margins").alias(ROUND_NO, PREDS))
-    return staged.withColumn(ROUND_NO, F.col(ROUND_NO) + 1)
-
-
-def _leaf_values(booster: GBTClassificationModel) -> np.ndarray:
-    """What each leaf adds to the margin, by tree and by leaf from left to right."""
-    trees = [re.findall(r"Predict: (\S+)", text) for text in booster.toDebugString.split("  Tree ")]
-    values = np.zeros((booster.getNumTrees, max(map(len, trees))))
-    for row, leaves, weight in zip(values, trees[1:], booster.treeWeights, strict=True):
-        row[: len(leaves)] = np.array(leaves, dtype=float) * weight
-    return values
+def _grow_trees(
+    cases: DataFrame, edges: np.ndarray, prior: float, growth: Growth
+) -> Iterator[Tree]:
+    """One tree after another. The cached blocks are an RDD, so that no pass needs a plan."""
+    pack = partial(tree_kernels.to_blocks, edges=edges)
+    packed = cases.mapInArrow(pack, "bins binary, labels binary, weights binary")
+    cached = [packed.rdd.map(partial(tree_kernels.unpack, prior=prior)).persist(_CACHE)]
+    random, n_usable = np.random.default_rng(growth.seed), round(growth.feature_share * len(edges))
+    root = Tree(np.zeros(0, np.intp), np.zeros(0), np.zeros(0), np.zeros(1))
+    recent, saplings, n_bins = [], [], edges.shape[1] + 1
+    try:
+        while True:
+            usable = np.sort(random.choice(len(edges), max(n_usable, 1), replace=False))
+            saplings.append(Sapling(root, usable, np.ones(1, bool)))
+            measure = partial(
+                tree_kernels.gradient_sums, trees=recent, saplings=saplings, n_bins=n_bins
+            )
+            sums = cached[-1].map(measure).treeReduce(tree_kernels.add_up)
+            saplings = list(map(partial(_deepen, growth), saplings, sums[::2], sums[1::2]))
+            if len(cached) > 1:
+                cached.pop(0).unpersist()
+            if len(saplings) == growth.max_depth:
+                recent.append(saplings.pop(0).tree)
+                yield _with_thresholds(recent[-1], edges)
+            if len(recent) == _TREES_PER_REFRESH:
+                advance = partial(tree_kernels.advance, trees=recent)
+                cached.append(cached[-1].map(advance).persist(_CACHE))
+                recent = []
+    finally:
+        for blocks in cached:
+            blocks.unpersist()
+
+
+def _deepen(growth: Growth, sapling: Sapling, totals: np.ndarray, by_bin: np.ndarray) -> Sapling:
+    """Split every open leaf where that gains most, and give all leaves their Newton step."""
+
+    def step(sums: np.ndarray) -> np.ndarray:
+        return (np.clip(sums[0], -growth.l1, growth.l1) - sums[0]) / (sums[1] + growth.l2)
+
+    def merit(sums: np.ndarray) -> np.ndarray:
+        return step(sums) ** 2 * (sums[1] + growth.l2)
+
+    tree, usable, is_open = sapling
+    left = by_bin.cumsum(axis=3)
+    whole = left[..., -1:]
+    right = whole - left
+    is_allowed = np.minimum(left[2], right[2]) >= growth.min_leaf_cases
+    candidates = np.where(is_allowed, merit(left) + merit(right) - merit(whole), 0)
+
+    predictors, cuts = np.zeros(len(is_open), np.intp), np.full(len(is_open), np.inf)
+    gains, lefts = np.zeros(len(is_open)), totals.copy()
+    for place, leaf in enumerate(np.flatnonzero(is_open)):
+        column, cut = np.unravel_index(candidates[place].argmax(), candidates[place].shape)
+        if (gain := candidates[place, column, cut]) > 0:
+            predictors[leaf], cuts[leaf], gains[leaf] = usable[column], cut, gain
+            lefts[:, leaf] = left[:, place, column, cut]
+    children = np.stack((lefts, totals - lefts), axis=2).reshape(len(totals), -1)
+    nodes = map(np.append, tree[:3], (predictors, cuts, gains))
+    is_open = (gains > 0).repeat(2) & (children[2] >= 2 * growth.min_leaf_cases)
+    return Sapling(Tree(*nodes, growth.learning_rate * step(children)), usable, is_open)
+
+
+def _with_thresholds(tree: Tree, edges: np.ndarray) -> Tree:
+    """The tree for predictors as they are, where it was grown on their bins."""
+    is_split, cuts = np.isfinite(tree.cuts), tree.cuts.copy()
+    cuts[is_split] = edges[tree.predictors[is_split], cuts[is_split].astype(np.intp)]
+    return tree._replace(cuts=cuts)

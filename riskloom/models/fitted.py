@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from riskloom.distributed.actions import local_table, map_concurrently
 from riskloom.functions.scalars import scale_odds
 from riskloom.functions.sql import alias, quote
+from riskloom.models.boosting import Aucs, TreeSum
 from riskloom.models.inputs import Predictor, Storable
 from riskloom.models.perceptron import Perceptron
 from riskloom.operators.matrix import FEATURES
@@ -22,7 +23,9 @@ VECTOR = "_vector"
 PROBABILITY = "_probability"
 PREDICTION = "_prediction"
 
-KINDS = ("boosted_trees", "random_forest", "neural_net", "classifier")
+# MLlib stores the first three kinds; the others are stored as tables.
+_TABLE_KINDS = {"neural_net": Perceptron, "patient_booster": TreeSum}
+KINDS = ("boosted_trees", "random_forest", "classifier", *_TABLE_KINDS)
 RECIPE = "recipe"
 
 # For the place of each category in the array: the number that each of its codes stands for.
@@ -34,10 +37,10 @@ _PREDICTOR_SCHEMA = (
 )
 
 
-def predictor_vector(code_values: CodeValues) -> Column:
-    """The array ``features`` as an MLlib vector, with each code replaced by its value."""
+def predictor_values(code_values: CodeValues) -> Column:
+    """The array ``features``, with each code replaced by its value."""
     if not code_values:
-        return array_to_vector(F.col(FEATURES))
+        return F.col(FEATURES)
     first = min(code_values)
     tables = json.dumps([values for _, values in sorted(code_values.items())])
     decoded = F.zip_with(
@@ -45,7 +48,7 @@ def predictor_vector(code_values: CodeValues) -> Column:
         F.slice(FEATURES, first + 1, len(code_values)),
         lambda values, code: values[code.cast("int")],
     )
-    return array_to_vector(F.concat(F.slice(FEATURES, 1, first), decoded))
+    return F.concat(F.slice(FEATURES, 1, first), decoded)
 
 
 @dataclass(frozen=True)
@@ -57,30 +60,31 @@ class FittedModel:
     """
 
     kind: str
-    model: Model | Perceptron
+    model: Model | Perceptron | TreeSum
     predictors: tuple[Predictor, ...]
     code_values: CodeValues = field(default_factory=dict)
     held_out_fold: int | None = None
     odds_factor: float = 1.0
-    watched_aucs: tuple[float | None, ...] = ()
+    watched_aucs: Aucs = ()
 
     def predict(self, cases: DataFrame, output: str) -> DataFrame:
         """Add the probability of default to the cases of a ``ModelInput``."""
         if isinstance(self.model, Perceptron):
             return self.model.predict(cases, output)
+        values = predictor_values(self.code_values)
+        if isinstance(self.model, TreeSum):
+            scored = self.model.log_odds(cases.withColumn(output, values))
+            return scored.withColumn(output, 1 / (1 + F.exp(-F.col(output)[0])))
         is_classifier = self.model.hasParam("probabilityCol")
         risk = vector_to_array(F.col(PROBABILITY))[1] if is_classifier else F.col(PREDICTION)
-        scored = self.model.transform(self.with_vector(cases)).withColumn(output, risk)
+        examples = cases.withColumn(VECTOR, array_to_vector(values))
+        scored = self.model.transform(examples).withColumn(output, risk)
         probability = scale_odds(quote(output), self.odds_factor)
         return scored.select(*cases.columns, F.expr(alias(probability, output)))
 
-    def with_vector(self, cases: DataFrame) -> DataFrame:
-        """Add the vector that an MLlib model reads."""
-        return cases.withColumn(VECTOR, predictor_vector(self.code_values))
-
     def save(self, spark: SparkSession, path: str) -> None:
         """Store the model, and its kind and predictors as a table beside it."""
-        if isinstance(self.model, Perceptron):
+        if self.kind in _TABLE_KINDS:
             self.model.to_table(spark).coalesce(1).write.parquet(f"{path}/model")
         else:
             self.model.write().save(f"{path}/model")
@@ -97,8 +101,8 @@ class FittedModel:
         rows = sorted(stored_predictors(spark, path).collect())
         if rows[0].kind not in KINDS:
             raise ValueError(f"cannot score {path}, which is of the kind {rows[0].kind!r}")
-        if rows[0].kind == "neural_net":
-            model = Perceptron.from_table(spark.read.parquet(f"{path}/model"))
+        if rows[0].kind in _TABLE_KINDS:
+            model = _TABLE_KINDS[rows[0].kind].from_table(spark.read.parquet(f"{path}/model"))
         else:
             model = DefaultParamsReader.loadParamsInstance(f"{path}/model", spark)
         return cls(
@@ -121,6 +125,17 @@ def stored_tree_nodes(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.parquet(f"{path}/model/data").selectExpr("treeID AS tree", "nodeData.*")
 
 
+def stored_splits(spark: SparkSession, path: str) -> DataFrame:
+    """The predictor's ``position`` and the ``gain`` of every split of a stored tree model."""
+    if stored_predictors(spark, path).first().kind in _TABLE_KINDS:
+        nodes = spark.read.parquet(f"{path}/model").selectExpr(
+            "inline(arrays_zip(predictors, gains))"
+        )
+        return nodes.where("gains > 0").toDF("position", "gain")
+    splits = stored_tree_nodes(spark, path).where("leftChild >= 0")
+    return splits.selectExpr("split.featureIndex AS position", "gain * rawCount AS gain")
+
+
 def save_models(
     spark: SparkSession, models: Sequence[FittedModel], folder: str, recipe: Storable | None = None
 ) -> None:

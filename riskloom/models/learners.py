@@ -3,8 +3,10 @@
 from dataclasses import dataclass, replace
 from typing import Protocol
 
+import numpy as np
 from pyspark.ml import Estimator, Model
 from pyspark.ml.classification import GBTClassifier, LogisticRegression
+from pyspark.ml.functions import array_to_vector
 from pyspark.ml.regression import RandomForestRegressor
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -18,7 +20,7 @@ from riskloom.models.fitted import (
     VECTOR,
     CodeValues,
     FittedModel,
-    predictor_vector,
+    predictor_values,
 )
 from riskloom.models.inputs import CLASS_WEIGHT, ModelInput
 from riskloom.models.perceptron import fit_perceptron
@@ -27,8 +29,6 @@ from riskloom.operators.matrix import FEATURES
 # One training case in this many is set aside to decide when to stop.
 STOPPING_SLICE = 5
 
-WATCHED_MEASURES = ("auc", "loss", None)
-
 # A forest is grown a few nodes at a time, so that their histograms stay in the CPU cache.
 _HISTOGRAM_MB_PER_TASK = 64
 
@@ -69,12 +69,10 @@ class Logistic:
 
 @dataclass(frozen=True)
 class BoostedTrees:
-    """Gradient-boosted trees, by default of up to 64 leaves.
+    """MLlib's gradient-boosted trees, by default of up to 64 leaves.
 
-    With ``watch="auc"``, fitting ends once ``patience`` rounds have brought no higher AUC on the
-    watched cases. With ``watch="loss"``, it ends when their loss no longer falls, which takes far
-    fewer rounds. With ``watch=None`` all ``max_rounds`` are run, on all training cases. The model
-    keeps the trees up to its best round, and with ``keep_all_rounds`` also those waited for.
+    Fitting ends when the watched loss no longer falls, and the trees up to its lowest point are
+    kept. Without ``stop_early`` all ``max_rounds`` are run, on all training cases.
 
     Categories are split as sets of levels or, with ``rate_smoothing``, replaced by the default rate
     of their level in the training cases, shrunk by that many cases' worth of the overall rate.
@@ -87,15 +85,9 @@ class BoostedTrees:
     feature_share: float = 1.0
     max_bins: int = 32
     min_leaf_cases: int = 20
-    watch: str | None = "loss"
-    patience: int = 100
-    keep_all_rounds: bool = False
+    stop_early: bool = True
     rate_smoothing: float | None = None
 
-    def __post_init__(self):
-        if self.watch not in WATCHED_MEASURES:
-            raise ValueError(f"cannot watch {self.watch!r}; choose from {WATCHED_MEASURES}")
-
     def fit(self, train: ModelInput, stop_on: DataFrame | None = None) -> FittedModel:
         """Fit on ``train``. Early stopping watches ``stop_on``, or else a slice of ``train``."""
         n_codes = max(predictor.n_codes for predictor in train.predictors)
@@ -109,33 +101,63 @@ class BoostedTrees:
             seed=self.seed,
         )
         cases = fit_on = train.cases
-        if self.watch:
-            flagged = _flag_watched(train.cases, stop_on, self.seed)
-            cases = fit_on = flagged.where(~F.col(_STOPPING))
-            stop_on = flagged.where(_STOPPING) if stop_on is None else stop_on
-        if self.watch == "loss":
-            cases = flagged
+        if self.stop_early:
+            cases = _flag_watched(train.cases, stop_on, self.seed)
+            fit_on = cases.where(~F.col(_STOPPING))
             booster.setParams(validationIndicatorCol=_STOPPING, validationTol=0.0)
 
         by_rate = self.rate_smoothing is not None
         rates = _default_rates(train, fit_on, self.rate_smoothing) if by_rate else {}
         # MLlib splits codes as sets only if it has as many cases as codes; else they are ordered.
         nominal = not by_rate and fit_on.limit(n_codes).count() == n_codes
-        examples, aucs = _examples(train, cases, rates, nominal), ()
-        if self.watch == "auc":
-            watched = stop_on.withColumn(VECTOR, predictor_vector(rates))
-            trees, aucs = boosting.fit_with_patience(
-                lambda n_rounds: _fit(booster.setMaxIter(n_rounds), examples),
-                watched,
-                self.patience,
-                self.max_rounds,
-            )
-            n_kept = len(aucs) if self.keep_all_rounds else boosting.best_round(aucs)
-            trees = boosting.first_trees(trees, n_kept)
-        else:
-            trees = _fit(booster, examples)
-        model = FittedModel("boosted_trees", trees, train.predictors, rates, watched_aucs=aucs)
-        return _calibrated(model, train)
+        trees = _fit(booster, _examples(train, cases, rates, nominal))
+        return _calibrated(FittedModel("boosted_trees", trees, train.predictors, rates), train)
+
+
+@dataclass(frozen=True)
+class PatientBooster:
+    """Boosted trees that run until ``patience`` rounds have brought no higher watched AUC.
+
+    The model keeps the trees up to its best round, and with ``keep_all_rounds`` also those waited
+    for. A category's levels are ordered by their smoothed default rate in the training cases.
+    """
+
+    seed: int
+    learning_rate: float = 0.05
+    max_rounds: int = 2_000
+    max_depth: int = 6
+    feature_share: float = 0.8
+    max_bins: int = 32
+    min_leaf_cases: int = 20
+    l1: float = 0.1
+    l2: float = 10.0
+    patience: int = 100
+    keep_all_rounds: bool = False
+    rate_smoothing: float = 100.0
+
+    def __post_init__(self):
+        if not 2 <= self.max_bins <= 256 or self.l2 <= 0:
+            raise ValueError("max_bins must lie between 2 and 256, and l2 above 0")
+
+    def fit(self, train: ModelInput, stop_on: DataFrame | None = None) -> FittedModel:
+        """Fit on ``train``. The AUC is watched on ``stop_on``, or else on a slice of ``train``."""
+        fit_on = train.cases
+        if stop_on is None:
+            cases = _flag_watched(train.cases, None, self.seed)
+            fit_on, stop_on = cases.where(~F.col(_STOPPING)), cases.where(_STOPPING)
+        rates = _default_rates(train, fit_on, self.rate_smoothing)
+        values = predictor_values(rates).alias(FEATURES)
+        model, aucs = boosting.fit_with_patience(
+            fit_on.select(values, F.col(TARGET).cast("double"), train.weight),
+            stop_on.select(TARGET, values),
+            _bin_edges(fit_on, rates, self.max_bins),
+            boosting.Growth(*(getattr(self, name) for name in boosting.Growth._fields)),
+            self.patience,
+            self.max_rounds,
+        )
+        if not self.keep_all_rounds:
+            model = replace(model, trees=model.trees[: boosting.best_round(aucs)])
+        return FittedModel("patient_booster", model, train.predictors, rates, watched_aucs=aucs)
 
 
 @dataclass(frozen=True)
@@ -238,6 +260,17 @@ def _default_rates(train: ModelInput, cases: DataFrame, smoothing: float) -> Cod
     return rates
 
 
+def _bin_edges(cases: DataFrame, rates: CodeValues, n_bins: int) -> np.ndarray:
+    """Each predictor's possible cuts: a number's quantiles, or the rate of every level."""
+    shares = [place / n_bins for place in range(1, n_bins)]
+    values = cases.select(F.posexplode(FEATURES)).groupBy("pos")
+    cuts = dict(values.agg(F.percentile_approx("col", shares, 10 * n_bins)).collect()) | rates
+    edges = np.full((len(cuts), max(map(len, cuts.values()))), np.inf)
+    for place, found in cuts.items():
+        edges[place, : len(set(found))] = sorted(set(found))
+    return edges
+
+
 def _examples(
     train: ModelInput, cases: DataFrame, rates: CodeValues | None = None, nominal: bool = False
 ) -> DataFrame:
@@ -251,8 +284,9 @@ def _examples(
         attributes["attrs"] = {"nominal": [{"idx": at, "num_vals": n} for at, n in sizes.items()]}
     # Declaring both classes keeps a training set without defaults from giving a one-class model.
     two_classes = {"ml_attr": {"type": "nominal", "num_vals": 2}}
+    vector = array_to_vector(predictor_values(rates or {}))
     examples = cases.select(
-        predictor_vector(rates or {}).alias(VECTOR, metadata={"ml_attr": attributes}),
+        vector.alias(VECTOR, metadata={"ml_attr": attributes}),
         F.col(TARGET).cast("double").alias(_LABEL, metadata=two_classes),
         *(name for name in (CLASS_WEIGHT, _STOPPING) if name in cases.columns),
     )

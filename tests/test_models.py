@@ -13,12 +13,19 @@ from riskloom.models.fitted import (
     FittedModel,
     load_models,
     member_paths,
+    predictor_values,
     save_models,
     stored_tree_nodes,
 )
 from riskloom.models.inputs import ModelInput
 from riskloom.models.inspection import feature_importances, learning_curve
-from riskloom.models.learners import BoostedTrees, Classifier, NeuralNet, RandomForest
+from riskloom.models.learners import (
+    BoostedTrees,
+    Classifier,
+    NeuralNet,
+    PatientBooster,
+    RandomForest,
+)
 from riskloom.models.stacking import Node, apply_tree, check_tree, load_tree_models, run_tree
 from riskloom.models.validation import FoldedInput, fit_on_all, vote
 from riskloom.operators.folds import RotatingWeekFolds
@@ -28,6 +35,7 @@ from tests.support import by_key, pairwise_auc
 SCHEMA = "case_id bigint, week_num bigint, target bigint, risk double, noise double, kind string"
 FOLDS = RotatingWeekFolds(2)
 BOOSTER = BoostedTrees(seed=1, max_rounds=4, max_depth=2)
+PATIENT = PatientBooster(seed=1, max_rounds=4, feature_share=1, keep_all_rounds=True)
 
 
 @pytest.fixture(scope="module")
@@ -82,36 +90,54 @@ def test_one_forest_of_101_trees_is_grown_on_all_cases(spark, features, tmp_path
     assert scores.score.mean() == pytest.approx(scores.target.mean(), abs=0.03)
 
 
-@pytest.mark.parametrize("smoothing", [None, 10.0])
-def test_the_fiftieth_commonest_level_is_learnt(table, smoothing):
+@pytest.mark.parametrize("learner", [BOOSTER, replace(BOOSTER, rate_smoothing=10.0), PATIENT])
+def test_the_fiftieth_commonest_level_is_learnt(table, learner):
     levels = [level for level in range(70) for _ in range(100 - level)]
     rows = [(key, 0, int(level == 49), 0.0, 0.0, f"k{level}") for key, level in enumerate(levels)]
     data = ModelInput.from_features(table(SCHEMA, rows).coalesce(2))
-    model = fit_on_all(data, BoostedTrees(seed=1, max_rounds=3, rate_smoothing=smoothing))
+    model = fit_on_all(data, learner)
     assert out_of_fold_auc(data.cases, [model]) == 1
 
 
-def test_a_risky_segment_of_half_a_percent_is_learnt(table):
+@pytest.mark.parametrize("learner", [BoostedTrees(seed=1, max_rounds=3), PATIENT])
+def test_a_risky_segment_of_half_a_percent_is_learnt(table, learner):
     rows = [(key, 0, int(key % 200 == 199), key % 20, key // 20 % 10, "k") for key in range(8000)]
     data = ModelInput.from_features(table(SCHEMA, rows).coalesce(2))
-    assert out_of_fold_auc(data.cases, [fit_on_all(data, BoostedTrees(seed=1, max_rounds=3))]) == 1
+    assert out_of_fold_auc(data.cases, [fit_on_all(data, learner)]) == 1
 
 
 def test_a_patient_booster_runs_past_its_best_round_and_goes_back_to_it(spark, folded, tmp_path):
-    learner = BoostedTrees(seed=1, learning_rate=0.5, max_depth=3, watch="auc", patience=4)
+    learner = PatientBooster(seed=1, learning_rate=0.3, patience=30)
     models = folded.cross_validate(learner, stop_on_held_out=True)
     save_models(spark, models, str(tmp_path))
     for model, loaded in zip(models, load_models(spark, str(tmp_path)), strict=True):
         aucs, best = model.watched_aucs, boosting.best_round(model.watched_aucs)
-        assert len(aucs) == best + 4 and loaded.model.getNumTrees == best
+        assert len(aucs) == best + 30 and len(loaded.model.trees) == best
         assert out_of_fold_auc(folded.data.cases, [loaded]) == pytest.approx(max(aucs))
+        assert max(aucs) > 0.9
+    gains = by_key(feature_importances(spark, member_paths(spark, str(tmp_path))), "feature")
+    assert gains["risk"].gain > 5 * gains["noise"].gain
+
+
+def test_every_leaf_is_a_newton_step_after_all_earlier_trees(folded):
+    learner = replace(PATIENT, max_rounds=30, l1=0)
+    cases = folded.tables.training(0).repartition(3)
+    model = learner.fit(replace(folded.data, cases=cases), cases)
+    rows = cases.select(predictor_values(model.code_values), "target").collect()
+    matrix, labels = map(np.array, zip(*rows, strict=True))
+    margins = np.full(len(rows), model.model.prior)
+    for tree in model.model.trees:
+        leaves, risk = tree.leaves(matrix), 1 / (1 + np.exp(-margins))
+        steps = np.bincount(leaves, labels - risk) / (np.bincount(leaves, risk * (1 - risk)) + 10)
+        np.testing.assert_allclose(tree.values[leaves], 0.05 * steps[leaves], atol=1e-6)
+        margins += tree.values[leaves]
 
 
 def test_without_both_classes_to_watch_the_first_round_is_the_best(folded):
-    learner = replace(BOOSTER, watch="auc", patience=2)
+    learner = PatientBooster(seed=1, patience=2)
     train = replace(folded.data, cases=folded.tables.training(0))
     model = learner.fit(train, folded.tables.held_out(0).where("target = 0"))
-    assert model.watched_aucs == (None,) * 3 and model.model.getNumTrees == 1
+    assert model.watched_aucs == (None,) * 3 and len(model.model.trees) == 1
 
 
 def test_a_fit_keeps_the_partitions_of_its_input(features, monkeypatch):
@@ -191,9 +217,10 @@ def test_importances_are_plain_means_under_the_right_names(spark, boosters):
     assert sum(row.splits for row in importances.values()) == np.mean(splits)
 
 
-def test_the_learning_curve_equals_boosters_cut_short(spark, folded, boosters):
-    curve = learning_curve(folded.data.cases, member_paths(spark, boosters[1])).toPandas()
-    for model in folded.cross_validate(replace(BOOSTER, max_rounds=2)):
+def test_the_learning_curve_equals_boosters_cut_short(spark, folded, tmp_path):
+    save_models(spark, folded.cross_validate(PATIENT), str(tmp_path))
+    curve = learning_curve(folded.data.cases, member_paths(spark, str(tmp_path))).toPandas()
+    for model in folded.cross_validate(replace(PATIENT, max_rounds=2)):
         scores = model.predict(folded.data.cases, "p").dropna().toPandas()
         held_out = scores.fold == model.held_out_fold
         mine = curve[curve.fold == model.held_out_fold].set_index("round_no").sort_index()

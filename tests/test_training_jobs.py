@@ -249,10 +249,11 @@ def test_features_are_ranked_by_gain(run, spark, awkward_dir, outputs):
     assert set(outputs.load("layout").toPandas().source_column) == set(ranking.feature.head(3))
 
 
-def test_learning_curve_has_no_gaps_and_one_best_per_fold(run):
-    curve = run(jobs.boosting_learning_curve, learner=brief(presets.BOOSTER))
+def test_learning_curve_has_no_gaps_and_runs_a_hundred_rounds_past_each_best(run):
+    curve = run(jobs.boosting_learning_curve)
     for _, fold in curve.groupby("fold"):
         assert sorted(fold.round_no) == list(range(1, len(fold) + 1))
+        assert len(fold) == fold.round_no[fold.is_best].item() + 100
     best = curve[curve.is_best]
     assert sorted(best.fold) == list(range(5)) and best.valid_auc.mean() > 0.7
 
