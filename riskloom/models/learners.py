@@ -8,7 +8,7 @@ from pyspark.ml import Estimator, Model
 from pyspark.ml.classification import GBTClassifier, LogisticRegression
 from pyspark.ml.functions import array_to_vector
 from pyspark.ml.regression import RandomForestRegressor
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from riskloom.columns import CASE_ID, PREDS, TARGET
@@ -233,14 +233,17 @@ def _flag_watched(train: DataFrame, stop_on: DataFrame | None, seed: int) -> Dat
 
 
 def _calibrated(model: FittedModel, train: ModelInput) -> FittedModel:
-    """Scale a booster's odds to the observed ones, which leaves its ranking as it is.
+    """Scale a booster's overall odds to the observed ones, which leaves its ranking as it is.
 
     MLlib's booster has no intercept, and this stands in for one. Half a case on either side keeps
     the factor finite without defaults.
     """
-    missed = F.sum(train.weight * F.col(TARGET) * (1 - F.col(PREDS))) + 0.5
-    overrated = F.sum(train.weight * (1 - F.col(TARGET)) * F.col(PREDS)) + 0.5
-    [factor] = model.predict(train.cases, PREDS).select(missed / overrated).first()
+
+    def odds(share: Column) -> Column:
+        return (F.sum(train.weight * share) + 0.5) / (F.sum(train.weight * (1 - share)) + 0.5)
+
+    observed_over_predicted = odds(F.col(TARGET)) / odds(F.col(PREDS))
+    [factor] = model.predict(train.cases, PREDS).select(observed_over_predicted).first()
     return replace(model, odds_factor=factor)
 
 
