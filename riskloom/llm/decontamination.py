@@ -3,7 +3,6 @@
 from dataclasses import dataclass
 from functools import reduce
 
-import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -19,13 +18,11 @@ _ALIGNMENT = "start long, end long, score long, similarity double"
 class LeakSettings:
     """Seeds are runs of ``seed_words`` words, and ``limits`` say which alignments are leaks.
 
-    An n-gram is too common for a seed if more than ``common_share`` of the corpus holds it, beyond
-    those documents that hold its item's median n-gram. The benchmark is broadcast in blocks of
-    about ``block_bytes`` of text, and the corpus is read twice for each block.
+    The benchmark is broadcast in blocks of about ``block_bytes`` of text, and the corpus is read
+    once for each block.
     """
 
     seed_words: int = 3
-    common_share: float = 1e-3
     limits: Limits = Limits()
     block_bytes: int = 8 * 1024 * 1024
 
@@ -39,8 +36,9 @@ def find_leaks(
     points, the ``score`` of its word-level Smith-Waterman alignment (match 2, mismatch and gap -1),
     and its ``similarity``, 1 for a verbatim copy. Case, punctuation and spacing are ignored.
 
-    The items' n-grams are counted over all documents first. The rare ones are seeds, and every
-    passage around a seed is aligned with the seed's item where it lies; no text is shuffled.
+    Every n-gram of an item is a seed, however many documents hold it. The passage around a seed is
+    aligned with the seed's item where it lies, unless it has too few of the item's words for any
+    alignment to be a leak. So a document's rows depend on no other, and no text is shuffled.
 
     Null and empty texts, and items shorter than a seed, match nothing. Repeated items count once.
     Repeated documents each have their rows. Of tied alignments in a passage, the first wins.
@@ -92,15 +90,7 @@ def _leaks_of_block(texts: DataFrame, block: DataFrame, settings: LeakSettings)
     ids, items = (column.combine_chunks() for column in block.select("item_id", "text").toArrow())
     index = alignment.index_items(items, settings.seed_words)
 
-    counts = map_batches(
-        texts.select("text"), alignment.count_holders, "gram long, n long", broadcast(index)
-    )
-    counts = counts.groupBy("gram").agg(F.sum("n").alias("n")).toArrow()
-    holders = np.zeros(len(index["grams"]) + 1, np.int64)
-    holders[counts["gram"].to_numpy()] = counts["n"].to_numpy()
-    seeds = alignment.keep_rare(index, holders[:-1], max(1, settings.common_share * holders[-1]))
-
     item_id = f"item_id {block.schema['item_id'].dataType.simpleString()}"
     schema = f"doc_id long, text_hash long, {item_id}, {_ALIGNMENT}"
-    arguments = broadcast(seeds), broadcast(ids), settings.limits
+    arguments = broadcast(index), broadcast(ids), settings.limits
     return map_batches(texts, alignment.find_leaks, schema, *arguments)

@@ -1,11 +1,19 @@
 """Seed-and-extend search for test items in texts: n-gram lookups and Smith-Waterman alignment."""
 
+from collections.abc import Iterator
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 
-from riskloom.llm.kernels.arrays import expand, merge_intervals, offsets_of, runs_of, slices_of
+from riskloom.llm.kernels.arrays import (
+    GOLDEN,
+    expand,
+    merge_intervals,
+    offsets_of,
+    runs_of,
+    slices_of,
+)
 from riskloom.llm.kernels.steps import Batches, Columns
 from riskloom.llm.kernels.text import (
     Words,
@@ -21,6 +29,7 @@ from riskloom.llm.kernels.text import (
 MATCH, MISMATCH, GAP = 2, -1, -1
 
 _FILTER_BITS = 22
+_SPARE_BITS = 4
 _HITS_PER_STEP = 1_000_000
 _CELLS_PER_ROW = 200_000
 _START_BITS = 32
@@ -62,22 +71,6 @@ def _table(grams: np.ndarray, postings: np.ndarray) -> dict:
     return {"grams": grams[firsts], "posting_bounds": offsets_of(counts), "postings": postings}
 
 
-def keep_rare(index: dict, n_documents: np.ndarray, allowance: float) -> dict:
-    """Keep an item's n-grams that at most ``allowance`` more texts hold than its median n-gram.
-
-    So an item keeps half of its n-grams or more, even if a large share of the corpus quotes it.
-    """
-    n_items = np.diff(index["posting_bounds"])
-    holders, items = np.repeat(n_documents + n_items, n_items), index["postings"][0]
-    order = np.lexsort((holders, items))
-    firsts, counts = runs_of(items[order])
-    medians = np.zeros_like(holders)
-    medians[order] = np.repeat(holders[order[firsts + counts // 2]], counts)
-    is_rare = holders <= medians + allowance
-    grams = np.repeat(index["grams"], n_items)
-    return index | _table(grams[is_rare], index["postings"][:, is_rare])
-
-
 class _GramTable:
     """Looks n-grams up in an index; a bit table turns away most of those that are not in it."""
 
@@ -99,48 +92,67 @@ class _GramTable:
         return (grams >> np.uint64(64 - _FILTER_BITS)).view(np.int64)
 
 
-def count_holders(batches: Batches, index: dict) -> Columns:
-    """How many of a partition's texts hold each indexed n-gram; a last number counts them all."""
-    table, n_grams = _GramTable(index), len(index["grams"])
-    counts = np.zeros(n_grams + 1, np.int64)
-    for chunk in text_chunks(batches):
-        words = hashed_words(chunk["text"])
-        at, number = table.find(words)
-        pairs = np.unique(number * len(chunk) + np.searchsorted(words.bounds, at, "right") - 1)
-        np.add.at(counts, pairs // len(chunk), 1)
-        counts[n_grams] += len(chunk)
-    yield np.flatnonzero(counts), counts[counts > 0]
+class _ItemWords:
+    """A bit table of the words of each item. It may claim a word wrongly, but never denies one."""
+
+    def __init__(self, index: dict):
+        words = Words(index["words"], index["bounds"])
+        self._bits = len(words.hashes).bit_length() + _SPARE_BITS
+        self._maybe = np.zeros(1 << self._bits, bool)
+        self._maybe[self._slots(words.owners, words.hashes)] = True
+
+    def score_bound(self, items: np.ndarray, passages: np.ndarray) -> np.ndarray:
+        """A score that no alignment of each item with that row of ``passages`` can exceed.
+
+        It is that of the best stretch in which every word of the item matches, in whatever order.
+        """
+        is_held = self._maybe[self._slots(items[:, np.newaxis], passages)]
+        totals = np.where(is_held, MATCH, max(MISMATCH, GAP)).cumsum(axis=1)
+        return (totals - np.minimum.accumulate(np.minimum(totals, 0), axis=1)).max(axis=1)
+
+    def _slots(self, items: np.ndarray, words: np.ndarray) -> np.ndarray:
+        hashes = (words + items.astype(np.uint64)) * GOLDEN
+        return (hashes >> np.uint64(64 - self._bits)).view(np.int64)
 
 
 def find_leaks(batches: Batches, index: dict, item_ids: pa.Array, limits: Limits) -> Columns:
     """Per leak: its text's other columns, the item, the span, the score and the similarity."""
-    table, item_words = _GramTable(index), np.diff(index["bounds"])
+    table, vocabulary, item_words = _GramTable(index), _ItemWords(index), np.diff(index["bounds"])
+    least = limits.least_score(item_words)
     for chunk in text_chunks(batches):
         words = hashed_words(chunk["text"])
-        text, item, first, last = _seeded_passages(words, *table.find(words), index)
-        score, start, end = np.zeros((3, len(item)), np.int64)
-        for rows in _alike_in_size(item_words[item], last - first):
-            items = item[rows]
-            wanted = _rows_of(index["words"], index["bounds"][items], item_words[items], 0)
-            offered = _rows_of(words.hashes, first[rows], (last - first)[rows], 1)
-            score[rows], start[rows], end[rows] = smith_waterman(wanted, offered)
-        leaks = np.flatnonzero(score >= limits.least_score(item_words[item]))
-        if len(leaks):
-            data, bounds = utf8(chunk["text"])
-            starts, ends = find_runs(is_wordlike(data), bounds)
-            span = starts[(first + start)[leaks]], ends[(first + end - 1)[leaks]]
-            yield (
-                *chunk.drop_columns("text").take(text[leaks]).columns,
-                item_ids.take(item[leaks]),
-                *code_points(data, bounds[text[leaks]], *span),
-                score[leaks],
-                score[leaks] / (MATCH * item_words[item[leaks]]),
-            )
-
-
-def _seeded_passages(words: Words, at: np.ndarray, number: np.ndarray, index: dict) -> tuple:
-    """Around each seed, the words that its item could cover; overlapping ones form one passage."""
-    n_postings = np.diff(index["posting_bounds"])[number]
+        for text, item, first, last in _seeded_passages(words, *table.find(words), index):
+            score, start, end = np.zeros((3, len(item)), np.int64)
+            for rows in _alike_in_size(item_words[item], last - first):
+                offered = _rows_of(words.hashes, first[rows], last[rows] - first[rows], 1)
+                may_leak = vocabulary.score_bound(item[rows], offered) >= least[item[rows]]
+                if may_leak.any():
+                    rows, items = rows[may_leak], item[rows[may_leak]]
+                    wanted = _rows_of(index["words"], index["bounds"][items], item_words[items], 0)
+                    score[rows], start[rows], end[rows] = smith_waterman(wanted, offered[may_leak])
+            leaks = np.flatnonzero(score >= least[item])
+            if len(leaks):
+                data, bounds = utf8(chunk["text"])
+                starts, ends = find_runs(is_wordlike(data), bounds)
+                span = starts[(first + start)[leaks]], ends[(first + end - 1)[leaks]]
+                yield (
+                    *chunk.drop_columns("text").take(text[leaks]).columns,
+                    item_ids.take(item[leaks]),
+                    *code_points(data, bounds[text[leaks]], *span),
+                    score[leaks],
+                    score[leaks] / (MATCH * item_words[item[leaks]]),
+                )
+
+
+def _seeded_passages(
+    words: Words, at: np.ndarray, number: np.ndarray, index: dict
+) -> Iterator[tuple]:
+    """Around each seed, the words that its item could cover; overlapping ones form one passage.
+
+    A passage is handed on once no later seed can reach it, so that a phrase which many items and
+    texts share does not fill the memory.
+    """
+    n_postings, item_words = np.diff(index["posting_bounds"])[number], np.diff(index["bounds"])
     # Each item has a stretch of the number line to itself, in which texts lie one apart.
     origins = words.bounds + np.arange(len(words.bounds))
     opens = closes = np.zeros(0, np.int64)
@@ -148,16 +160,21 @@ def _seeded_passages(words: Words, at: np.ndarray, number: np.ndarray, index: di
         seed, nth = expand(n_postings[seeds])
         postings = index["posting_bounds"][number[seeds]][seed] + nth
         item, earliest, latest = index["postings"][:, postings]
-        word, length = at[seeds][seed], np.diff(index["bounds"])[item]
+        word, length = at[seeds][seed], item_words[item]
         text, slack = np.searchsorted(words.bounds, word, "right") - 1, length // 2
         low = np.maximum(word - latest - slack, words.bounds[text])
         high = np.minimum(word - earliest + length + slack, words.bounds[text + 1])
         shift = item * origins[-1] + text
         opens, closes = np.append(opens, low + shift), np.append(closes, high + shift)
         opens, closes = merge_intervals(opens, closes)
-    item, place = np.divmod(opens, origins[-1])
-    text = np.searchsorted(origins, place, "right") - 1
-    return text, item, place - text, place - text + closes - opens
+
+        item, place = np.divmod(opens, origins[-1])
+        text = np.searchsorted(origins, place, "right") - 1
+        first, last = place - text, place - text + closes - opens
+        next_seed = at[seeds.stop] if seeds.stop < len(at) else np.inf
+        is_whole = last + 2 * item_words[item] < next_seed
+        yield text[is_whole], item[is_whole], first[is_whole], last[is_whole]
+        opens, closes = opens[~is_whole], closes[~is_whole]
 
 
 def _alike_in_size(heights: np.ndarray, widths: np.ndarray):

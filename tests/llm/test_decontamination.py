@@ -36,13 +36,52 @@ def test_alignment_scores_and_spans(item, passage):
     assert score == best_score(item, passage) == best_score(item, passage[start:end])
 
 
-def test_common_phrases_are_no_seeds():
-    index = alignment.index_items(pa.array(["which of the following " + prose(8, 1)]), 3)
-    corpus = pa.record_batch({"text": ["which of the following, which of the"] * 50})
-    [(grams, counts)] = alignment.count_holders([corpus], index)
-    holders = np.bincount(grams, counts)
-    assert sorted(holders[holders > 0]) == [50, 50, 50]
-    assert sorted(alignment.keep_rare(index, holders[:-1], 1)["postings"][1]) == list(range(2, 10))
+def leaks_in(texts: list[str], items: list[str]) -> list[tuple]:
+    corpus = pa.record_batch({"doc_id": range(len(texts)), "text": texts})
+    index, ids = alignment.index_items(pa.array(items), 3), pa.array(range(len(items)))
+    found = alignment.find_leaks([corpus], index, ids, alignment.Limits())
+    return sorted(row for part in found for row in zip(*(c.tolist() for c in part), strict=True))
+
+
+def test_common_phrases_alone_are_not_aligned(monkeypatch):
+    monkeypatch.setattr(alignment, "smith_waterman", lambda *_: pytest.fail("aligned in vain"))
+    item = "which of the following " + prose(8, 1)
+    assert leaks_in(["which of the following, which of the"] * 50, [item]) == []
+
+
+@settings(deadline=None, max_examples=300)
+@given(SEQUENCES, SEQUENCES)
+def test_no_alignment_exceeds_the_score_bound(item, passage):
+    index = alignment.index_items(pa.array([" ".join(map(str, s)) for s in (passage, item)]), 3)
+    offered = index["words"][np.newaxis, : len(passage)]
+    [bound] = alignment._ItemWords(index).score_bound(np.array([1]), offered)
+    assert bound >= best_score(item, passage)
+
+
+@pytest.mark.parametrize("hits_per_step", [1, 7])
+def test_passages_stay_whole_across_steps(monkeypatch, hits_per_step):
+    items = [f"which of the following {prose(12 + 9 * n, n)}" for n in range(4)]
+    texts = [f" {prose(gap, 9)} ".join(items * 2) for gap in (0, 5, 20, 150)]
+    expected = leaks_in(texts, items)
+    monkeypatch.setattr(alignment, "_HITS_PER_STEP", hits_per_step)
+    assert len(expected) >= 16 and leaks_in(texts, items) == expected
+
+
+@pytest.mark.parametrize("as_copies", [True, False])
+@pytest.mark.parametrize("kind, score", [("excerpt", 30), ("edited", 56)])
+def test_leaks_that_a_third_of_the_documents_hold(documents, table, kind, score, as_copies):
+    # The item and its deliberately altered copy are made up for the test.
+    parts = words(40, 1)
+    altered = [f"edit{n}" if n % 5 == 2 else word for n, word in enumerate(parts)]
+    leak = " ".join(parts[5:20] if kind == "excerpt" else altered)
+    seeds = [0] * 20 if as_copies else range(20)
+    texts = [f"{prose(50, 100 + n)} {leak} {prose(50, 200 + n)}" for n in seeds]
+    texts += [prose(120, 300 + n) for n in range(40)]
+    report = contamination_report(documents(texts), table(ITEMS, [(7, " ".join(parts))]))
+    rows = by_key(report, "doc_id")
+    assert [rows[n].contaminated for n in range(60)] == [True] * 20 + [False] * 40
+    found = {(texts[n][rows[n].start : rows[n].end], rows[n].similarity) for n in range(20)}
+    assert found == {(leak, score / 80)}
 
 
 @pytest.mark.parametrize("block_bytes", [10**6, 200])
