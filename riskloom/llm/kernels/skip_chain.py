@@ -6,12 +6,13 @@ capitalised word or long number, skip edges join each token like it to the next
 text, so the graph stays linear in size. Arrays over labels have the label as their first axis.
 """
 
+from itertools import count
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 
-from riskloom.llm.kernels.arrays import GOLDEN, changes, combine, runs_of
+from riskloom.llm.kernels.arrays import GOLDEN, changes, combine, expand, runs_of
 from riskloom.llm.kernels.fitting import Adagrad, minibatches
 from riskloom.llm.kernels.text import (
     code_points,
@@ -29,9 +30,13 @@ _FEATURE_BITS = 18
 _UPPER, _LOWER, _DIGIT, _AT, _DOT, _DASH, _COLON, _OTHER = (1 << bit for bit in range(8))
 _LONG_NUMBER = 6
 _REACH = 2
-_MAX_SWEEPS = 200
 _TOLERANCE = 1e-3
 
+# Later sweeps take half steps, which calms messages that swing in a loop and moves no fixed point.
+_UNDAMPED_SWEEPS = 200
+# Evidence crosses an edge in a few sweeps; messages that outlast this many per node are an error.
+_SWEEPS_PER_NODE = 1000
+
 # A token whose own features favour no entity by this many nats is fixed, unless an edge sways it.
 _CERTAIN = 6.0
 _SUSPECT = 0.25
@@ -150,37 +155,46 @@ def graph_of(tokens: Tokens, nodes: np.ndarray, skips: np.ndarray) -> Graph:
 
 
 def propagate(
-    scores: np.ndarray, graph: Graph, model: dict, max_sweeps: int = _MAX_SWEEPS
+    scores: np.ndarray, graph: Graph, model: dict, max_sweeps: int | None = None
 ) -> tuple:
     """Sum-product message passing; each sweep renews the messages of the nodes that changed.
 
+    Without ``max_sweeps`` it goes on until all have settled, and raises if they will not.
     Returns the nodes' marginals, and for both ends of every edge its belief without that edge.
     """
-    n_edges = len(graph.left)
+    n_nodes, n_edges = scores.shape[1], len(graph.left)
     senders, receivers = np.append(graph.left, graph.right), np.append(graph.right, graph.left)
     chain, skip = np.exp(model["chain"]), np.exp(model["skip"])
     cuts = [0, graph.n_chain, n_edges, n_edges + graph.n_chain, 2 * n_edges]
-    blocks = list(zip(cuts[:-1], cuts[1:], (chain.T, skip.T, chain, skip), strict=True))
+    # Within one kind and direction, no two edges have the same sender or the same receiver.
+    outgoing = np.full((len(cuts) - 1, n_nodes), -1)
+    outgoing[expand(np.diff(cuts))[0], senders] = np.arange(2 * n_edges)
     beliefs, messages = scores.copy(), np.zeros((len(scores), 2 * n_edges), scores.dtype)
-    is_stale = np.ones(scores.shape[1], bool)
+    stale = np.arange(n_nodes)
 
     def without_reply(edges: np.ndarray) -> np.ndarray:
         replies = messages.take(edges - n_edges, axis=1, mode="wrap")
         return _softmax(beliefs.take(senders[edges], axis=1) - replies)
 
-    for _ in range(max_sweeps):
-        was_stale, is_stale = is_stale, np.zeros_like(is_stale)
-        # Within one kind and direction, no two edges have the same receiver.
-        for first, last, table in blocks:
-            edges = first + np.flatnonzero(was_stale[senders[first:last]])
-            renewed = np.log(table @ without_reply(edges))
+    for sweep in count() if max_sweeps is None else range(max_sweeps):
+        changed = []
+        for edges, table in zip(outgoing[:, stale], (chain.T, skip.T, chain, skip), strict=True):
+            edges = np.sort(edges[edges >= 0])
+            renewed, previous = np.log(table @ without_reply(edges)), messages.take(edges, axis=1)
             renewed -= renewed[OUTSIDE].copy()
-            change = renewed - messages.take(edges, axis=1)
+            moved = edges[np.abs(renewed - previous).max(axis=0) > _TOLERANCE]
+            changed.append(receivers[moved])
+            if sweep >= _UNDAMPED_SWEEPS:
+                renewed = (renewed + previous) / 2
+                changed.append(senders[moved])
             messages[:, edges] = renewed
-            beliefs[:, receivers[edges]] += change
-            is_stale[receivers[edges[np.abs(change).max(axis=0) > _TOLERANCE]]] = True
-        if not is_stale.any():
+            beliefs[:, receivers[edges]] += renewed - previous
+        stale = np.sort(np.concatenate(changed))
+        stale = stale[changes(stale)]
+        if not len(stale):
             break
+        if sweep >= _SWEEPS_PER_NODE * n_nodes:
+            raise RuntimeError(f"the labels of {len(stale)} tokens do not settle")
     return _softmax(beliefs), *np.split(without_reply(np.arange(2 * n_edges)), 2, axis=1)
 
 

@@ -80,6 +80,37 @@ def test_skip_edges_carry_a_name_to_distant_mentions():
     assert found(text.replace("Dr. ", "")) == []
 
 
+def test_one_cue_reaches_a_thousand_repeats():
+    names = " ".join(["Okafor"] * 1000)
+    assert found(f"Dr. {names} ") == [("name", names)]
+
+
+def test_evidence_crosses_a_skip_chain_of_any_length():
+    scores, nodes = np.zeros((2, 1000)), np.arange(1000)
+    scores[1, 0] = 10
+    model = {"chain": np.zeros((2, 2)), "skip": 20 * np.eye(2)}
+    marginals, *_ = skip_chain.propagate(scores, skip_chain.Graph(nodes[:-1], nodes[1:], 0), model)
+    assert marginals[1].min() > 0.999
+
+
+def conflicting_loops(seed: int) -> tuple:
+    draw, nodes = np.random.default_rng(seed).normal, np.arange(8)
+    graph = skip_chain.Graph(np.append(nodes[:-1], nodes[:-3]), np.append(nodes[1:], nodes[3:]), 7)
+    return draw(size=(3, 8)), graph, {"chain": 3 * draw(size=(3, 3)), "skip": 3 * draw(size=(3, 3))}
+
+
+def test_swinging_messages_settle():
+    scores, graph, model = conflicting_loops(1)
+    marginals, lefts, rights = skip_chain.propagate(scores, graph, model)
+    by_edge = (lefts * (np.exp(model["chain"]) @ rights))[:, : graph.n_chain]
+    assert by_edge / by_edge.sum(axis=0) == pytest.approx(marginals[:, :-1], abs=0.01)
+
+
+def test_messages_that_never_settle_are_an_error():
+    with pytest.raises(RuntimeError, match="do not settle"):
+        skip_chain.propagate(*conflicting_loops(17))
+
+
 def test_labels_do_not_cross_documents():
     [spans] = pii_spans.spans_of(
         pa.array(["ask Mrs Okafor or Mr", "Okafor is a town"]), default_tagger()
