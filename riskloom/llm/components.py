@@ -13,16 +13,11 @@ def connected_components(edges: DataFrame, edges_per_task: int = EDGES_PER_TASK)
     """From two columns of linked ids, ``node`` and ``root``, the smallest id it is connected to.
 
     Roots themselves have no row. Each pass hooks every node onto its smallest neighbour and
-    contracts the resulting trees, until at most ``edges_per_task`` edges are left for one task.
+    contracts the resulting trees. A graph of any size gets one pass, which settles stars such as
+    copies around their original; more follow until at most ``edges_per_task`` edges between trees
+    are left for one task.
     """
-    ends = [F.greatest(*edges.columns).alias("node"), F.least(*edges.columns).alias("root")]
-    edges = store(edges.select(*ends).where("node != root").distinct())
-    if edges.count() <= edges_per_task:
-        return store(map_batches(edges.coalesce(1), label_components, "node long, root long"))
-    trees = _flatten(store(edges.groupBy("node").agg(F.min("root").alias("root"))))
-    contracted = relabel(relabel(edges, "node", trees), "root", trees)
-    above = connected_components(contracted, edges_per_task)
-    return store(relabel(trees, "root", above).unionByName(above))
+    return _contract(_downward(edges), edges_per_task)
 
 
 def relabel(df: DataFrame, column: str, components: DataFrame) -> DataFrame:
@@ -32,6 +27,25 @@ def relabel(df: DataFrame, column: str, components: DataFrame) -> DataFrame:
     return joined.withColumn(column, F.coalesce("_root", column)).select(*df.columns)
 
 
+def _downward(edges: DataFrame) -> DataFrame:
+    """Each edge once, from its larger id to its smaller one, and no loops."""
+    ends = [F.greatest(*edges.columns).alias("node"), F.least(*edges.columns).alias("root")]
+    return store(edges.select(*ends).where("node != root").distinct())
+
+
+def _contract(edges: DataFrame, edges_per_task: int) -> DataFrame:
+    trees = _flatten(store(edges.groupBy("node").agg(F.min("root").alias("root"))))
+    between = _downward(relabel(relabel(edges, "node", trees), "root", trees))
+    n_between = between.count()
+    if not n_between:
+        return trees
+    if n_between <= edges_per_task:
+        above = store(map_batches(between.coalesce(1), label_components, "node long, root long"))
+    else:
+        above = _contract(between, edges_per_task)
+    return store(relabel(trees, "root", above).unionByName(above))
+
+
 def _flatten(trees: DataFrame) -> DataFrame:
     """Let every node point at its grandparent, until all point at roots."""
     parents = trees.select(F.col("root").alias("node")).distinct()

@@ -5,10 +5,11 @@ import re
 
 import numpy as np
 import pyarrow as pa
+import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from riskloom.llm import frames
+from riskloom.llm import components, frames
 from riskloom.llm.components import connected_components
 from riskloom.llm.kernels.arrays import each_group, merge_intervals
 from riskloom.llm.kernels.text import hashed_words, is_visible
@@ -59,6 +60,21 @@ def test_components_of_a_graph_too_large_for_one_task(table):
     )
 
 
+@pytest.mark.parametrize("bridges, remainder", [([], []), ([(49, 99)], [(50, 0)])])
+def test_only_edges_between_trees_reach_the_single_task(table, monkeypatch, bridges, remainder):
+    gathered = []
+
+    def recording(edges, *arguments):
+        gathered.extend(map(tuple, edges.collect()))
+        return frames.map_batches(edges, *arguments)
+
+    monkeypatch.setattr(components, "map_batches", recording)
+    stars = [(centre + leaf, centre) for centre in (0, 50) for leaf in range(1, 50)]
+    found = connected_components(table("a long, b long", stars + bridges).coalesce(2))
+    assert dict(found.collect()) == (dict.fromkeys(range(1, 100), 0) if bridges else dict(stars))
+    assert gathered == remainder
+
+
 def test_only_measured_tables_are_broadcast(table, monkeypatch):
     monkeypatch.setattr(frames, "MAX_BROADCAST_BYTES", 1000)
     schema = "id long, notes array<struct<text: string>>"
