@@ -8,7 +8,7 @@ from pyspark.ml import Estimator, Model
 from pyspark.ml.classification import GBTClassifier, LogisticRegression
 from pyspark.ml.functions import array_to_vector
 from pyspark.ml.regression import RandomForestRegressor
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from riskloom.columns import CASE_ID, PREDS, TARGET
@@ -25,6 +25,7 @@ from riskloom.models.fitted import (
 from riskloom.models.inputs import CLASS_WEIGHT, ModelInput
 from riskloom.models.perceptron import fit_perceptron
 from riskloom.operators.matrix import FEATURES
+from riskloom.sources.workspace import Workspace
 
 # One training case in this many is set aside to decide when to stop.
 STOPPING_SLICE = 5
@@ -52,6 +53,7 @@ class Classifier:
     def fit(self, train: ModelInput, stop_on: DataFrame | None = None) -> FittedModel:
         """Fit on all of ``train``."""
         model = _fit(self.estimator, _examples(train, train.cases))
+        model = _without_summary(train.cases.sparkSession, model)
         return FittedModel("classifier", model, train.predictors)
 
 
@@ -304,3 +306,13 @@ def _fit(estimator: Estimator, examples: DataFrame) -> Model:
         columns["weightCol"] = CLASS_WEIGHT
     parameters = {estimator.getParam(name): column for name, column in columns.items()}
     return estimator.fit(examples, parameters)
+
+
+def _without_summary(spark: SparkSession, model: Model) -> Model:
+    """The model as it is stored, which leaves out its training summary.
+
+    A summary holds the session, and that cannot be sent to tasks once it has observed a query.
+    """
+    if not getattr(model, "hasSummary", False):
+        return model
+    return type(model).load(Workspace(spark).publish("model", model.save))

@@ -5,6 +5,8 @@ from dataclasses import replace
 import numpy as np
 import pytest
 from pyspark.ml.classification import DecisionTreeClassifier, LogisticRegression
+from pyspark.sql import Observation
+from pyspark.sql import functions as F
 
 from riskloom.distributed.actions import local_table
 from riskloom.models import boosting, learners
@@ -172,6 +174,14 @@ def test_the_net_learns_a_curved_boundary_and_follows_class_weights(spark, table
     assert weighted.mean() > 1.2 * plain.mean()
 
 
+def test_a_logistic_model_scores_in_a_session_that_has_observed_a_query(features):
+    observation = Observation()
+    features.observe(observation, F.count("*").alias("n")).collect()
+    assert observation.get == {"n": 900}
+    data = ModelInput.from_features(features.drop("kind").fillna(2.0, ["risk"]))
+    assert out_of_fold_auc(data.cases, [fit_on_all(data, learners.Logistic())]) > 0.8
+
+
 def test_an_unknown_kind_of_model_is_not_scored(spark, boosters, tmp_path):
     save_models(spark, [replace(boosters[0][0], kind="crystal_ball")], str(tmp_path))
     with pytest.raises(ValueError, match="crystal_ball"):
