@@ -17,6 +17,8 @@ MAX_HOT_KEYS = 100_000
 
 MAX_BROADCAST_BYTES = 32 * 1024 * 1024
 _BYTES_PER_FIELD = 8
+# What a row costs beyond its values while it is collected and hashed for a broadcast.
+_BYTES_PER_ROW = 64
 
 
 def hot_keys(df: DataFrame, keys: Sequence[str], hot_rows: int = HOT_KEY_ROWS) -> DataFrame | None:
@@ -91,11 +93,12 @@ def measured_lookup(
     """``lookup_join`` as a function of the other table, so that many joins measure only once."""
     if _size_in_bytes(table) <= max_bytes:
         return lambda df: df.join(F.broadcast(table), list(keys), how)
-    return lambda df: skew_safe_join(df, table, keys, how)
+    # Spark goes by the size of the files, and would still broadcast keys that compress well.
+    return lambda df: skew_safe_join(df, table.hint("shuffle_hash"), keys, how)
 
 
 def _size_in_bytes(table: DataFrame) -> int:
     texts = [field.name for field in table.schema if isinstance(field.dataType, StringType)]
     sizes = [f"coalesce(octet_length({quote(name)}), 0)" for name in texts]
-    row_size = " + ".join([f"{_BYTES_PER_FIELD * len(table.columns)}L", *sizes])
+    row_size = " + ".join([f"{_BYTES_PER_ROW + _BYTES_PER_FIELD * len(table.columns)}L", *sizes])
     return table.selectExpr(f"coalesce(sum({row_size}), 0)").first()[0]

@@ -112,6 +112,13 @@ def test_a_lookup_is_broadcast_only_if_it_is_small(spark, skewed):
     assert Counter(small.collect()) == Counter(large.collect())
 
 
+def test_many_narrow_keys_are_not_broadcast(spark, skewed):
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "10m")
+    kept = lookup_join(skewed, spark.range(1, 1_000_000).toDF("k"), ["k"], "left_semi")
+    assert len(kept.collect()) == 2_000
+    assert "Broadcast" not in physical_plan(kept)
+
+
 def test_bounded_collect_stops_instead_of_truncating(spark):
     assert len(collect_bounded(spark.range(5), 5, "things")) == 5
     with pytest.raises(ValueError, match="at most 4 things"):
