@@ -100,6 +100,9 @@ _CSV_SCHEMAS = {
     ),
 }
 
+# A roll-up sorts the rows that a task reads, and in memory a history can be 70 times its files.
+HISTORY_SPLIT_BYTES = 8 * 1024 * 1024
+
 
 class Catalog:
     """A data folder in which each table is a file or folder called ``<name>.parquet``.
@@ -155,6 +158,9 @@ class Catalog:
                 table = read_csv(self.spark, path, _CSV_SCHEMAS[name])
             else:
                 table = self.spark.read.parquet(path)
+            if name in self.history_names:
+                # A scan is split as the session that made it says; the union runs in the caller's.
+                table = table.limit(0).union(self._splitter.read.schema(table.schema).parquet(path))
             require_columns(table, _REQUIRED_COLUMNS.get(name, ()), name)
             self._scans[name] = table
         return self._scans[name]
@@ -181,6 +187,16 @@ class Catalog:
     def _entries(self) -> set[str]:
         return set(FileSystem(self.spark).names_in(self.data_dir))
 
+    @cached_property
+    def _splitter(self) -> SparkSession:
+        """A session like the caller's, whose settings stay as they are, but with small splits."""
+        session = self.spark.newSession()
+        for setting, value in self.spark.conf.getAll.items():
+            if not setting.startswith("spark.") or session.conf.isModifiable(setting):
+                session.conf.set(setting, value)
+        session.conf.set("spark.sql.files.maxPartitionBytes", HISTORY_SPLIT_BYTES)
+        return session
+
     def _version(self, name: str) -> tuple[FileInfo, list[str]]:
         if name not in self._versions:
             summary = FileSystem(self.spark).describe(self.path(name))

@@ -9,6 +9,7 @@ from riskloom.plans.features.jobs import ratio_features
 from riskloom.plans.folds.jobs import holdout_by_position
 from riskloom.plans.history.jobs import join_history_counts, rollup_bureau_payments
 from riskloom.plans.scoring.jobs import blend_scores
+from riskloom.sources import catalog
 from tests.support import physical_plan
 
 pytestmark = pytest.mark.usefixtures("as_if_large")
@@ -24,6 +25,19 @@ def test_a_rollup_shuffles_only_partial_results(spark, tiny_dir):
     assert plan.count("Exchange") == 1 and "partial_" in plan.split("Exchange")[1]
 
 
+def test_a_longer_history_is_read_by_more_tasks_and_not_by_bigger_ones(spark, tmp_path):
+    n_files = 8 * spark.sparkContext.defaultParallelism
+    setting = "spark.sql.files.maxPartitionBytes"
+    rows = spark.range(0, 10 * n_files, 1, n_files)
+    payments = rows.selectExpr("id AS case_id", "0L AS num_group1", "0L AS num_group2")
+    payments.write.parquet(f"{tmp_path}/{catalog.PAYMENTS}.parquet")
+    before = spark.conf.get(setting)
+    history = catalog.Catalog(spark, str(tmp_path)).typed(catalog.PAYMENTS)
+    sizes = history.selectExpr("spark_partition_id() AS task").groupBy("task").count().toPandas()
+    assert sizes["count"].sum() == 10 * n_files and sizes["count"].max() <= 20
+    assert history.sparkSession is spark and spark.conf.get(setting) == before
+
+
 def test_joins_reuse_the_partitioning_of_the_rollups(spark, tiny_dir):
     plan = physical_plan(join_history_counts(spark, tiny_dir))
     assert plan.count("Exchange") == plan.count("FileScan") == 6
