@@ -17,6 +17,9 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 # A sum of squares that shrinks below this share when centred has lost too many digits.
 _CANCELLATION_LIMIT = 1e-6
 
+# Wide rows leave a step in pieces of about this many values.
+VALUES_PER_PIECE = 500_000
+
 
 class PairMoments(NamedTuple):
     """Per pair of columns, over the rows that hold both: count, means and centred sums."""
@@ -98,6 +101,24 @@ def _merge(left: PairMoments, right: PairMoments) -> PairMoments:
     )
 
 
+def value_counts(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Per batch, column number and ``value``: ``n``. All values but text and null count as one."""
+    for batch in batches:
+        values, counts = [], []
+        for column in batch.columns:
+            if column.type in (pa.string(), pa.large_string()):
+                found, n = column.value_counts().flatten()
+            else:
+                sizes = {None: column.null_count, b"": len(column) - column.null_count}
+                found = pa.array([value for value in sizes if sizes[value]], pa.binary())
+                n = pa.array(filter(None, sizes.values()), pa.int64())
+            values.append(found.cast(pa.binary()))
+            counts.append(n)
+        numbers = np.arange(len(values), dtype=np.int32).repeat(list(map(len, values)))
+        arrays = [numbers, pa.concat_arrays(values), pa.concat_arrays(counts)]
+        yield pa.record_batch(arrays, names=["column_no", "value", "n"])
+
+
 def gram_rows(batches: Iterable[pa.RecordBatch], origin: np.ndarray) -> Iterator[pa.RecordBatch]:
     """The rows of ZᵀZ for one partition, where a row of Z is 1 followed by ``array - origin``."""
     size = len(origin) + 1
@@ -184,6 +205,12 @@ def sigmoid(logits: np.ndarray) -> np.ndarray:
     return np.exp(-np.logaddexp(0, -logits))
 
 
+def pieces(n_rows: int, width: int) -> Iterator[slice]:
+    """Consecutive ranges of rows that hold about ``VALUES_PER_PIECE`` values each."""
+    size = VALUES_PER_PIECE // max(width, 1) + 1
+    return (slice(first, min(first + size, n_rows)) for first in range(0, n_rows, size))
+
+
 def to_matrix(lists: pa.ListArray, width: int) -> np.ndarray:
     """Arrays of equal length as the rows of a matrix."""
     return lists.flatten().to_numpy().reshape(len(lists), width)

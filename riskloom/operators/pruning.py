@@ -5,17 +5,11 @@ from pyspark.sql import functions as F
 
 from riskloom.columns import TARGET, category_columns, feature_columns
 from riskloom.distributed.actions import local_table
+from riskloom.functions import kernels
 from riskloom.functions.scalars import is_labelled
-from riskloom.functions.sql import array, quote, text
+from riskloom.functions.sql import array, quote, quote_all, text
 from riskloom.operators.profile import count_levels, null_counts
-from riskloom.operators.reshape import (
-    COLUMN_NAME,
-    COLUMN_NO,
-    melt,
-    one_row_per_column,
-    select_features,
-    with_expressions,
-)
+from riskloom.operators.reshape import COLUMN_NAME, COLUMN_NO, one_row_per_column, select_features
 
 LOOSE_NULL_SHARE = 0.95
 STRICT_NULL_SHARE = 0.7
@@ -77,18 +71,15 @@ def coverage_shift(df: DataFrame, label: str = TARGET) -> DataFrame:
 def judge_features(df: DataFrame, max_null_share: float, max_levels: int = MAX_LEVELS) -> DataFrame:
     """Per feature: its type, nulls and levels, and ``kept`` if it passes both tests.
 
-    One pass over melted values serves both. On a table of hundreds of columns that is cheaper than
-    one aggregate per column, which Spark no longer compiles into a single loop.
+    One pass serves both. Tasks count whole columns of a batch at once, so no row is multiplied.
     """
-    columns, categories = feature_columns(df), set(category_columns(df))
-    presence = {
-        name: f"IF({quote(name)} IS NULL, NULL, '')" for name in columns if name not in categories
-    }
+    columns = feature_columns(df)
     types = array((text(df.schema[name].dataType.simpleString()) for name in columns), "STRING")
     counts = (
-        melt(with_expressions(df, presence), [], columns, "STRING")
-        .groupBy(COLUMN_NO, "value")
-        .agg(F.expr("count(*) AS n"))
+        (df.selectExpr(*quote_all(columns)) if columns else df.limit(0))
+        .mapInArrow(kernels.value_counts, "column_no int, value binary, n bigint")
+        .groupBy(F.col("column_no").alias(COLUMN_NO), "value")
+        .agg(F.expr("sum(n) AS n"))
         .groupBy(COLUMN_NO)
         .agg(
             F.expr(f"{types}[{COLUMN_NO}] AS data_type"),
