@@ -32,7 +32,7 @@ from riskloom.models.stacking import Node, apply_tree, check_tree, load_tree_mod
 from riskloom.models.validation import FoldedInput, fit_on_all, vote
 from riskloom.operators.folds import RotatingWeekFolds
 from riskloom.sources.workspace import Workspace
-from tests.support import by_key, pairwise_auc
+from tests.support import by_key, executed_plans, pairwise_auc
 
 SCHEMA = "case_id bigint, week_num bigint, target bigint, risk double, noise double, kind string"
 FOLDS = RotatingWeekFolds(2)
@@ -149,6 +149,17 @@ def test_a_fit_keeps_the_partitions_of_its_input(features, monkeypatch):
     assert [examples.rdd.getNumPartitions() for examples in seen] == [5]
 
 
+def test_a_wide_input_is_stored_by_fold_without_a_shuffle(spark, workspace):
+    cases = spark.range(100).selectExpr(
+        "id AS case_id", "id AS week_num", "id % 2 AS target", "array_repeat(1D, 300) AS features"
+    )
+    data = ModelInput.from_matrix(cases)
+    with executed_plans(spark) as plans:
+        stored = FoldedInput.store(workspace, "input", data, FOLDS)
+    assert plans and "Exchange" not in "".join(plans)
+    assert [stored.tables.held_out(fold).count() for fold in (0, 1)] == [50, 50]
+
+
 def test_a_labelled_case_passes_through_one_model(folded, boosters, monkeypatch):
     predict, seen = FittedModel.predict, []
     monkeypatch.setattr(
