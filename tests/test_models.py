@@ -185,6 +185,17 @@ def test_the_net_learns_a_curved_boundary_and_follows_class_weights(spark, table
     assert weighted.mean() > 1.2 * plain.mean()
 
 
+def test_fold_nets_share_one_read_and_equal_nets_fitted_alone(spark, features, workspace):
+    data = ModelInput.from_features(features.fillna(2.0, ["risk"])).with_class_weights()
+    folded, learner = FoldedInput.store(workspace, "input", data, FOLDS), NeuralNet(1, max_epochs=6)
+    with executed_plans(spark) as plans:
+        together = folded.cross_validate(learner)
+    assert sum("MapInArrow" in plan for plan in plans) <= 1
+    for fold, net in enumerate(together):
+        alone = learner.fit(replace(folded.data, cases=folded.tables.training(fold)))
+        np.testing.assert_allclose(net.model.weights, alone.model.weights, atol=1e-9)
+
+
 def test_a_logistic_model_scores_in_a_session_that_has_observed_a_query(features):
     observation = Observation()
     features.observe(observation, F.count("*").alias("n")).collect()
