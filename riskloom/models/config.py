@@ -19,13 +19,21 @@ from collections.abc import Mapping
 from pathlib import Path
 from typing import Any
 
-from riskloom.models.learners import BoostedTrees, Logistic, NeuralNet, PatientBooster, RandomForest
+from riskloom.models.learners import (
+    BoostedTrees,
+    HistogramBooster,
+    Logistic,
+    NeuralNet,
+    PatientBooster,
+    RandomForest,
+)
 from riskloom.models.stacking import ModelTree, Node, check_tree
 from riskloom.operators.folds import BalancedWeekFolds, RotatingWeekFolds, ShuffledFolds
 
 _KINDS = {
     "learner": {
         "boosted_trees": BoostedTrees,
+        "histogram_booster": HistogramBooster,
         "patient_booster": PatientBooster,
         "random_forest": RandomForest,
         "neural_net": NeuralNet,
