@@ -22,6 +22,7 @@ from typing import Any
 from riskloom.models.learners import (
     BoostedTrees,
     HistogramBooster,
+    HistogramForest,
     Logistic,
     NeuralNet,
     PatientBooster,
@@ -36,6 +37,7 @@ _KINDS = {
         "histogram_booster": HistogramBooster,
         "patient_booster": PatientBooster,
         "random_forest": RandomForest,
+        "histogram_forest": HistogramForest,
         "neural_net": NeuralNet,
         "logistic": Logistic,
     },
