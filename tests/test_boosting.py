@@ -87,3 +87,21 @@ def test_boosting_ends_before_the_first_tree_that_does_not_lower_the_watched_los
     losses = (np.logaddexp(0, margins) - labels * margins).sum(axis=1)
     kept = learner.fit(train, watched.cases).model.trees
     assert len(kept) == np.flatnonzero(np.diff(losses) >= 0)[0] + 1
+
+
+def test_aucs_by_round_are_exact_across_ranges_and_shuffles(data, monkeypatch):
+    learner = PatientBooster(seed=1, max_rounds=7, max_depth=2, keep_all_rounds=True)
+    booster = learner.fit(data)
+    monkeypatch.setattr(boosting, "_MARGINS_PER_RANGE", 200)
+    monkeypatch.setattr(boosting, "_MARGINS_PER_SHUFFLE", 1)
+    monkeypatch.setattr(boosting, "_TREES_PER_REFRESH", 2)
+    monkeypatch.setattr(binning, "_UPDATES_PER_CHECKPOINT", 2)
+    cases = data.cases.selectExpr("features", "case_id % 2 = 1", "double(target)")
+    curves = booster.model.aucs(cases, len(data.predictors), booster.code_values)
+    matrix, labels, _ = arrays(data)
+    for n_trees, aucs in enumerate(zip(*curves, strict=True), start=1):
+        shorter = replace(booster.model, trees=booster.model.trees[:n_trees])
+        risks = shorter.scorer(booster.code_values)(matrix)
+        expected = [pairwise_auc(labels[side::2], risks[side::2]) for side in (0, 1)]
+        assert aucs == pytest.approx(expected, abs=1e-12)
+    assert n_trees == 7
