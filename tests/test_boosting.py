@@ -105,3 +105,11 @@ def test_aucs_by_round_are_exact_across_ranges_and_shuffles(data, monkeypatch):
         expected = [pairwise_auc(labels[side::2], risks[side::2]) for side in (0, 1)]
         assert aucs == pytest.approx(expected, abs=1e-12)
     assert n_trees == 7
+
+
+def test_a_patient_booster_ranks_each_round_once(data, monkeypatch):
+    ranked, sizes = boosting._ranked, []
+    monkeypatch.setattr(boosting, "_ranked", lambda c, t: sizes.append(len(t)) or ranked(c, t))
+    learner = PatientBooster(seed=1, max_rounds=12, max_depth=3, patience=5)
+    aucs = learner.fit(data, data.cases).watched_aucs
+    assert len(sizes) > 1 and sum(sizes) == len(aucs)
