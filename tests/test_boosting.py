@@ -113,3 +113,14 @@ def test_a_patient_booster_ranks_each_round_once(data, monkeypatch):
     learner = PatientBooster(seed=1, max_rounds=12, max_depth=3, patience=5)
     aucs = learner.fit(data, data.cases).watched_aucs
     assert len(sizes) > 1 and sum(sizes) == len(aucs)
+
+
+def test_the_gate_costs_one_job_per_tree(spark, data):
+    context, group = spark.sparkContext, uuid.uuid4().hex
+    context.setLocalProperty("spark.jobGroup.id", group)
+    try:
+        gate = replace(presets.GATE, max_rounds=20).fit(data)
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    assert gate.model.getNumTrees == 20
+    assert 20 <= len(context.statusTracker().getJobIdsForGroup(group)) < 40
