@@ -124,3 +124,27 @@ def test_the_gate_costs_one_job_per_tree(spark, data):
         context.setLocalProperty("spark.jobGroup.id", None)
     assert gate.model.getNumTrees == 20
     assert 20 <= len(context.statusTracker().getJobIdsForGroup(group)) < 40
+
+
+@pytest.mark.parametrize("is_newton", [False, True])
+@pytest.mark.parametrize("histogram_cost", [1, 1_000, 10_000])
+def test_growing_trees_share_one_exact_count(monkeypatch, is_newton, histogram_cost):
+    random, n_cases, starts = np.random.default_rng(2), 4_000, np.arange(8) * 4
+    bins = random.integers(4, size=(7, n_cases), dtype=np.uint8)
+    labels, saplings = random.integers(2, size=n_cases), []
+    for n in (7, 3, 1, 0):
+        splits = random.integers(7, size=n), random.integers(3, size=n) * 1.0, np.ones(n)
+        tree = tree_kernels.Tree(*splits, np.zeros(n + 1), np.zeros(n, int))
+        saplings.append(tree_kernels.Sapling(tree, np.arange(7), np.arange(n + 1) != 2))
+    count, n_again = tree_kernels._sums_by_cell, []
+    monkeypatch.setattr(tree_kernels, "_CASES_PER_HISTOGRAM", histogram_cost)
+    monkeypatch.setattr(
+        tree_kernels, "_sums_by_cell", lambda *args: n_again.append(len(args[2])) or count(*args)
+    )
+    block = False, bins, np.array([labels, np.ones(n_cases)]), np.zeros(n_cases)
+    [sums] = tree_kernels.gradient_sums([block], [], saplings, starts, is_newton, False)
+    terms = np.array([0.5 - labels, *[np.full(n_cases, 0.25)] * is_newton, np.ones(n_cases)])
+    leaves = np.hstack([np.eye(len(on))[tree.leaves(bins.T)][:, on] for tree, _, on in saplings])
+    cells = np.hstack([np.eye(4)[column] for column in bins])
+    np.testing.assert_array_equal(sums["cells"], np.einsum("tn,nl,nc->tlc", terms, leaves, cells))
+    assert len(n_again) == 1 and (n_again[0] == 0) == (histogram_cost == 1)
