@@ -9,6 +9,7 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import cloudpickle
 
 # Tasks receive this module's code with the job, so executors need not have the library installed.
@@ -134,6 +135,45 @@ def code_counts(
         yield pa.record_batch({"place": places, "code": codes, "defaults": defaults, "n": n})
 
 
+def lay_out(
+    batches: Iterable[pa.RecordBatch],
+    numbers: np.ndarray,
+    categories: Sequence[Mapping[str, int]],
+    scales: np.ndarray,
+    output: str,
+    packed: bool,
+) -> Iterator[pa.RecordBatch]:
+    """Replace the last columns, filled numbers and then categories, by one array per row.
+
+    ``numbers`` gives each number's place in the array, and ``categories`` that of each level's
+    indicator. The rows of ``scales`` are every place's mean, deviation and clipping limit.
+    """
+
+    def scaled(values: np.ndarray, places: np.ndarray | slice = slice(None)) -> np.ndarray:
+        mean, std, limit = scales[:, places]
+        z_scores = np.divide(values - mean, std, out=np.zeros(values.shape), where=std != 0)
+        # As in Spark, NaN lies above every limit.
+        return np.fmin(np.maximum(z_scores, -limit), limit, out=z_scores, where=limit < np.inf)
+
+    off, on = (scaled(np.full(scales.shape[1], flag)) for flag in (0.0, 1.0))
+    lookups = [(pa.array(list(each)), np.array([*each.values(), -1])) for each in categories]
+    for batch in batches:
+        first_text = batch.num_columns - len(categories)
+        others = batch.select(range(first_text - len(numbers)))
+        values = [each.to_numpy() for each in batch.columns[others.num_columns : first_text]]
+        values = np.reshape(values, (len(numbers), batch.num_rows))
+        hot = np.empty((batch.num_rows, len(categories)), np.intp)
+        for at, (levels, places) in enumerate(lookups):
+            hot[:, at] = places[pc.index_in(batch[first_text + at], levels).fill_null(-1)]
+        for rows in pieces(batch.num_rows, len(off)):
+            matrix = np.tile(off, (rows.stop - rows.start, 1))
+            matrix[:, numbers] = scaled(values[:, rows].T, numbers)
+            is_known = hot[rows] >= 0
+            places = hot[rows][is_known]
+            matrix[is_known.nonzero()[0], places] = on[places]
+            yield others[rows].append_column(output, (to_packed if packed else to_lists)(matrix))
+
+
 def repack(
     batches: Iterable[pa.RecordBatch], column: str, packed: bool
 ) -> Iterator[pa.RecordBatch]:

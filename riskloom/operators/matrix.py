@@ -2,24 +2,27 @@
 
 Encoded tables run to thousands of values per case. As one array they cost a single column to plan,
 shuffle and store, and reach NumPy and MLlib without being taken apart again.
+
+Spark still writes, reads and converts an array value by value. Between steps it is therefore
+packed: its doubles form one binary value, which is copied as a whole.
 """
 
 import math
 from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import partial
-from itertools import groupby
 from typing import NamedTuple
 
+import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import ArrayType, BinaryType, DoubleType, StructField, StructType
 
 from riskloom.columns import RESERVED, category_columns, measure_columns, require_columns
 from riskloom.distributed.actions import local_table, run_concurrently
 from riskloom.functions import kernels
-from riskloom.functions.scalars import clip, zero_filled
-from riskloom.functions.sql import alias, array, number, quote, quote_all
-from riskloom.operators.encoding import OneHotEncoding, level_position
+from riskloom.functions.scalars import level, zero_filled
+from riskloom.functions.sql import alias, quote, quote_all
+from riskloom.operators.encoding import OneHotEncoding
 from riskloom.operators.scaling import CLIP_LIMIT, Scale, Standardizer
 
 FEATURES = "features"
@@ -65,9 +68,9 @@ class MatrixLayout:
             lambda: OneHotEncoding.fit(df, categories).indicators if categories else (),
         )
         slots = [Slot(name, name, None, scales.get(name)) for name in numbers]
-        for name, source, level, share in indicators:
+        for name, source, value, share in indicators:
             scale = Scale(share, math.sqrt(share * (1 - share))) if scale_indicators else None
-            slots.append(Slot(name, source, level, scale))
+            slots.append(Slot(name, source, value, scale))
         return cls(tuple(sorted(slots, key=lambda slot: (slot.name, slot.source))))
 
     @property
@@ -75,23 +78,37 @@ class MatrixLayout:
         """What each place in the array holds."""
         return [slot.name for slot in self.slots]
 
-    def transform(self, df: DataFrame, output: str = FEATURES) -> DataFrame:
-        """The reserved columns of ``df`` and the array. Column order in ``df`` does not matter."""
+    def transform(self, df: DataFrame, output: str = FEATURES, packed: bool = False) -> DataFrame:
+        """The reserved columns of ``df`` and the array. Column order in ``df`` does not matter.
+
+        The array is built even if only the reserved columns are selected, so store it for reuse.
+        """
         require_columns(df, sorted({slot.source for slot in self.slots}), "the feature table")
-        runs = groupby(self.slots, lambda slot: None if slot.level is None else slot.source)
-        blocks = [
-            _number_block(list(slots)) if source is None else _indicator_block(source, list(slots))
-            for source, slots in runs
-        ]
-        values = f"concat({', '.join(blocks)})" if blocks else array([], "DOUBLE")
+        numbers, categories, scales = {}, {}, np.empty((3, len(self.slots)))
+        for place, slot in enumerate(self.slots):
+            scales[:, place] = (*slot.scale, CLIP_LIMIT) if slot.scale else (0, 1, np.inf)
+            if slot.level is None:
+                numbers[place] = zero_filled(quote(slot.source))
+            else:
+                categories.setdefault(level(quote(slot.source)), {})[slot.level] = place
+        step = partial(
+            kernels.lay_out,
+            numbers=np.array(list(numbers), np.intp),
+            categories=list(categories.values()),
+            scales=scales,
+            output=output,
+            packed=packed,
+        )
         reserved = [name for name in RESERVED if name in df.columns]
-        return df.selectExpr(*quote_all(reserved), alias(values, output))
+        sources = (alias(sql, f"_{no}") for no, sql in enumerate([*numbers.values(), *categories]))
+        fields = [*(df.schema[name] for name in reserved), _array_field(output, packed)]
+        return df.selectExpr(*quote_all(reserved), *sources).mapInArrow(step, StructType(fields))
 
     def to_table(self, spark: SparkSession) -> DataFrame:
         """The ordered names and fitted scales, to be stored with the matrix."""
         rows = (
-            (position, name, source, level, *(scale or (None, None)))
-            for position, (name, source, level, scale) in enumerate(self.slots)
+            (position, name, source, value, *(scale or (None, None)))
+            for position, (name, source, value, scale) in enumerate(self.slots)
         )
         return local_table(spark, rows, _LAYOUT_SCHEMA)
 
@@ -99,32 +116,12 @@ class MatrixLayout:
     def from_table(cls, table: DataFrame) -> "MatrixLayout":
         """Restore what ``to_table`` gave."""
         slots = (
-            Slot(name, source, level, None if mean is None else Scale(mean, std))
-            for _, name, source, level, mean, std in sorted(table.collect())
+            Slot(name, source, value, None if mean is None else Scale(mean, std))
+            for _, name, source, value, mean, std in sorted(table.collect())
         )
         return cls(tuple(slots))
 
 
-def _number_block(slots: Sequence[Slot]) -> str:
-    """Neighbouring numbers. Clipping them in a loop keeps the generated code small and fast."""
-    if not all(slot.scale for slot in slots):
-        return array((zero_filled(quote(slot.source)) for slot in slots), "DOUBLE")
-    z_scores = (slot.scale.z_score(zero_filled(quote(slot.source))) for slot in slots)
-    return f"transform({array(z_scores, 'DOUBLE')}, z -> {clip('z', -CLIP_LIMIT, CLIP_LIMIT)})"
-
-
-def _indicator_block(source: str, slots: Sequence[Slot]) -> str:
-    """Neighbouring indicators of one category, cut from constants by looking up the level."""
-    at, n = level_position(source, [slot.level for slot in slots]), len(slots)
-    if not all(slot.scale for slot in slots):
-        one_amid_zeros = f"concat(array_repeat(0D, {n - 1}), array(1D), array_repeat(0D, {n}))"
-        return f"slice({one_amid_zeros}, {n + 1} - {at}, {n})"
-    off = array((number(slot.scale.apply(0)) for slot in slots), "DOUBLE")
-    on = array((number(slot.scale.apply(1)) for slot in slots), "DOUBLE")
-    before, after = f"slice({off}, 1, {at} - 1)", f"slice({off}, {at} + 1, {n})"
-    return f"IF({at} = 0, {off}, concat({before}, slice({on}, {at}, 1), {after}))"
-
-
 def pack(df: DataFrame, column: str = FEATURES) -> DataFrame:
     """Pack a column of equally long arrays without nulls, unless it is packed already."""
     return _repacked(df, column, packed=True)
