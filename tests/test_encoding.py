@@ -111,3 +111,12 @@ def test_exported_components_hold_all_the_variance_they_can(spark, awkward_dir,
     assert len(result) == len(matrix)
     np.testing.assert_allclose(np.cov(components.T), np.cov(expected.T), atol=1e-7)
     np.testing.assert_allclose(components[:, :20], expected[:, :20], atol=1e-6)
+
+
+def test_packed_rows_give_the_same_components(table, workspace):
+    matrix = np.random.default_rng(6).normal(size=(50, 3)) * [3, 2, 1]
+    rows = [(key, *row) for key, row in enumerate(matrix.tolist())]
+    cases = table("case_id bigint, a double, b double, c double", rows)
+    packed = workspace.save("encoded", MatrixLayout.fit(cases).transform(cases, packed=True))
+    found = sorted(PrincipalAxes.fit(packed, 2).transform(packed, "pcs").collect())
+    np.testing.assert_allclose([row.pcs for row in found], projections(matrix, 2), atol=1e-9)
