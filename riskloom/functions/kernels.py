@@ -106,20 +106,12 @@ def _merge(left: PairMoments, right: PairMoments) -> PairMoments:
 
 
 def value_counts(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Per batch, column number and ``value``: ``n``. All values but text and null count as one."""
+    """Per batch, number of a text column and ``value``, null included: ``n``."""
     for batch in batches:
-        values, counts = [], []
-        for column in batch.columns:
-            if column.type in (pa.string(), pa.large_string()):
-                found, n = column.value_counts().flatten()
-            else:
-                sizes = {None: column.null_count, b"": len(column) - column.null_count}
-                found = pa.array([value for value in sizes if sizes[value]], pa.binary())
-                n = pa.array(filter(None, sizes.values()), pa.int64())
-            values.append(found.cast(pa.binary()))
-            counts.append(n)
+        found = (column.value_counts().flatten() for column in batch.columns)
+        values, counts = zip(*found, strict=True)
         numbers = np.arange(len(values), dtype=np.int32).repeat(list(map(len, values)))
-        arrays = [numbers, pa.concat_arrays(values), pa.concat_arrays(counts)]
+        arrays = [numbers, pa.concat_arrays(values).cast(pa.binary()), pa.concat_arrays(counts)]
         yield pa.record_batch(arrays, names=["column_no", "value", "n"])
 
 

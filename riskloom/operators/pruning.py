@@ -71,14 +71,22 @@ def coverage_shift(df: DataFrame, label: str = TARGET) -> DataFrame:
 def judge_features(df: DataFrame, max_null_share: float, max_levels: int = MAX_LEVELS) -> DataFrame:
     """Per feature: its type, nulls and levels, and ``kept`` if it passes both tests.
 
-    One pass serves both. Tasks count whole columns of a batch at once, so no row is multiplied.
+    Every column is read once, and no row is multiplied: tasks count the levels of text a batch at
+    a time, and of other columns just the nulls.
     """
-    columns = feature_columns(df)
+    texts = category_columns(df)
+    columns = [*texts, *(name for name in feature_columns(df) if name not in texts)]
     types = array((text(df.schema[name].dataType.simpleString()) for name in columns), "STRING")
+    schema, sizes = f"{COLUMN_NO} int, value binary, n bigint", []
+    for name, n_rows, n_null in null_counts(df, columns[len(texts) :]).collect():
+        by_value = {None: n_null, b"": n_rows - n_null}
+        sizes += [(columns.index(name), value, n) for value, n in by_value.items() if n]
+    values = local_table(df.sparkSession, sizes, schema)
+    if texts:
+        levels = df.selectExpr(*quote_all(texts)).mapInArrow(kernels.value_counts, schema)
+        values = values.union(levels)
     counts = (
-        (df.selectExpr(*quote_all(columns)) if columns else df.limit(0))
-        .mapInArrow(kernels.value_counts, "column_no int, value binary, n bigint")
-        .groupBy(F.col("column_no").alias(COLUMN_NO), "value")
+        values.groupBy(COLUMN_NO, "value")
         .agg(F.expr("sum(n) AS n"))
         .groupBy(COLUMN_NO)
         .agg(
