@@ -235,6 +235,12 @@ def test_the_gate_lowers_scores_of_new_cases(run, spark, base, outputs):
     ] == [100]
 
 
+def test_the_gate_reads_all_cases_packed(run, base, outputs):
+    run(jobs.gate_and_adjust_score_file, learner=replace(presets.GATE, max_rounds=1, max_depth=1))
+    stored = outputs.load("gate_input")
+    assert dict(stored.dtypes)["features"] == "binary" and stored.count() == len(base)
+
+
 def test_features_are_ranked_by_gain(run, spark, awkward_dir, outputs):
     ranking = run(jobs.rank_features_by_gain, learner=brief(presets.BOOSTER))
     ranking = ranking.sort_values(["gain", "feature"], ascending=[False, True])
