@@ -16,7 +16,7 @@ from riskloom.plans.features.store import FeatureStore
 from riskloom.plans.folds.jobs import week_grouped_folds
 from riskloom.plans.inference.jobs import score_new_cases, score_with_model_tree
 from riskloom.plans.scoring.jobs import blend_scores
-from riskloom.plans.training import jobs, presets
+from riskloom.plans.training import jobs, presets, recipes
 from riskloom.sources.catalog import CORE_TABLES
 from riskloom.sources.workspace import Workspace
 from tests.support import pairwise_auc, read_report
@@ -181,6 +181,13 @@ def test_a_stored_tree_of_forests_and_nets_scores_a_later_folder(
         score_with_model_tree(spark, str(lacking.parent), awkward_work_dir)
 
 
+def test_one_hot_inputs_are_encoded_once_and_packed(spark, awkward_dir, base, outputs):
+    store = FeatureStore(spark, awkward_dir, outputs.root)
+    cases = recipes.model_input(store, "one_hot_listed_features").cases
+    assert dict(cases.dtypes)["features"] == "binary" and cases.count() == len(base)
+    assert set(cases.inputFiles()) == set(outputs.load("one_hot_features").inputFiles())
+
+
 def test_the_metamodel_learns_from_the_outside_scorers(run, spark, awkward_dir, base, outputs):
     scores = run(jobs.fit_metamodel).set_index("case_id").sort_index()
     blend, folds = (
