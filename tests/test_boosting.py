@@ -1,5 +1,6 @@
 """Boosting on cached bins, against plain NumPy."""
 
+import gc
 import uuid
 from dataclasses import replace
 
@@ -148,3 +149,34 @@ def test_growing_trees_share_one_exact_count(monkeypatch, is_newton, histogram_c
     cells = np.hstack([np.eye(4)[column] for column in bins])
     np.testing.assert_array_equal(sums["cells"], np.einsum("tn,nl,nc->tlc", terms, leaves, cells))
     assert len(n_again) == 1 and (n_again[0] == 0) == (histogram_cost == 1)
+
+
+@pytest.mark.parametrize("n_cases", [0, 1, 1_003])
+def test_packed_masks_find_the_same_leaves_as_a_walk(n_cases):
+    random = np.random.default_rng(4)
+    bins = random.integers(63, size=(5, n_cases), dtype=np.uint8)
+    sets = random.choice([0, 0, 0, 5, 2**15 + 9, 2**62 + 2**40 - 1], size=63)
+    cuts = np.where(sets > 0, np.inf, random.integers(62, size=63))
+    tree = tree_kernels.Tree(random.integers(5, size=63), cuts, np.ones(63), np.zeros(64), sets)
+    assert tree.binned_leaves(bins).tolist() == tree.leaves(bins.T).tolist()
+
+
+def test_the_widest_predictor_is_counted_beside_constant_ones():
+    random, widths = np.random.default_rng(5), np.array([256, 1, 128, 2, 1])
+    bins = random.integers(widths[:, np.newaxis], size=(5, 3_000)).astype(np.uint8)
+    slots, values = random.integers(300, size=3_000), random.integers(9, size=3_000) * 1.0
+    starts, again = np.r_[0, widths.cumsum()], np.zeros(0, int)
+    expected = np.zeros((300, starts[-1]))
+    np.add.at(expected, (slots, bins + starts[:-1, np.newaxis]), np.tile(values, (5, 1)))
+    found = tree_kernels._sums_by_cell(bins, values, again, slots, 300, starts)
+    np.testing.assert_array_equal(found, expected)
+
+
+def test_a_pass_leaves_its_worker_little_to_collect(spark):
+    def objects_after_a_pass(_) -> int:
+        gc.unfreeze()
+        list(tree_kernels.gradient_sums([], [], [], np.arange(2), False, False))
+        return len(gc.get_objects())
+
+    [n_objects] = spark.sparkContext.parallelize([0], 1).map(objects_after_a_pass).collect()
+    assert n_objects < 20_000
