@@ -1,6 +1,7 @@
 """Roll-ups, joins onto the base table, and features derived within a row."""
 
 import random
+import re
 import statistics
 from datetime import date
 
@@ -16,7 +17,7 @@ from riskloom.operators.rollup import (
     aggregates_by_suffix,
     roll_up,
 )
-from tests.support import by_key
+from tests.support import by_key, physical_plan
 
 
 @pytest.fixture
@@ -125,3 +126,17 @@ def test_ratios_chain_and_are_null_unless_finite(table):
     result = by_key(add_ratios(table("case_id bigint, a double, b double", rows), ratios))
     assert result.pop(1)[3:] == (None, 0.5, 0.25)
     assert {row[3:] for row in result.values()} == {(None, None, None)}
+
+
+def test_medians_equal_sparks_without_its_code_generation_per_key(table):
+    inf, nan = float("inf"), float("nan")
+    groups = [[None], [3.0], [0.1, None, 0.7], [4.0, 1.0, 4.0, 9.0], [1.7e308, 1.1e308]]
+    groups += [[5e-324, 5e-324], [inf, inf], [-inf, inf], [1.0, nan, 2.0], [nan, 1.0]]
+    rows = [(key, value) for key, values in enumerate(groups) for value in values]
+    history = table("case_id bigint, x double", rows).repartition(3)
+    rolled = roll_up(history, [Aggregate("median", "x")])
+    assert not re.search(r"(median|percentile)\(", physical_plan(rolled))
+    expected = by_key(history.groupBy("case_id").agg({"x": "median"}))
+    assert {key: repr(row[1]) for key, row in by_key(rolled).items()} == {
+        key: repr(row[1]) for key, row in expected.items()
+    }
