@@ -17,16 +17,23 @@ _VERSION = re.compile(r"v[0-9]{6}")
 _COMPLETE = "_COMPLETE"
 _BUILT_FROM = "_BUILT_FROM_"
 
+# A wider table's dictionaries outgrow the CPU cache, so its numbers are left to a fast codec.
+_MAX_DICTIONARY_WIDTH = 100
+
 
 def table_writer(df: DataFrame) -> DataFrameWriter:
     """A Parquet writer without the statistics that cost work per value and that no scan uses."""
     options = {"parquet.size.statistics.enabled": False}
+    is_wide = len(df.columns) > _MAX_DICTIONARY_WIDTH
     for name, data_type in df.dtypes:
         if data_type.startswith("array"):
             options[f"parquet.column.statistics.enabled#{name}.list.element"] = False
         elif data_type == "binary":
             # Parquet cannot encode the values within packed arrays, so the codec must shrink them.
             options["compression"] = "zstd"
+        elif is_wide and data_type in ("double", "bigint"):
+            options[f"parquet.enable.dictionary#{name}"] = False
+            options |= {"compression": "zstd", "parquet.compression.codec.zstd.level": 1}
     return df.write.options(**options)
 
 
