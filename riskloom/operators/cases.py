@@ -68,7 +68,9 @@ def join_features(
         names = {name: claim_name(name, tag, taken) for name in table.columns if name != key}
         columns = [alias(quote(old), new) for old, new in names.items()]
         if is_wide:
-            columns = [f"struct({', '.join(columns)}) AS _table_{place}"]
+            # Spark sorts exploded rows again, so a task finishes one roll-up after another. Else it
+            # runs the code of all of them for each case, which is more than the CPU cache holds.
+            columns = [f"explode_outer(array(struct({', '.join(columns)}))) AS _table_{place}"]
         outputs += [f"_table_{place}.*"] if is_wide else quote_all(names.values())
         joined = joined.join(table.selectExpr(quote(key), *columns).hint("merge"), key, "left")
     return joined.selectExpr(*outputs)

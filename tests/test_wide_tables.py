@@ -1,8 +1,11 @@
 """Wide tables are worked on column by column, not with a row per value."""
 
+import re
+
 from riskloom.operators import pruning
-from riskloom.operators.cases import labelled
+from riskloom.operators.cases import join_features, labelled
 from riskloom.operators.pruning import judge_coverage, judge_features
+from riskloom.operators.rollup import Aggregate, roll_up
 from riskloom.plans.features.store import SUBMISSION_FEATURES, FeatureStore
 from tests.support import by_key, physical_plan
 
@@ -57,3 +60,18 @@ def test_profile_and_coverage_share_one_count_of_nulls(spark, tmp_path, monkeypa
     coverage = judge_coverage(store.suffix_candidates.drop("new_2a"), "empty")
     stored = store.workspace.load("full_suffix/coverage")
     assert sorted(stored.collect()) == sorted(coverage.collect())
+
+
+def test_a_wide_join_finishes_each_rollup_first_without_another_shuffle(spark, as_if_large):
+    history = spark.range(0, 8, 1, 2).selectExpr("id % 4 AS case_id", "string(id) AS kind")
+    rolled = roll_up(history, [Aggregate("max", "kind", f"x{place}") for place in range(101)])
+    joined = join_features(spark.range(2, 6, 1, 2).toDF("case_id"), {"history": rolled})
+    plan = physical_plan(joined)
+    assert plan.count("Exchange") == 2
+    assert re.search(r"Sort \[.*\n(.*Project.*\n)?.*Generate", plan)
+    assert {key: set(row[1:]) for key, row in by_key(joined).items()} == {
+        2: {"6"},
+        3: {"7"},
+        4: {None},
+        5: {None},
+    }
