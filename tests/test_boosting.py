@@ -180,3 +180,28 @@ def test_a_pass_leaves_its_worker_little_to_collect(spark):
 
     [n_objects] = spark.sparkContext.parallelize([0], 1).map(objects_after_a_pass).collect()
     assert n_objects < 20_000
+
+
+def test_only_the_cases_of_small_groups_are_counted_again(monkeypatch):
+    random, n_cases, starts = np.random.default_rng(6), 30_000, np.arange(6) * 32
+    bins = random.integers(32, size=(5, n_cases), dtype=np.uint8)
+    bins[3:] = np.where(random.random((2, n_cases)) < 0.98, bins[:2], bins[3:])
+    labels, saplings = random.integers(2, size=n_cases), []
+    for places, cuts in (([0, 1, 2, 0, 1], [15, 15, 15, 7, 7]), ([3, 4, 2, 3, 4], [15] * 5)):
+        predictors, cuts = (np.repeat(each, 2 ** np.arange(5)) for each in (places, cuts))
+        tree = tree_kernels.Tree(predictors, cuts * 1.0, np.ones(31), np.zeros(32), 0 * cuts)
+        saplings.append(tree_kernels.Sapling(tree, np.arange(5), np.ones(32, bool)))
+    count, n_again = tree_kernels._sums_by_cell, []
+    monkeypatch.setattr(tree_kernels, "_CASES_PER_HISTOGRAM", 800)
+    monkeypatch.setattr(
+        tree_kernels, "_sums_by_cell", lambda *args: n_again.append(len(args[2])) or count(*args)
+    )
+    block = False, bins, np.array([labels, np.ones(n_cases)]), np.zeros(n_cases)
+    [sums] = tree_kernels.gradient_sums([block], [], saplings, starts, False, False)
+    expected = np.zeros((2, 64, starts[-1]))
+    for first, (tree, _, _) in zip((0, 32), saplings, strict=True):
+        for cells in bins + starts[:-1, np.newaxis]:
+            for sums_of, term in zip(expected, (0.5 - labels, 1), strict=True):
+                np.add.at(sums_of, (first + tree.leaves(bins.T), cells), term)
+    np.testing.assert_array_equal(sums["cells"], expected)
+    assert 0 < n_again[0] < n_cases / 10
