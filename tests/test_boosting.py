@@ -3,12 +3,14 @@
 import gc
 import uuid
 from dataclasses import replace
+from functools import partial
 
 import numpy as np
 import pytest
+from pyspark import cloudpickle
 
 from riskloom.distributed.actions import local_table
-from riskloom.functions import tree_kernels
+from riskloom.functions import kernels, tree_kernels
 from riskloom.models import binning, boosting
 from riskloom.models.fitted import load_models, save_models
 from riskloom.models.inputs import ModelInput
@@ -205,3 +207,30 @@ def test_only_the_cases_of_small_groups_are_counted_again(monkeypatch):
                 np.add.at(sums_of, (first + tree.leaves(bins.T), cells), term)
     np.testing.assert_array_equal(sums["cells"], expected)
     assert 0 < n_again[0] < n_cases / 10
+
+
+def test_scoring_tests_each_split_once_for_all_trees(monkeypatch):
+    random, trees = np.random.default_rng(7), []
+    matrix = np.c_[random.integers(8, size=(999, 2)), random.choice([-1e30, -0.5, 0.25, 3], 999)]
+    for predictors in random.integers(3, size=(40, 15)):
+        sets = np.where(predictors < 2, random.integers(1, 256, size=15), 0)
+        cuts = np.where(sets > 0, np.inf, random.choice([-1e30, -0.5, 0.25], 15))
+        trees.append(tree_kernels.Tree(predictors, cuts, np.ones(15), random.random(16) / 40, sets))
+    walked = sum(tree.values[tree.leaves(matrix)] for tree in trees)
+    pack, tested = np.packbits, []
+    monkeypatch.setattr(np, "packbits", lambda flags: tested.append(len(flags)) or pack(flags))
+    np.testing.assert_array_equal(tree_kernels.tree_risks(matrix, trees, 0.0, {}, False), walked)
+    splits = {split for t in trees for split in zip(t.predictors, t.cuts, t.sets, strict=True)}
+    assert tested == [999] * len(splits)
+
+
+def test_a_step_that_is_pickled_once_is_sent_as_it_is():
+    pickles = []
+
+    class Offset:
+        def __reduce__(self):
+            return pickles.append(1) or (int, (5,))
+
+    step = kernels.pickled_once(partial(sum, start=Offset()))
+    assert [cloudpickle.loads(cloudpickle.dumps(step))([n]) for n in range(3)] == [5, 6, 7]
+    assert len(pickles) == 1
